@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import ColumnOrName, is_exactly
 
-_BYTE_ORDER_MARK = r"\x{FEFF}"
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]+|\r(?!\n))*+'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_LINE_ENDS = r"(?:\r?\n)*+"
+_FILE_START = rf"\A\x{{FEFF}}?+{_LINE_ENDS}"
 
 
-def records(content: ColumnOrName) -> Column:
-    """The text of each record, the header first, without blank lines."""
-    return F.array_remove(F.regexp_extract_all(content, F.lit(_RECORD), 1), "")
+def header(content: ColumnOrName) -> Column:
+    """The column names in the first record, after any byte order mark and blank lines."""
+    return F.transform(raw_fields(F.regexp_extract(content, f"{_FILE_START}({_RECORD})", 1)), unquote)
 
 
-def header(content: ColumnOrName) -> Column:
-    """The column names in the first record."""
-    return F.transform(raw_fields(F.regexp_extract(content, _RECORD, 1)), unquote)
+def records(content: ColumnOrName) -> Column:
+    """The text of each record after the header, without blank lines."""
+    next_record = f"(?:{_FILE_START}{_RECORD})?+{_LINE_ENDS}({_RECORD})"
+    return F.array_remove(F.regexp_extract_all(content, F.lit(next_record), 1), "")
 
 
 def raw_fields(record: ColumnOrName) -> Column:

@@ -1,63 +1,61 @@
 """Elements and attributes of landed HTML.
 
 A page is scanned once from left to right. Comments, scripts and other tags are consumed whole, so
-markup inside them is never taken for an element, and no pattern backtracks on long pages.
+markup inside them is never taken for an element. Every repeated group is possessive (``*+``), which
+keeps Java's matcher from backtracking or overflowing its stack on long pages.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Sequence
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import ColumnOrName
+from forecourt.functions.text import ColumnOrName, first_match
 
 _NAME_END = r"(?=[\s/>])"
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
-_COMMENT = r"!--(?:[^-]++|-(?!-!?>))*+"
-_ATTRIBUTE = r"""([^\s/=]++)(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|\S*+)["']?+)?"""
+_VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_UNQUOTED_VALUE = r"""["']?((?<=")[^"]*|(?<=')[^']*|\S*)"""
+_ATTRIBUTE = rf"[\s/]*[^\s/>][^\s/=>]*(?:\s*=\s*{_VALUE})?"
+_TAG_BODY = rf"(?:[^>=]+|=\s*{_VALUE})*+"
+_COMMENT = r"!(?=--)(?:[^-]+|-(?!-!?>))*+"
 
 # The elements whose content is text, even where it looks like markup.
 _TEXT_ELEMENTS = ("script", "style", "textarea", "title")
 
-_ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+[;=]?)"
+_ENTITY = r"\A&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)"
 # Spark searches a map from its start, so the entities of plain characters come first.
 _NAMED_ENTITIES = json.dumps(dict(sorted(html5.items(), key=lambda entity: entity[1])))
 # Browsers read the numbers 128 to 159 as Windows-1252.
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
-def start_tags(html: ColumnOrName, name: str) -> Column:
-    """The attribute text of every ``name`` element, in page order; those without any are left out."""
-    return _scan(html, rf"{name}{_NAME_END}({_TAG_BODY})>")
+def start_tags(html: ColumnOrName, name: str, classes: Sequence[str]) -> Column:
+    """The attribute text of every ``name`` element that has any of ``classes``, in page order."""
+    markup = rf"<(?:(?i:{name}){_NAME_END}({_TAG_BODY})>|{_other_markup()})"
+    any_class = rf"(?<!\S)(?:{'|'.join(map(re.escape, classes))})(?!\S)"
+    tags = F.array_remove(F.regexp_extract_all(html, F.lit(markup), 1), "")
+    return F.filter(tags, lambda tag: _written_value(tag, "class").rlike(any_class))
 
 
-def first_script(html: ColumnOrName, media_type: str) -> Column:
-    """The content of the page's first script of type ``media_type``, null if it has none."""
-    scripts = _scan(html, rf"script{_NAME_END}({_TAG_BODY}>{_text_of('script')})")
-
-    def has_type(script: Column) -> Column:
-        start_tag = F.regexp_extract(script, rf"\A{_TAG_BODY}", 0)
-        return attribute(attributes(start_tag, decoded=False), "type") == media_type
-
-    return F.regexp_replace(F.get(F.filter(scripts, has_type), 0), rf"\A{_TAG_BODY}>", "")
+def attribute_values(start_tag: ColumnOrName, names: Sequence[str]) -> Column:
+    """The decoded value of each of ``names``: empty if the tag gives it none, null if it is absent.
 
-
-def attributes(start_tag: Column, *, decoded: bool = True) -> Column:
-    """The attributes of a tag, to be looked up with `attribute`. Of repeated names the last counts."""
-    names = F.regexp_extract_all(start_tag, F.lit(_ATTRIBUTE), 1)
-    values = F.regexp_extract_all(start_tag, F.lit(_ATTRIBUTE), 2)
-    return F.struct(
-        F.reverse(F.transform(names, lambda name: F.lower(name))).alias("names"),
-        F.reverse(F.transform(values, decode_entities) if decoded else values).alias("values"),
-    )
+    As in a browser, the first of repeated attributes counts.
+    """
+    return F.transform(F.array(*(_written_value(start_tag, name) for name in names)), decode_entities)
 
 
-def attribute(tag_attributes: Column, name: str) -> Column:
-    """The value of the lower-case ``name``: empty if the tag gives it no value, null if it is absent."""
-    return F.get(tag_attributes["values"], F.array_position(tag_attributes["names"], name).cast("int") - 1)
+def first_script(html: ColumnOrName, media_type: str) -> Column:
+    """The content of the page's first script of type ``media_type``; empty if there is none."""
+    value = re.escape(media_type)
+    wanted = rf"""(?i:script){_NAME_END}{_through_name("type")}\s*=\s*(?:"{value}"|'{value}'|{value}[\s>])"""
+    earlier = rf"(?:[^<]+|<(?!{wanted})(?:{_other_markup()})?)*+"
+    return F.regexp_extract(html, rf"\A{earlier}<{_TAG_BODY}>({_text_of('script')})", 1)
 
 
 def decode_entities(text: Column) -> Column:
@@ -84,11 +82,21 @@ def _numbered_character(entity: Column) -> Column:
     )
 
 
-def _text_of(name: str) -> str:
-    return rf"(?:[^<]++|<(?!/{name}{_NAME_END}))*+"
+def _written_value(start_tag: ColumnOrName, name: str) -> Column:
+    return first_match(start_tag, rf"\A{_through_name(name)}(?:\s*=\s*{_UNQUOTED_VALUE})?")
+
+
+def _through_name(attribute: str) -> str:
+    """The pattern for a tag's attributes up to and including the name ``attribute``."""
+    name = rf"[\s/]*(?i:{re.escape(attribute)})(?![^\s/=>])"
+    return rf"(?:(?!{name}){_ATTRIBUTE})*+{name}"
+
+
+def _text_of(element: str) -> str:
+    return rf"(?:[^<]+|<(?!/(?i:{element}){_NAME_END}))*+"
 
 
-def _scan(html: ColumnOrName, wanted: str) -> Column:
-    text_elements = [rf"{name}{_NAME_END}{_TAG_BODY}{_text_of(name)}" for name in _TEXT_ELEMENTS]
-    markup = "|".join([wanted, _COMMENT, *text_elements, rf"[a-z]{_TAG_BODY}"])
-    return F.array_remove(F.regexp_extract_all(html, F.lit(f"<(?i:{markup})"), 1), "")
+def _other_markup() -> str:
+    """The pattern for what follows a ``<`` that is to be skipped: a comment, a text element or any tag."""
+    text_elements = (rf"(?i:{name}){_NAME_END}{_TAG_BODY}{_text_of(name)}" for name in _TEXT_ELEMENTS)
+    return "|".join([_COMMENT, *text_elements, rf"[A-Za-z]{_TAG_BODY}"])

@@ -16,7 +16,7 @@ def first_link(links: ColumnOrName) -> Column:
 
 def quoted_links(text: ColumnOrName) -> Column:
     """The single-quoted links of a CSV field in order, whatever separates them."""
-    return F.regexp_extract_all(text, F.lit("'([^']*+)'"), 1)
+    return F.regexp_extract_all(text, F.lit("'([^']*)'"), 1)
 
 
 def to_quoted_list(links: ColumnOrName) -> Column:

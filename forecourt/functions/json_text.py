@@ -1,7 +1,7 @@
 """Strict reading of JSON text.
 
-``from_json`` stops after the first value and takes a lone object for a list of one. Wrapping the
-text in a list with an end mark exposes both: the mark comes second only after exactly one value.
+``from_json`` ignores whatever follows the first value, and takes a lone object for a list of one.
+Reading ``[text, ["end"]]`` instead exposes both: the end mark comes second only after exactly one value.
 """
 
 from __future__ import annotations
@@ -12,26 +12,32 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the text"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_MAYBE_A_FRACTION = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE])"
 
 
 def is_valid_json(text: Column) -> Column:
-    return _only_value(text, "variant", f'"{_END_MARK}"', _END_MARK).isNotNull()
+    return _with_end_mark(text, "string").isNotNull()
 
 
 def list_elements(text: Column, element_type: str) -> Column:
     """The elements if ``text`` is a valid JSON list, else null."""
-    return _only_value(text, f"array<{element_type}>", f'["{_END_MARK}"]', f"[{_END_MARK}]")
+    return _with_end_mark(text, f"array<{element_type}>")[0]
 
 
-def quote_numbers(text: Column) -> Column:
-    """JSON with its numbers turned into strings, so that ``3.50e4`` is read as it was written."""
-    return F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*+:)', '$1"$2"')
+def numbers_as_written(text: Column) -> Column:
+    """JSON whose numbers survive being read as text. Spark would turn ``3.50e4`` into ``35000.0``."""
+    quoted = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]+)*+)({_NUMBER})(?!\s*+:)', '$1"$2"')
+    return F.when(text.rlike(_MAYBE_A_FRACTION), quoted).otherwise(text)
 
 
-def _only_value(text: Column, value_type: str, mark_json: str, mark_shown: str) -> Column:
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f",{mark_json}]")), f"array<{value_type}>", _STRICT)
-    # Filtering a list of one names the parsed value, so that the text is parsed only once.
-    checked = F.filter(F.array(wrapped), lambda pair: (F.size(pair) == 2) & (pair[1].cast("string") == mark_shown))
-    return F.get(checked, 0)[0]
+def _with_end_mark(text: Column, value_type: str) -> Column:
+    """The value and the end mark; null unless ``text`` is exactly one value of that type."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]')), f"array<{value_type}>", _STRICT)
+
+    def is_marked(values: Column) -> Column:
+        return (F.size(values) == 2) & F.get(values, 1).cast("string").contains(_END_MARK)
+
+    # Filtering a list of one gives the parsed value a name, so that the text is parsed only once.
+    return F.get(F.filter(F.array(pair), is_marked), 0)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import ColumnOrName, as_column, is_exactly, without
 
-_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
+_DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_EXPONENT = r"(?:[eE][+-]?[0-9]+)?"
 
 
 def whole_number(text: ColumnOrName) -> Column:
@@ -20,26 +20,27 @@ def whole_number(text: ColumnOrName) -> Column:
     bare = F.trim(without(text, "RM", "/month", ","))
     rounded = F.when(is_exactly(bare, _DECIMAL), bare.try_cast("decimal(18,0)").cast("long"))
     # Most values are plain digits and can skip the decimal arithmetic.
-    return F.when(is_exactly(text, "[0-9]{1,18}"), text.cast("long")).otherwise(rounded)
+    return F.when(is_exactly(text, "[0-9]{1,18}"), text.try_cast("long")).otherwise(rounded)
 
 
 def plain_number(text: ColumnOrName) -> Column:
     """The dashboard's reading, as a finite double: ``3.5e4`` is readable and ``35,000`` is not."""
     text = as_column(text)
     number = text.try_cast("double")
-    return F.when(is_exactly(text, f" *+{_DECIMAL}{_EXPONENT} *+") & (F.abs(number) < float("inf")), number)
+    return F.when(is_exactly(text, f" *{_DECIMAL}{_EXPONENT} *") & (F.abs(number) < float("inf")), number)
 
 
 def plain_year(text: ColumnOrName) -> Column:
     """`plain_number` as int, where it is a whole number from 0 to 9999."""
-    number = plain_number(text)
-    return F.when(number.between(0, 9999) & (number == F.rint(number)), number.try_cast("int"))
+    text, number = as_column(text), plain_number(text)
+    is_year = number.between(0, 9999) & (number == F.rint(number))
+    return F.when(is_exactly(text, "[0-9]{4}"), text.try_cast("int")).when(is_year, number.try_cast("int"))
 
 
 def sink_year(text: ColumnOrName) -> Column:
     """The sink's reading of a year, as int: up to four digits, with or without ``.0``."""
     text = as_column(text)
-    return F.when(is_exactly(text, r" *+[0-9]{1,4}(?:\.0)? *+"), text.try_cast("double").try_cast("int"))
+    return F.when(is_exactly(text, r" *[0-9]{1,4}(?:\.0)? *"), text.try_cast("double").try_cast("int"))
 
 
 def amount(text: ColumnOrName) -> Column:

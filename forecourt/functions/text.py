@@ -23,6 +23,11 @@ def is_exactly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def first_match(text: ColumnOrName, pattern: str) -> Column:
+    """Group one of the first match. Unlike ``regexp_extract``, this is null and not empty without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def without(text: ColumnOrName, *fragments: str) -> Column:
     """``text`` with every occurrence of each fragment removed, in the order given."""
     text = as_column(text)

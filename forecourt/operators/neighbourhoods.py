@@ -44,7 +44,8 @@ def neighbourhood_stats(rows: DataFrame, keys: Sequence[str], position: str, val
 def _sortable_digits(value: str) -> Column:
     """Digits that sort like the number: its length, then the number without the zeros that end most prices."""
     length = f"length(string({value}))"
-    return F.expr(f"concat(string(IF({length} < 9, {length}, 900 + {length})), trim(TRAILING '0' FROM string({value})))")
+    length_code = f"string(IF({length} < 9, {length}, 900 + {length}))"
+    return F.expr(f"concat({length_code}, trim(TRAILING '0' FROM string({value})))")
 
 
 def _totals_within(points: DataFrame, keys: Sequence[str], position: str, radius: int) -> DataFrame:

@@ -75,7 +75,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     slices = _SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    needed = F.ceil(F.col("count") * slices / rows.groupBy().count().scalar()).cast("int")
+    needed = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * slices).cast("int")
     return counts.select("_key_hash", needed.alias("_slices")).filter("_slices > 1")
 
 

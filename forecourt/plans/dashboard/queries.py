@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.bands import PriceBands
 from forecourt.plans.dashboard import charts, snapshot, summaries
+from forecourt.plans.dashboard.charts import Years
 from forecourt.sources.datasets import read_table
 from forecourt.storage.warehouse import Warehouse
 
-Years = tuple[int, int] | None
-
 # The bands of the exploratory chart. Labels are only names: the fifth band reaches RM 500,000.
 EXPLORATORY_BANDS = PriceBands(
     edges=(0, 10_000, 20_000, 30_000, 40_000, 500_000, math.inf),
@@ -43,28 +42,35 @@ def dashboard_price_gap(
     spark: SparkSession, data_dir: str, model: str | None = None, years: Years = None, min_sample: int = 5
 ) -> DataFrame:
     """The main chart: mean price per state and manufacturing year against the national mean."""
-    return charts.price_gap(dashboard_selection(spark, data_dir, model, years), min_sample)
+    return charts.price_gap(_chart_rows(spark, data_dir, model, years), min_sample)
+
+
+def dashboard_national_prices(
+    spark: SparkSession, data_dir: str, model: str | None = None, years: Years = None
+) -> DataFrame:
+    """The national mean price per manufacturing year, also for years in which no state has enough cars to show."""
+    return charts.national_prices(_chart_rows(spark, data_dir, model, years))
 
 
 def dashboard_top_states(
     spark: SparkSession, data_dir: str, model: str | None = None, years: Years = None
 ) -> DataFrame:
     """The states by number of listings, with the scale for their progress bars."""
-    return charts.top_states(dashboard_selection(spark, data_dir, model, years))
+    return charts.top_states(_chart_rows(spark, data_dir, model, years))
 
 
 def dashboard_bands_by_state(
     spark: SparkSession, data_dir: str, model: str | None = None, years: Years = None
 ) -> DataFrame:
     """The heat map of cars per state and price band."""
-    return charts.heat_map(dashboard_selection(spark, data_dir, model, years), "state")
+    return charts.heat_map(_chart_rows(spark, data_dir, model, years), "state")
 
 
 def dashboard_bands_by_variant(
     spark: SparkSession, data_dir: str, model: str | None = None, years: Years = None
 ) -> DataFrame:
     """The heat map of cars per variant and price band."""
-    return charts.heat_map(dashboard_selection(spark, data_dir, model, years), "variant")
+    return charts.heat_map(_chart_rows(spark, data_dir, model, years), "variant")
 
 
 def custom_price_bands(
@@ -83,3 +89,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store production's price figures by model, state and year with all subtotals."""
     cube = summaries.price_cube(read_table(spark, data_dir, "prod_listings"))
     return Warehouse.temporary(spark).store(cube, "dashboard/price_cube")
+
+
+def _chart_rows(spark: SparkSession, data_dir: str, model: str | None, years: Years) -> DataFrame:
+    return charts.chart_rows(read_table(spark, data_dir, "staging_listings"), model, years)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.columns import with_bigint_numbers
 from forecourt.operators.selection import top_per_key
-from forecourt.storage.tables import with_bigint_numbers
 
 CUBE_DIMENSIONS = ["dim_car_model", "dim_state", "fct_year"]
 
@@ -29,5 +29,6 @@ def newest(prod: DataFrame, per_model: int = 5) -> DataFrame:
     shown = ["listing_id", "fct_year", "dim_state", "fct_price", "url"]
     adverts = with_bigint_numbers(prod).dropna(subset=["dim_car_model", "listing_id", "fct_year"])
     order = [F.desc("fct_year"), *map(F.asc_nulls_last, ("listing_id", "fct_price", "dim_state", "url"))]
-    first = top_per_key(adverts.select("dim_car_model", *shown).distinct(), ["dim_car_model"], order, per_model, "row_no")
+    distinct = adverts.select("dim_car_model", *shown).distinct()
+    first = top_per_key(distinct, ["dim_car_model"], order, per_model, "row_no")
     return first.select("dim_car_model", "row_no", *shown)

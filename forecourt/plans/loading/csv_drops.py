@@ -9,6 +9,7 @@ from forecourt import schemas
 from forecourt.functions import csv_text
 from forecourt.functions.images import quoted_links
 from forecourt.functions.text import blank_to_null
+from forecourt.operators.columns import evaluated_once
 from forecourt.sources.lake import has_suffix, is_lake_file
 
 CSV_MODEL = "myvi"
@@ -41,9 +42,10 @@ def parse_records(csv_files: DataFrame) -> DataFrame:
         .when(csv_text.is_cut_off(F.element_at("raw", -1)), "cut_off_in_quotes")
         .when(F.size("raw") != F.col("width"), "wrong_field_count")
     )
-    records = records.withColumns({"flaw": flaw, "fields": F.transform("raw", csv_text.unquote)})
+    records = evaluated_once(records, flaw=flaw, fields=F.transform("raw", csv_text.unquote))
     fields = (f"nullif(get(fields, at.{name}), '') AS {name}" for name in names)
-    return records.selectExpr("file_id", "file_path", "record", "flaw", *fields).withColumn("image", quoted_links("image"))
+    named = records.selectExpr("file_id", "file_path", "record", "flaw", *fields)
+    return named.withColumn("image", quoted_links("image"))
 
 
 def record_counts(csv_files: DataFrame) -> DataFrame:

@@ -65,26 +65,24 @@ def replay(sink: DataFrame, recent: DataFrame | None = None, days: int = MEMORY_
 
     An advert passes when it was last passed, or is remembered in ``recent``, more than ``days`` ago or
     never. Being held back does not refresh the memory. ``rows_covered`` counts the advert's rows
-    from that pass to the next. Each advert is reduced to one row per day before it is walked through.
+    from that pass to the next. Each pass depends on the one before, so an advert's days are walked
+    in order; it is reduced to one entry per calendar day first.
     """
     daily = sink.filter(is_filled("listing_id")).groupBy("listing_id", F.to_date("extracted_date").alias("day")).count()
-    adverts = daily.groupBy("listing_id").agg(F.expr("sort_array(collect_list(struct(day, count))) AS days"))
+    adverts = daily.groupBy("listing_id").agg(F.expr("sort_array(collect_list(struct(day, count))) AS seen"))
     if recent is None:
         adverts = adverts.withColumn("remembered", F.lit(None).cast("date"))
     else:
         adverts = adverts.join(recent.selectExpr("listing_id", "extracted_date AS remembered"), "listing_id", "left")
 
-    walk = f"""
-        aggregate(
-            days,
-            CAST(array() AS array<struct<passed_date date, rows_covered bigint>>),
-            (passes, seen) -> CASE
-                WHEN nvl(datediff(seen.day, nvl(get(passes, 0).passed_date, remembered)) > {int(days)}, true)
-                    THEN array_prepend(passes, struct(seen.day AS passed_date, seen.count AS rows_covered))
-                ELSE transform(passes, (pass, i) ->
-                    struct(pass.passed_date AS passed_date, pass.rows_covered + IF(i = 0, seen.count, 0) AS rows_covered))
-            END,
-            newest_first -> reverse(newest_first))
-    """
-    passes = adverts.select("listing_id", F.posexplode(F.expr(walk)).alias("position", "pass"))
-    return passes.selectExpr("listing_id", "position + 1 AS pass_no", "pass.*")
+    is_held = f"datediff(day, nvl(try_element_at(passed, -1), remembered)) <= {int(days)}"
+    step = f"(passed, day) -> IF({is_held}, passed, array_append(passed, day))"
+    walked = adverts.withColumn("passes", F.expr(f"aggregate(seen.day, CAST(array() AS array<date>), {step})"))
+    passes = walked.select("*", F.posexplode_outer("passes").alias("position", "passed_date"))
+    is_covered = "entry.day >= passed_date AND nvl(entry.day < get(passes, position + 1), true)"
+    return passes.filter("passed_date IS NOT NULL").selectExpr(
+        "listing_id",
+        "position + 1 AS pass_no",
+        "passed_date",
+        f"aggregate(seen, 0L, (total, entry) -> total + IF({is_covered}, entry.count, 0)) AS rows_covered",
+    )

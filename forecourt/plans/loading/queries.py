@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
+from forecourt.operators.columns import with_bigint_numbers
 from forecourt.plans.loading import csv_drops, memory, sink, staging
 from forecourt.sources.database import DatabaseTable, embedded_database
-from forecourt.sources.datasets import read_documents, read_table
-from forecourt.storage.tables import with_bigint_numbers
+from forecourt.sources.datasets import read_documents, read_table, warehouse_over
 from forecourt.storage.warehouse import Warehouse
 
 
@@ -50,14 +50,14 @@ def lake_to_daily_sink(spark: SparkSession, data_dir: str, run_time: datetime =
 
 def sink_to_staging(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 1, 1)) -> DataFrame:
     """Pass the sink rows of adverts not processed recently on to typed staging, and return them."""
-    warehouse = _warehouse_with_memory(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, "recent_listings")
     sink.pass_on_new_listings(read_table(spark, data_dir, "daily_sink"), warehouse, run_time)
     return warehouse.typed_staging.read()
 
 
 def roll_recent_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the sink's adverts to the seven-day memory, forget expired ones, and return the memory."""
-    warehouse = _warehouse_with_memory(spark, data_dir)
+    warehouse = warehouse_over(spark, data_dir, "recent_listings")
     memory.roll_memory(read_table(spark, data_dir, "daily_sink"), warehouse)
     return with_bigint_numbers(warehouse.recent.read())
 
@@ -80,9 +80,3 @@ def database_append_read_back(spark: SparkSession, data_dir: str, jdbc_url: str
     table = DatabaseTable(spark, jdbc_url or embedded_database(spark), "daily_sink", schemas.DAILY_SINK)
     table.append(read_table(spark, data_dir, "daily_sink"))
     return table.read()
-
-
-def _warehouse_with_memory(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    warehouse.recent.replace(read_table(spark, data_dir, "recent_listings"))
-    return warehouse

@@ -48,6 +48,14 @@ def load_sink(lake_rows: DataFrame, warehouse: Warehouse, run_date: date, run_ti
     return row_count
 
 
+def rows_of_date(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """The batch that `load_sink` stored for ``run_date``; `FileNotFoundError` if there is none."""
+    stamp = f"{run_date:%Y%m%d}"
+    if stamp not in warehouse.sink.partitions():
+        raise FileNotFoundError(f"the sink has not been loaded for the run date {stamp}")
+    return warehouse.sink.read([stamp])
+
+
 def typed_rows(sink: DataFrame, run_time: datetime) -> DataFrame:
     """Sink rows in typed staging's layout: null words as null; price, installment and mileage as numbers."""
     text = {name: null_words_to_null(name) for name, data_type in sink.dtypes if data_type == "string"}

@@ -4,27 +4,26 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import canonical_model
 from forecourt.operators.selection import top_per_key
 from forecourt.operators.skew import join_lookup, number_rows
 from forecourt.plans.market.sightings import identified
+from forecourt.storage.scratch import materialize
 
 
 def region_shares(staging: DataFrame, state_regions: DataFrame) -> DataFrame:
     """Each region's rows and distinct adverts, and its share of both. Unknown states have a null region."""
     located = join_lookup(staging.select("state", "listing_id"), state_regions, ["state"])
-    regions = located.groupBy("region").agg(
-        F.count("*").alias("row_count"), F.count_distinct("listing_id").alias("listings")
-    )
-    all_regions = Window.partitionBy()
-    return regions.withColumns(
-        {
-            "row_share": F.try_divide("row_count", F.sum("row_count").over(all_regions)),
-            "listing_share": F.try_divide("listings", F.sum("listings").over(all_regions)),
-        }
+    counts = (F.count("*").alias("row_count"), F.count_distinct("listing_id").alias("listings"))
+    regions = materialize(located.groupBy("region").agg(*counts))
+    totals = regions.selectExpr("struct(sum(row_count) AS row_count, sum(listings) AS listings)").scalar()
+    return regions.withColumn("totals", totals).selectExpr(
+        *regions.columns,
+        "try_divide(row_count, totals.row_count) AS row_share",
+        "try_divide(listings, totals.listings) AS listing_share",
     )
 
 
@@ -56,8 +55,8 @@ def repeat_bias(staging: DataFrame) -> DataFrame:
         F.expr("avg(price) AS listing_mean"),
         F.expr("max(sightings) AS most_sightings"),
     )
-    ratios = {"bias_ratio": F.expr("row_mean / listing_mean"), "top_listing_share": F.expr("most_sightings / row_count")}
-    return groups.withColumns(ratios).drop("most_sightings")
+    ratios = ("row_mean / listing_mean AS bias_ratio", "most_sightings / row_count AS top_listing_share")
+    return groups.selectExpr("*", *ratios).drop("most_sightings")
 
 
 def heavy_hitters(staging: DataFrame, share: float = 0.01) -> DataFrame:

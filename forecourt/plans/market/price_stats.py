@@ -20,8 +20,8 @@ _BASE = "base"
 
 def estimated_quantiles(staging: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The 10th, 50th and 90th percentile, each off in rank by at most ``1 / accuracy`` of the group."""
-    quantiles = F.percentile_approx("amount", [0.1, 0.5, 0.9], accuracy)
-    groups = sightings(staging).groupBy("car_model", "state").agg(F.count("amount").alias("cars"), quantiles.alias("at"))
+    quantiles = F.percentile_approx("amount", [0.1, 0.5, 0.9], accuracy).alias("at")
+    groups = sightings(staging).groupBy("car_model", "state").agg(F.count("amount").alias("cars"), quantiles)
     return groups.filter("cars > 0").selectExpr(
         "car_model", "state", "cars", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90"
     )
@@ -38,6 +38,9 @@ class PriceStatistics:
         self._warehouse = warehouse
         self._sums = PartitionedTable(warehouse.folder / "price_sums", _SUMS, "part")
 
+    def is_built(self) -> bool:
+        return _BASE in self._sums.partitions()
+
     def build(self, staging: DataFrame) -> None:
         """Take ``staging`` as the base."""
         self._sums.put(_sums(staging), _BASE)

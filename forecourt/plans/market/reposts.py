@@ -27,7 +27,8 @@ def holder_sets(images: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
 def clusters(images: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Each advert with the lowest id and the size of the group that chains of shared photos connect it to."""
     # Linking a set's members to its first connects them all.
-    links = holder_sets(images, max_holders).selectExpr("holders[0] AS a", "explode(slice(holders, 2, size(holders))) AS b")
+    sets = holder_sets(images, max_holders)
+    links = sets.selectExpr("holders[0] AS a", "explode(slice(holders, 2, size(holders))) AS b")
     members = connected_components(links)
     named = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     linked = join_lookup(members, named, ["component"], costly_rows=True).withColumnRenamed("node", "listing_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.plans.market.sightings import identified
+from forecourt.storage.scratch import materialize
 
 # 2^14 registers keep the standard error of a distinct count near 0.8%, in 8 kB per model and day.
 _SKETCH_BITS = 14
@@ -13,31 +14,22 @@ _SKETCH_BITS = 14
 
 def daily_flow(staging: DataFrame) -> DataFrame:
     """Per model and calendar day: adverts seen, first seen, last seen, and between their first and last day."""
-    rows = identified(staging)
-    adverts = rows.groupBy("car_model", "listing_id").agg(F.sort_array(F.collect_set("day")).alias("days"))
-    advert_days = adverts.selectExpr("car_model", "size(days) AS day_count", "posexplode(days) AS (position, day)")
-    active_days = advert_days.groupBy("car_model", "day").agg(
-        F.expr("count(*) AS seen"),
-        F.expr("count_if(position = 0) AS arrived"),
-        F.expr("count_if(position = day_count - 1) AS departed"),
+    adverts = identified(staging).groupBy("car_model", "listing_id").agg(F.expr("sort_array(collect_set(day)) AS days"))
+    sightings = adverts.selectExpr("car_model", "size(days) - 1 AS last", "posexplode(days) AS (position, market_date)")
+    active_days = materialize(
+        sightings.groupBy("car_model", "market_date").agg(
+            F.expr("count(*) AS seen"),
+            F.expr("count_if(position = 0) AS arrived"),
+            F.expr("count_if(position = last) AS departed"),
+        )
     )
 
-    # Each day with rows also stands for the quiet days after it, and a model's first for those before it.
-    days = Window.partitionBy("car_model").orderBy("day")
-    spans = active_days.withColumns(
-        {
-            "staying": F.expr("sum(arrived - departed)").over(days),
-            "is_first": F.row_number().over(days) == 1,
-            "next_day": F.lead("day").over(days),
-        }
-    ).withColumn("period", rows.selectExpr("struct(min(day) AS opens, max(day) AS closes)").scalar())
-    calendar = F.expr("explode(sequence(IF(is_first, period.opens, day), nvl(next_day - 1, period.closes)))")
-    return spans.withColumn("market_date", calendar).selectExpr(
-        "car_model",
-        "market_date",
-        *(f"IF(market_date = day, {name}, 0) AS {name}" for name in ("seen", "arrived", "departed")),
-        "IF(market_date < day, 0, staying + IF(market_date = day, departed, 0)) AS on_market",
-    )
+    every_day = active_days.select(F.sequence(F.min("market_date"), F.max("market_date"))).scalar()
+    models = active_days.select("car_model").distinct().withColumn("days", every_day)
+    calendar = models.selectExpr("car_model", "explode(days) AS market_date")
+    flow = calendar.join(active_days, calendar.columns, "left").fillna(0)
+    staying = F.expr("sum(arrived - departed)").over(Window.partitionBy("car_model").orderBy("market_date"))
+    return flow.withColumn("on_market", staying + F.col("departed"))
 
 
 def survival_curve(staging: DataFrame, grace_days: int = 7) -> DataFrame:

@@ -48,7 +48,8 @@ class CrossTable:
         """The cells with their place's ``coefficient``, and its ``peer_mean`` over the adverts of their kind."""
         cells = self._cells.join(self.per_place(coefficient=coefficients), self._place)
         peers = Window.partitionBy(*PEER_GROUP)
-        return cells.withColumn("peer_mean", F.expr("sum(adverts * coefficient)").over(peers) / F.sum("adverts").over(peers))
+        peer_mean = F.expr("sum(adverts * coefficient)").over(peers) / F.sum("adverts").over(peers)
+        return cells.withColumn("peer_mean", peer_mean)
 
     def sweep(self, coefficients: np.ndarray, power: float) -> np.ndarray:
         """Per place, the sum over its adverts of their ``peer_mean`` raised to ``power``."""

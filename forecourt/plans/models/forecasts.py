@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import odometer_reading, plain_year
 from forecourt.operators.selection import best_per_key
 from forecourt.plans.market.offers import OFFER, offer_rows
-from forecourt.plans.market.sightings import day_by_day, identified
+from forecourt.plans.market.sightings import identified
 from forecourt.plans.models.pricing import FairPriceModel
 from forecourt.storage.scratch import materialize
 
@@ -34,10 +34,13 @@ def fair_prices(prod: DataFrame, learn_before: date, model_path: str) -> DataFra
 
 def first_days(staging: DataFrame, horizon_days: int) -> DataFrame:
     """Each advert as it was on its first ``day`` with a price, and whether it ``was_cut`` within the horizon."""
-    rows = identified(staging).selectExpr("listing_id", "day", "amount AS price", "car_model AS model", "year", "mileage")
+    rows = identified(staging).selectExpr(
+        "listing_id", "day", "amount AS price", "car_model AS model", "year", "mileage"
+    )
     daily = best_per_key(rows, ["listing_id", "day"], [-F.col("price")]).filter("price > 0")
-    lowest_ahead = F.min("price").over(day_by_day().rangeBetween(Window.unboundedPreceding, horizon_days))
-    numbered = daily.withColumns({"was_cut": lowest_ahead < F.col("price"), "day_no": F.row_number().over(day_by_day())})
+    days = Window.partitionBy("listing_id").orderBy(F.unix_date("day"))
+    lowest_ahead = F.min("price").over(days.rangeBetween(Window.unboundedPreceding, horizon_days))
+    numbered = daily.withColumns({"was_cut": lowest_ahead < F.col("price"), "day_no": F.row_number().over(days)})
     typed = {"year": plain_year("year"), "mileage": odometer_reading("mileage")}
     return numbered.filter("day_no = 1").drop("day_no").withColumns(typed)
 

@@ -22,8 +22,8 @@ def state_price_levels(prod: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS)
     Fits ``ln(price) = a[model, year] + b[state]`` by least squares with a penalty of ``b^2`` per
     state. Each ``a`` is the mean of what its offers leave unexplained, which leaves a linear system in ``b``.
     """
-    offers = prod.select("listing_id", *PEER_GROUP, "dim_state", "fct_price").filter("fct_price > 0").dropna().distinct()
-    cells = offers.groupBy(*PEER_GROUP, "dim_state").agg(
+    offers = prod.select("listing_id", *PEER_GROUP, "dim_state", "fct_price").filter("fct_price > 0").dropna()
+    cells = offers.distinct().groupBy(*PEER_GROUP, "dim_state").agg(
         F.count("*").alias("adverts"), F.sum(F.log("fct_price")).alias("log_total")
     )
     peers = Window.partitionBy(*PEER_GROUP)

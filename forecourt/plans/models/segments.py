@@ -17,6 +17,7 @@ PLAUSIBLE_PRICES = (1000, 300_000)
 
 _FEATURES = ("ln(fct_price)", "double(fct_year)", "double(fct_mileage)")
 _AXES = ("price_axis", "year_axis", "mileage_axis")
+_CELLS_PER_DEVIATION = 16
 
 Point = Sequence[float]
 
@@ -34,18 +35,24 @@ def segment_offers(prod: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
     scaled = (f"({feature} - {mean}D) / {spread or 1.0}D" for feature, (mean, spread) in zip(_FEATURES, scales))
     points = offers.withColumns(dict(zip(_AXES, map(F.expr, scaled))))
 
-    # Equal points are weighed instead of repeated, which keeps the iterations small however many offers there are.
-    weighed = points.groupBy(*_AXES).count().sortWithinPartitions(*_AXES).withColumn("features", F.array(*_AXES))
-    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, weightCol="count").fit(weighed)
+    fitted = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, weightCol="offers").fit(_grid_cells(points))
     centres = _by_price(points, [centre.tolist() for centre in fitted.clusterCenters()], segments)
     return _with_nearest(points, centres).select(*OFFER, "segment")
 
 
+def _grid_cells(points: DataFrame) -> DataFrame:
+    """The mean and number of the points in each cell of a fine grid, so that k-means iterates over few rows."""
+    cells = points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION).alias(f"{axis}_cell") for axis in _AXES))
+    means = F.array(*(F.expr(f"nvl(round(avg({axis}), 9), 0)") for axis in _AXES))
+    return cells.agg(means.alias("features"), F.count("*").alias("offers")).sortWithinPartitions("features")
+
+
 def _by_price(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
     """The centres that attract offers, cheapest first. While there are too few, the farthest point becomes one."""
     farthest = F.max(F.struct("distance", F.array(*_AXES).alias("point"))).alias("farthest")
     while True:
-        used = _with_nearest(points, centres).groupBy("segment").agg(F.avg("fct_price").alias("price"), farthest).collect()
+        members = _with_nearest(points, centres).groupBy("segment")
+        used = members.agg(F.avg("fct_price").alias("price"), farthest).collect()
         centres = [centres[row.segment - 1] for row in sorted(used, key=lambda row: (row.price, row.segment))]
         outlier = max(row.farthest for row in used)
         if len(centres) == segments or outlier.distance == 0:

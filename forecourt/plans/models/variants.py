@@ -52,8 +52,8 @@ def fill_variants(staging: DataFrame, learn_before: date) -> DataFrame:
 
 def _with_clues(described: DataFrame) -> DataFrame:
     """One row per case and clue: the model with each word and word pair, the model alone, and the empty clue."""
-    words = F.regexp_extract_all(F.lower("title"), F.lit(r"(?U)[\w.]+"), 0)
+    words = F.regexp_extract_all(F.lower(F.upper("title")), F.lit(r"(?U)[\w.]+"), 0)
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))"
     phrases = f"array_union(array_append(words, ''), {pairs})"
-    clues = f"array_append(transform({phrases}, phrase -> concat(lower(car_model), ':', phrase)), '')"
+    clues = f"array_append(transform({phrases}, phrase -> concat(lower(upper(car_model)), ':', phrase)), '')"
     return described.withColumn("words", words).selectExpr(*described.columns, f"explode({clues}) AS clue")

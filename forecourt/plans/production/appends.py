@@ -7,14 +7,22 @@ exist, so whatever a stopped run leaves behind is replaced by the next.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.times import date_stamp
+from forecourt.operators.columns import literal_rows
 from forecourt.operators.rules import Rule, column_rules, count_violations
-from forecourt.plans.production.transform import PROD_KEY, first_sightings, with_prod_names, with_prod_values
+from forecourt.plans.production.transform import (
+    PROD_KEY,
+    first_sightings,
+    processing_days,
+    with_prod_names,
+    with_prod_values,
+)
+from forecourt.session import side_by_side
 from forecourt.storage.publishing import publish
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
@@ -23,12 +31,12 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "load_prod"
 
-_NUMBER_SOURCES = {"fct_price": "price_text", "fct_installment": "installment", "fct_year": "year", "fct_mileage": "mileage"}
+_NUMBERS = {"fct_price": "price_text", "fct_installment": "installment", "fct_year": "year", "fct_mileage": "mileage"}
 _LENGTHS = {
     name if name in schemas.PROD.names else f"dim_{name}": limit for name, limit in schemas.PROD_LENGTHS.items()
 }
 _RULES = [
-    *(Rule(number, "parseable", f"{text} IS NOT NULL AND {number} IS NULL") for number, text in _NUMBER_SOURCES.items()),
+    *(Rule(number, "parseable", f"{text} IS NOT NULL AND {number} IS NULL") for number, text in _NUMBERS.items()),
     *column_rules((), _LENGTHS),
 ]
 
@@ -42,32 +50,40 @@ def load_prod(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
     return rows
 
 
-def append_batch(staging: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
-    """Append what production lacks as the batch ``batch_id``, unless that exists. Returns the batch's rows."""
-    if batch_id in warehouse.prod.partitions():
+def promote_new_batches(warehouse: Warehouse, batch_id: str) -> int:
+    """Append what production lacks as ``batch_id``, unless that exists, and return the batch's number of rows.
+
+    Only the staging batches that no earlier call has taken in are read.
+    """
+    complete = warehouse.prod.partitions()
+    if batch_id in complete:
         return warehouse.prod.read([batch_id]).count()
-    return _append(_new_rows(staging, warehouse), warehouse, batch_id)
+    promoted = {row["staging_batch"] for row in warehouse.prod_sources.read(complete).collect()}
+    new = sorted(set(warehouse.staging.partitions()) - promoted)
+    warehouse.prod_sources.put(literal_rows(warehouse.spark, warehouse.prod_sources.schema, zip(new)), batch_id)
+    return _append(_new_rows(warehouse.staging.read(new), warehouse), warehouse, batch_id)
 
 
-def load_prod_by_day(staging: DataFrame, warehouse: Warehouse) -> None:
+def load_prod_by_day(staging: DataFrame, warehouse: Warehouse) -> int:
     """Append staging as one audited batch per processing day, named YYYYMMDD, skipping days that succeeded.
 
     A row is loaded by the first day that has it. All open days are computed together, so a backlog
     of months costs one pass over staging, while each day is still stored and audited on its own.
+    Returns the number of rows in the days that were open.
     """
-    days = staging.select(F.to_date("processing_date").alias("day")).distinct()
-    batch_ids = {row[0] for row in days.select(date_stamp("day")).collect()}
-    unfinished = sorted(batch_ids - warehouse.audit.finished_batches(JOB_NAME, sorted(batch_ids)))
+    batch_ids = [f"{day:%Y%m%d}" for day in processing_days(staging)]
+    unfinished = sorted(set(batch_ids) - warehouse.audit.finished_batches(JOB_NAME, batch_ids))
     with warehouse.audit.tracking(JOB_NAME, *unfinished) as row_counts:
         unwritten = sorted(set(unfinished) - set(warehouse.prod.partitions()))
+        if len(unwritten) < len(batch_ids):
+            staging = staging.filter(date_stamp("processing_date").isin(unwritten))
         if unwritten:
-            if len(unwritten) < len(batch_ids):
-                staging = staging.filter(date_stamp("processing_date").isin(unwritten))
             rows = _new_rows(staging, warehouse).withColumn("batch_id", date_stamp("processing_date"))
-            _report(rows, warehouse, f"{unwritten[0]}-{unwritten[-1]}")
-            warehouse.prod_keys.put_all(rows)
+            report = partial(_report, rows, warehouse, f"{unwritten[0]}-{unwritten[-1]}")
+            side_by_side(warehouse.spark, report, partial(warehouse.prod_keys.put_all, rows))
             warehouse.prod.put_all(rows)
         row_counts.update(warehouse.prod.read(unfinished, labelled=True).groupBy("batch_id").count().collect())
+    return sum(row_counts.values())
 
 
 def _new_rows(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -79,8 +95,8 @@ def _new_rows(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _append(rows: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
-    _report(rows, warehouse, batch_id)
-    warehouse.prod_keys.put(rows, batch_id)
+    report = partial(_report, rows, warehouse, batch_id)
+    side_by_side(warehouse.spark, report, partial(warehouse.prod_keys.put, rows, batch_id))
     return warehouse.prod.put(rows, batch_id)
 
 

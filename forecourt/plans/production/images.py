@@ -2,48 +2,36 @@
 
 from __future__ import annotations
 
-import logging
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.images import staged_links
-from forecourt.operators.rules import too_long
+from forecourt.operators.rules import Rule, column_rules, first_broken
 from forecourt.operators.skew import join_lookup
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 _PAIR = ["listing_id", "image_url"]
-_REFUSAL = f"""
-    CASE
-        WHEN unreadable_list IS NOT NULL THEN 'unreadable_list'
-        WHEN listing_id IS NULL THEN 'not_null:listing_id'
-        WHEN image_url = '' THEN 'not_empty:image_url'
-        WHEN {too_long("image_url", schemas.IMAGE_URL_LENGTH)} THEN 'max_length:image_url'
-    END
-"""
-
-
-class Purged(NamedTuple):
-    """The numbers of rows that a purge deleted."""
-
-    prod_rows: int
-    image_rows: int
+_RULES = [
+    Rule("image", "readable", "is_unreadable"),
+    Rule("image_url", "not_empty", "image_url = ''"),
+    *column_rules(["listing_id"], {"image_url": schemas.IMAGE_URL_LENGTH}),
+]
 
 
 def staged_pairs(staging: DataFrame) -> DataFrame:
-    """The distinct advert and link pairs of staging, and its unreadable lists, with a ``reason`` if refused."""
+    """The distinct advert and link pairs of staging, with a ``reason`` if refused.
+
+    An unreadable list stands in the place of a link, so that it can be quarantined with them.
+    """
     # An advert repeats its list with every sighting, so each list is parsed once.
     lists = staging.filter("image IS NOT NULL").select("listing_id", "image").distinct()
-    lists = lists.withColumn("links", staged_links("image"))
-    pairs = lists.selectExpr(
-        "listing_id", "explode_outer(links) AS image_url", "IF(links IS NULL, image, NULL) AS unreadable_list"
+    links = lists.withColumn("links", staged_links("image")).selectExpr(
+        "listing_id", "links IS NULL AS is_unreadable", "explode(nvl(links, array(image))) AS image_url"
     )
-    return pairs.filter("nvl(image_url, unreadable_list) IS NOT NULL").distinct().withColumn("reason", F.expr(_REFUSAL))
+    pairs = links.groupBy(*_PAIR).agg(F.every("is_unreadable").alias("is_unreadable"))
+    return pairs.select(*_PAIR, first_broken(_RULES).alias("reason"))
 
 
 def load_images(staging: DataFrame, warehouse: Warehouse, batch_id: str) -> DataFrame:
@@ -63,38 +51,3 @@ def orphans(images: DataFrame, prod: DataFrame) -> DataFrame:
     shared = flagged.groupBy("image_url").agg(is_mixed).filter("is_mixed")
     found = join_lookup(flagged.filter("is_live IS NULL").select(*_PAIR), shared, ["image_url"], costly_rows=True)
     return found.selectExpr(*_PAIR, "is_mixed IS NOT NULL AS shared_with_live")
-
-
-def last_seen(prod: DataFrame) -> DataFrame:
-    """The latest processing day of each advert in production, null if it has none."""
-    adverts = prod.filter("listing_id IS NOT NULL").groupBy("listing_id")
-    return adverts.agg(F.max("dim_processing_date").alias("last_seen"))
-
-
-def purge(warehouse: Warehouse, keep_days: int = 90) -> Purged:
-    """Delete the adverts unseen for over ``keep_days`` before production's last day, and all photos left without one.
-
-    Both steps go by what the tables hold, so running again completes a purge that was stopped.
-    """
-    prod = warehouse.prod.read(labelled=True)
-    cutoff = prod.select(F.date_sub(F.max("dim_processing_date"), keep_days)).scalar()
-    adverts = materialize(last_seen(prod).withColumn("is_stale", (F.col("last_seen") < cutoff).eqNullSafe(True)))
-
-    images = warehouse.images.read()
-    kept = join_lookup(images, adverts.filter("NOT is_stale").select("listing_id"), ["listing_id"], "left_semi")
-    image_rows = images.count() - warehouse.images.replace(kept)
-    purged = Purged(_delete_adverts(warehouse, adverts.filter("is_stale").select("listing_id")), image_rows)
-    log.info("purged %d production rows and %d photo rows", *purged)
-    return purged
-
-
-def _delete_adverts(warehouse: Warehouse, adverts: DataFrame) -> int:
-    """Rewrite the batches of production that hold any of ``adverts``, and return the number of rows deleted."""
-    marked = join_lookup(warehouse.prod.read(labelled=True), adverts.withColumn("is_stale", F.lit(True)), ["listing_id"])
-    deleted = dict(marked.filter("is_stale").groupBy("batch_id").count().collect())
-    if deleted:
-        rewritten = warehouse.prod.put_all(marked.filter(F.col("batch_id").isin(*deleted)).filter("is_stale IS NULL"))
-        # An emptied batch stays, because its keys keep the purged adverts from being loaded again.
-        for batch_id in deleted.keys() - set(rewritten):
-            warehouse.prod.put(warehouse.prod.read([]), batch_id)
-    return sum(deleted.values())

@@ -1,7 +1,7 @@
 """Merging staging into the keyed forms of production: one row per advert, or one per advert and day.
 
-Among the rows of a key the latest day wins, then staging over production, then the latest time,
-then the lowest price.
+Either table starts from the append-only production table, repeats and all. Among the rows of a key
+the latest day wins, then staging over production, then the latest time, then the lowest price.
 """
 
 from __future__ import annotations
@@ -12,63 +12,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.operators.columns import with_bigint_numbers
 from forecourt.operators.rules import column_rules, first_broken
 from forecourt.operators.selection import best_per_key
-from forecourt.plans.production.transform import with_prod_names, with_prod_values
+from forecourt.plans.production.transform import processing_days, with_prod_names, with_prod_values
+from forecourt.session import side_by_side
 from forecourt.storage.scratch import materialize
-from forecourt.storage.tables import with_bigint_numbers
 from forecourt.storage.warehouse import Warehouse
 
 
-def upsert_by_listing(
-    staging: DataFrame, warehouse: Warehouse, batch_id: str, unkeyed: DataFrame | None = None
-) -> DataFrame:
-    """Bring ``prod_by_listing`` to each advert's newest row, and return its rows with the ``action`` taken.
-
-    While that table does not exist, ``unkeyed`` production rows, repeats and all, are what it starts from.
-    """
+def upsert_by_listing(staging: DataFrame, warehouse: Warehouse, batch_id: str) -> DataFrame:
+    """Bring ``prod_by_listing`` to each advert's newest row, and return its rows with the ``action`` taken."""
     table = warehouse.prod_by_listing
     is_new = not table.exists()
-    existing = unkeyed if is_new and unkeyed is not None else table.read()
+    existing = warehouse.prod.read() if is_new else table.read()
     action = "CASE WHEN candidates = staged THEN 'inserted' WHEN staged_at IS NULL THEN 'kept' ELSE 'updated' END"
-    merged = _merge(staging, existing, table.keys, warehouse, f"prod_by_listing-{batch_id}")
-    merged = materialize(merged.selectExpr(*schemas.PROD.names, f"{action} AS action"))
+    winners = _winners(staging, existing, table.keys, warehouse, f"prod_by_listing-{batch_id}")
+    merged = winners.selectExpr(*schemas.PROD.names, f"{action} AS action")
     table.upsert(merged if is_new else merged.filter("action <> 'kept'"))
     return merged
 
 
-def merge_by_day(staging: DataFrame, warehouse: Warehouse, batch_id: str, unkeyed: DataFrame | None = None) -> DataFrame:
+def merge_by_day(staging: DataFrame, warehouse: Warehouse, batch_id: str) -> DataFrame:
     """Bring ``prod_by_day`` to one row per advert and day, reading and rewriting only the days that have new rows.
 
-    ``unkeyed`` production rows, repeats and all, supply the days that the table does not have yet.
-    Returns the rows of the rewritten days with the ``action`` taken and the number of rows ``superseded``.
+    Returns the rows of the written days with the ``action`` taken and the number of rows ``superseded``.
     """
     table = warehouse.prod_by_day
-    stored_days = table.partitions()
-    existing = table.read(_days_of(staging) if stored_days else ())
-    if unkeyed is not None:
-        is_stored = F.col("dim_processing_date").cast("string").isin(stored_days)
-        existing = existing.unionByName(unkeyed.filter(~is_stored.eqNullSafe(True)))
+    existing = table.read(map(str, processing_days(staging))) if table.partitions() else warehouse.prod.read()
     action = "CASE staged WHEN candidates THEN 'inserted' WHEN 0 THEN 'kept' ELSE 'updated' END"
-    merged = _merge(staging, existing, ["listing_id", table.column], warehouse, f"prod_by_day-{batch_id}")
-    merged = materialize(merged.selectExpr(*schemas.PROD.names, f"{action} AS action", "candidates - 1 AS superseded"))
-    table.put_all(merged)
-    return merged
+    winners = _winners(staging, existing, ["listing_id", table.column], warehouse, f"prod_by_day-{batch_id}")
+    table.put_all(winners)
+    return winners.selectExpr(*schemas.PROD.names, f"{action} AS action", "candidates - 1 AS superseded")
 
 
-def _days_of(staging: DataFrame) -> list[str]:
-    return [row[0].isoformat() for row in staging.select(F.to_date("processing_date")).dropna().distinct().collect()]
-
-
-def _merge(
+def _winners(
     staging: DataFrame, existing: DataFrame, keys: Sequence[str], warehouse: Warehouse, quarantine_id: str
 ) -> DataFrame:
-    """The winning row per key, with the key's number of ``candidates`` and how many of them were ``staged``."""
+    """The winning row per key, with the key's number of ``candidates`` and how many of them were ``staged``.
+
+    Rows with a null in their key are quarantined.
+    """
     staged = with_prod_values(with_prod_names(staging)).selectExpr(*schemas.PROD.names, "processing_date AS staged_at")
     candidates = staged.unionByName(with_bigint_numbers(existing), allowMissingColumns=True)
-    reason = first_broken(column_rules(keys, {}))
-    lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    warehouse.set_aside(candidates.filter(lacks_key).withColumn("reason", reason), quarantine_id)
+    lacks_key = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    refused = candidates.filter(lacks_key).withColumn("reason", first_broken(column_rules(keys, {})))
     merit = ["dim_processing_date", "staged_at", -F.col("fct_price")]
-    keyed = candidates.filter(f"NOT ({lacks_key})")
-    return best_per_key(keyed, keys, merit, candidates=F.count("*"), staged=F.count("staged_at"))
+    keyed = candidates.filter(~lacks_key)
+    best = best_per_key(keyed, keys, merit, candidates=F.count("*"), staged=F.count("staged_at"))
+    winners, _ = side_by_side(
+        warehouse.spark, lambda: materialize(best), lambda: warehouse.set_aside(refused, quarantine_id)
+    )
+    return winners

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.operators.columns import with_bigint_numbers
 from forecourt.operators.skew import join_lookup
-from forecourt.plans.production import appends, images, merges
+from forecourt.plans.loading.sink import typed_rows
+from forecourt.plans.production import appends, extracts, images, merges, purge
 from forecourt.plans.production.transform import PROD_KEY, with_prod_names, with_prod_values
 from forecourt.schemas import PROD
 from forecourt.sources.catalog import CatalogSchema
-from forecourt.sources.datasets import read_table
+from forecourt.sources.datasets import read_table, warehouse_over
 from forecourt.storage.scratch import scratch_folder
 from forecourt.storage.warehouse import Warehouse
 
 WAREHOUSE_TABLES = ("daily_sink", "staging_listings", "prod_listings", "recent_listings", "listing_images", "batch_log")
 
-_FIRST_BATCH = "initial"
+_BATCH_ID = "first"
 
 
 def typed_staging_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,24 +51,30 @@ def audited_prod_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_prod_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert staging into production so that each advert has one row, its newest."""
-    staging, prod = _staging_and_prod(spark, data_dir)
-    merged = merges.upsert_by_listing(staging, Warehouse.temporary(spark), _FIRST_BATCH, unkeyed=prod)
+    staging = read_table(spark, data_dir, "staging_listings")
+    merged = merges.upsert_by_listing(staging, warehouse_over(spark, data_dir, "prod_listings"), _BATCH_ID)
     return merged.select("listing_id", "dim_car_model", "fct_price", "dim_state", "dim_processing_date", "action")
 
 
 def merge_prod_by_listing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging into a production history with one row per advert and day."""
-    staging, prod = _staging_and_prod(spark, data_dir)
-    merged = merges.merge_by_day(staging, Warehouse.temporary(spark), _FIRST_BATCH, unkeyed=prod)
+    staging = read_table(spark, data_dir, "staging_listings")
+    merged = merges.merge_by_day(staging, warehouse_over(spark, data_dir, "prod_listings"), _BATCH_ID)
     return merged.select("listing_id", "dim_processing_date", "fct_price", "dim_state", "action", "superseded")
 
 
+def checked_prod_load(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 1, 1)) -> DataFrame:
+    """Type the sink, check it, and load what passes into production keyed by advert and extraction time."""
+    warehouse = Warehouse.temporary(spark)
+    extracts.load_extracts(typed_rows(read_table(spark, data_dir, "daily_sink"), run_time), warehouse, _BATCH_ID)
+    return with_bigint_numbers(warehouse.prod_by_extract.read())
+
+
 def load_listing_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staged adverts' photos to the photo table, and return the table with the new pairs marked."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.images.replace(read_table(spark, data_dir, "listing_images"))
+    warehouse = warehouse_over(spark, data_dir, "listing_images")
     earlier = warehouse.images.read()
-    added = images.load_images(read_table(spark, data_dir, "staging_listings"), warehouse, _FIRST_BATCH)
+    added = images.load_images(read_table(spark, data_dir, "staging_listings"), warehouse, _BATCH_ID)
     return earlier.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true AS is_new"))
 
 
@@ -75,11 +85,9 @@ def orphan_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_with_cascade(spark: SparkSession, data_dir: str, keep_days: int = 90) -> DataFrame:
     """Delete long-unseen adverts with their photos, and return the photos left with their advert's last day."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.prod.put(read_table(spark, data_dir, "prod_listings"), _FIRST_BATCH)
-    warehouse.images.replace(read_table(spark, data_dir, "listing_images"))
-    images.purge(warehouse, keep_days)
-    return join_lookup(warehouse.images.read(), images.last_seen(warehouse.prod.read()), ["listing_id"])
+    warehouse = warehouse_over(spark, data_dir, "prod_listings", "listing_images")
+    purge.purge_unseen(warehouse, keep_days)
+    return join_lookup(warehouse.images.read(), purge.last_seen(warehouse.prod.read()), ["listing_id"])
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +96,3 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = CatalogSchema(folder, folder.name.replace("-", "_"))
     catalog.bootstrap({name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES})
     return catalog.describe()
-
-
-def _staging_and_prod(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "staging_listings"), read_table(spark, data_dir, "prod_listings")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,3 +56,8 @@ def with_prod_values(named: DataFrame) -> DataFrame:
             "dim_processing_date": F.to_date("processing_date"),
         }
     )
+
+
+def processing_days(staging: DataFrame) -> list[date]:
+    """The calendar days on which staging was loaded, in order."""
+    return sorted(row[0] for row in staging.select(F.to_date("processing_date")).dropna().distinct().collect())

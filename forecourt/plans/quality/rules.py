@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.functions.numbers import plain_number, whole_number
+from forecourt.operators.columns import evaluated_once
 from forecourt.operators.rules import too_long
 
 # The text columns of staging that production turns into numbers, and those that the dashboard does.
@@ -28,7 +29,8 @@ def broken_keys(rules: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
 def over_long_values(staging: DataFrame, lengths: Mapping[str, int] = schemas.PROD_LENGTHS) -> DataFrame:
     """Each distinct staged value with more characters than ``lengths`` allows, with its rows and first time."""
     cells = ", ".join(
-        f"struct('{name}' AS column_name, {name} AS bad_value, {limit} AS max_length)" for name, limit in lengths.items()
+        f"struct('{name}' AS column_name, {name} AS bad_value, {limit} AS max_length)"
+        for name, limit in lengths.items()
     )
     suspects = staging.filter(" OR ".join(too_long(name, limit) for name, limit in lengths.items()))
     values = suspects.selectExpr(f"inline(array({cells}))", "processing_date")
@@ -44,13 +46,13 @@ def unparseable_values(staging: DataFrame) -> DataFrame:
     """Each distinct text in a numeric column that production or the dashboard would read as null."""
     values = staging.unpivot([], list(PROD_NUMBERS), "column_name", "bad_value").filter("bad_value IS NOT NULL")
     counted = values.groupBy("column_name", "bad_value").agg(F.count("*").alias("row_count"))
-    verdict = F.struct(
-        whole_number("bad_value").isNull().alias("prod_fails"),
-        (F.col("column_name").isin(*DASHBOARD_NUMBERS) & plain_number("bad_value").isNull()).alias("dashboard_fails"),
+    judged = evaluated_once(
+        counted,
+        prod_fails=whole_number("bad_value").isNull(),
+        dashboard_fails=F.col("column_name").isin(*DASHBOARD_NUMBERS) & plain_number("bad_value").isNull(),
     )
-    # A filter on generated columns stays above the aggregation, so each text is parsed once and not once per row.
-    judged = counted.select("column_name", "bad_value", F.inline(F.array(verdict)), "row_count")
-    return judged.filter("prod_fails OR dashboard_fails")
+    failures = judged.filter("prod_fails OR dashboard_fails")
+    return failures.select("column_name", "bad_value", "prod_fails", "dashboard_fails", "row_count")
 
 
 def _key_values(rule_name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

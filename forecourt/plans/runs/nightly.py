@@ -12,7 +12,7 @@ from forecourt.functions.times import time_stamp
 from forecourt.plans.dashboard.charts import select_cars
 from forecourt.plans.dashboard.snapshot import read_snapshot, write_snapshot
 from forecourt.plans.loading.staging import load_lake
-from forecourt.plans.production.appends import append_batch
+from forecourt.plans.production.appends import promote_new_batches
 from forecourt.storage.publishing import locate, publish
 from forecourt.storage.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def run_nightly(lake_rows: DataFrame, warehouse: Warehouse, run_time: datetime)
         batch_id,
         {
             "load_staging": lambda: load_lake(lake_rows, warehouse, run_time, batch_id),
-            "load_prod": lambda: append_batch(warehouse.staging.read(), warehouse, batch_id),
+            "load_prod": lambda: promote_new_batches(warehouse, batch_id),
             "snapshot": lambda: write_snapshot(warehouse.staging.read(), warehouse.snapshot.path),
             "dashboard": lambda: publish(model_figures(warehouse, batch_id), figures),
         },

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.runs.nightly import run_nightly
 from forecourt.plans.runs.refresh import FullRefresh
-from forecourt.sources.datasets import read_documents, read_table
+from forecourt.sources.datasets import read_table, warehouse_over
 from forecourt.sources.lake import Lake
 from forecourt.storage.warehouse import Warehouse
 
 
 def nightly_run(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 15, 1)) -> DataFrame:
     """Starting from the dataset's staging table, run the chain from lake to dashboard figures."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.staging.put(read_table(spark, data_dir, "staging_listings"), "initial")
+    warehouse = warehouse_over(spark, data_dir, "staging_listings")
     return run_nightly(read_table(spark, data_dir, "lake_listings"), warehouse, run_time)
 
 
@@ -24,12 +23,4 @@ def full_refresh_from_pages(
     spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 22, 1)
 ) -> DataFrame:
     """Rebuild everything from landed pages and CSV drops, and return each stage's status and row count."""
-    return FullRefresh(
-        list_pages=read_documents(spark, data_dir, "list_pages"),
-        detail_pages=read_documents(spark, data_dir, "detail_pages"),
-        csv_files=read_documents(spark, data_dir, "csv_drops"),
-        recent=read_table(spark, data_dir, "recent_listings"),
-        lake=Lake.temporary(spark),
-        warehouse=Warehouse.temporary(spark),
-        run_time=run_time,
-    ).run()
+    return FullRefresh.of_dataset(data_dir, Lake.temporary(spark), Warehouse.temporary(spark), run_time).run()

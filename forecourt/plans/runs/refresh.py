@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,11 @@ from forecourt.operators.skew import join_lookup
 from forecourt.plans.dashboard import charts
 from forecourt.plans.dashboard.snapshot import read_snapshot, write_snapshot
 from forecourt.plans.loading import memory, sink, staging
-from forecourt.plans.production.appends import append_batch
+from forecourt.plans.production.appends import promote_new_batches
 from forecourt.plans.production.images import load_images
 from forecourt.plans.scrape.jobs import land_by_model
+from forecourt.session import side_by_side
+from forecourt.sources.datasets import read_documents, read_table
 from forecourt.sources.lake import Lake, file_date
 from forecourt.storage.publishing import publish
 from forecourt.storage.warehouse import Warehouse
@@ -34,6 +37,12 @@ class FullRefresh:
     warehouse: Warehouse
     run_time: datetime
 
+    @classmethod
+    def of_dataset(cls, data_dir: str, lake: Lake, warehouse: Warehouse, run_time: datetime) -> FullRefresh:
+        """A refresh whose four inputs are the tables of a dataset."""
+        documents = (read_documents(lake.spark, data_dir, name) for name in ("list_pages", "detail_pages", "csv_drops"))
+        return cls(*documents, read_table(lake.spark, data_dir, "recent_listings"), lake, warehouse, run_time)
+
     @property
     def batch_id(self) -> str:
         return time_stamp(self.run_time)
@@ -55,7 +64,7 @@ class FullRefresh:
             "roll_memory": self._roll_memory,
             "load_csv": lambda: staging.load_csv(self.csv_files, warehouse, run_time, f"{batch_id}-csv"),
             "load_staging": lambda: staging.load_lake(self.lake.read_listings(), warehouse, run_time, batch_id),
-            "load_prod": lambda: append_batch(warehouse.staging.read(), warehouse, batch_id),
+            "load_prod": lambda: promote_new_batches(warehouse, batch_id),
             "load_images": self._load_images,
             "snapshot": lambda: write_snapshot(warehouse.staging.read(), warehouse.snapshot.path),
             "dashboard": self._dashboard,
@@ -77,7 +86,8 @@ class FullRefresh:
         rows = self.warehouse.sink.read()
         sink.quarantine_unidentified(rows, self.warehouse, self.batch_id)
         passes = memory.replay(rows, self.recent).select("listing_id", "passed_date")
-        passed = join_lookup(rows.withColumn("passed_date", F.to_date("extracted_date")), passes, passes.columns, "left_semi")
+        dated = rows.withColumn("passed_date", F.to_date("extracted_date"))
+        passed = join_lookup(dated, passes, passes.columns, "left_semi")
         return self.warehouse.typed_staging.put(sink.typed_rows(passed, self.run_time), self.batch_id)
 
     def _roll_memory(self) -> int:
@@ -89,11 +99,13 @@ class FullRefresh:
         return self.warehouse.images.read().count()
 
     def _dashboard(self) -> int:
-        cars = charts.select_cars(read_snapshot(self.warehouse.spark, self.warehouse.snapshot.path))
+        cars = charts.chart_rows(read_snapshot(self.warehouse.spark, self.warehouse.snapshot.path))
         figures = {
             "price_gap": charts.price_gap(cars),
             "top_states": charts.top_states(cars),
             "bands_by_state": charts.heat_map(cars, "state"),
             "bands_by_variant": charts.heat_map(cars, "variant"),
         }
-        return sum(publish(rows, self.warehouse.folder / "dashboard" / name) for name, rows in figures.items())
+        folder = self.warehouse.folder / "dashboard"
+        writes = (partial(publish, rows, folder / name) for name, rows in figures.items())
+        return sum(side_by_side(self.warehouse.spark, *writes))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.html import attribute, attributes, start_tags
-from forecourt.functions.text import searched_model
+from forecourt.functions.html import attribute_values, start_tags
+from forecourt.functions.text import first_match, searched_model
 
 SITE = "https://www.autolot.example"
 
@@ -27,42 +28,45 @@ CARD_ATTRIBUTES = {
 MESSAGE_ATTRIBUTE = "data-default-line-text"
 
 
-def extract_cards(list_pages: DataFrame, site: str = SITE) -> DataFrame:
-    """One row per card, numbered from 1 within its page; an absent attribute is null.
+def extract_cards(
+    list_pages: DataFrame,
+    fields: Sequence[str] = tuple(CARD_ATTRIBUTES),
+    site: str = SITE,
+    *,
+    keep_empty_pages: bool = False,
+) -> DataFrame:
+    """One row per card, numbered from 1 within its page, with ``fields``; an absent attribute is null.
 
-    ``url`` and ``price`` come from the card's ready-made message to the seller.
+    ``url`` and ``price`` come from the card's ready-made message to the seller. With
+    ``keep_empty_pages`` a page without cards gives one row whose ``card_no`` is null.
     """
-    articles = F.transform(start_tags("html", "article"), lambda tag: attributes(tag))
-    found = list_pages.select(
+    explode = F.posexplode_outer if keep_empty_pages else F.posexplode
+    tags = list_pages.select(
         "page_id",
-        "fetched_at",
-        searched_model("url").alias("source_model"),
-        F.posexplode(F.filter(articles, _is_card)).alias("position", "card"),
-    )
-    card = F.col("card")
-    message = attribute(card, MESSAGE_ATTRIBUTE)
-    return found.select(
-        "page_id",
-        F.expr("position + 1 AS card_no"),
+        F.col("url").alias("page_url"),
+        F.col("html").isNull().alias("fetch_failed"),
         "fetched_at",
         F.to_date("fetched_at").alias("crawl_date"),
-        "source_model",
-        *(attribute(card, name).alias(column) for column, name in CARD_ATTRIBUTES.items()),
-        quoted_price(message).alias("price"),
-        advert_link(message, site).alias("url"),
+        searched_model("url").alias("source_model"),
+        explode(start_tags("html", "article", CARD_CLASSES)).alias("position", "tag"),
     )
+    attributes = [*(CARD_ATTRIBUTES[field] for field in fields), MESSAGE_ATTRIBUTE]
+    message = F.col("attributes")[len(fields)]
+    columns = {
+        "card_no": F.expr("position + 1"),
+        **{field: F.expr(f"attributes[{number}]") for number, field in enumerate(fields)},
+        "price": quoted_price(message),
+        "url": advert_link(message, site),
+    }
+    cards = tags.withColumn("attributes", attribute_values("tag", attributes)).withColumns(columns)
+    return cards.drop("position", "tag", "attributes")
 
 
 def advert_link(message: Column, site: str = SITE) -> Column:
     """The first link to an advert on ``site``, without the full stop that may end its sentence."""
-    link = F.regexp_substr(message, F.lit(rf"(?U){re.escape(site)}/[\w-]+/\S+"))
-    return F.regexp_replace(link, r"\.\z", "")
+    return F.regexp_replace(first_match(message, rf"(?U)({re.escape(site)}/[\w-]+/\S+)"), r"\.\z", "")
 
 
 def quoted_price(message: Column) -> Column:
     """The digits and commas after the first ``RM`` that has any."""
-    return F.get(F.regexp_extract_all(message, F.lit(r"(?U)RM\s*([0-9,]+)"), 1), 0)
-
-
-def _is_card(article: Column) -> Column:
-    return attribute(article, "class").rlike(rf"(?<!\S)(?:{'|'.join(CARD_CLASSES)})(?!\S)")
+    return first_match(message, r"(?U)RM\s*([0-9,]+)")

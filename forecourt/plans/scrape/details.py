@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.html import first_script
-from forecourt.functions.json_text import is_valid_json, list_elements, quote_numbers
+from forecourt.functions.json_text import is_valid_json, list_elements, numbers_as_written
 from forecourt.operators.selection import best_per_key
 from forecourt.operators.skew import join_lookup
 
@@ -20,6 +20,7 @@ _CAR = """
             homeLocation struct<address struct<addressLocality string, addressRegion string>>>>
 """
 ADDRESS = "car.offers.seller.homeLocation.address"
+FETCH = ("fetch_id", "url", "fetched_at")
 
 # The fields of a listing that come from its page, by where `decode_pages` puts them.
 PAGE_FIELDS = {
@@ -46,7 +47,7 @@ def decode_pages(detail_pages: DataFrame) -> DataFrame:
     lone_photo = F.from_json("car_json", "image string")["image"]
     outcome = (
         F.when(F.col("html").isNull(), "no_page")
-        .when(script.isNull() | (script == ""), "no_script")
+        .when(script == "", "no_script")
         .when(elements.isNull() & ~is_valid_json(script), "bad_json")
         .when(elements.isNull() | (F.size(elements) == 0), "not_a_list")
         .when(F.expr(f"car.mileageFromOdometer IS NULL OR {ADDRESS} IS NULL"), "missing_parent")
@@ -54,13 +55,11 @@ def decode_pages(detail_pages: DataFrame) -> DataFrame:
     )
     return (
         detail_pages.withColumn("script", first_script("html", "application/ld+json"))
-        .withColumn("elements", list_elements(quote_numbers(script), "string"))
+        .withColumn("elements", list_elements(numbers_as_written(script), "string"))
         .withColumn("car_json", F.when(script.rlike(r"\A\s*+\[\s*+\{"), F.get(elements, 0)))
         .withColumn("car", F.from_json("car_json", _CAR))
         .select(
-            "fetch_id",
-            "url",
-            "fetched_at",
+            *FETCH,
             outcome.alias("outcome"),
             "car_json",
             "car",
@@ -72,13 +71,14 @@ def decode_pages(detail_pages: DataFrame) -> DataFrame:
 def page_listings(detail_pages: DataFrame) -> DataFrame:
     """Each fetch with its ``outcome`` and the `PAGE_FIELDS`, which are all null unless that is ``ok``."""
     fields = (f"IF(outcome = 'ok', {source}, NULL) AS {name}" for name, source in PAGE_FIELDS.items())
-    return decode_pages(detail_pages).selectExpr("fetch_id", "url", "fetched_at", "outcome", *fields)
+    return decode_pages(detail_pages).selectExpr(*FETCH, "outcome", *fields)
 
 
 def attach_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     """Give each card the columns of the last fetch of its link on the day of its own page.
 
     ``outcome`` becomes ``no_link`` for a card without link and ``no_page`` if there is no such fetch.
+    The pinned advert is a hot link on both sides: its fetches are reduced to one a day before the join.
     """
     fetches = details.withColumn("crawl_date", F.to_date("fetched_at"))
     latest = best_per_key(fetches, ["url", "crawl_date"], ["fetched_at", "fetch_id"]).drop("fetched_at")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import date_stamp, time_stamp
-from forecourt.plans.scrape import listings
+from forecourt.plans.scrape import listings, reports
 from forecourt.plans.scrape.cards import SITE
+from forecourt.session import side_by_side
 from forecourt.sources.lake import Lake
 from forecourt.storage.publishing import publish
 from forecourt.storage.scratch import materialize
@@ -28,10 +29,14 @@ def land_by_model(
     ``reports/quarantine`` and ``reports/page_yield`` in the lake.
     """
     matched = materialize(listings.match_cards(list_pages, detail_pages, site))
-    store_report(listings.card_problems(matched), lake, "quarantine", run_time)
-    store_report(listings.page_counts(list_pages, matched), lake, "page_yield", run_time)
     name = F.concat("source_model", F.lit("_"), date_stamp("crawl_date"), F.lit(".parquet"))
-    return lake.land_listings(listings.raw_listings(matched), name)
+    drops, *_ = side_by_side(
+        lake.spark,
+        lambda: lake.land_listings(listings.raw_listings(matched), name),
+        lambda: store_report(reports.card_problems(matched), lake, "quarantine", run_time),
+        lambda: store_report(reports.page_counts(matched), lake, "page_yield", run_time),
+    )
+    return drops
 
 
 def land_by_day(list_pages: DataFrame, detail_pages: DataFrame, lake: Lake, site: str = SITE) -> Sequence[str]:
@@ -50,5 +55,6 @@ def land_as_csv(
 def store_report(report: DataFrame, lake: Lake, name: str, run_time: datetime) -> DataFrame:
     """Store ``report`` as this run's partition of the lake's table ``reports/<name>`` and return it as stored."""
     target = lake.root / "reports" / name / f"run={time_stamp(run_time)}"
-    log.info("%s: %d rows", target.path, publish(report, target))
+    row_count = publish(report, target)
+    log.info("%s: %d rows", target.path, row_count)
     return lake.spark.read.schema(report.schema).parquet(target.path)

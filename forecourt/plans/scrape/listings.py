@@ -1,4 +1,4 @@
-"""Listings from cards and their advert pages, and reports on what the scrape kept and lost."""
+"""Listings from cards and their advert pages, in the lake's layout and in the older CSV layout."""
 
 from __future__ import annotations
 
@@ -6,20 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.functions.numbers import amount
 from forecourt.functions.text import blank_to_null
 from forecourt.plans.scrape.cards import CARD_ATTRIBUTES, SITE, extract_cards
-from forecourt.plans.scrape.details import ADDRESS, attach_details, decode_pages, page_listings
+from forecourt.plans.scrape.details import ADDRESS, FETCH, attach_details, decode_pages, page_listings
 
-_IS_DROPPED = "outcome IN ('no_link', 'no_page')"
-_FETCH = ("fetch_id", "url", "fetched_at")
+# A card is dropped if it has no link, or if its link was not fetched that day.
+IS_DROPPED = "outcome IN ('no_link', 'no_page')"
+
+_CARD_FIELDS = ("listing_id", "installment", "variant", "transmission")
 
 
 def match_cards(list_pages: DataFrame, detail_pages: DataFrame, site: str = SITE) -> DataFrame:
-    """Every card with the fields and the ``outcome`` of its advert page."""
-    cards = extract_cards(list_pages, site).select(
-        "page_id", "card_no", "source_model", "crawl_date", "url", "listing_id", "installment", "variant", "transmission"
-    )
+    """Every card with the fields and the ``outcome`` of its advert page, and a row for each page without cards."""
+    cards = extract_cards(list_pages, _CARD_FIELDS, site, keep_empty_pages=True).drop("fetched_at", "price")
     return attach_details(cards, page_listings(detail_pages))
 
 
@@ -33,7 +32,7 @@ def raw_listings(matched: DataFrame) -> DataFrame:
         "variant": F.expr("nvl(variant, '')"),
         "transmission": F.expr("nvl(transmission, '')"),
     }
-    kept = matched.filter(f"NOT {_IS_DROPPED}").withColumns(filled)
+    kept = matched.filter(f"NOT {IS_DROPPED}").withColumns(filled)
     return kept.select("source_model", "crawl_date", *schemas.RAW_LISTING.names)
 
 
@@ -42,49 +41,12 @@ def card_listings(list_pages: DataFrame, detail_pages: DataFrame, site: str = SI
 
     A card without link is kept as it is; one whose link has no page is dropped. Blanks become null.
     """
-    is_usable = f"{ADDRESS} IS NOT NULL AND (photos IS NOT NULL OR array_contains(json_object_keys(car_json), 'image'))"
+    names_photos = "photos IS NOT NULL OR array_contains(json_object_keys(car_json), 'image')"
     extras = f"struct({ADDRESS}.addressLocality AS location, {ADDRESS}.addressRegion AS state, photos AS image)"
-    details = decode_pages(detail_pages).selectExpr(*_FETCH, "outcome", f"IF({is_usable}, {extras}, NULL) AS extras")
-    cards = extract_cards(list_pages, site).select("crawl_date", "url", "price", *CARD_ATTRIBUTES)
+    details = decode_pages(detail_pages).selectExpr(
+        *FETCH, "outcome", f"IF({ADDRESS} IS NOT NULL AND ({names_photos}), {extras}, NULL) AS extras"
+    )
+    cards = extract_cards(list_pages, site=site).select("crawl_date", "url", "price", *CARD_ATTRIBUTES)
     kept = attach_details(cards, details).filter("outcome <> 'no_page'").select("*", "extras.*")
-    text = (blank_to_null(field.name).alias(field.name) for field in schemas.CSV_LISTING if field.name != "image")
+    text = (blank_to_null(name).alias(name) for name in schemas.CSV_LISTING.names if name != "image")
     return kept.select(*text, "image")
-
-
-def card_outcomes(list_pages: DataFrame, detail_pages: DataFrame, site: str = SITE) -> DataFrame:
-    """`match_cards` without the listing's fields, for `card_problems` on its own."""
-    cards = extract_cards(list_pages, site).select("page_id", "card_no", "crawl_date", "url", "listing_id")
-    return attach_details(cards, decode_pages(detail_pages).select(*_FETCH, "outcome"))
-
-
-def card_problems(matched: DataFrame) -> DataFrame:
-    """The cards that were dropped or lost their page's fields, with the reason."""
-    return matched.filter("outcome <> 'ok'").selectExpr(
-        "page_id", "card_no", "listing_id", "url", "outcome AS reason", f"{_IS_DROPPED} AS dropped"
-    )
-
-
-def card_fetches(list_pages: DataFrame, detail_pages: DataFrame, site: str = SITE) -> DataFrame:
-    """Every card with whether its page was fetched, for `page_counts` on its own. No advert page is parsed."""
-    cards = extract_cards(list_pages, site).select("page_id", "crawl_date", "url")
-    return attach_details(cards, detail_pages.selectExpr(*_FETCH, "IF(html IS NULL, 'no_page', 'fetched') AS outcome"))
-
-
-def page_counts(list_pages: DataFrame, matched: DataFrame) -> DataFrame:
-    """Per result page, empty and failed ones included: its cards, those with a link and those kept."""
-    counts = matched.groupBy("page_id").agg(
-        F.expr("count(*) AS cards"), F.expr("count(url) AS linked"), F.expr(f"count_if(NOT {_IS_DROPPED}) AS extracted")
-    )
-    pages = list_pages.selectExpr("page_id", "url", "html IS NULL AS fetch_failed")
-    zero_filled = (f"int(nvl({name}, 0)) AS {name}" for name in ("cards", "linked", "extracted"))
-    return pages.join(counts, "page_id", "left").selectExpr(*pages.columns, *zero_filled)
-
-
-def price_mismatches(list_pages: DataFrame, detail_pages: DataFrame, site: str = SITE) -> DataFrame:
-    """The cards whose message quotes another price than the advert page, which need not be complete."""
-    cards = extract_cards(list_pages, site).select("page_id", "card_no", "crawl_date", "url", "price")
-    details = decode_pages(detail_pages).select(*_FETCH, "outcome", amount("car.offers.price").alias("detail_price"))
-    priced = attach_details(cards, details).select(
-        "page_id", "card_no", "url", "fetch_id", amount("price").alias("card_price"), "detail_price"
-    )
-    return priced.withColumn("difference", F.expr("card_price - detail_price")).filter("difference <> 0")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.plans.scrape import crawl, jobs, listings
+from forecourt.plans.scrape import crawl, jobs, reports
+from forecourt.plans.scrape.cards import CARD_ATTRIBUTES, extract_cards
 from forecourt.plans.scrape.details import page_listings
 from forecourt.sources.datasets import read_documents, read_table
 from forecourt.sources.lake import Lake, file_date, file_model, file_name
@@ -29,29 +30,37 @@ def parse_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_listings(read_documents(spark, data_dir, "detail_pages")).drop("fetched_at")
 
 
+def parse_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card of every fetched result page, with its attributes and the price and link in its message."""
+    cards = extract_cards(read_documents(spark, data_dir, "list_pages"))
+    return cards.select("page_id", "card_no", "source_model", *CARD_ATTRIBUTES, "price", "url")
+
+
 def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards found and the rows extracted on every fetched result page."""
-    matched = listings.card_fetches(
-        read_documents(spark, data_dir, "list_pages"), read_table(spark, data_dir, "detail_pages")
-    )
-    return listings.page_counts(read_table(spark, data_dir, "list_pages"), matched)
+    return reports.page_counts(reports.card_fetches(*_pages_and_fetches(spark, data_dir)))
+
+
+def detail_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advert pages to fetch again, with the number of cards that each would recover."""
+    return reports.missing_pages(*_pages_and_fetches(spark, data_dir))
 
 
 def card_detail_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards whose price differs from that on the advert's own page."""
-    return listings.price_mismatches(*read_pages(spark, data_dir))
+    return reports.price_mismatches(*_pages(spark, data_dir))
 
 
 def scrape_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every card that was skipped or lost its details, with the reason."""
-    problems = listings.card_problems(listings.card_outcomes(*read_pages(spark, data_dir)))
+    problems = reports.card_problems(reports.card_outcomes(*_pages(spark, data_dir)))
     return jobs.store_report(problems, Lake.temporary(spark), "quarantine", datetime.now())
 
 
 def scrape_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pages' listings as Parquet per model and day, and read them back."""
     lake = Lake.temporary(spark)
-    jobs.land_by_model(*read_pages(spark, data_dir), lake, datetime.now())
+    jobs.land_by_model(*_pages(spark, data_dir), lake, datetime.now())
     return lake.read_listings().select(
         file_model().alias("source_model"), file_date().alias("crawl_date"), *schemas.RAW_LISTING.names
     )
@@ -60,7 +69,7 @@ def scrape_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_to_daily_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one Parquet drop per day for all models, and report what each holds."""
     lake = Lake.temporary(spark)
-    jobs.land_by_day(*read_pages(spark, data_dir), lake)
+    jobs.land_by_day(*_pages(spark, data_dir), lake)
     drops = lake.read_listings().groupBy("file_path")
     counted = drops.agg(
         F.count("*").alias("row_count"),
@@ -75,7 +84,7 @@ def scrape_to_daily_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the card-based listings as a CSV drop, and read it back."""
     lake = Lake.temporary(spark)
-    return lake.read_csv(jobs.land_as_csv(*read_pages(spark, data_dir), lake, datetime.now()))
+    return lake.read_csv(jobs.land_as_csv(*_pages(spark, data_dir), lake, datetime.now()))
 
 
 def raw_rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +93,10 @@ def raw_rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read_json(lake.land_json(read_table(spark, data_dir, "lake_listings"), datetime.now()))
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The dataset's result pages and advert pages."""
     return read_documents(spark, data_dir, "list_pages"), read_documents(spark, data_dir, "detail_pages")
+
+
+def _pages_and_fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_documents(spark, data_dir, "list_pages"), read_table(spark, data_dir, "detail_pages")

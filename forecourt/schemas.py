@@ -79,6 +79,16 @@ PROD = layout(
     fct_mileage=NUMBER,
     dim_processing_date=DAY,
 )
+PROD_EXTRACTS = layout(
+    "listing_id dim_car_model fct_price dim_variant dim_transmission fct_installment fct_year fct_mileage dim_color "
+    "dim_location dim_state url dim_extracted_date dim_processing_date",
+    fct_price=NUMBER,
+    fct_installment=NUMBER,
+    fct_year=INT,
+    fct_mileage=NUMBER,
+    dim_extracted_date=TIME,
+    dim_processing_date=TIME,
+)
 RECENT_LISTINGS = layout("listing_id car_model price extracted_date", price=NUMBER, extracted_date=DAY)
 LISTING_IMAGES = layout("listing_id image_url")
 AUDIT = layout("batch_id job_name processed_time status row_count", processed_time=TIME, row_count=NUMBER)
@@ -105,6 +115,7 @@ STAGING_LENGTHS = {
 
 # The most characters that production declares, by the staging column that feeds it.
 PROD_LENGTHS = {"listing_id": 255, "car_model": 20, "color": 20, "location": 80, "state": 80, "url": 80}
+EXTRACT_LENGTHS = PROD_LENGTHS | {"listing_id": 20, "state": 20, "variant": 80, "transmission": 80}
 IMAGE_URL_LENGTH = 255
 
 # The statuses of a batch, from the least to the most final, and its jobs in running order.

@@ -1,16 +1,22 @@
-"""Spark sessions for the command line and for work on one machine.
+"""Spark sessions for the command line and for work on one machine, and running jobs side by side in one.
 
 The library runs in any session. These settings only make it quicker.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A long-running stream would otherwise keep the checkpoints of all its micro-batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _LOCAL_SETTINGS = {
@@ -23,7 +29,7 @@ _LOCAL_SETTINGS = {
 
 def cluster_session(name: str = "forecourt") -> SparkSession:
     """A session that takes its master, resources and checkpoint folder from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "4g", settings: dict[str, str] | None = None) -> SparkSession:
@@ -31,3 +37,10 @@ def local_session(cores: int, memory: str = "4g", settings: dict[str, str] | Non
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("forecourt")
     return builder.config(map=_SETTINGS | _LOCAL_SETTINGS | sizing | (settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once and return their results. A failure is raised once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

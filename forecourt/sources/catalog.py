@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
+from forecourt.operators.columns import conform, literal_rows, no_rows
+from forecourt.session import side_by_side
 from forecourt.storage.folders import Folder
 from forecourt.storage.publishing import publish, retire
-from forecourt.storage.tables import conform, literal_rows
 
 _COLUMNS = schemas.layout("table_name column_no column_name data_type", column_no=schemas.INT)
 
@@ -32,7 +34,8 @@ class CatalogSchema:
     def bootstrap(self, sources: Mapping[str, DataFrame]) -> list[str]:
         """Create what is absent, copy each source into its table if that is empty, and name those filled."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION {_literal(self.folder.uri())}")
-        return [table for table, rows in sources.items() if self._fill(table, rows)]
+        filled = side_by_side(self.spark, *(partial(self._fill, table, rows) for table, rows in sources.items()))
+        return list(compress(sources, filled))
 
     def create_table(self, table: str, schema: StructType) -> None:
         """Register the table unless it exists. Files already in its folder become its rows."""
@@ -58,7 +61,7 @@ class CatalogSchema:
 
     def describe(self) -> DataFrame:
         """One row per table and column of the schema, with the table's stored ``row_count``."""
-        nothing = literal_rows(self.spark, _COLUMNS).selectExpr("*", "0L AS row_count").limit(0)
+        nothing = no_rows(self.spark, _COLUMNS).selectExpr("*", "0L AS row_count")
         return reduce(DataFrame.union, map(self._describe, self.list_tables()), nothing)
 
     def _describe(self, table: str) -> DataFrame:

@@ -1,10 +1,16 @@
-"""A dataset is a folder with one Parquet file, or folder of files, per table: ``<name>.parquet``."""
+"""A dataset is a folder with one Parquet file, or folder of files, per table: ``<name>.parquet``.
+
+The root of a lake or of a warehouse serves as a dataset too, for the tables that it holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
+from forecourt.sources.lake import Lake
+from forecourt.storage.folders import Folder
+from forecourt.storage.warehouse import Warehouse
 
 TABLES = {
     "search_sources": schemas.SEARCH_SOURCES,
@@ -24,24 +30,47 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the `TABLES`, with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if Folder(spark, path).exists():
+        return spark.read.schema(TABLES[name]).parquet(path)
+    if name == "lake_listings":
+        return Lake(spark, data_dir).read_listings()
+    if name == "csv_drops":
+        return Lake(spark, data_dir).read_csv_files()
+    table = Warehouse(spark, data_dir).tables().get(name)
+    if table is None or not table.exists():
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return table.read()
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of pages or whole files, spread over all cores if its own splits would leave most idle.
+    """A table of pages or whole files, dealt out to all cores if its own files would leave some idle.
 
-    Such text packs so well that a single split can hold minutes of parsing. Large tables have
+    Such text packs so well that one row group can hold minutes of parsing. Large tables have
     splits enough and are never shuffled.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    if rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One of the `TABLES` as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(TABLES[name])
+    """One of the `TABLES` that is only appended to, as a stream of the files that arrive in it."""
+    is_in_dataset = Folder(spark, f"{data_dir}/{name}.parquet").exists()
+    if name == "lake_listings" and not is_in_dataset:
+        return Lake(spark, data_dir).stream_listings(files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream cannot be pointed at a single file, but it can be given a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if is_in_dataset else f"{data_dir}/{name}")
+
+
+def warehouse_over(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A temporary warehouse whose tables ``names`` start as the dataset's, which is neither copied nor changed."""
+    warehouse = Warehouse.temporary(spark)
+    for name in names:
+        warehouse.tables()[name].start_from(read_table(spark, data_dir, name))
+    return warehouse

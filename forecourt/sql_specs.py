@@ -1,7 +1,8 @@
 """What the queries return, stated independently in DuckDB's SQL.
 
-A query's statement is the file of the same name in the ``sql`` folder beside its code. It reads the
-dataset's tables by name, and ``$name`` in it stands for the file of that name.
+A query's statement is the file of the same name in the ``sql`` folder beside its code, and reads the
+dataset's tables by name. In it ``$name`` stands for the file of that name, and ``$name(column)`` for
+that file with ``column`` in the place of ``$1``.
 """
 
 from __future__ import annotations
@@ -18,8 +19,12 @@ def names() -> Collection[str]:
 
 def statement(name: str) -> str:
     """The complete SQL of ``name``."""
+
+    def included(mention: re.Match) -> str:
+        return "(\n" + statement(mention["name"]).replace("$1", mention["column"] or "") + ")"
+
     text = _files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$([a-z_]+)", lambda part: f"(\n{statement(part[1])})", text)
+    return re.sub(r"\$(?P<name>[a-z_]+)(?:\((?P<column>[\w$]+)\))?", included, text)
 
 
 @cache

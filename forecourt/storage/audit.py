@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.operators.columns import literal_rows, with_bigint_numbers
 from forecourt.storage.folders import Folder
-from forecourt.storage.tables import KeyedTable, literal_rows, with_bigint_numbers
+from forecourt.storage.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 

@@ -1,14 +1,13 @@
 """Put output under its final name only once it is complete.
 
-Output is written beside its target and then renamed into place. What it replaces is never
-deleted: it moves to ``_replaced``, for a retention rule on the storage to expire. A target
-takes one writer at a time.
+Output is written beside its target and then renamed into place. What it replaces is never deleted:
+it is kept under ``_replaced``, from where it can be restored. A target takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
@@ -27,7 +26,7 @@ def publish(
     """Write ``rows`` under the name ``target``, in place of anything there, and return their number.
 
     ``target`` becomes a folder of part files. With ``single_file`` it becomes one plain file,
-    written by one task, for readers that cannot open a folder.
+    written by one task, for readers that cannot open a folder. ``options`` go to Spark's writer.
     """
     written = Observation()
     counted = (rows.repartition(1) if single_file else rows).observe(written, F.expr("count(*) AS row_count"))
@@ -43,14 +42,18 @@ def publish_each(rows: DataFrame, column: str, parent: Folder, prefix: str = "")
     Folders of other values stay as they are. Returns the values that had rows.
     """
     with _incoming(parent) as incoming:
-        # Rebalancing gives a small value one file and spreads a large one over many tasks.
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(incoming.path)
+        balanced_by(rows, column).write.partitionBy(column).parquet(incoming.path)
         values = [name.removeprefix(f"{column}=") for name in incoming.names()]
         for value in values:
             _swap_in(incoming / f"{column}={value}", parent / f"{prefix}{value}")
     return values
 
 
+def balanced_by(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` laid out for a partitioned write: a small value gets one file, a large one many tasks."""
+    return rows.hint("rebalance", column)
+
+
 def published(parent: Folder) -> dict[str, Folder]:
     """Where to read each name in ``parent``, including one whose replacement was stopped midway."""
     return {name: folder / name for folder in (parent / _OUTGOING, parent) for name in folder.names()}
@@ -65,7 +68,7 @@ def locate(target: Folder) -> Folder:
 
 
 def retire(folder: Folder, parent: Folder) -> None:
-    """Move ``folder``, if it exists, among the replaced output of ``parent``."""
+    """Keep ``folder``, if it exists, among the replaced output of ``parent``."""
     if folder.exists():
         folder.move_to(parent / _REPLACED / f"{folder.name}.{uuid.uuid4().hex[:12]}")
 
@@ -81,7 +84,7 @@ def _swap_in(complete: Folder, target: Folder) -> None:
 
 @contextmanager
 def _incoming(parent: Folder) -> Iterator[Folder]:
-    """A newly named folder for one write; whatever the write leaves in it is discarded."""
+    """A newly named folder for one write; whatever that write leaves in it is discarded."""
     own = parent / _INCOMING / uuid.uuid4().hex
     try:
         yield own

@@ -13,20 +13,12 @@ from forecourt.storage.folders import Folder
 _RUN_FOLDER = f"forecourt-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new path inside this run's own scratch folder, which is removed when the application ends."""
-    own = Folder(spark, _shared_root(spark)) / _RUN_FOLDER
-    if not own.exists():
-        own.create()
-        own.file_system.deleteOnExit(own.hadoop_path)
-    return own / f"{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet scan with no lineage behind it."""
-    path = scratch_folder(rows.sparkSession, "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once, as a reliable checkpoint with no lineage behind it."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints").path)
+    return rows.checkpoint()
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
@@ -36,10 +28,24 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return stored, observation.get["measure"] or 0
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new path inside a folder that this run makes for itself and removes when the application ends."""
+    own = Folder(spark, _shared_root(spark)) / _RUN_FOLDER
+    if not own.exists():
+        own.create()
+        own.file_system.deleteOnExit(own.hadoop_path)
+    return own / f"{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is local, so that its tasks see this machine's disk and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_in_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return os.path.join(tempfile.gettempdir(), "forecourt-checkpoints")

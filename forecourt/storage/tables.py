@@ -2,40 +2,26 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from forecourt import schemas
+from forecourt.operators.columns import conform, no_rows
 from forecourt.operators.selection import best_per_key
 from forecourt.storage.folders import Folder
-from forecourt.storage.publishing import publish, publish_each, published, retire
+from forecourt.storage.publishing import balanced_by, publish, publish_each, published, retire
 
-
-def conform(rows: DataFrame, schema: Iterable[StructField]) -> DataFrame:
-    """The columns of ``schema``, matched by name, in its order and types."""
-    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema))
-
-
-def with_bigint_numbers(rows: DataFrame) -> DataFrame:
-    """The warehouse's whole-number decimals as bigint, which holds them all and is quicker to work with."""
-    return rows.withColumns({f.name: F.col(f.name).cast("long") for f in rows.schema if f.dataType == schemas.NUMBER})
-
-
-def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence] = ()) -> DataFrame:
-    """A few rows as one partition. Unlike ``createDataFrame`` this starts no Python workers."""
-    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), f"array<{schema.simpleString()}>")))
+_FIRST_BATCH = "initial"
 
 
 class PartitionedTable:
-    """A Parquet folder whose partitions each appear whole or not at all.
+    """A plain partitioned Parquet folder whose partitions each appear whole or not at all.
 
     Partitioned by batch, as by default, it is an append-only table in which a repeated batch takes
     the place of its first attempt. The partition column is text unless ``schema`` declares it.
@@ -47,10 +33,22 @@ class PartitionedTable:
         self.column = column
         self._stored = [field for field in schema if field.name != column]
         self._labelled = schema if column in schema.names else StructType([*schema, *schemas.layout(column)])
+        self._adopted: dict[str, DataFrame] = {}
+
+    def start_from(self, rows: DataFrame, partition: str = _FIRST_BATCH) -> None:
+        """Read existing ``rows`` where they lie as one partition, until one of that name is written."""
+        self._adopted[partition] = conform(rows.withColumn(self.column, F.lit(partition)), self._labelled)
+
+    def fill(self, rows: DataFrame) -> int:
+        """Copy existing ``rows`` in as the first batch, and return their number."""
+        return self.put(rows, _FIRST_BATCH)
+
+    def exists(self) -> bool:
+        return bool(self.partitions())
 
     def partitions(self) -> list[str]:
-        """The values that have been written, sorted."""
-        return sorted(self._locations())
+        """The values that the table has a partition for, sorted."""
+        return sorted(self._adopted | self._locations())
 
     def next_batch(self, job_name: str) -> str:
         """The id of the job's next batch. It stays the same until that batch is written."""
@@ -59,14 +57,17 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[str] | None = None, *, labelled: bool = False) -> DataFrame:
         """All rows, or those of ``partitions``. With ``labelled`` the partition column is always included."""
-        locations = self._locations()
-        paths = defaultdict(list)
-        for value in sorted(locations if partitions is None else locations.keys() & set(partitions)):
-            paths[locations[value].parent.path].append(locations[value].path)
-        spark = self.folder.spark
-        scans = [spark.read.schema(self._labelled).option("basePath", base).parquet(*paths[base]) for base in paths]
-        rows = reduce(DataFrame.union, scans) if scans else literal_rows(spark, self._labelled).limit(0)
-        return rows.selectExpr(*(f"`{name}`" for name in (self._labelled if labelled else self.schema).names))
+        spark, locations = self.folder.spark, self._locations()
+        scans, paths_by_base = [], defaultdict(list)
+        for value in sorted(self._adopted | locations if partitions is None else set(partitions)):
+            if value in locations:
+                paths_by_base[locations[value].parent.path].append(locations[value].path)
+            elif value in self._adopted:
+                scans.append(self._adopted[value])
+        for base, paths in paths_by_base.items():
+            scans.append(spark.read.schema(self._labelled).option("basePath", base).parquet(*paths))
+        rows = reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, self._labelled)
+        return conform(rows, self._labelled if labelled else self.schema)
 
     def put(self, rows: DataFrame, partition: str) -> int:
         """Store ``rows`` as one partition, creating the table if absent, and return their number."""
@@ -75,8 +76,15 @@ class PartitionedTable:
         return publish(conform(rows, self._stored), self.folder / f"{self.column}={partition}")
 
     def put_all(self, rows: DataFrame) -> list[str]:
-        """Store every partition that ``rows`` have a value for, and return those values."""
-        return publish_each(conform(rows, self._labelled), self.column, self.folder, f"{self.column}=")
+        """Store every partition that ``rows`` have a value for, and return those values.
+
+        If this creates the table, all its partitions appear together.
+        """
+        rows = conform(rows, self._labelled)
+        if self.folder.exists():
+            return publish_each(rows, self.column, self.folder, f"{self.column}=")
+        publish(balanced_by(rows, self.column), self.folder, partitionBy=self.column)
+        return sorted(self._locations())
 
     def retire(self, partition: str) -> None:
         """Take a partition out of the table, keeping its files among the replaced output."""
@@ -91,8 +99,9 @@ class PartitionedTable:
 class KeyedTable:
     """A table with one row per non-null key, stored as a full copy and the changes made since.
 
-    An upsert writes only its own rows. Once ``max_changes`` of them have piled up they are folded
-    into a new full copy. Nothing is changed in place, so a job may read the table that it writes.
+    Plain Parquet has no MERGE, so an upsert appends its own rows and readers take each key's newest.
+    Once ``max_changes`` upserts have piled up they are folded into a new full copy. Nothing is
+    changed in place, so a job may read the table that it writes.
     """
 
     def __init__(self, folder: Folder, schema: StructType, keys: Sequence[str], max_changes: int = 24):
@@ -103,8 +112,16 @@ class KeyedTable:
         stored = StructType([*schema, StructField("is_deleted", schemas.FLAG)])
         self._revisions = PartitionedTable(folder, stored, "revision")
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Read existing ``rows`` where they lie as the table's first full copy."""
+        self._revisions.start_from(_as_live(rows), _revision(0, "full"))
+
+    def fill(self, rows: DataFrame) -> int:
+        """Copy existing ``rows`` in as the first full copy, and return their number."""
+        return self._revisions.put(_as_live(rows), _revision(0, "full"))
+
     def exists(self) -> bool:
-        return bool(self._revisions.partitions())
+        return self._revisions.exists()
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has never been written."""
@@ -119,9 +136,9 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
         earlier = self._revisions.partitions()
-        row_count = self._revisions.put(rows.selectExpr("*", "false AS is_deleted"), _next_revision(earlier, "full"))
+        row_count = self._revisions.put(_as_live(rows), _revision(_next_number(earlier), "full"))
         # The copy that has just been replaced stays for the queries that are still reading it.
-        for revision in earlier[: len(earlier) - len(_since_full_copy(earlier))]:
+        for revision in set(earlier) - set(_since_full_copy(earlier)):
             self._revisions.retire(revision)
         return row_count
 
@@ -130,24 +147,33 @@ class KeyedTable:
 
         Returns the number of keys written.
         """
-        earlier = self._revisions.partitions()
-        if not earlier:
+        current = _since_full_copy(self._revisions.partitions())
+        if not current:
             return self.replace(rows)
-        changes = rows.selectExpr("*", "false AS is_deleted")
+        changes = _as_live(conform(rows, self.schema))
         if deleted is not None:
             removals = deleted.selectExpr(*self.keys, "true AS is_deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        row_count = self._revisions.put(changes, _next_revision(earlier, "changes"))
-        if len(_since_full_copy(earlier)) >= self._max_changes:
+        row_count = self._revisions.put(changes, _revision(_next_number(current), "changes"))
+        if len(current) >= self._max_changes:
             self.replace(self.read())
         return row_count
 
 
-def _since_full_copy(revisions: list[str]) -> list[str]:
-    full_copies = [position for position, name in enumerate(revisions) if name.endswith("-full")]
-    return revisions[full_copies[-1] :] if full_copies else []
+def _as_live(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "false AS is_deleted")
 
 
-def _next_revision(revisions: list[str], kind: str) -> str:
-    last = int(revisions[-1].partition("-")[0]) if revisions else 0
-    return f"{last + 1:010d}-{kind}"
+def _revision(number: int, kind: str) -> str:
+    return f"{number:010d}-{kind}"
+
+
+def _next_number(revisions: list[str]) -> int:
+    return int(revisions[-1].partition("-")[0]) + 1 if revisions else 1
+
+
+def _since_full_copy(revisions: list[str]) -> list[str]:
+    full_copies = [position for position, name in enumerate(revisions) if name.endswith("-full")]
+    if revisions and not full_copies:
+        raise FileNotFoundError("the table holds only changes; call start_from with the rows that it began with")
+    return revisions[full_copies[-1] :] if revisions else []

@@ -29,16 +29,22 @@ class Warehouse:
         self.typed_staging = PartitionedTable(root / "typed_staging", schemas.TYPED_STAGING)
         self.staging = PartitionedTable(root / "staging_listings", schemas.STAGING)
 
+        # Production is appended to; its three keyed forms are kept only where their jobs are run.
         self.prod = PartitionedTable(root / "prod_listings", schemas.PROD)
         self.prod_by_listing = KeyedTable(root / "prod_by_listing", schemas.PROD, ["listing_id"])
         self.prod_by_day = PartitionedTable(root / "prod_by_day", schemas.PROD, "dim_processing_date")
+        extract = ["listing_id", "dim_extracted_date"]
+        self.prod_by_extract = KeyedTable(root / "prod_by_extract", schemas.PROD_EXTRACTS, extract)
         self.images = KeyedTable(root / "listing_images", schemas.LISTING_IMAGES, ["listing_id", "image_url"])
         self.snapshot = root / "dashboard" / "snapshot.parquet"
 
         # What each batch of staging and of production took in. An entry counts once that batch exists.
         self.staged_files = PartitionedTable(root / "staged_files", schemas.layout("file_path"))
         self.prod_keys = PartitionedTable(root / "prod_keys", schemas.layout("listing_id dim_car_model price_text"))
+        self.prod_sources = PartitionedTable(root / "prod_sources", schemas.layout("staging_batch"))
 
+        purged = schemas.layout("listing_id last_seen", last_seen=schemas.DAY)
+        self.purged_listings = PartitionedTable(root / "purged_listings", purged)
         self.quarantine = PartitionedTable(root / "quarantine", schemas.QUARANTINE)
         self.audit = AuditTrail(root / "audit")
 
@@ -47,6 +53,11 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, kept until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
+    def tables(self) -> dict[str, PartitionedTable | KeyedTable]:
+        """The tables by the name of their folder."""
+        members = [*vars(self).values(), self.audit.table]
+        return {table.folder.name: table for table in members if isinstance(table, PartitionedTable | KeyedTable)}
+
     def set_aside(self, refused: DataFrame, batch_id: str) -> int:
         """Quarantine rows that carry a ``reason``, and a ``file_path`` if they came from a file.
 

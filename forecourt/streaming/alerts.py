@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import positive_amount
 from forecourt.functions.text import is_filled
 from forecourt.plans.loading.memory import MEMORY_DAYS
-from forecourt.schemas import DAY, FLAG, LONG, TIME, layout
+from forecourt.schemas import DAY, LONG, TIME, layout
 from forecourt.streaming.runner import CorrectingJob
 
 
@@ -16,30 +16,36 @@ class NewListings(CorrectingJob):
     """Passes an advert on a day if it was not seen on the seven days before. Every sighting refreshes the memory."""
 
     name = "passed_sightings"
+    reads = ("daily_sink",)
     keys = ["listing_id", "passed_date"]
-    schema = layout("listing_id passed_date passed_at is_return", passed_date=DAY, passed_at=TIME, is_return=FLAG)
+    schema = history_schema = layout("listing_id passed_date passed_at", passed_date=DAY, passed_at=TIME)
     scope = ["listing_id"]
-    history_schema = layout("listing_id day seen_at", day=DAY, seen_at=TIME)
+    timeline = "passed_date"
+    reach = MEMORY_DAYS
 
     def prepare(self, sink: DataFrame) -> DataFrame:
         identified = sink.filter(is_filled("listing_id"))
-        return identified.selectExpr("listing_id", "date(extracted_date) AS day", "extracted_date AS seen_at")
+        return identified.selectExpr("listing_id", "date(extracted_date) AS passed_date", "extracted_date AS passed_at")
 
     def condense(self, events: DataFrame) -> DataFrame:
-        return events.groupBy("listing_id", "day").agg(F.min("seen_at").alias("seen_at"))
+        return events.groupBy(*self.keys).agg(F.min("passed_at").alias("passed_at"))
 
     def derive(self, history: DataFrame) -> DataFrame:
-        gap = F.datediff("day", F.lag("day").over(Window.partitionBy("listing_id").orderBy("day")))
-        passed = self.condense(history).withColumn("gap", gap).filter(f"gap IS NULL OR gap > {MEMORY_DAYS}")
-        return passed.selectExpr(
-            "listing_id", "day AS passed_date", "seen_at AS passed_at", "gap IS NOT NULL AS is_return"
-        )
+        previous = F.lag("passed_date").over(Window.partitionBy("listing_id").orderBy("passed_date"))
+        gaps = self.condense(history).withColumn("gap", F.datediff("passed_date", previous))
+        return gaps.filter(f"gap IS NULL OR gap > {MEMORY_DAYS}").drop("gap")
+
+    def result(self) -> DataFrame:
+        """The passed sightings; ``is_return`` marks those of an advert that has passed before."""
+        first_pass = F.min("passed_date").over(Window.partitionBy("listing_id"))
+        return super().result().withColumn("is_return", F.col("passed_date") > first_pass)
 
 
 class PriceChanges(CorrectingJob):
     """An alert whenever an advert's lowest price at one time differs from that at its previous time."""
 
     name = "price_alerts"
+    reads = ("daily_sink",)
     keys = ["listing_id", "changed_at"]
     schema = layout(
         "listing_id changed_at previous_at old_price new_price",

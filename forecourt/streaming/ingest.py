@@ -8,12 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.plans.loading.staging import IS_ACCEPTED, IS_DROPPED, IS_REFUSED, append_fitted, fit_lake_rows
+from forecourt.operators.skew import join_lookup
+from forecourt.plans.loading.staging import (
+    IS_ACCEPTED,
+    IS_DROPPED,
+    IS_REFUSED,
+    append_fitted,
+    fit_lake_rows,
+    loaded_files,
+)
+from forecourt.session import side_by_side
 from forecourt.sources.lake import is_lake_file
 from forecourt.storage.tables import PartitionedTable
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.runner import StreamJob
 
+_BATCH_PREFIX = "stream-"
 _TALLIES = {"rows_read": "true", "dropped": IS_DROPPED, "refused": IS_REFUSED, "loaded": IS_ACCEPTED}
 
 
@@ -21,6 +31,7 @@ class LakeIngest(StreamJob):
     """Appends each micro-batch of lake rows to staging, stamped with the time in UTC, and tallies each file."""
 
     name = "lake_ingest"
+    reads = ("lake_listings",)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -31,13 +42,21 @@ class LakeIngest(StreamJob):
         return lake_rows.filter(is_lake_file())
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        batch_id = f"stream-{batch_no:010d}"
-        if batch_id in self.warehouse.staging.partitions():
+        batch_id = f"{_BATCH_PREFIX}{batch_no:010d}"
+        complete = self.warehouse.staging.partitions()
+        if batch_id in complete:
             return
+        # The checkpoint knows what this stream has read, but not what the batch loads have.
+        loaded = loaded_files(self.warehouse, (name for name in complete if not name.startswith(_BATCH_PREFIX)))
+        if loaded is not None:
+            rows = join_lookup(rows, loaded, ["file_path"], "left_anti")
         fitted = fit_lake_rows(rows, datetime.now(timezone.utc))
         counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _TALLIES.items())
-        self.tallies.put(fitted.groupBy("file_path").agg(*counts), batch_id)
-        self.warehouse.staged_files.put(self.tallies.read([batch_id]), batch_id)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.tallies.put(fitted.groupBy("file_path").agg(*counts), batch_id),
+            lambda: self.warehouse.staged_files.put(rows.select("file_path").distinct(), batch_id),
+        )
         append_fitted(fitted, self.warehouse, batch_id)
 
     def result(self) -> DataFrame:

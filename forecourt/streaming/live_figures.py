@@ -16,6 +16,7 @@ class CurrentListings(UpsertingJob):
     """Each advert's lowest price at its latest time, and when and how often it was seen with a price."""
 
     name = "current_listings"
+    reads = ("staging_listings",)
     keys = ["listing_id"]
     schema = layout(
         "listing_id car_model state price first_seen last_seen sightings",
@@ -36,6 +37,7 @@ class RollingStatePrices(UpsertingJob):
     """Rows and mean price per model and state, for the seven days that start at each midnight."""
 
     name = "rolling_state_prices"
+    reads = ("staging_listings",)
     keys = ["period_start", "car_model", "state"]
     schema = layout(
         "period_start car_model state listings priced mean_price",

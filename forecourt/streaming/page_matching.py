@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.columns import evaluated_once
 from forecourt.plans.scrape.cards import extract_cards
 from forecourt.schemas import INT, LONG, layout
 from forecourt.streaming.runner import CorrectingJob
@@ -25,14 +26,17 @@ class CardDetailMatch(CorrectingJob):
     """
 
     name = "card_matches"
+    reads = ("list_pages", "detail_pages")
     keys = ["page_id", "url"]
     schema = layout("page_id url fetch_id wait_seconds slot", page_id=LONG, fetch_id=LONG, wait_seconds=INT, slot=LONG)
     scope = ["url", "slot"]
+    timeline = "slot"
     history_schema = layout("url slot micros page_id fetch_id", slot=LONG, micros=LONG, page_id=LONG, fetch_id=LONG)
 
     def prepare(self, list_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
         slot = f"micros div {_MAX_WAIT}"
-        cards = extract_cards(list_pages).filter("url IS NOT NULL").selectExpr("url", _MICROS, "page_id")
+        cards = evaluated_once(extract_cards(list_pages, []), link=F.col("url")).filter("link IS NOT NULL")
+        cards = cards.selectExpr("link AS url", _MICROS, "page_id")
         fetches = detail_pages.filter("html IS NOT NULL").selectExpr("url", _MICROS, "fetch_id")
         return cards.selectExpr("*", f"{slot} AS slot").unionByName(
             fetches.selectExpr("*", f"explode(array({slot} - 1, {slot})) AS slot"), allowMissingColumns=True
@@ -41,9 +45,6 @@ class CardDetailMatch(CorrectingJob):
     def condense(self, events: DataFrame) -> DataFrame:
         return events.distinct()
 
-    def within_reach(self, history: DataFrame, events: DataFrame) -> DataFrame:
-        return history.filter(F.col("slot").between(*events.select(F.min("slot"), F.max("slot")).first()))
-
     def derive(self, history: DataFrame) -> DataFrame:
         from_then_on = Window.partitionBy(*self.scope).orderBy(F.desc("micros"))
         next_fetch = F.expr("min(IF(fetch_id IS NULL, NULL, struct(micros, fetch_id)))").over(from_then_on)

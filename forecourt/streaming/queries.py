@@ -10,35 +10,43 @@ from forecourt.streaming.alerts import NewListings, PriceChanges
 from forecourt.streaming.ingest import LakeIngest
 from forecourt.streaming.live_figures import CurrentListings, RollingStatePrices
 from forecourt.streaming.page_matching import CardDetailMatch
+from forecourt.streaming.runner import StreamJob
+
+STREAMS = {
+    job.name: job
+    for job in (LakeIngest, NewListings, PriceChanges, CurrentListings, RollingStatePrices, CardDetailMatch)
+}
 
 
 def stream_lake_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load lake files into staging as they land, and tally what became of each file's rows."""
-    return LakeIngest(Warehouse.temporary(spark)).catch_up(stream_table(spark, data_dir, "lake_listings"))
+    return _catch_up(LakeIngest, spark, data_dir)
 
 
 def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass only the adverts that are new, or back after more than seven days."""
-    return NewListings(Warehouse.temporary(spark)).catch_up(stream_table(spark, data_dir, "daily_sink"))
+    return _catch_up(NewListings, spark, data_dir)
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever an advert's price differs from its previous sighting."""
-    return PriceChanges(Warehouse.temporary(spark)).catch_up(stream_table(spark, data_dir, "daily_sink"))
+    return _catch_up(PriceChanges, spark, data_dir)
 
 
 def stream_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each advert's current price up to date."""
-    return CurrentListings(Warehouse.temporary(spark)).catch_up(stream_table(spark, data_dir, "staging_listings"))
+    return _catch_up(CurrentListings, spark, data_dir)
 
 
 def stream_rolling_state_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep counts and mean prices per model and state live, over sliding seven-day periods."""
-    return RollingStatePrices(Warehouse.temporary(spark)).catch_up(stream_table(spark, data_dir, "staging_listings"))
+    return _catch_up(RollingStatePrices, spark, data_dir)
 
 
 def stream_card_detail_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match cards with their advert pages, and show the links whose page did not come within ten minutes."""
-    return CardDetailMatch(Warehouse.temporary(spark)).catch_up(
-        stream_table(spark, data_dir, "list_pages"), stream_table(spark, data_dir, "detail_pages")
-    )
+    return _catch_up(CardDetailMatch, spark, data_dir)
+
+
+def _catch_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    return job(Warehouse.temporary(spark)).catch_up(*(stream_table(spark, data_dir, name) for name in job.reads))

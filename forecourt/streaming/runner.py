@@ -5,12 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from forecourt.operators.columns import conform
 from forecourt.operators.skew import join_lookup
 from forecourt.storage.scratch import materialize
-from forecourt.storage.tables import KeyedTable, PartitionedTable, conform
+from forecourt.storage.tables import KeyedTable, PartitionedTable
 from forecourt.storage.warehouse import Warehouse
 
 
@@ -22,6 +24,7 @@ class StreamJob(ABC):
     """
 
     name: str
+    reads: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, warehouse: Warehouse):
@@ -29,7 +32,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job, from one stream per table that it ``reads``."""
 
     @abstractmethod
     def store(self, rows: DataFrame, batch_no: int) -> None:
@@ -75,11 +78,16 @@ class CorrectingJob(UpsertingJob):
 
     Events are condensed into a stored history. Rows with the same ``scope`` affect only each other,
     so a micro-batch derives the scopes that it touches again, and writes the difference.
+
+    If an event affects results only up to ``reach`` later on a ``timeline`` column of both tables,
+    a micro-batch reads just that stretch of them, however long the stream has run.
     """
 
     output_mode = "append"
     history_schema: StructType
     scope: list[str]
+    timeline: str | None = None
+    reach = 0
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -93,21 +101,25 @@ class CorrectingJob(UpsertingJob):
     def derive(self, history: DataFrame) -> DataFrame:
         """The result rows for whole scopes of the history, in which several micro-batches may repeat an event."""
 
-    def within_reach(self, history: DataFrame, events: DataFrame) -> DataFrame:
-        """A cheap filter that keeps at least the history of the scopes in ``events``."""
-        return history
-
     def store(self, rows: DataFrame, batch_no: int) -> None:
         batch_id = f"{batch_no:010d}"
         if not self.history.put(self.condense(rows), batch_id):
             return
-        if not self.table.exists():
+        if self.table.exists():
+            self._correct(self.history.read([batch_id]))
+        else:
             self.table.replace(self.derive(self.history.read()))
-            return
-        events = self.history.read([batch_id])
+
+    def _correct(self, events: DataFrame) -> None:
+        is_affected = is_needed = F.lit(True)
+        if self.timeline:
+            first, last = map(F.lit, events.select(F.min(self.timeline), F.max(self.timeline)).first())
+            is_affected = F.col(self.timeline).between(first, last + self.reach)
+            is_needed = F.col(self.timeline).between(first - self.reach, last + self.reach)
+
         touched = events.select(*self.scope).distinct()
-        history = join_lookup(self.within_reach(self.history.read(), events), touched, self.scope, "left_semi")
-        fresh = materialize(conform(self.derive(history), self.schema))
-        stored = join_lookup(self.within_reach(self.table.read(), events), touched, self.scope, "left_semi")
+        history = join_lookup(self.history.read().filter(is_needed), touched, self.scope, "left_semi")
+        fresh = materialize(conform(self.derive(history).filter(is_affected), self.schema))
+        stored = join_lookup(self.table.read().filter(is_affected), touched, self.scope, "left_semi")
         stored = materialize(conform(stored, self.schema))
         self.table.upsert(fresh.exceptAll(stored), deleted=stored.join(fresh, self.keys, "left_anti"))
