@@ -30,6 +30,7 @@ from forecourt.storage.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 JOB_NAME = "load_prod"
+_BATCH_NAME = "prod"
 
 _NUMBERS = {"fct_price": "price_text", "fct_installment": "installment", "fct_year": "year", "fct_mileage": "mileage"}
 _LENGTHS = {
@@ -43,7 +44,8 @@ _RULES = [
 
 def load_prod(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append what production lacks as one audited batch, and return the appended rows with their source text."""
-    batch_id = warehouse.prod.next_batch("prod")
+    _confirm_stored_batches(warehouse)
+    batch_id = warehouse.prod.next_batch(_BATCH_NAME)
     with warehouse.audit.tracking(JOB_NAME, batch_id) as row_counts:
         rows = _new_rows(staging, warehouse)
         row_counts[batch_id] = _append(rows, warehouse, batch_id)
@@ -82,10 +84,18 @@ def load_prod_by_day(staging: DataFrame, warehouse: Warehouse) -> int:
             report = partial(_report, rows, warehouse, f"{unwritten[0]}-{unwritten[-1]}")
             side_by_side(warehouse.spark, report, partial(warehouse.prod_keys.put_all, rows))
             warehouse.prod.put_all(rows)
-        row_counts.update(warehouse.prod.read(unfinished, labelled=True).groupBy("batch_id").count().collect())
+        row_counts.update(warehouse.prod.row_counts(unfinished))
     return sum(row_counts.values())
 
 
+def _confirm_stored_batches(warehouse: Warehouse) -> None:
+    """Complete the audit of any `load_prod` that stopped just after storing its rows."""
+    stored = [name for name in warehouse.prod.partitions() if name.startswith(_BATCH_NAME)]
+    if unconfirmed := set(stored) - warehouse.audit.finished_batches(JOB_NAME, stored):
+        with warehouse.audit.tracking(JOB_NAME, *unconfirmed) as row_counts:
+            row_counts.update(warehouse.prod.row_counts(unconfirmed))
+
+
 def _new_rows(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
     rows = first_sightings(with_prod_names(staging))
     if complete := warehouse.prod.partitions():

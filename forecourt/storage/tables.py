@@ -69,6 +69,10 @@ class PartitionedTable:
         rows = reduce(DataFrame.unionByName, scans) if scans else no_rows(spark, self._labelled)
         return conform(rows, self._labelled if labelled else self.schema)
 
+    def row_counts(self, partitions: Iterable[str]) -> dict[str, int]:
+        """The number of rows in each of ``partitions`` that has any."""
+        return dict(self.read(partitions, labelled=True).groupBy(self.column).count().collect())
+
     def put(self, rows: DataFrame, partition: str) -> int:
         """Store ``rows`` as one partition, creating the table if absent, and return their number."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", partition):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -18,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from forecourt import sql_specs
+from forecourt import schemas, sql_specs
 from forecourt.sources.datasets import TABLES
 from forecourt.storage.folders import Folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# With a price, this is a raw row that staging accepts.
+LOADABLE = {"listing_id": "1", "model": "myvi", "state": "Torvana", "url": "u", "image": ["https://x"]}
+
 
 def sample_dataset(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -34,6 +39,21 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[Mapping], **sh
     return spark.createDataFrame(_arrow(schema, [shared | row for row in rows]), schema)
 
 
+def lake_rows(spark: SparkSession, **files: Sequence[str | None]) -> DataFrame:
+    """One advert's rows in the named lake files, each given by its price."""
+    rows = [{"file_path": f"raw/listings/{name}.parquet", "price": price} for name in files for price in files[name]]
+    return frame(spark, schemas.LAKE_LISTINGS, rows, **LOADABLE)
+
+
+def staged(spark: SparkSession, *sightings: tuple[str | None, int, str]) -> DataFrame:
+    """Staging rows given as (listing id, day in January 2025, price)."""
+    rows = [
+        {"listing_id": listing_id, "processing_date": datetime(2025, 1, day), "price": price}
+        for listing_id, day, price in sightings
+    ]
+    return frame(spark, schemas.STAGING, rows, car_model="myvi", state="Torvana")
+
+
 def write_dataset(folder: Path, tables: Mapping[str, Sequence[Mapping]], files: int = 1) -> str:
     """Add the rows of each table to a dataset, dealt out over ``files`` new files."""
     for name, rows in tables.items():
@@ -63,6 +83,12 @@ def values(result: DataFrame, *columns: str) -> list:
     return rows if len(columns) > 1 else [value for (value,) in rows]
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
 def sql_rows(dataset: str, spec: str) -> list[dict]:
     """The rows of one of the library's DuckDB statements."""
     with duckdb.connect() as connection:

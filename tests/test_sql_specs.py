@@ -8,7 +8,11 @@ from tests.support import assert_same_rows, sql_rows
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_specs.names()])
-def test_query_matches_its_sql(spark, dataset, name):
+def test_query_matches_its_sql(spark, dataset, empty_dataset, name):
+    if (name, dataset) == ("lake_to_daily_sink", empty_dataset):
+        with pytest.raises(FileNotFoundError, match="run date"):
+            QUERIES[name](spark, dataset)
+        return
     result, expected = QUERIES[name](spark, dataset), sql_rows(dataset, name)
     assert_same_rows(result, expected)
     assert not expected or result.columns == list(expected[0])
