@@ -15,45 +15,49 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import ColumnOrName, first_match
+from forecourt.functions.text import ColumnOrName, computed_from
 
 _NAME_END = r"(?=[\s/>])"
 _VALUE = r"""(?>"[^"]*"?|'[^']*'?|[^\s>]*)"""
-_UNQUOTED_VALUE = r"""["']?((?<=")[^"]*|(?<=')[^']*|\S*)"""
-_ATTRIBUTE = rf"[\s/]*[^\s/>][^\s/=>]*(?:\s*=\s*{_VALUE})?"
+_CAPTURED_VALUE = r"""(?:\s*=\s*["']?)?((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])\S*|)["']?"""
+_ATTRIBUTE = rf"[^\s/>][^\s/=>]*(?:\s*=\s*{_VALUE})?"
 _TAG_BODY = rf"(?:[^>=]+|=\s*{_VALUE})*+"
 _COMMENT = r"!(?=--)(?:[^-]+|-(?!-!?>))*+"
 
 # The elements whose content is text, even where it looks like markup.
 _TEXT_ELEMENTS = ("script", "style", "textarea", "title")
 
-_ENTITY = r"\A&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)"
+# Unicode reserves the separator for internal use. In a page it is read as the replacement character.
+_SEPARATOR = "\uffff"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
+
+_ENTITY_OR_TEXT = r"[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*[;=]?)?"
 # Spark searches a map from its start, so the entities of plain characters come first.
-_NAMED_ENTITIES = json.dumps(dict(sorted(html5.items(), key=lambda entity: entity[1])))
+_NAMED_ENTITIES = json.dumps({f"&{name}": html5[name] for name in sorted(html5, key=html5.get)})
 # Browsers read the numbers 128 to 159 as Windows-1252.
 _WINDOWS_1252 = "".join(bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160))
 
 
-def start_tags(html: ColumnOrName, name: str, classes: Sequence[str]) -> Column:
-    """The attribute text of every ``name`` element that has any of ``classes``, in page order."""
+def elements(html: ColumnOrName, name: str, attributes: Sequence[str]) -> Column:
+    """For every ``name`` element that has any attributes, in page order, the decoded values of ``attributes``.
+
+    A value is null if its attribute is absent and empty if it has none. Of repeated attributes the last counts.
+    """
     markup = rf"<(?:(?i:{name}){_NAME_END}({_TAG_BODY})>|{_other_markup()})"
-    any_class = rf"(?<!\S)(?:{'|'.join(map(re.escape, classes))})(?!\S)"
-    tags = F.array_remove(F.regexp_extract_all(html, F.lit(markup), 1), "")
-    return F.filter(tags, lambda tag: _written_value(tag, "class").rlike(any_class))
+    start_tags = F.array_remove(F.regexp_extract_all(html, F.lit(markup), 1), "")
+    return F.transform(start_tags, lambda start_tag: _attribute_values(start_tag, attributes))
 
 
-def attribute_values(start_tag: ColumnOrName, names: Sequence[str]) -> Column:
-    """The decoded value of each of ``names``: empty if the tag gives it none, null if it is absent.
-
-    As in a browser, the first of repeated attributes counts.
-    """
-    return F.transform(F.array(*(_written_value(start_tag, name) for name in names)), decode_entities)
+def has_class(class_list: Column, classes: Sequence[str]) -> Column:
+    """Whether any of ``classes`` is a whole word of ``class_list``."""
+    return class_list.rlike(rf"(?<!\S)(?:{'|'.join(map(re.escape, classes))})(?!\S)")
 
 
 def first_script(html: ColumnOrName, media_type: str) -> Column:
     """The content of the page's first script of type ``media_type``; empty if there is none."""
     value = re.escape(media_type)
-    wanted = rf"""(?i:script){_NAME_END}{_through_name("type")}\s*=\s*(?:"{value}"|'{value}'|{value}[\s>])"""
+    has_type = rf"""[\s/]*(?i:type)\s*=\s*(?:"{value}"|'{value}'|{value}[\s>])"""
+    wanted = rf"(?i:script){_NAME_END}(?:(?!{has_type})[\s/]*{_ATTRIBUTE})*+{has_type}"
     earlier = rf"(?:[^<]+|<(?!{wanted})(?:{_other_markup()})?)*+"
     return F.regexp_extract(html, rf"\A{earlier}<{_TAG_BODY}>({_text_of('script')})", 1)
 
@@ -61,35 +65,37 @@ def first_script(html: ColumnOrName, media_type: str) -> Column:
 def decode_entities(text: Column) -> Column:
     """An attribute value with its named and numeric entities decoded; unknown ones stay as written."""
 
-    def decode_start(piece: Column) -> Column:
-        entity = F.regexp_extract(piece, _ENTITY, 1)
-        named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), entity)
-        character = F.when(entity.startswith("#"), _numbered_character(entity)).when(entity != "", named)
-        return F.coalesce(F.concat(character, F.substr(piece, F.length(entity) + 2)), piece)
+    def decoded(token: Column) -> Column:
+        named = F.try_element_at(F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>"), token)
+        numbered = computed_from(_entity_number(token), _character)
+        return F.coalesce(F.when(token.startswith("&#"), numbered).when(token.startswith("&"), named), token)
 
-    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), decode_start), "")
-    return F.when(text.contains("&"), decoded).otherwise(text)
+    tokens = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(tokens, decoded), "")).otherwise(text)
 
 
-def _numbered_character(entity: Column) -> Column:
-    digits = F.regexp_extract(entity, r"\A#[xX]?0*+([0-9a-fA-F]{1,7});?\z", 1)
-    code = F.when(entity.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
-    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    return (
-        F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_1252), code - 127, F.lit(1)))
-        .when(is_character, F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32"))
-        .otherwise("\N{REPLACEMENT CHARACTER}")
-    )
+def _attribute_values(start_tag: Column, names: Sequence[str]) -> Column:
+    """One scan rewrites the tag as its values in the order of ``names``; a letter marks each that is present."""
+    wanted = (rf"(?i:{re.escape(name)})(?![^\s/=])(?<=(.)){_CAPTURED_VALUE}" for name in names)
+    whole_tag = rf"(?s)\A(?:[\s/]*(?:{'|'.join(wanted)}|{_ATTRIBUTE}))*+.*"
+    in_order = _SEPARATOR.join(f"${2 * place + 1}${2 * place + 2}" for place in range(len(names)))
+    written = F.regexp_replace(F.replace(start_tag, F.lit(_SEPARATOR), F.lit(_REPLACEMENT)), whole_tag, in_order)
+    marked = F.split(computed_from(written, decode_entities), _SEPARATOR)
+    return F.transform(marked, lambda value: F.when(value != "", F.substr(value, F.lit(2))))
 
 
-def _written_value(start_tag: ColumnOrName, name: str) -> Column:
-    return first_match(start_tag, rf"\A{_through_name(name)}(?:\s*=\s*{_UNQUOTED_VALUE})?")
+def _entity_number(entity: Column) -> Column:
+    digits = F.regexp_extract(entity, r"\A&#[xX]?0*+([0-9a-fA-F]{1,7});?\z", 1)
+    return F.when(entity.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
 
 
-def _through_name(attribute: str) -> str:
-    """The pattern for a tag's attributes up to and including the name ``attribute``."""
-    name = rf"[\s/]*(?i:{re.escape(attribute)})(?![^\s/=>])"
-    return rf"(?:(?!{name}){_ATTRIBUTE})*+{name}"
+def _character(code: Column) -> Column:
+    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF) & (code != ord(_SEPARATOR))
+    return (
+        F.when(code.between(128, 159), F.substr(F.lit(_WINDOWS_1252), code - 127, F.lit(1)))
+        .when(is_character, F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32"))
+        .otherwise(_REPLACEMENT)
+    )
 
 
 def _text_of(element: str) -> str:

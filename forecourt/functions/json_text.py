@@ -6,38 +6,41 @@ Reading ``[text, ["end"]]`` instead exposes both: the end mark comes second only
 
 from __future__ import annotations
 
+from typing import Literal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import computed_from
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the text"
 
 _STRING = r'"(?:[^"\\]+|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_MAYBE_A_FRACTION = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE])"
+_MAY_HAVE_A_FRACTION = r"\A(?:[^:]+|:(?!\s*(?:-0|-?[0-9]+[.eE])))*+:"
 
 
 def is_valid_json(text: Column) -> Column:
     return _with_end_mark(text, "string").isNotNull()
 
 
-def list_elements(text: Column, element_type: str) -> Column:
-    """The elements if ``text`` is a valid JSON list, else null."""
+def list_elements(text: Column, element_type: Literal["string", "variant"]) -> Column:
+    """The elements if ``text`` is a valid JSON list, else null. As a string, an object is its JSON text."""
     return _with_end_mark(text, f"array<{element_type}>")[0]
 
 
 def numbers_as_written(text: Column) -> Column:
-    """JSON whose numbers survive being read as text. Spark would turn ``3.50e4`` into ``35000.0``."""
+    """JSON whose numeric fields survive being read as text. Spark would turn ``3.50e4`` into ``35000.0``."""
     quoted = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"0-9-]+)*+)({_NUMBER})(?!\s*+:)', '$1"$2"')
-    return F.when(text.rlike(_MAYBE_A_FRACTION), quoted).otherwise(text)
+    return F.when(text.rlike(_MAY_HAVE_A_FRACTION), quoted).otherwise(text)
 
 
 def _with_end_mark(text: Column, value_type: str) -> Column:
     """The value and the end mark; null unless ``text`` is exactly one value of that type."""
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{_END_MARK}"]]')), f"array<{value_type}>", _STRICT)
 
-    def is_marked(values: Column) -> Column:
-        return (F.size(values) == 2) & F.get(values, 1).cast("string").contains(_END_MARK)
+    def if_marked(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & F.get(values, 1).cast("string").contains(_END_MARK), values)
 
-    # Filtering a list of one gives the parsed value a name, so that the text is parsed only once.
-    return F.get(F.filter(F.array(pair), is_marked), 0)
+    return computed_from(pair, if_marked)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def computed_from(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)`` with ``value`` evaluated once, however often ``function`` mentions it."""
+    return F.transform(F.array(value), function)[0]
+
+
 def is_exactly(text: Column, pattern: str) -> Column:
     """Whether all of ``text`` matches. Unlike ``$``, this does not let a final line break pass."""
     return text.rlike(rf"\A(?:{pattern})\z")

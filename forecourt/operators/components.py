@@ -46,7 +46,8 @@ def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> Da
 
 def _merge_within_tasks(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    by_node = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+    # Sorted on both ends, a retried task cuts the same portions and so names the same sets.
+    by_node = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
     hashed = by_node.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
     return hashed.mapInArrow(_edge_merger(edges_at_once), "node string, merged_set string")
 

@@ -52,12 +52,13 @@ def number_rows(rows: DataFrame, keys: Sequence[str], number: str, size: str) ->
         (F.sum("count").over(key.orderBy("_slice")) - F.col("count")).alias("_offset"),
         F.sum("count").over(key).alias("_total"),
     )
-    one_slice = Window.partitionBy(*keys, "_slice")
+    one_slice = Window.partitionBy(*keys, "_slice").orderBy("_slice")
+    whole_slice = one_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # Only hot keys have offsets, at most two for each slice that `_hot_keys` aims for.
     return sliced.join(F.broadcast(offsets), ["_key", "_slice"], "left").select(
         *rows.columns,
-        (F.row_number().over(one_slice.orderBy("_slice")) + F.expr("nvl(_offset, 0)")).alias(number),
-        F.coalesce("_total", F.count("*").over(one_slice)).alias(size),
+        (F.row_number().over(one_slice) + F.expr("nvl(_offset, 0)")).alias(number),
+        F.coalesce("_total", F.count("*").over(whole_slice)).alias(size),
     )
 
 

@@ -13,7 +13,6 @@ from forecourt.functions.images import first_link
 from forecourt.functions.numbers import sink_year, whole_number
 from forecourt.functions.text import is_filled, null_words_to_null
 from forecourt.functions.times import time_literal, time_stamp
-from forecourt.operators.profile import profile_columns
 from forecourt.plans.loading import memory
 from forecourt.sources.lake import is_lake_file
 from forecourt.storage.warehouse import Warehouse
@@ -41,10 +40,12 @@ def load_sink(lake_rows: DataFrame, warehouse: Warehouse, run_date: date, run_ti
     of_the_day = lake_rows.filter(is_lake_file() & F.col("file_path").contains(stamp))
     if of_the_day.isEmpty():
         raise FileNotFoundError(f"the lake has no file with rows for the run date {stamp}")
-    row_count = warehouse.sink.put(sink_rows(of_the_day, time_literal(run_time)), stamp)
-    if log.isEnabledFor(logging.INFO):
-        for column in profile_columns(warehouse.sink.read([stamp])).collect():
-            log.info("sink %s: %s %s, %d non-null", stamp, column.column_name, column.data_type, column.non_null)
+    rows, filled = sink_rows(of_the_day, time_literal(run_time)), Observation()
+    counts = (F.expr(f"count({name}) AS {name}") for name in rows.columns)
+    row_count = warehouse.sink.put(rows.observe(filled, *counts), stamp)
+    non_null = filled.get
+    for name, data_type in rows.dtypes:
+        log.info("sink %s: %s %s, %d non-null", stamp, name, data_type, non_null[name])
     return row_count
 
 

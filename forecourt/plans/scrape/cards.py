@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.html import attribute_values, start_tags
+from forecourt.functions.html import elements, has_class
 from forecourt.functions.text import first_match, searched_model
 
 SITE = "https://www.autolot.example"
@@ -40,26 +40,29 @@ def extract_cards(
     ``url`` and ``price`` come from the card's ready-made message to the seller. With
     ``keep_empty_pages`` a page without cards gives one row whose ``card_no`` is null.
     """
+    articles = elements("html", "article", ["class", MESSAGE_ATTRIBUTE, *(CARD_ATTRIBUTES[name] for name in fields)])
+    cards = F.filter(articles, lambda values: has_class(values[0], CARD_CLASSES))
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
-    tags = list_pages.select(
-        "page_id",
-        F.col("url").alias("page_url"),
-        F.col("html").isNull().alias("fetch_failed"),
-        "fetched_at",
-        F.to_date("fetched_at").alias("crawl_date"),
-        searched_model("url").alias("source_model"),
-        explode(start_tags("html", "article", CARD_CLASSES)).alias("position", "tag"),
-    )
-    attributes = [*(CARD_ATTRIBUTES[field] for field in fields), MESSAGE_ATTRIBUTE]
-    message = F.col("attributes")[len(fields)]
-    columns = {
-        "card_no": F.expr("position + 1"),
-        **{field: F.expr(f"attributes[{number}]") for number, field in enumerate(fields)},
-        "price": quoted_price(message),
-        "url": advert_link(message, site),
+    page = {
+        "page_url": F.col("url"),
+        "fetch_failed": F.col("html").isNull(),
+        "crawl_date": F.to_date("fetched_at"),
+        "source_model": searched_model("url"),
     }
-    cards = tags.withColumn("attributes", attribute_values("tag", attributes)).withColumns(columns)
-    return cards.drop("position", "tag", "attributes")
+    message = F.col("values")[1]
+    return (
+        list_pages.withColumns(page)
+        .select("*", explode(cards).alias("position", "values"))
+        .select(
+            "page_id",
+            "fetched_at",
+            *page,
+            F.expr("position + 1 AS card_no"),
+            *(F.expr(f"values[{place}] AS {name}") for place, name in enumerate(fields, start=2)),
+            quoted_price(message).alias("price"),
+            advert_link(message, site).alias("url"),
+        )
+    )
 
 
 def advert_link(message: Column, site: str = SITE) -> Column:

@@ -67,16 +67,13 @@ class PriceChanges(CorrectingJob):
     def derive(self, history: DataFrame) -> DataFrame:
         """A hot advert is ordered a day at a time; only each day's first row looks across to the day before."""
         prices = self.condense(history).selectExpr("*", "date(seen_at) AS day", "struct(seen_at, price) AS sighting")
-        one_day = Window.partitionBy("listing_id", "day")
-        linked = prices.withColumns(
-            {
-                "previous": F.lag("sighting").over(one_day.orderBy("seen_at")),
-                "day_close": F.max("sighting").over(one_day),
-            }
-        )
-        previous_close = F.lag("day_close").over(Window.partitionBy("listing_id").orderBy("day"))
-        openings = linked.filter("previous IS NULL").withColumn("previous", previous_close)
-        changes = linked.union(openings).filter("price <> previous.price")
+        one_day = Window.partitionBy("listing_id", "day").orderBy("seen_at")
+        day_close = F.last("sighting").over(one_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        linked = prices.withColumns({"previous": F.lag("sighting").over(one_day), "day_close": day_close})
+        # An advert's unlinked rows, one a day, share a window; the linked ones stay apart by day.
+        openings = Window.partitionBy("listing_id", F.expr("IF(previous IS NULL, NULL, day)")).orderBy("day")
+        linked = linked.withColumn("previous", F.coalesce("previous", F.lag("day_close").over(openings)))
+        changes = linked.filter("price <> previous.price")
         return changes.selectExpr(
             "listing_id",
             "seen_at AS changed_at",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.columns import evaluated_once
 from forecourt.plans.scrape.cards import extract_cards
 from forecourt.schemas import INT, LONG, layout
 from forecourt.streaming.runner import CorrectingJob
@@ -35,8 +34,7 @@ class CardDetailMatch(CorrectingJob):
 
     def prepare(self, list_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
         slot = f"micros div {_MAX_WAIT}"
-        cards = evaluated_once(extract_cards(list_pages, []), link=F.col("url")).filter("link IS NOT NULL")
-        cards = cards.selectExpr("link AS url", _MICROS, "page_id")
+        cards = extract_cards(list_pages, []).filter("url IS NOT NULL").selectExpr("url", _MICROS, "page_id")
         fetches = detail_pages.filter("html IS NOT NULL").selectExpr("url", _MICROS, "fetch_id")
         return cards.selectExpr("*", f"{slot} AS slot").unionByName(
             fetches.selectExpr("*", f"explode(array({slot} - 1, {slot})) AS slot"), allowMissingColumns=True
