@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ ColumnOrName = Column | str
 # The models that are crawled, in the order in which a search address is tested for them.
 CRAWLED_MODELS = ("myvi", "city", "vios")
 
+# The Myvi's name in every letter case. Unlike a test on ``lower``, one against this list reaches Parquet.
+MYVI_SPELLINGS = ["".join(letters) for letters in product("Mm", "Yy", "Vv", "Ii")]
+
 # What a missing value turns into when a loader casts it to text.
 NULL_WORDS = ("None", "nan")
 
@@ -61,10 +65,10 @@ def null_words_to_null(text: ColumnOrName) -> Column:
 def canonical_model(model: ColumnOrName) -> Column:
     """``Myvi`` for that name in any letter case, as the older loader wrote it in lower case."""
     model = as_column(model)
-    return F.when(F.lower(model) == "myvi", "Myvi").otherwise(model)
+    return F.when(model.isin(MYVI_SPELLINGS), "Myvi").otherwise(model)
 
 
 def searched_model(url: ColumnOrName) -> Column:
-    """The first of the `CRAWLED_MODELS` that a search address mentions, else ``unknown``."""
-    lowered = F.lower(url)
-    return F.coalesce(*(F.when(lowered.contains(model), model) for model in CRAWLED_MODELS), F.lit("unknown"))
+    """The first of the `CRAWLED_MODELS` that a search address mentions in any letter case, else ``unknown``."""
+    url = as_column(url)
+    return F.coalesce(*(F.when(url.rlike(f"(?i){model}"), model) for model in CRAWLED_MODELS), F.lit("unknown"))

@@ -54,12 +54,12 @@ def purge_unseen(warehouse: Warehouse, keep_days: int = 90) -> Purged:
 
 
 def _delete_stale(warehouse: Warehouse, stale: DataFrame) -> int:
-    """Rewrite the batches of production that hold a ``stale`` advert, and return the number of rows deleted."""
+    """Rewrite the batches of production that hold a ``stale`` advert, and return the number of rows deleted.
+
+    An emptied batch stays, because its keys keep the purged adverts from being loaded again.
+    """
     marked = join_lookup(warehouse.prod.read(labelled=True), stale, ["listing_id"])
     deleted = dict(marked.filter("is_stale").groupBy("batch_id").count().collect())
-    if deleted:
-        rewritten = warehouse.prod.put_all(marked.filter(F.col("batch_id").isin(*deleted)).filter("is_stale IS NULL"))
-        # An emptied batch stays, because its keys keep the purged adverts from being loaded again.
-        for batch_id in deleted.keys() - set(rewritten):
-            warehouse.prod.put(warehouse.prod.read([]), batch_id)
+    kept = marked.filter(F.col("batch_id").isin(*deleted) & F.col("is_stale").isNull())
+    warehouse.prod.rewrite(kept, deleted)
     return sum(deleted.values())

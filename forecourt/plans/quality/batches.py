@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.functions.text import is_exactly
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.selection import best_per_key
 from forecourt.operators.skew import join_lookup
@@ -16,8 +17,7 @@ from forecourt.storage.warehouse import Warehouse
 
 def proper_status() -> Column:
     """``status`` as the audit table spells it, whatever its letter case; null if it is not a known status."""
-    spelled = F.initcap("status")
-    return F.when(F.lower("status").isin(*(status.lower() for status in schemas.STATUSES)), spelled)
+    return F.coalesce(*(F.when(is_exactly(F.col("status"), f"(?i){status}"), status) for status in schemas.STATUSES))
 
 
 def current_records(batch_log: DataFrame) -> DataFrame:

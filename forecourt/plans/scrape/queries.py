@@ -12,7 +12,7 @@ from forecourt.plans.scrape import crawl, jobs, reports
 from forecourt.plans.scrape.cards import CARD_ATTRIBUTES, extract_cards
 from forecourt.plans.scrape.details import page_listings
 from forecourt.sources.datasets import read_documents, read_table
-from forecourt.sources.lake import Lake, file_date, file_model, file_name
+from forecourt.sources.lake import Lake, file_date, file_name
 
 
 def expand_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,8 @@ def scrape_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pages' listings as Parquet per model and day, and read them back."""
     lake = Lake.temporary(spark)
     jobs.land_by_model(*_pages(spark, data_dir), lake, datetime.now())
-    return lake.read_listings().select(
-        file_model().alias("source_model"), file_date().alias("crawl_date"), *schemas.RAW_LISTING.names
-    )
+    source_model = F.substring_index(file_name(), "_", 1).alias("source_model")
+    return lake.read_listings().select(source_model, file_date().alias("crawl_date"), *schemas.RAW_LISTING.names)
 
 
 def scrape_to_daily_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loading ICU's case tables holds up the first ``lower`` in every JVM by seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # The default of 100 is less than one chained run generates, so repeated steps would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # A long-running stream would otherwise keep the checkpoints of all its micro-batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -6,14 +6,17 @@ files. Either way its rows carry the drop's path from the root as ``file_path``.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from forecourt import schemas
 from forecourt.functions.images import from_quoted_list, to_quoted_list
+from forecourt.functions.text import is_exactly
 from forecourt.functions.times import stamped_date, time_stamp
 from forecourt.storage.folders import Folder
 from forecourt.storage.publishing import locate, publish, publish_each
@@ -32,7 +35,7 @@ _CSV_OPTIONS = {
 
 def has_suffix(suffix: str) -> Column:
     """Whether ``file_path`` ends in ``suffix``, in any letter case."""
-    return F.lower("file_path").endswith(suffix)
+    return is_exactly(F.right("file_path", F.lit(len(suffix))), f"(?i){re.escape(suffix)}")
 
 
 def is_lake_file() -> Column:
@@ -81,8 +84,7 @@ class Lake:
         """One row per CSV file with its whole text, in the layout of ``csv_drops``."""
         files = self.spark.read.format("binaryFile").options(**_discovery(".csv")).load(self.drops.path)
         content = F.col("content").cast("string")
-        rows = files.select(F.xxhash64("path").alias("file_id"), *self._origin(), content.alias("content"))
-        return rows.filter(has_suffix(".csv"))
+        return files.select(F.xxhash64("path").alias("file_id"), *self._origin(".csv"), content.alias("content"))
 
     def land_listings(self, listings: DataFrame, drop_name: Column) -> Sequence[str]:
         """Write raw listings as one Parquet drop per ``drop_name``, replacing only those. Returns their names."""
@@ -113,17 +115,17 @@ class Lake:
         """The listings of a dump that `land_json` wrote."""
         return self.spark.read.json(locate(self.drops / name).path, schemas.RAW_LISTING, mode="FAILFAST")
 
-    def _listings(self, reader) -> DataFrame:
+    def _listings(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         rows = reader.schema(schemas.RAW_LISTING).options(**_discovery(".parquet")).parquet(self.drops.path)
-        return rows.select(*self._origin(), "*").filter(is_lake_file())
+        return rows.select(*self._origin(".parquet"), "*")
 
-    def _origin(self) -> list[Column]:
-        """``file_path`` and ``landed_at``, from what Spark knows about the file that a row is in."""
-        depth = len([segment for segment in self.root.uri().split("/") if segment])
-        relative = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
-        drop = F.regexp_replace(relative, r"(?i)(\.(?:parquet|csv)[^/]*+)/part-[^/]*+\z", "$1")
+    def _origin(self, suffix: str) -> list[Column]:
+        """``file_path`` and ``landed_at``, from the URI and the time of the file that a row is in."""
+        relative = F.substring_index("_metadata.file_path", f"{self.drops.encoded_path()}/", -1)
+        # A part file stands for its drop. The cut is marked with a character that no URI path contains.
+        drop = F.substring_index(F.replace(relative, F.lit(f"{suffix}/part-"), F.lit(f"{suffix}#")), "#", 1)
         return [
-            F.url_decode(F.replace(drop, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+            F.concat(F.lit(PREFIX), F.url_decode(F.replace(drop, F.lit("+"), F.lit("%2B")))).alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
         ]
 

@@ -43,6 +43,10 @@ class Folder:
         """The absolute form of the path, with its scheme."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
 
+    def encoded_path(self) -> str:
+        """The absolute path as it stands inside a URI."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().getRawPath()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

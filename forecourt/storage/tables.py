@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -90,6 +90,14 @@ class PartitionedTable:
         publish(balanced_by(rows, self.column), self.folder, partitionBy=self.column)
         return sorted(self._locations())
 
+    def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace ``partitions`` with the labelled ``rows``; one that has none left becomes empty."""
+        if len(partitions) == 1:
+            self.put(rows, *partitions)
+        elif partitions:
+            for emptied in set(partitions) - set(self.put_all(rows)):
+                self.put(self.read([]), emptied)
+
     def retire(self, partition: str) -> None:
         """Take a partition out of the table, keeping its files among the replaced output."""
         retire(self.folder / f"{self.column}={partition}", self.folder)

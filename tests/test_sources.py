@@ -22,7 +22,7 @@ NOTES = schemas.layout("number note", number=schemas.LONG)
 
 
 def test_lake_files_are_found_by_prefix_and_suffix(spark, tmp_path):
-    root = tmp_path / "a lake"
+    root = tmp_path / "a laké+1"
     loadable = ["raw/listings/a+b 100%.parquet", "raw/listings/city.PARQUET", "raw/listings/manual/myvi (1).parquet"]
     for name in [*loadable, "raw/listings/myvi.parquet.tmp", "archive/listings/myvi.parquet"]:
         write_file(root / name, schemas.layout("listing_id"), [{"listing_id": "1"}])
