@@ -32,6 +32,7 @@ from forecourt.plans.production import appends, extracts, images, merges
 from forecourt.plans.production.purge import purge_unseen
 from forecourt.plans.production.queries import WAREHOUSE_TABLES
 from forecourt.plans.quality.batches import fold_into_audit
+from forecourt.plans.runs.daily import run_daily
 from forecourt.plans.runs.nightly import run_nightly
 from forecourt.plans.runs.refresh import FullRefresh
 from forecourt.plans.scrape import jobs
@@ -186,6 +187,13 @@ def fold_audit(spark: SparkSession, args: Namespace) -> str:
     return f"{fold_into_audit(batch_log, Warehouse(spark, args.warehouse), time_stamp(args.run_time))} audit rows"
 
 
+@command(LAKE, WAREHOUSE, RUN_DATE, RUN_TIME)
+def daily(spark: SparkSession, args: Namespace) -> str:
+    """Run the chain from one date's lake files to the sink, typed staging and prod_by_extract."""
+    lake_rows = Lake(spark, args.lake).read_listings()
+    return f"{run_daily(lake_rows, Warehouse(spark, args.warehouse), args.run_date, args.run_time)} new adverts"
+
+
 @command(LAKE, WAREHOUSE, RUN_TIME)
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the chain from the lake to staging, production, the snapshot and the dashboard's figures."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,12 @@ def roll_memory(sink: DataFrame, warehouse: Warehouse, days: int = MEMORY_DAYS)
     return warehouse.recent.replace(rolled(sightings, warehouse.recent.read(), sink, days))
 
 
+def forget_expired(warehouse: Warehouse, today: date, days: int = MEMORY_DAYS) -> int:
+    """Forget the entries of more than ``days`` before ``today``, as after days without a run. Returns those left."""
+    age = F.datediff(F.lit(today.isoformat()), "extracted_date")
+    return warehouse.recent.replace(warehouse.recent.read().filter(age <= days))
+
+
 def replay(sink: DataFrame, recent: DataFrame | None = None, days: int = MEMORY_DAYS) -> DataFrame:
     """The days on which each advert would have passed the memory, had the sink been loaded day by day.
 

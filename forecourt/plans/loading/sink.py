@@ -79,7 +79,7 @@ def pass_on_new_listings(sink: DataFrame, warehouse: Warehouse, run_time: dateti
     Returns the batch's number of rows.
     """
     batch_id = time_stamp(run_time)
-    with warehouse.audit.tracking("load_staging", batch_id) as row_counts:
+    with warehouse.audit.tracking("load_typed_staging", batch_id) as row_counts:
         if batch_id in warehouse.typed_staging.partitions():
             row_counts[batch_id] = warehouse.typed_staging.read([batch_id]).count()
         else:

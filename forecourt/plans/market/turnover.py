@@ -69,7 +69,10 @@ def active_listings(sketches: DataFrame, period_days: int = 7) -> DataFrame:
     members = sketches.withColumn("period_end", period_end).groupBy("car_model", "period_end")
     periods = members.agg(
         F.expr("max(row_count) FILTER (WHERE seen_date = period_end) AS row_count"),
-        F.expr("max(hll_sketch_estimate(sketch)) FILTER (WHERE seen_date = period_end) AS day_listings"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("period_listings"),
+        F.expr("hll_union_agg(sketch) FILTER (WHERE seen_date = period_end) AS day"),
+        F.expr("hll_union_agg(sketch) AS period"),
     )
-    return periods.filter("row_count IS NOT NULL").withColumnRenamed("period_end", "seen_date")
+    # A sketch's own estimate depends on the order of its rows; that of a union depends only on their set.
+    estimates = (f"hll_sketch_estimate(hll_union({span}, {span})) AS {span}_listings" for span in ("day", "period"))
+    seen = periods.filter("row_count IS NOT NULL")
+    return seen.selectExpr("car_model", "period_end AS seen_date", "row_count", *estimates)

@@ -36,7 +36,7 @@ def segment_offers(prod: DataFrame, segments: int = 5, seed: int = 1) -> DataFra
     points = offers.withColumns(dict(zip(_AXES, map(F.expr, scaled))))
 
     # The default solver fails on fewer distinct points than segments.
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, weightCol="offers", solver="row")
+    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, weightCol="offers", solver="row")
     fitted = k_means.fit(_grid_cells(points))
     centres = _by_price(points, [centre.tolist() for centre in fitted.clusterCenters()], segments)
     return _with_nearest(points, centres).select(*OFFER, "segment")

@@ -12,8 +12,6 @@ from forecourt.operators.rules import Rule, column_rules, first_broken
 from forecourt.operators.selection import best_per_key
 from forecourt.storage.warehouse import Warehouse
 
-JOB_NAME = "load_prod"
-
 _RULES = [
     *column_rules(("listing_id", "extracted_date", "price"), {}),
     Rule("price", "positive", "price <= 0"),
@@ -29,7 +27,7 @@ def load_extracts(typed_staging: DataFrame, warehouse: Warehouse, batch_id: str)
     """
     table = warehouse.prod_by_extract
     checked = typed_staging.withColumn("reason", first_broken(_RULES))
-    with warehouse.audit.tracking(JOB_NAME, batch_id) as row_counts:
+    with warehouse.audit.tracking("load_prod_by_extract", batch_id) as row_counts:
         warehouse.set_aside(checked.filter("reason IS NOT NULL"), f"prod_by_extract-{batch_id}")
         rows = _in_prod_layout(checked.filter("reason IS NULL"))
         row_counts[batch_id] = table.upsert(best_per_key(rows, table.keys, [-F.col("fct_price")]))

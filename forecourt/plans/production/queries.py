@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.columns import with_bigint_numbers
 from forecourt.operators.skew import join_lookup
-from forecourt.plans.loading.sink import typed_rows
+from forecourt.plans.loading.sink import pass_on_new_listings
 from forecourt.plans.production import appends, extracts, images, merges, purge
 from forecourt.plans.production.transform import PROD_KEY, with_prod_names, with_prod_values
 from forecourt.schemas import PROD
@@ -64,9 +64,10 @@ def merge_prod_by_listing_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_prod_load(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 1, 1)) -> DataFrame:
-    """Type the sink, check it, and load what passes into production keyed by advert and extraction time."""
-    warehouse = Warehouse.temporary(spark)
-    extracts.load_extracts(typed_rows(read_table(spark, data_dir, "daily_sink"), run_time), warehouse, _BATCH_ID)
+    """Take the sink's new adverts through typed staging and its checks into production keyed by extraction time."""
+    warehouse = warehouse_over(spark, data_dir, "recent_listings")
+    pass_on_new_listings(read_table(spark, data_dir, "daily_sink"), warehouse, run_time)
+    extracts.load_extracts(warehouse.typed_staging.read(), warehouse, _BATCH_ID)
     return with_bigint_numbers(warehouse.prod_by_extract.read())
 
 

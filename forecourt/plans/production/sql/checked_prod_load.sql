@@ -4,9 +4,8 @@ SELECT
     coalesce(installment, $estimated_installment(price)) AS fct_installment,
     year AS fct_year, mileage AS fct_mileage, color AS dim_color, location AS dim_location, state AS dim_state, url,
     extracted_date AS dim_extracted_date, processing_date AS dim_processing_date
-FROM $typed_sink
-WHERE listing_id IS NOT NULL
-    AND price > 0
+FROM $sink_to_staging
+WHERE price > 0
     AND greatest(length(listing_id), length(car_model), length(color), length(state)) <= 20
     AND greatest(0, length(variant), length(transmission), length(location), length(url)) <= 80
 QUALIFY row_number() OVER (

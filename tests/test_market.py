@@ -70,8 +70,10 @@ def test_sketches_keep_their_bounds_far_beyond_their_size(spark):
         f"{listing_id} AS listing_id", "'Myvi' AS car_model", "'1' AS price", "TIMESTAMP_NTZ '2025' AS processing_date"
     )
     assert values(concentration.heavy_hitters(staging), "listing_id") == ["just enough"]
-    [estimate] = values(turnover.active_listings(turnover.daily_sketches(staging)), "period_listings")
-    assert abs(estimate / 394_402 - 1) < 0.05
+    rearranged = (staging.coalesce(1), staging.union(staging).repartition(5), staging.orderBy("listing_id").coalesce(1))
+    estimates = {turnover.active_listings(turnover.daily_sketches(rows)).first()[-2:] for rows in rearranged}
+    assert len(estimates) == 1
+    assert all(abs(estimate / 394_402 - 1) < 0.05 for estimate in estimates.pop())
 
 
 def test_price_statistics_count_an_increment_once_and_keep_their_precision(spark, warehouse):

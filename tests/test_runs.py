@@ -1,11 +1,12 @@
 """The chained runs: their tables agree with each other, and they resume where they stopped."""
 
-from datetime import datetime
+from datetime import date, datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from forecourt.plans.runs import nightly, refresh
+from forecourt.plans.runs import daily, nightly, refresh
 from tests import by_hand
 from tests.support import is_killed, lake_rows, rows_of, sample_dataset, staged, values
 
@@ -40,6 +41,22 @@ def test_next_night_reads_only_what_is_new(spark, warehouse):
     assert values(warehouse.prod_sources.read(["20250323010000"]), "staging_batch") == ["20250323010000"]
 
 
+def test_daily_run_passes_an_advert_again_only_after_a_week_without_it(spark, warehouse):
+    def run(day, listing_id):
+        rows = lake_rows(spark, **{f"data_202503{day}": ["10", "20"]}).withColumn("listing_id", F.lit(listing_id))
+        return daily.run_daily(rows, warehouse, date(2025, 3, day), datetime(2025, 3, day, 1))
+
+    assert is_killed(lambda: run(10, "a"), 7)
+    assert [run(10, "a"), run(17, "a"), run(25, "a")] == [1, 0, 1]
+    assert values(warehouse.prod_by_extract.read(), "fct_price") == [10, 10]
+
+
+def test_daily_and_nightly_run_can_share_a_warehouse_and_a_run_time(spark, warehouse):
+    rows = lake_rows(spark, data_20250322=["10"])
+    daily.run_daily(rows, warehouse, RUN_TIME.date(), RUN_TIME)
+    assert values(nightly.run_nightly(rows, warehouse, RUN_TIME), "loaded_rows", "prod_rows") == [(1, 1)]
+
+
 def test_full_refresh_resumes_and_fills_every_table(lake, warehouse):
     dataset = sample_dataset("sf0.01")
     run = refresh.FullRefresh.of_dataset(dataset, lake, warehouse, RUN_TIME).run
