@@ -54,13 +54,13 @@ def _totals_within(points: DataFrame, keys: Sequence[str], position: str, radius
     The line is cut into stretches, and a point near an end is copied into the next one. A window thus
     holds at most ten points per position of one stretch, however many rows stand behind them.
     """
-    width = _RADII_PER_STRETCH * max(radius, 1)
+    width, group = _RADII_PER_STRETCH * max(radius, 1), [*keys, "_stem", "_stretch"]
 
     def stretch(offset: int) -> str:
         return f"({position} + {offset}) div {width}"
 
     def near(amount: str) -> str:
-        ordered = f"PARTITION BY {', '.join(keys)}, _stem, _stretch ORDER BY {position}"
+        ordered = f"PARTITION BY _group_hash, {', '.join(group)} ORDER BY {position}"
         running = f"sum({amount}) OVER ({ordered} RANGE BETWEEN UNBOUNDED PRECEDING AND"
         return f"{running} {radius} FOLLOWING) - nvl({running} {radius + 1} PRECEDING), 0)"
 
@@ -69,7 +69,7 @@ def _totals_within(points: DataFrame, keys: Sequence[str], position: str, radius
         "left(_path, length(_path) - 1) AS _stem",
         "int(right(_path, 1)) AS _digit",
         f"explode(array_distinct(array({stretch(-radius)}, {stretch(radius)}))) AS _stretch",
-    )
+    ).withColumn("_group_hash", F.xxhash64(*group))
     from_digit = ", ".join(near(f"IF(_digit >= {digit}, _rows, 0)") for digit in range(10))
     summed = copied.selectExpr("*", f"array({from_digit}, 0) AS _from_digit", f"{near('_sum')} AS _near_sum")
     return summed.filter(f"_stretch = {stretch(0)}").selectExpr(

@@ -35,7 +35,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot = _hot_keys(rows, keys)
     every_slice = F.expr("explode(sequence(0, nvl(_slices, 1) - 1))")
     copied = _with_slice_count(lookup, keys, hot).withColumn("_slice", every_slice).drop("_slices")
-    return _sliced(rows, keys, hot).drop("_slices").join(copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+    # The hash leads because Spark sorts on the first eight bytes of the first key, which all links share.
+    joined = _sliced(rows, keys, hot).join(copied.hint("merge"), ["_key_hash", *keys, "_slice"], how)
+    return joined.drop("_key_hash", "_slice", "_slices")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], number: str, size: str) -> DataFrame:
@@ -43,7 +45,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], number: str, size: str) ->
 
     A hot key is numbered slice by slice, each slice starting where the one before it ends.
     """
-    sliced = materialize(_sliced(rows, keys, _hot_keys(rows, keys))).withColumn("_key", F.struct(*keys))
+    sliced = materialize(_sliced(rows, keys, _hot_keys(rows, keys)).drop("_key_hash"))
+    sliced = sliced.withColumn("_key", F.struct(*keys))
     key = Window.partitionBy("_key")
     slice_sizes = sliced.filter("_slices IS NOT NULL").groupBy("_key", "_slice").count()
     offsets = slice_sizes.select(
@@ -82,7 +85,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_slice_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    return hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
+    return hashed.join(F.broadcast(hot), "_key_hash", "left")
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

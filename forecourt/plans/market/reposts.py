@@ -19,8 +19,10 @@ def holder_sets(images: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
 
     One holder past the limit proves a stock picture, so its other holders never reach the shuffle.
     """
-    enough = top_per_key(images, ["image_url"], ["listing_id"], max_holders + 1, "holder_no")
-    photos = enough.groupBy("image_url").agg(F.sort_array(F.collect_list("listing_id")).alias("holders"))
+    # Links begin alike, so they sort much faster behind their hash.
+    hashed, photo = images.withColumn("url_hash", F.xxhash64("image_url")), ["url_hash", "image_url"]
+    enough = top_per_key(hashed, photo, ["listing_id"], max_holders + 1, "holder_no")
+    photos = enough.groupBy(*photo).agg(F.sort_array(F.collect_list("listing_id")).alias("holders"))
     return photos.filter(F.size("holders") <= max_holders).groupBy("holders").agg(F.count("*").alias("photos"))
 
 

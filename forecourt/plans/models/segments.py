@@ -17,7 +17,7 @@ PLAUSIBLE_PRICES = (1000, 300_000)
 
 _FEATURES = ("ln(fct_price)", "double(fct_year)", "double(fct_mileage)")
 _AXES = ("price_axis", "year_axis", "mileage_axis")
-_CELLS_PER_DEVIATION = 16
+_CELLS_PER_DEVIATION = 8
 
 Point = Sequence[float]
 
