@@ -19,6 +19,7 @@ from forecourt.cli.options import (
     RUN_DATE,
     RUN_TIME,
     SOURCE,
+    STORED_TYPES,
     WAREHOUSE,
     Option,
     option,
@@ -87,17 +88,16 @@ def scrape(spark: SparkSession, args: Namespace) -> str:
     return " ".join(jobs.land_by_model(*pages, lake, args.run_time, args.site))
 
 
-@command(LAKE, RUN_TIME)
+@command(LAKE, STORED_TYPES, RUN_TIME)
 def dump_json(spark: SparkSession, args: Namespace) -> str:
     """Dump the lake's raw rows as JSON lines."""
-    lake = Lake(spark, args.lake)
-    return lake.land_json(lake.read_listings(), args.run_time)
+    return Lake(spark, args.lake).land_json(_lake_rows(spark, args), args.run_time)
 
 
-@command(LAKE, WAREHOUSE, RUN_DATE, RUN_TIME)
+@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_DATE, RUN_TIME)
 def load_sink(spark: SparkSession, args: Namespace) -> str:
     """Append the lake files of one date to the sink."""
-    lake_rows = Lake(spark, args.lake).read_listings()
+    lake_rows = _lake_rows(spark, args)
     return f"{sink.load_sink(lake_rows, Warehouse(spark, args.warehouse), args.run_date, args.run_time)} rows"
 
 
@@ -115,13 +115,13 @@ def roll_memory(spark: SparkSession, args: Namespace) -> str:
     return f"{memory.roll_memory(sink.rows_of_date(warehouse, args.run_date), warehouse)} adverts remembered"
 
 
-@command(LAKE, WAREHOUSE, RUN_TIME, option("--csv", "load the CSV drops, not the Parquet ones", action="store_true"))
+@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_TIME, option("--csv", "load the CSV drops instead", action="store_true"))
 def load_staging(spark: SparkSession, args: Namespace) -> str:
     """Append the lake files that staging does not have yet."""
-    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
     if args.csv:
-        return f"{staging.load_csv(lake.read_csv_files(), warehouse, args.run_time)} rows"
-    return f"{staging.load_lake(lake.read_listings(), warehouse, args.run_time)} rows"
+        return f"{staging.load_csv(Lake(spark, args.lake).read_csv_files(), warehouse, args.run_time)} rows"
+    return f"{staging.load_lake(_lake_rows(spark, args), warehouse, args.run_time)} rows"
 
 
 @command(WAREHOUSE, SOURCE, option("--daily", "one audited batch per processing day", action="store_true"))
@@ -187,17 +187,17 @@ def fold_audit(spark: SparkSession, args: Namespace) -> str:
     return f"{fold_into_audit(batch_log, Warehouse(spark, args.warehouse), time_stamp(args.run_time))} audit rows"
 
 
-@command(LAKE, WAREHOUSE, RUN_DATE, RUN_TIME)
+@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_DATE, RUN_TIME)
 def daily(spark: SparkSession, args: Namespace) -> str:
     """Run the chain from one date's lake files to the sink, typed staging and prod_by_extract."""
-    lake_rows = Lake(spark, args.lake).read_listings()
+    lake_rows = _lake_rows(spark, args)
     return f"{run_daily(lake_rows, Warehouse(spark, args.warehouse), args.run_date, args.run_time)} new adverts"
 
 
-@command(LAKE, WAREHOUSE, RUN_TIME)
+@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_TIME)
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the chain from the lake to staging, production, the snapshot and the dashboard's figures."""
-    run_nightly(Lake(spark, args.lake).read_listings(), Warehouse(spark, args.warehouse), args.run_time).show()
+    run_nightly(_lake_rows(spark, args), Warehouse(spark, args.warehouse), args.run_time).show()
 
 
 @command(DATA, LAKE, WAREHOUSE, RUN_TIME)
@@ -276,5 +276,9 @@ def query(spark: SparkSession, args: Namespace) -> str | None:
     return f"{publish(result, Folder(spark, args.output))} rows" if args.output else result.show()
 
 
+def _lake_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return Lake(spark, args.lake, args.stored_types).read_listings()
+
+
 def _source(table: PartitionedTable, args: Namespace) -> DataFrame:
     return table.folder.spark.read.schema(table.schema).parquet(args.source) if args.source else table.read()

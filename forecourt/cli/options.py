@@ -31,6 +31,7 @@ def price_bands(text: str) -> PriceBands:
 
 DATA = required("--data", "a dataset or warehouse folder")
 LAKE = required("--lake", "the root folder of the lake")
+STORED_TYPES = option("--stored-types", "raw fields that the files hold as numbers, like 'year bigint, price double'")
 WAREHOUSE = required("--warehouse", "the warehouse folder")
 RUN_DATE = required("--run-date", "the date stamped on the lake files, as YYYYMMDD", type=date.fromisoformat)
 RUN_TIME = option("--run-time", "names the run; give the same time to resume it", type=moment, default="now")

@@ -13,11 +13,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.functions.images import from_quoted_list, to_quoted_list
 from forecourt.functions.text import is_exactly
 from forecourt.functions.times import stamped_date, time_stamp
+from forecourt.operators.columns import conform
 from forecourt.storage.folders import Folder
 from forecourt.storage.publishing import locate, publish, publish_each
 from forecourt.storage.scratch import scratch_folder
@@ -59,12 +61,18 @@ def file_date() -> Column:
 
 
 class Lake:
-    """Reads and writes the drops under ``root``."""
+    """Reads and writes the drops under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Raw fields are text. If another writer stored some as numbers, ``stored_types`` says so, like
+    ``year bigint, price double``; they are then cast to text when read, and nulls stay null.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stored_types: str | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
         self.drops = self.root / PREFIX.rstrip("/")
+        typed = {field.name: field for field in StructType.fromDDL(stored_types)} if stored_types else {}
+        self._stored = StructType([typed.get(field.name, field) for field in schemas.RAW_LISTING])
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
@@ -116,8 +124,8 @@ class Lake:
         return self.spark.read.json(locate(self.drops / name).path, schemas.RAW_LISTING, mode="FAILFAST")
 
     def _listings(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        rows = reader.schema(schemas.RAW_LISTING).options(**_discovery(".parquet")).parquet(self.drops.path)
-        return rows.select(*self._origin(".parquet"), "*")
+        rows = reader.schema(self._stored).options(**_discovery(".parquet")).parquet(self.drops.path)
+        return conform(rows.select(*self._origin(".parquet"), "*"), schemas.LAKE_LISTINGS)
 
     def _origin(self, suffix: str) -> list[Column]:
         """``file_path`` and ``landed_at``, from the URI and the time of the file that a row is in."""

@@ -49,7 +49,7 @@ class CardDetailMatch(CorrectingJob):
         cards = history.withColumn("next", next_fetch).filter("page_id IS NOT NULL")
         timed = cards.withColumn("next", F.expr(f"IF(next.micros - micros <= {_MAX_WAIT}, next, NULL)"))
         wait = f"(next.micros - micros) div {_MICROS_PER_SECOND} AS wait_seconds"
-        return timed.selectExpr("page_id", "url", "next.fetch_id", wait, "slot")
+        return timed.selectExpr("page_id", "url", "next.fetch_id", wait, "slot").distinct()
 
     def result(self) -> DataFrame:
         return super().result().drop("slot")

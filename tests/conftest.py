@@ -12,6 +12,11 @@ from forecourt.storage.warehouse import Warehouse
 from tests import awkward
 from tests.support import NO_BROADCAST, sample_dataset, settings, write_dataset
 
+# The tests' jobs end before the JVM's optimising compiler would pay for itself.
+QUICK_COMPILER = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+}
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--dataset", action="append", help="awkward, empty or a folder in TEST_DATA_DIR; repeatable")
@@ -27,7 +32,7 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     folders = {"spark.checkpoint.dir": str(scratch / "checkpoints"), "spark.sql.warehouse.dir": str(scratch / "tables")}
-    session = local_session(cores=4, settings=folders)
+    session = local_session(cores=4, settings=folders | QUICK_COMPILER)
     session.sparkContext.setLogLevel("OFF")
     return session
 

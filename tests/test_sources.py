@@ -31,6 +31,13 @@ def test_lake_files_are_found_by_prefix_and_suffix(spark, tmp_path):
     assert rows.dtypes == frame(spark, schemas.LAKE_LISTINGS, []).dtypes
 
 
+def test_fields_stored_as_numbers_are_read_as_text(spark, lake):
+    typed = schemas.layout("year price", year=schemas.LONG, price=schemas.DOUBLE)
+    write_file(Path(lake.drops.path, "myvi.parquet"), typed, [{"year": 2018, "price": 35800}, {}])
+    rows = Lake(spark, lake.root.path, "year bigint, price double").read_listings()
+    assert values(rows, "year", "price") == [("2018", "35800.0"), (None, None)]
+
+
 def test_filter_on_the_path_keeps_other_files_closed(lake):
     write_file(Path(lake.drops.path, "myvi_20250314.parquet"), schemas.RAW_LISTING, [{"listing_id": "1"}])
     Path(lake.drops.path, "myvi_20250313.parquet").write_text("made up for the test: this is not Parquet")
