@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -83,8 +84,8 @@ def pass_on_new_listings(sink: DataFrame, warehouse: Warehouse, run_time: dateti
         if batch_id in warehouse.typed_staging.partitions():
             row_counts[batch_id] = warehouse.typed_staging.read([batch_id]).count()
         else:
-            quarantine_unidentified(sink, warehouse, batch_id)
-            unseen = memory.unseen_rows(sink, warehouse.recent.read())
-            row_counts[batch_id] = warehouse.typed_staging.put(typed_rows(unseen, run_time), batch_id)
+            unseen = typed_rows(memory.unseen_rows(sink, warehouse.recent.read()), run_time)
+            quarantine = partial(quarantine_unidentified, sink, warehouse, batch_id)
+            row_counts[batch_id] = warehouse.typed_staging.put(unseen, batch_id, after=[quarantine])
         warehouse.recent.upsert(memory.latest_entries(warehouse.typed_staging.read([batch_id])))
     return row_counts[batch_id]

@@ -1,7 +1,7 @@
 """Appending staging to the production table, so that no advert and price is ever loaded twice.
 
-Each batch first records its keys and then stores its rows. Recorded keys count only once the rows
-exist, so whatever a stopped run leaves behind is replaced by the next.
+A batch's rows appear only after its checks and its keys are stored. Recorded keys count only once
+the rows exist, so whatever a stopped run leaves behind is replaced by the next.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from forecourt.plans.production.transform import (
     with_prod_names,
     with_prod_values,
 )
-from forecourt.session import side_by_side
 from forecourt.storage.publishing import publish
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
@@ -82,8 +81,7 @@ def load_prod_by_day(staging: DataFrame, warehouse: Warehouse) -> int:
         if unwritten:
             rows = _new_rows(staging, warehouse).withColumn("batch_id", date_stamp("processing_date"))
             report = partial(_report, rows, warehouse, f"{unwritten[0]}-{unwritten[-1]}")
-            side_by_side(warehouse.spark, report, partial(warehouse.prod_keys.put_all, rows))
-            warehouse.prod.put_all(rows)
+            warehouse.prod.put_all(rows, after=[report, partial(warehouse.prod_keys.put_all, rows)])
         row_counts.update(warehouse.prod.row_counts(unfinished))
     return sum(row_counts.values())
 
@@ -106,8 +104,7 @@ def _new_rows(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def _append(rows: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
     report = partial(_report, rows, warehouse, batch_id)
-    side_by_side(warehouse.spark, report, partial(warehouse.prod_keys.put, rows, batch_id))
-    return warehouse.prod.put(rows, batch_id)
+    return warehouse.prod.put(rows, batch_id, after=[report, partial(warehouse.prod_keys.put, rows, batch_id)])
 
 
 def _report(rows: DataFrame, warehouse: Warehouse, batch_id: str) -> None:

@@ -11,6 +11,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Action = Callable[[], object]
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression costs more than planning most jobs.
@@ -47,8 +49,10 @@ def local_session(cores: int, memory: str = "4g", settings: dict[str, str] | Non
     return builder.config(map=_SETTINGS | _LOCAL_SETTINGS | sizing | (settings or {})).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def side_by_side(spark: SparkSession, *actions: Action) -> list:
     """Run independent Spark actions at once and return their results. A failure is raised once all have ended."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]

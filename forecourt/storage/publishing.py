@@ -7,12 +7,13 @@ it is kept under ``_replaced``, from where it can be restored. A target takes on
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from forecourt.session import Action, side_by_side
 from forecourt.storage.folders import Folder
 
 _INCOMING = "_incoming"
@@ -21,28 +22,38 @@ _REPLACED = "_replaced"
 
 
 def publish(
-    rows: DataFrame, target: Folder, file_format: str = "parquet", *, single_file: bool = False, **options
+    rows: DataFrame,
+    target: Folder,
+    file_format: str = "parquet",
+    *,
+    single_file: bool = False,
+    after: Sequence[Action] = (),
+    **options,
 ) -> int:
     """Write ``rows`` under the name ``target``, in place of anything there, and return their number.
 
     ``target`` becomes a folder of part files. With ``single_file`` it becomes one plain file,
     written by one task, for readers that cannot open a folder. ``options`` go to Spark's writer.
+    The output appears only ``after`` the given actions have succeeded; they run while it is written.
     """
     written = Observation()
     counted = (rows.repartition(1) if single_file else rows).observe(written, F.expr("count(*) AS row_count"))
     with _incoming(target.parent) as incoming:
-        counted.write.save(incoming.path, file_format, **options)
+        side_by_side(target.spark, lambda: counted.write.save(incoming.path, file_format, **options), *after)
         _swap_in(incoming / incoming.names()[0] if single_file else incoming, target)
     return written.get["row_count"]
 
 
-def publish_each(rows: DataFrame, column: str, parent: Folder, prefix: str = "") -> list[str]:
+def publish_each(
+    rows: DataFrame, column: str, parent: Folder, prefix: str = "", *, after: Sequence[Action] = ()
+) -> list[str]:
     """Publish one Parquet folder per value of ``column``, named ``prefix`` + value, in a single job.
 
     Folders of other values stay as they are. Returns the values that had rows.
     """
+    writer = balanced_by(rows, column).write.partitionBy(column)
     with _incoming(parent) as incoming:
-        balanced_by(rows, column).write.partitionBy(column).parquet(incoming.path)
+        side_by_side(parent.spark, lambda: writer.parquet(incoming.path), *after)
         values = [name.removeprefix(f"{column}=") for name in incoming.names()]
         for value in values:
             _swap_in(incoming / f"{column}={value}", parent / f"{prefix}{value}")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from forecourt import schemas
 from forecourt.operators.columns import conform, no_rows
 from forecourt.operators.selection import best_per_key
+from forecourt.session import Action
 from forecourt.storage.folders import Folder
 from forecourt.storage.publishing import balanced_by, publish, publish_each, published, retire
 
@@ -73,21 +74,24 @@ class PartitionedTable:
         """The number of rows in each of ``partitions`` that has any."""
         return dict(self.read(partitions, labelled=True).groupBy(self.column).count().collect())
 
-    def put(self, rows: DataFrame, partition: str) -> int:
-        """Store ``rows`` as one partition, creating the table if absent, and return their number."""
+    def put(self, rows: DataFrame, partition: str, *, after: Sequence[Action] = ()) -> int:
+        """Store ``rows`` as one partition, creating the table if absent, and return their number.
+
+        The partition appears only ``after`` the given actions have succeeded.
+        """
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", partition):
             raise ValueError(f"{partition!r} cannot name a partition: use letters, digits and _ . -")
-        return publish(conform(rows, self._stored), self.folder / f"{self.column}={partition}")
+        return publish(conform(rows, self._stored), self.folder / f"{self.column}={partition}", after=after)
 
-    def put_all(self, rows: DataFrame) -> list[str]:
+    def put_all(self, rows: DataFrame, *, after: Sequence[Action] = ()) -> list[str]:
         """Store every partition that ``rows`` have a value for, and return those values.
 
         If this creates the table, all its partitions appear together.
         """
         rows = conform(rows, self._labelled)
         if self.folder.exists():
-            return publish_each(rows, self.column, self.folder, f"{self.column}=")
-        publish(balanced_by(rows, self.column), self.folder, partitionBy=self.column)
+            return publish_each(rows, self.column, self.folder, f"{self.column}=", after=after)
+        publish(balanced_by(rows, self.column), self.folder, after=after, partitionBy=self.column)
         return sorted(self._locations())
 
     def rewrite(self, rows: DataFrame, partitions: Collection[str]) -> None:

@@ -17,7 +17,6 @@ from forecourt.plans.loading.staging import (
     fit_lake_rows,
     loaded_files,
 )
-from forecourt.session import side_by_side
 from forecourt.sources.lake import is_lake_file
 from forecourt.storage.tables import PartitionedTable
 from forecourt.storage.warehouse import Warehouse
@@ -52,12 +51,11 @@ class LakeIngest(StreamJob):
             rows = join_lookup(rows, loaded, ["file_path"], "left_anti")
         fitted = fit_lake_rows(rows, datetime.now(timezone.utc))
         counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _TALLIES.items())
-        side_by_side(
-            rows.sparkSession,
+        records = [
             lambda: self.tallies.put(fitted.groupBy("file_path").agg(*counts), batch_id),
             lambda: self.warehouse.staged_files.put(rows.select("file_path").distinct(), batch_id),
-        )
-        append_fitted(fitted, self.warehouse, batch_id)
+        ]
+        append_fitted(fitted, self.warehouse, batch_id, after=records)
 
     def result(self) -> DataFrame:
         """Per file, the rows read and how many of them were dropped, refused and loaded."""

@@ -58,6 +58,13 @@ def test_failed_write_leaves_nothing_behind(folder, pairs):
     assert not [path for path in Path(folder.path).rglob("*") if path.is_file()]
 
 
+def test_partition_does_not_appear_if_what_must_precede_it_fails(folder, pairs):
+    table = PartitionedTable(folder, PAIRS)
+    with pytest.raises(ZeroDivisionError):
+        table.put(pairs(a="1"), "batch", after=[lambda: 1 / 0])
+    assert not table.exists()
+
+
 def test_batch_names_cannot_leave_the_table(folder, pairs):
     with pytest.raises(ValueError):
         PartitionedTable(folder, PAIRS).put(pairs(), "../elsewhere")
