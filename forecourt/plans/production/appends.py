@@ -70,7 +70,7 @@ def load_prod_by_day(staging: DataFrame, warehouse: Warehouse) -> int:
 
     A row is loaded by the first day that has it. All open days are computed together, so a backlog
     of months costs one pass over staging, while each day is still stored and audited on its own.
-    Returns the number of rows in the days that were open.
+    Rows that arrive for a finished day are left to `load_prod`. Returns the rows of the open days.
     """
     batch_ids = [f"{day:%Y%m%d}" for day in processing_days(staging)]
     unfinished = sorted(set(batch_ids) - warehouse.audit.finished_batches(JOB_NAME, batch_ids))
