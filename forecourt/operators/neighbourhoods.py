@@ -4,6 +4,9 @@ Counts and sums within a distance are differences of running totals. To also cou
 with a lower value, values are compared digit by digit: a neighbour is higher if, at the first digit
 where the two differ, its digit is. So each row is entered once per digit, among the rows that agree
 with it up to there, and a running total is kept for each of the ten digits.
+
+The neighbours that are not lower than ``358``, say, are those that start with 4 to 9, with 36 to 39,
+or with 358 or 359. Its three entries have the ``_path`` 3, 35 and 358, and each supplies one count.
 """
 
 from __future__ import annotations
@@ -42,10 +45,13 @@ def neighbourhood_stats(rows: DataFrame, keys: Sequence[str], position: str, val
 
 
 def _sortable_digits(value: str) -> Column:
-    """Digits that sort like the number: its length, then the number without the zeros that end most prices."""
-    length = f"length(string({value}))"
-    length_code = f"string(IF({length} < 9, {length}, 900 + {length}))"
-    return F.expr(f"concat({length_code}, trim(TRAILING '0' FROM string({value})))")
+    """Digits that sort like the number, as few as possible for usual prices: 35800 is ``358``.
+
+    Numbers below 90000 are padded to five places; larger ones start with a nine and their length.
+    """
+    digits = f"string({value})"
+    code = f"IF({value} < 90000, lpad({digits}, 5, '0'), concat(string(900 + length({digits})), {digits}))"
+    return F.expr(f"trim(TRAILING '0' FROM {code})")
 
 
 def _totals_within(points: DataFrame, keys: Sequence[str], position: str, radius: int) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import positive_amount
 from forecourt.functions.text import is_filled
+from forecourt.operators.selection import best_per_key
 from forecourt.plans.loading.memory import MEMORY_DAYS
 from forecourt.schemas import DAY, LONG, TIME, layout
 from forecourt.streaming.runner import CorrectingJob
@@ -55,29 +56,34 @@ class PriceChanges(CorrectingJob):
         new_price=LONG,
     )
     scope = ["listing_id"]
-    history_schema = layout("listing_id seen_at price", seen_at=TIME, price=LONG)
+    timeline = "changed_at"
+    history_schema = layout("listing_id changed_at price", changed_at=TIME, price=LONG)
 
     def prepare(self, sink: DataFrame) -> DataFrame:
         priced = sink.filter(is_filled("listing_id")).withColumn("price", positive_amount("price"))
-        return priced.selectExpr("listing_id", "extracted_date AS seen_at", "price")
+        return priced.selectExpr("listing_id", "extracted_date AS changed_at", "price")
 
     def condense(self, events: DataFrame) -> DataFrame:
-        return events.groupBy("listing_id", "seen_at").agg(F.min("price").alias("price")).filter("price > 0")
+        return events.groupBy(*self.keys).agg(F.min("price").alias("price")).filter("price > 0")
+
+    def is_affected(self, first: Column, last: Column) -> Column:
+        return F.col("changed_at") >= first
+
+    def needed(self, history: DataFrame, first: Column, last: Column) -> DataFrame:
+        """The previous price can be of any age, but of an advert's older prices only that one is needed."""
+        is_later = self.is_affected(first, last)
+        previous = best_per_key(history.filter(~is_later), self.scope, ["changed_at", -F.col("price")])
+        return history.filter(is_later).unionByName(previous)
 
     def derive(self, history: DataFrame) -> DataFrame:
         """A hot advert is ordered a day at a time; only each day's first row looks across to the day before."""
-        prices = self.condense(history).selectExpr("*", "date(seen_at) AS day", "struct(seen_at, price) AS sighting")
-        one_day = Window.partitionBy("listing_id", "day").orderBy("seen_at")
-        day_close = F.last("sighting").over(one_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        linked = prices.withColumns({"previous": F.lag("sighting").over(one_day), "day_close": day_close})
+        prices = self.condense(history).selectExpr("*", "date(changed_at) AS day", "struct(changed_at, price) AS seen")
+        one_day = Window.partitionBy("listing_id", "day").orderBy("changed_at")
+        day_close = F.last("seen").over(one_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        linked = prices.withColumns({"previous": F.lag("seen").over(one_day), "day_close": day_close})
         # An advert's unlinked rows, one a day, share a window; the linked ones stay apart by day.
         openings = Window.partitionBy("listing_id", F.expr("IF(previous IS NULL, NULL, day)")).orderBy("day")
         linked = linked.withColumn("previous", F.coalesce("previous", F.lag("day_close").over(openings)))
-        changes = linked.filter("price <> previous.price")
-        return changes.selectExpr(
-            "listing_id",
-            "seen_at AS changed_at",
-            "previous.seen_at AS previous_at",
-            "previous.price AS old_price",
-            "price AS new_price",
+        return linked.filter("price <> previous.price").selectExpr(
+            *self.keys, "previous.changed_at AS previous_at", "previous.price AS old_price", "price AS new_price"
         )

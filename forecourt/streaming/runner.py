@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -77,16 +77,14 @@ class CorrectingJob(UpsertingJob):
     """A result that depends on the order of events, so that a late one can change or withdraw stored rows.
 
     Events are condensed into a stored history. Rows with the same ``scope`` affect only each other,
-    so a micro-batch derives the scopes that it touches again, and writes the difference.
-
-    If an event affects results only up to ``reach`` later on a ``timeline`` column of both tables,
-    a micro-batch reads just that stretch of them, however long the stream has run.
+    and only up to ``reach`` later on the ``timeline``, a column of both tables. A micro-batch derives
+    that stretch of the scopes it touches again, and writes the difference.
     """
 
     output_mode = "append"
     history_schema: StructType
     scope: list[str]
-    timeline: str | None = None
+    timeline: str
     reach = 0
 
     def __init__(self, warehouse: Warehouse):
@@ -101,6 +99,14 @@ class CorrectingJob(UpsertingJob):
     def derive(self, history: DataFrame) -> DataFrame:
         """The result rows for whole scopes of the history, in which several micro-batches may repeat an event."""
 
+    def is_affected(self, first: Column, last: Column) -> Column:
+        """Whether events from ``first`` to ``last`` on the timeline can change a result row."""
+        return F.col(self.timeline).between(first, last + self.reach)
+
+    def needed(self, history: DataFrame, first: Column, last: Column) -> DataFrame:
+        """The history from which those result rows can be derived."""
+        return history.filter(F.col(self.timeline).between(first - self.reach, last + self.reach))
+
     def store(self, rows: DataFrame, batch_no: int) -> None:
         batch_id = f"{batch_no:010d}"
         if not self.history.put(self.condense(rows), batch_id):
@@ -111,14 +117,11 @@ class CorrectingJob(UpsertingJob):
             self.table.replace(self.derive(self.history.read()))
 
     def _correct(self, events: DataFrame) -> None:
-        is_affected = is_needed = F.lit(True)
-        if self.timeline:
-            first, last = map(F.lit, events.select(F.min(self.timeline), F.max(self.timeline)).first())
-            is_affected = F.col(self.timeline).between(first, last + self.reach)
-            is_needed = F.col(self.timeline).between(first - self.reach, last + self.reach)
-
-        touched = events.select(*self.scope).distinct()
-        history = join_lookup(self.history.read().filter(is_needed), touched, self.scope, "left_semi")
+        # The bounds pass through text, so that no time zone is applied to them.
+        bounds = events.selectExpr(f"string(min({self.timeline}))", f"string(max({self.timeline}))").first()
+        first, last = (F.lit(bound).cast(self.schema[self.timeline].dataType) for bound in bounds)
+        is_affected, touched = self.is_affected(first, last), events.select(*self.scope).distinct()
+        history = join_lookup(self.needed(self.history.read(), first, last), touched, self.scope, "left_semi")
         fresh = materialize(conform(self.derive(history).filter(is_affected), self.schema))
         stored = join_lookup(self.table.read().filter(is_affected), touched, self.scope, "left_semi")
         stored = materialize(conform(stored, self.schema))

@@ -92,7 +92,7 @@ def test_exact_quantiles_equal_numpy(spark):
 @pytest.mark.parametrize("radius", [0, 7])
 def test_neighbourhoods_equal_comparing_all_pairs(spark, radius):
     draw = Random(radius)
-    prices = [1, 9, 10, 11, 100, 101, 110, 99_999_999, 10**8, 10**9, 10**18 - 1]
+    prices = [1, 9, 10, 11, 100, 101, 110, 89_999, 90_000, 99_999_999, 10**8, 10**9, 10**18 - 1]
     rows = [
         {"id": str(n), "key": draw.choice("ab"), "at": draw.randrange(-90, 90), "value": draw.choice([*prices, n + 1])}
         for n in range(600)

@@ -17,7 +17,16 @@ from forecourt.streaming.ingest import LakeIngest
 from forecourt.streaming.live_figures import CurrentListings, RollingStatePrices
 from forecourt.streaming.page_matching import CardDetailMatch
 from tests import awkward, by_hand
-from tests.support import LOADABLE, assert_same_rows, sql_rows, values, write_dataset, write_file
+from tests.support import (
+    LOADABLE,
+    NO_BROADCAST,
+    assert_same_rows,
+    settings,
+    sql_rows,
+    values,
+    write_dataset,
+    write_file,
+)
 
 SPECS = {
     LakeIngest: "stream_lake_to_staging",
@@ -46,11 +55,11 @@ def matches_by_hand(dataset):
 
 
 def deliveries(rows):
-    """Three deliveries: the middle of the period, then its end with some late rows, then the rest."""
+    """Four deliveries: the middle of the period with gaps, its start, the gaps, and its end."""
     in_order = sorted(rows, key=lambda row: next(value for value in row.values() if isinstance(value, datetime)))
-    third = len(rows) // 3
-    early, middle, late = in_order[:third], in_order[third:-third], in_order[-third:]
-    return middle[::2], late + middle[1::2], early
+    fifths = [in_order[len(rows) * number // 5 : len(rows) * (number + 1) // 5] for number in range(5)]
+    gaps = [row for number, row in enumerate(fifths[2]) if number % 4]
+    return fifths[1] + fifths[2][::4] + fifths[3], fifths[0], gaps, fifths[4]
 
 
 def test_cards_are_matched_with_their_first_fetch_within_ten_minutes(spark, dataset):
@@ -74,8 +83,10 @@ def test_late_rows_and_a_replayed_batch_do_not_change_the_result(spark, warehous
     catch_up(deliver(0))
     with patch.object(job, "store", store_and_fail), pytest.raises(StreamingQueryException):
         catch_up(deliver(1))
+    deliver(2)
     expected = sql_rows(awkward_dataset, SPECS[job]) if SPECS[job] else matches_by_hand(awkward_dataset)
-    assert_same_rows(catch_up(deliver(2)), expected)
+    with settings(spark, NO_BROADCAST | {"spark.sql.session.timeZone": "Asia/Kuala_Lumpur"}):
+        assert_same_rows(catch_up(deliver(3)), expected)
     if job is LakeIngest:
         assert warehouse.staging.read().count() == sum(row["loaded"] for row in expected)
 
