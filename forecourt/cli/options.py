@@ -35,7 +35,7 @@ STORED_TYPES = option("--stored-types", "raw fields that the files hold as numbe
 WAREHOUSE = required("--warehouse", "the warehouse folder")
 RUN_DATE = required("--run-date", "the date stamped on the lake files, as YYYYMMDD", type=date.fromisoformat)
 RUN_TIME = option("--run-time", "names the run; give the same time to resume it", type=moment, default="now")
-SOURCE = option("--source", "Parquet rows to use in place of the warehouse's own staging table")
+SOURCE = option("--source", "Parquet rows, such as one batch's folder, to use in place of all of staging")
 
 QUERY_PARAMETERS = (
     option("--model", "dashboard: the car model"),

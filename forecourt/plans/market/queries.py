@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.plans.market import concentration, histories, offers, price_stats, reposts, turnover
+from forecourt.plans.market import concentration, histories, offers, price_stats, reposts, sellers, turnover
 from forecourt.sources.datasets import read_table
 from forecourt.storage.warehouse import Warehouse
 
@@ -103,6 +103,11 @@ def comparable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.against_comparables(read_table(spark, data_dir, "prod_listings"))
 
 
+def seller_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less each kind of seller asks for the same model and year."""
+    return sellers.seller_price_levels(read_table(spark, data_dir, "lake_listings"))
+
+
 def relisting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts grouped by the car they show, following shared photos through any number of reposts."""
     return reposts.clusters(read_table(spark, data_dir, "listing_images"))

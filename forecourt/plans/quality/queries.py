@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.rules import count_violations
 from forecourt.plans.loading.staging import STAGING_RULES, with_staging_names
-from forecourt.plans.quality import arrivals, batches, layers, rules
+from forecourt.plans.quality import arrivals, batches, drift, layers, rules
 from forecourt.sources.datasets import read_table
 from forecourt.storage.warehouse import Warehouse
 
@@ -64,6 +64,11 @@ def lake_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.arrivals(read_table(spark, data_dir, "lake_listings"))
 
 
+def lake_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how often each raw field is filled against the week before, to notice changes in the site's markup."""
+    return drift.field_drift(read_table(spark, data_dir, "lake_listings"))
+
+
 def upsert_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the jobs' status records into the audit table of a temporary warehouse, and return that table."""
     warehouse = Warehouse.temporary(spark)

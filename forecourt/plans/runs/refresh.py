@@ -1,4 +1,4 @@
-"""Rebuilding the lake and every warehouse table from landed pages and CSV drops."""
+"""Rebuilding the lake and the warehouse from landed pages and CSV drops."""
 
 from __future__ import annotations
 

@@ -1,10 +1,11 @@
-"""Folding status records into the audit table over several runs."""
+"""Folding status records into the audit table over several runs, and the alarm for blank fields."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from forecourt import schemas
 from forecourt.plans.quality.batches import fold_into_audit
-from tests.support import frame, values
+from forecourt.plans.quality.drift import field_drift
+from tests.support import frame, lake_rows, values
 
 
 def test_late_and_replayed_records_leave_the_newest_status(spark, warehouse):
@@ -17,3 +18,8 @@ def test_late_and_replayed_records_leave_the_newest_status(spark, warehouse):
         fold_into_audit(log(("Pending", 1), ("Running", 3), (None, 3)), warehouse, "second")
         assert values(warehouse.audit.read(), "status") == ["Success"]
         assert values(warehouse.quarantine.read(), "reason") == ["invalid_status"] * 2
+
+
+def test_field_that_goes_blank_is_noticed_on_its_first_day(spark):
+    rows = lake_rows(spark, myvi_20250301=["1", "1"], myvi_20250302=["1", None], city_20250303=["1", "", None, None])
+    assert values(field_drift(rows).filter("has_dropped"), "file_date", "field") == [(date(2025, 3, 3), "price")]
