@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.json_text import list_elements
-from forecourt.functions.text import ColumnOrName, as_column
+from forecourt.functions.text import ColumnOrName, as_column, computed_from
 
 
 def first_link(links: ColumnOrName) -> Column:
@@ -35,5 +35,12 @@ def from_quoted_list(text: ColumnOrName) -> Column:
 def staged_links(text: ColumnOrName) -> Column:
     """The string elements of a JSON list, or a bare link on its own; null for anything else."""
     text = as_column(text)
-    strings = F.filter(list_elements(text, "variant"), lambda element: F.schema_of_variant(element) == "STRING")
-    return F.when(text.startswith("https://"), F.array(text)).otherwise(strings.cast("array<string>"))
+
+    def only_strings(elements: Column) -> Column:
+        # Whatever starts like a link was a string. Only other lists need the slower reading that keeps types.
+        typed = F.filter(list_elements(text, "variant"), lambda element: F.schema_of_variant(element) == "STRING")
+        are_links = F.forall(elements, lambda element: element.startswith("http"))
+        return F.when(are_links, elements).otherwise(typed.cast("array<string>"))
+
+    strings = computed_from(list_elements(text, "string"), only_strings)
+    return F.when(text.startswith("https://"), F.array(text)).otherwise(strings)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.concurrency import side_by_side
 from forecourt.operators.columns import with_bigint_numbers
 from forecourt.operators.rules import column_rules, first_broken
 from forecourt.operators.selection import best_per_key
 from forecourt.plans.production.transform import processing_days, with_prod_names, with_prod_values
-from forecourt.session import side_by_side
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 

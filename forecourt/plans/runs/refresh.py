@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import side_by_side
 from forecourt.functions.times import date_stamp, time_literal, time_stamp
 from forecourt.operators.skew import join_lookup
 from forecourt.plans.dashboard import charts
@@ -18,7 +19,6 @@ from forecourt.plans.loading import memory, sink, staging
 from forecourt.plans.production.appends import promote_new_batches
 from forecourt.plans.production.images import load_images
 from forecourt.plans.scrape.jobs import land_by_model
-from forecourt.session import side_by_side
 from forecourt.sources.datasets import read_documents, read_table
 from forecourt.sources.lake import Lake, file_date
 from forecourt.storage.publishing import publish

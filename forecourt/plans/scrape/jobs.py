@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import side_by_side
 from forecourt.functions.times import date_stamp, time_stamp
 from forecourt.plans.scrape import listings, reports
 from forecourt.plans.scrape.cards import SITE
-from forecourt.session import side_by_side
 from forecourt.sources.lake import Lake
 from forecourt.storage.publishing import publish
 from forecourt.storage.scratch import materialize

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
+from forecourt.concurrency import side_by_side
 from forecourt.operators.columns import conform, literal_rows, no_rows
-from forecourt.session import side_by_side
 from forecourt.storage.folders import Folder
 from forecourt.storage.publishing import publish, retire
 

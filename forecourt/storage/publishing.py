@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from forecourt.session import Action, side_by_side
+from forecourt.concurrency import Action, side_by_side
 from forecourt.storage.folders import Folder
 
 _INCOMING = "_incoming"

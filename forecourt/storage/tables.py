@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from forecourt import schemas
+from forecourt.concurrency import Action
 from forecourt.operators.columns import conform, no_rows
 from forecourt.operators.selection import best_per_key
-from forecourt.session import Action
 from forecourt.storage.folders import Folder
 from forecourt.storage.publishing import balanced_by, publish, publish_each, published, retire
 

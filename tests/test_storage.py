@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from forecourt.concurrency import side_by_side
 from forecourt.schemas import layout
-from forecourt.session import side_by_side
 from forecourt.storage.folders import Folder
 from forecourt.storage.scratch import materialize, scratch_folder
 from forecourt.storage.tables import KeyedTable, PartitionedTable
