@@ -22,7 +22,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def connected_components(edges: DataFrame, edges_at_once: int = 2_000_000) -> DataFrame:
-    """``node`` and ``component`` for every node in the text columns ``a`` and ``b`` of ``edges``.
+    """``node`` and ``component`` for every node in the columns ``a`` and ``b`` (texts or numbers) of ``edges``.
 
     A component is named after one of its nodes. A task holds about ``edges_at_once`` edges in memory,
     however large a component or a node's neighbourhood is.
@@ -49,7 +49,8 @@ def _merge_within_tasks(edges: DataFrame, seed: int, edges_at_once: int) -> Data
     # Sorted on both ends, a retried task cuts the same portions and so names the same sets.
     by_node = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b")
     hashed = by_node.selectExpr("a", "b", f"xxhash64({seed}, a) AS a_hash", f"xxhash64({seed}, b) AS b_hash")
-    return hashed.mapInArrow(_edge_merger(edges_at_once), "node string, merged_set string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return hashed.mapInArrow(_edge_merger(edges_at_once), f"node {node_type}, merged_set {node_type}")
 
 
 def _edge_merger(edges_at_once: int) -> Callable[[Batches], Batches]:
