@@ -31,6 +31,8 @@ LOADABLE = {"listing_id": "1", "model": "myvi", "state": "Torvana", "url": "u",
 
 
 def sample_dataset(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample datasets sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -91,11 +93,15 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
 
 def sql_rows(dataset: str, spec: str) -> list[dict]:
     """The rows of one of the library's DuckDB statements."""
+    return duckdb_rows(dataset, sql_specs.statement(spec))
+
+
+def duckdb_rows(dataset: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(dataset).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        result = connection.sql(sql_specs.statement(spec))
+        result = connection.sql(statement)
         names = result.columns
         return [dict(zip(names, row)) for row in result.fetchall()]
 
