@@ -44,6 +44,12 @@ def block_function(kernel: Callable[..., pa.Array], returns: str, block_bytes: i
     return F.arrow_udf(by_blocks, returns).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. The allocators keep it otherwise, at the executor's cost."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this library. One that was itself imported from an archive has been shipped."""
     if spark.sparkContext in _contexts_with_library or not _PACKAGE.is_dir():

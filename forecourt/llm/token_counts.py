@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import offsets_of, ranges, struct
 from forecourt.llm.frames import with_fields
 from forecourt.llm.pieces import Tokenizer, cut_into_pieces, unpack_ids
-from forecourt.llm.tasks import block_function
+from forecourt.llm.tasks import block_function, release_memory
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 
@@ -144,6 +144,7 @@ def _set_leaf(sums: list[int], node: int, value: int) -> None:
 
 def _leaves(texts: pa.Array, tokenizer: Tokenizer, pieces_per_leaf: int) -> Iterator[Leaves]:
     """For each text, the characters and the tokens of its leaves."""
+    release_memory()
     pieces, offsets = cut_into_pieces(texts)
     counts = -(-np.diff(offsets) // pieces_per_leaf)
     cuts = np.repeat(offsets[:-1], counts) + pieces_per_leaf * ranges(np.zeros_like(counts), counts)

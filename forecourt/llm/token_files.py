@@ -24,7 +24,7 @@ from forecourt.llm.addressable_codes import WORD, AddressableCodes
 from forecourt.llm.arrays import byte_strings, offsets_of
 from forecourt.llm.frames import store
 from forecourt.llm.pieces import Tokenizer, unpack_ids
-from forecourt.llm.tasks import Batches, blocks, ship_library
+from forecourt.llm.tasks import Batches, blocks, release_memory, ship_library
 
 MAGIC = b"TOKDAC01"
 
@@ -76,6 +76,7 @@ def write_token_files(
     def encode_into_segments(batches: Batches) -> Batches:
         for segment in _segments(batches, shared_tokenizer.value, end_id, segment_tokens):
             yield pa.record_batch({"content": [segment.to_bytes()]})
+            release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -136,6 +137,7 @@ def _segments(batches: Batches, tokenizer: Tokenizer, end_id: int, segment_token
     def close_segment() -> Segment:
         doc_ids, lengths, ids = map(np.concatenate, zip(*pending))
         pending.clear()
+        release_memory()
         return Segment(doc_ids, offsets_of(lengths), AddressableCodes.of(ids))
 
     for batch in batches:
