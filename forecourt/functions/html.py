@@ -103,6 +103,9 @@ def _text_of(element: str) -> str:
 
 
 def _other_markup() -> str:
-    """The pattern for what follows a ``<`` that is to be skipped: a comment, a text element or any tag."""
-    text_elements = (rf"(?i:{name}){_NAME_END}{_TAG_BODY}{_text_of(name)}" for name in _TEXT_ELEMENTS)
+    """The pattern for what follows a ``<`` that is to be skipped: a comment, a text element or any tag.
+
+    A text element that closes itself, like the ``<title/>`` of an inline SVG icon, has no text.
+    """
+    text_elements = (rf"(?i:{name}){_NAME_END}{_TAG_BODY}(?<!/){_text_of(name)}" for name in _TEXT_ELEMENTS)
     return "|".join([_COMMENT, *text_elements, rf"[A-Za-z]{_TAG_BODY}"])

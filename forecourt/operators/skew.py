@@ -30,6 +30,16 @@ def join_lookup(
     return salted_join(materialize(rows) if costly_rows else rows, lookup, keys, how)
 
 
+def adaptive_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like `join_lookup`, but in one pass that stores nothing; hot keys are left to adaptive execution.
+
+    Spark splits a hot partition only if both sides come straight from a shuffle. With the keys' hash
+    as one more key that holds even for a lookup that has just been grouped by those keys.
+    """
+    hashed_rows, hashed_lookup = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return hashed_rows.join(hashed_lookup, ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffled join that cuts each hot key of ``rows`` into slices and copies its lookup row to each."""
     hot = _hot_keys(rows, keys)
@@ -43,22 +53,24 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def number_rows(rows: DataFrame, keys: Sequence[str], number: str, size: str) -> DataFrame:
     """Number each key's rows from 1, in no particular order, and add their count. Null keys group together.
 
-    A hot key is numbered slice by slice, each slice starting where the one before it ends.
+    A hot key is numbered slice by slice, each slice starting where the one before it ends. Only the
+    rows of hot keys are stored for that, so that the slices counted are the slices numbered.
     """
-    sliced = materialize(_sliced(rows, keys, _hot_keys(rows, keys)).drop("_key_hash"))
-    sliced = sliced.withColumn("_key", F.struct(*keys))
+    sliced = _sliced(rows, keys, materialize(_hot_keys(rows, keys))).drop("_key_hash")
+    hot_rows = materialize(sliced.filter("_slices IS NOT NULL")).withColumn("_key", F.struct(*keys))
     key = Window.partitionBy("_key")
-    slice_sizes = sliced.filter("_slices IS NOT NULL").groupBy("_key", "_slice").count()
+    slice_sizes = hot_rows.groupBy("_key", "_slice").count()
     offsets = slice_sizes.select(
         "_key",
         "_slice",
         (F.sum("count").over(key.orderBy("_slice")) - F.col("count")).alias("_offset"),
         F.sum("count").over(key).alias("_total"),
     )
+    # There are at most two offsets for each slice that `_hot_keys` aims for.
+    hot_rows = hot_rows.join(F.broadcast(offsets), ["_key", "_slice"]).drop("_key")
     one_slice = Window.partitionBy(*keys, "_slice").orderBy("_slice")
     whole_slice = one_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only hot keys have offsets, at most two for each slice that `_hot_keys` aims for.
-    return sliced.join(F.broadcast(offsets), ["_key", "_slice"], "left").select(
+    return hot_rows.unionByName(sliced.filter("_slices IS NULL"), allowMissingColumns=True).select(
         *rows.columns,
         (F.row_number().over(one_slice) + F.expr("nvl(_offset, 0)")).alias(number),
         F.coalesce("_total", F.count("*").over(whole_slice)).alias(size),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.html import first_script
 from forecourt.functions.json_text import is_valid_json, list_elements, numbers_as_written
+from forecourt.functions.text import computed_from
 from forecourt.operators.selection import best_per_key
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import adaptive_join
 
 _CAR = """
     model string, name string, vehicleModelDate string, color string, image array<string>,
@@ -41,10 +42,12 @@ def decode_pages(detail_pages: DataFrame) -> DataFrame:
     """Each fetch with whatever its page yields, complete or not, and the ``outcome``.
 
     The car is the first element of the list in the page's first JSON-LD script: ``car_json`` as
-    text, ``car`` decoded, and ``photos`` its image links, a lone one as a list of one.
+    text, ``car`` decoded, and ``photos`` its image links, a lone string as a list of one.
     """
     script, elements = F.col("script"), F.col("elements")
-    lone_photo = F.from_json("car_json", "image string")["image"]
+    # Taken from the script as it stands, because `numbers_as_written` can make a string of a number.
+    image = F.from_json(F.get(list_elements(script, "string"), 0), "image variant")["image"]
+    lone_photo = computed_from(image, _listed_if_string)
     outcome = (
         F.when(F.col("html").isNull(), "no_page")
         .when(script == "", "no_script")
@@ -63,7 +66,7 @@ def decode_pages(detail_pages: DataFrame) -> DataFrame:
             outcome.alias("outcome"),
             "car_json",
             "car",
-            F.coalesce("car.image", F.when(lone_photo.isNotNull(), F.array(lone_photo))).alias("photos"),
+            F.coalesce("car.image", F.when(F.col("car_json").isNotNull(), lone_photo)).alias("photos"),
         )
     )
 
@@ -82,5 +85,9 @@ def attach_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     """
     fetches = details.withColumn("crawl_date", F.to_date("fetched_at"))
     latest = best_per_key(fetches, ["url", "crawl_date"], ["fetched_at", "fetch_id"]).drop("fetched_at")
-    matched = join_lookup(cards, latest, ["url", "crawl_date"], costly_rows=True)
+    matched = adaptive_join(cards, latest, ["url", "crawl_date"])
     return matched.withColumn("outcome", F.expr("IF(url IS NULL, 'no_link', nvl(outcome, 'no_page'))"))
+
+
+def _listed_if_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.array(value.cast("string")))

@@ -63,6 +63,8 @@ DECOYS = [
     *("", "<p>1 < 2</p>", '<script data-type="application/ld+json">[1]</script>', "<script src=a.js></script>"),
     '<!-- <script type="application/ld+json">[2]</script> <article class="js--listing"> -->',
     "<script>document.write('<article class=\"js--listing\">')</script>",
+    '<svg><title/><path d="M0 0"/></svg>',
+    '<svg><STYLE type="text/css" /></svg>',
     "<div title='<article class=\"js--listing\">'></div>",
     '<articles class="js--listing"></articles><article></article><article data-class="js--listing"></article>',
 ]
@@ -244,7 +246,7 @@ class _Draw(Random):
             model='"Myvi"',
             vehicleModelDate=self.one("2018", '"2018.0"', "2018.0"),
             color='"Red"',
-            image=json.dumps(self.one(*PHOTO_LISTS, PHOTOS[0], ["it's \\ here"])),
+            image=json.dumps(self.one(*PHOTO_LISTS, PHOTOS[0], ["it's \\ here"], False, 7, {"url": PHOTOS[0]})),
             mileageFromOdometer=members(value=self.one("62500", '"60 - 65K KM"')),
             offers=members(price=price, seller=seller),
         )

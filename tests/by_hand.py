@@ -52,6 +52,10 @@ class Page(HTMLParser):
         self._in_script = False
 
 
+class WrittenNumber(str):
+    """A JSON number as it was written."""
+
+
 @dataclass
 class Detail:
     fetch: dict
@@ -62,7 +66,9 @@ class Detail:
         value = self.car
         for key in path:
             value = value.get(key) if isinstance(value, dict) else None
-        return [value] if path == ("image",) and isinstance(value, str) else value
+        if path == ("image",) and not isinstance(value, list):
+            return [value] if type(value) is str else None
+        return str(value) if isinstance(value, WrittenNumber) else value
 
     def fields(self) -> dict:
         return {name: self.at(*path) if self.outcome == "ok" else None for name, path in PAGE_FIELDS.items()}
@@ -149,7 +155,7 @@ def _decode(fetch: dict) -> Detail:
         return Detail(fetch, "no_page")
     script = next(iter(Page(fetch["html"]).scripts), "")
     try:
-        document = json.loads(script, parse_int=str, parse_float=str)
+        document = json.loads(script, parse_int=WrittenNumber, parse_float=WrittenNumber)
     except ValueError:
         return Detail(fetch, "bad_json" if script else "no_script")
     if not document or not isinstance(document, list):

@@ -12,7 +12,7 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.neighbourhoods import neighbourhood_stats
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.selection import best_per_key
-from forecourt.operators.skew import broadcast_limit, join_lookup, number_rows
+from forecourt.operators.skew import adaptive_join, broadcast_limit, join_lookup, number_rows
 from forecourt.schemas import LONG, layout
 from forecourt.storage.scratch import materialize
 from tests.support import NO_BROADCAST, assert_same_rows, frame, plan_of, rows_of, settings, values
@@ -49,6 +49,19 @@ def test_salted_lookup_spreads_the_hot_key(spark, skewed):
         assert largest_share(join_lookup(skewed, lookup, ["key"])) < 1 / 7
 
 
+def test_adaptive_join_splits_the_hot_key_of_a_lookup_that_was_just_grouped(spark, skewed):
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    rows = skewed.withColumn("payload", F.sha2(F.monotonically_increasing_id().cast("string"), 256))
+    with settings(spark, SIXTEEN_TASKS | small_limits):
+        joined = adaptive_join(rows, skewed.groupBy("key").count(), ["key"])
+        assert largest_share(joined) < 1 / 7
+        assert Counter(values(joined.filter("key = 'hot' OR key IS NULL"), "count")) == {10_000: 10_000, None: 200}
+
+
 def test_lookup_is_broadcast_only_within_the_limit(spark, skewed):
     def is_salted(text_size):
         lookup = spark.range(10).selectExpr("string(id) AS key", f"array(repeat('x', {text_size})) AS texts")
