@@ -4,41 +4,30 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.plans.market.offers import PEER_GROUP
-from forecourt.storage.scratch import materialize_measured
-
-MAX_LOCAL_CELLS = 500_000
+from forecourt.storage.scratch import materialize
 
 
 class CrossTable:
     """``cells`` has one row per place, model and year with its number of ``adverts``.
 
-    Spark reduces the adverts to these cells, whose number does not grow with the data. A fit then
-    sweeps them many times: in memory up to ``max_local_cells``, and as a Spark job per sweep beyond.
-    Coefficients are arrays in the order of `places`.
+    Spark reduces the adverts to these cells once. A fit then sweeps them many times, each time as a
+    Spark job. Only the model's coefficients are held in memory, as arrays in the order of `places`.
     """
 
-    def __init__(self, cells: DataFrame, place: str, max_local_cells: int = MAX_LOCAL_CELLS):
+    def __init__(self, cells: DataFrame, place: str):
         self._place = place
-        self._cells, size = materialize_measured(cells, F.count("*"))
-        measures = [name for name in cells.columns if name not in (place, *PEER_GROUP)]
-        self._local = None
-        if size <= max_local_cells:
-            kind = F.to_json(F.struct(*PEER_GROUP)).alias("kind")
-            self._local = self._cells.select(place, kind, *measures).toArrow()
-            sums = self._local.group_by(place).aggregate([(name, "sum") for name in measures])
-        else:
-            sums = self._cells.groupBy(place).agg(*(F.sum(name).alias(f"{name}_sum") for name in measures)).toArrow()
-        self._sums = sums.sort_by(place)
+        self._cells = materialize(cells)
+        sums = (F.sum(name).alias(name) for name in cells.columns if name not in (place, *PEER_GROUP))
+        self._sums = self._cells.groupBy(place).agg(*sums).toArrow().sort_by(place)
         self.places = self._sums[place].combine_chunks()
 
     def totals(self, measure: str) -> np.ndarray:
         """A column of the cells, summed per place."""
-        return self._sums[f"{measure}_sum"].to_numpy()
+        return self._sums[measure].to_numpy()
 
     def per_place(self, **columns: np.ndarray) -> DataFrame:
         """The places with the given values as a DataFrame."""
@@ -53,12 +42,6 @@ class CrossTable:
 
     def sweep(self, coefficients: np.ndarray, power: float) -> np.ndarray:
         """Per place, the sum over its adverts of their ``peer_mean`` raised to ``power``."""
-        if self._local is None:
-            term = F.col("adverts") * F.pow("peer_mean", float(power))
-            sums = self.with_coefficients(coefficients).groupBy(self._place).agg(F.sum(term).alias("swept"))
-            return sums.toArrow().sort_by(self._place)["swept"].to_numpy()
-        adverts = self._local["adverts"].to_numpy()
-        place = pc.index_in(self._local[self._place], self.places).to_numpy()
-        kind = self._local["kind"].combine_chunks().dictionary_encode().indices.to_numpy()
-        peer_mean = np.bincount(kind, adverts * coefficients[place]) / np.bincount(kind, adverts)
-        return np.bincount(place, adverts * peer_mean[kind] ** power)
+        term = F.col("adverts") * F.pow("peer_mean", float(power))
+        sums = self.with_coefficients(coefficients).groupBy(self._place).agg(F.sum(term).alias("swept"))
+        return sums.toArrow().sort_by(self._place)["swept"].to_numpy()

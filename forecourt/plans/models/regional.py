@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_lookup
 from forecourt.plans.market.offers import PEER_GROUP
-from forecourt.plans.models.cross_table import MAX_LOCAL_CELLS, CrossTable
+from forecourt.plans.models.cross_table import CrossTable
 
 _TOLERANCE = 1e-12
 _MAX_STEPS = 10_000
 
 
-def state_price_levels(prod: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS) -> DataFrame:
+def state_price_levels(prod: DataFrame) -> DataFrame:
     """Each state's price level net of its mix of cars; 1.05 means 5% dearer than the average state.
 
     Fits ``ln(price) = a[model, year] + b[state]`` by least squares with a penalty of ``b^2`` per
@@ -28,16 +28,14 @@ def state_price_levels(prod: DataFrame, max_local_cells: int = MAX_LOCAL_CELLS)
     )
     peers = Window.partitionBy(*PEER_GROUP)
     excess = F.col("log_total") - F.col("adverts") * F.sum("log_total").over(peers) / F.sum("adverts").over(peers)
-    table = CrossTable(cells.withColumn("excess", excess).drop("log_total"), "dim_state", max_local_cells)
+    table = CrossTable(cells.withColumn("excess", excess).drop("log_total"), "dim_state")
 
     counts = table.totals("adverts")
     effects = _conjugate_gradients(lambda b: (counts + 1) * b - table.sweep(b, 1), table.totals("excess"), counts + 1)
     return table.per_place(offers=counts, price_level=np.exp(effects))
 
 
-def balancing_weights(
-    prod: DataFrame, state_regions: DataFrame, passes: int = 20, max_local_cells: int = MAX_LOCAL_CELLS
-) -> DataFrame:
+def balancing_weights(prod: DataFrame, state_regions: DataFrame, passes: int = 20) -> DataFrame:
     """Weights per region, model and year that give regions about equal say and keep the mix of cars.
 
     This is raking: each pass scales the regions to equal totals and then each model and year back
@@ -46,7 +44,7 @@ def balancing_weights(
     adverts = prod.select("listing_id", *PEER_GROUP, F.col("dim_state").alias("state")).dropna().distinct()
     states = join_lookup(adverts.groupBy(*PEER_GROUP, "state").count(), state_regions, ["state"], "inner")
     cells = states.groupBy("region", *PEER_GROUP).agg(F.sum("count").alias("adverts"))
-    table = CrossTable(cells, "region", max_local_cells)
+    table = CrossTable(cells, "region")
 
     counts = table.totals("adverts")
     # Only the ratios between the factors matter, so each region is scaled to a total of 1.

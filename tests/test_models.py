@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.plans.market.offers import OFFER
-from forecourt.plans.models import forecasts, loan_rates, pricing, queries, regional, segments, variants
+from forecourt.plans.models import forecasts, loan_rates, pricing, queries, segments, variants
 from forecourt.sources.datasets import read_table
 from tests.support import assert_same_rows, frame, rows_of, sample_dataset, sql_rows, table_rows, values
 
@@ -98,14 +98,6 @@ def test_weights_equal_raking_by_hand(spark, dataset):
     assert_same_rows(queries.region_balance_weights(spark, dataset), expected)
 
 
-def test_fits_agree_when_the_cells_are_too_many_for_memory(spark, awkward_dataset):
-    prod = read_table(spark, awkward_dataset, "prod_listings").filter("dim_state IN ('Torvana', 'Belisar', '')")
-    regions = read_table(spark, awkward_dataset, "state_regions")
-    assert_same_rows(regional.state_price_levels(prod, max_local_cells=0), rows_of(regional.state_price_levels(prod)))
-    in_memory = rows_of(regional.balancing_weights(prod, regions, passes=3))
-    assert_same_rows(regional.balancing_weights(prod, regions, passes=3, max_local_cells=0), in_memory)
-
-
 def loan(listing_id, price, payment):
     """A row of implied rates, by bisection with sixty digits."""
     with localcontext(prec=60):
