@@ -62,8 +62,10 @@ def rollbacks(staging: DataFrame) -> DataFrame:
 def week_on_week(staging: DataFrame) -> DataFrame:
     """The adverts ``added``, ``removed`` or ``repriced`` between the last seven days and the seven before."""
     rows = identified(staging)
-    last_day = rows.selectExpr("max(day) FILTER (WHERE amount > 0)").scalar()
-    fortnight = rows.withColumn("age", F.datediff(last_day, "day")).filter("age BETWEEN 0 AND 13")
+    # Found first, the last day becomes a literal, and only a literal bound reaches the scan.
+    last_day = F.lit(rows.selectExpr("string(max(day) FILTER (WHERE amount > 0))").first()[0]).cast("date")
+    recent = rows.filter(F.col("processing_date") >= F.date_sub(last_day, 13).cast("timestamp_ntz"))
+    fortnight = recent.withColumn("age", F.datediff(last_day, "day")).filter("age >= 0")
     # Amounts have at most nine digits, so this orders by recency and then by price.
     ordered = fortnight.withColumn("precedence", F.expr("age * 1000000000L + amount"))
     adverts = ordered.groupBy("listing_id").agg(

@@ -23,6 +23,14 @@ def test_chosen_model_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: .*EqualTo\(car_model,Vios\)", plan("dashboard_selection"))
 
 
+def test_last_fortnight_reaches_the_scan(plan):
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(processing_date,", plan("weekly_snapshot_diff"))
+
+
+def test_cards_meet_their_pages_without_a_checkpoint(plan):
+    assert "ExistingRDD" not in plan("card_detail_price_mismatch")
+
+
 def test_heat_map_needs_one_shuffle_and_no_join(plan):
     text = plan("dashboard_bands_by_state")
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) == 1
