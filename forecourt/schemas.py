@@ -70,6 +70,8 @@ STAGING = layout(
     "image car_model processing_date",
     processing_date=TIME,
 )
+SOURCED_STAGING = StructType([*STAGING, *layout("source_id", source_id=LONG)])
+LOADED_FILES = layout("file_path part source_id", source_id=LONG)
 PROD = layout(
     "listing_id dim_car_model fct_price fct_installment fct_year fct_mileage dim_color dim_location dim_state url "
     "image dim_processing_date",

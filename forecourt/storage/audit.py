@@ -31,6 +31,10 @@ class AuditTrail:
         """Those of ``batch_ids`` for which the job has succeeded."""
         return self._successes("batch_id", (F.col("job_name") == job_name) & F.col("batch_id").isin(*batch_ids))
 
+    def open_batches(self, job_name: str, batch_ids: Sequence[str]) -> list[str]:
+        """Those of ``batch_ids`` for which the job has not yet succeeded, in order."""
+        return sorted(set(batch_ids) - self.finished_batches(job_name, batch_ids)) if batch_ids else []
+
     def finished_jobs(self, batch_id: str, job_names: Sequence[str]) -> set[str]:
         """Those of ``job_names`` that have succeeded for the batch."""
         return self._successes("job_name", (F.col("batch_id") == batch_id) & F.col("job_name").isin(*job_names))

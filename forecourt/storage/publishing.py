@@ -1,7 +1,8 @@
 """Put output under its final name only once it is complete.
 
 Output is written beside its target and then renamed into place. What it replaces is never deleted:
-it is kept under ``_replaced``, from where it can be restored. A target takes one writer at a time.
+it is kept under ``_replaced``, from where it can be restored, and `expired` lists what is no longer
+worth keeping. A target takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timezone
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from forecourt.concurrency import Action, side_by_side
 from forecourt.storage.folders import Folder
 
 _INCOMING = "_incoming"
-_OUTGOING = "_outgoing"
+OUTGOING = "_outgoing"
 _REPLACED = "_replaced"
 
 
@@ -67,12 +70,17 @@ def balanced_by(rows: DataFrame, column: str) -> DataFrame:
 
 def published(parent: Folder) -> dict[str, Folder]:
     """Where to read each name in ``parent``, including one whose replacement was stopped midway."""
-    return {name: folder / name for folder in (parent / _OUTGOING, parent) for name in folder.names()}
+    return {name: folder / name for folder in (parent / OUTGOING, parent) for name in folder.names()}
+
+
+def being_replaced(parent: Folder) -> list[Folder]:
+    """Where to read the names that ``parent`` lacks because their replacement is under way or was stopped."""
+    return [parent / OUTGOING / name for name in (parent / OUTGOING).names() if not (parent / name).exists()]
 
 
 def locate(target: Folder) -> Folder:
     """Where to read what was last published as ``target``."""
-    for candidate in (target, target.parent / _OUTGOING / target.name):
+    for candidate in (target, target.parent / OUTGOING / target.name):
         if candidate.exists():
             return candidate
     raise FileNotFoundError(f"nothing has been published as {target.path}")
@@ -81,11 +89,24 @@ def locate(target: Folder) -> Folder:
 def retire(folder: Folder, parent: Folder) -> None:
     """Keep ``folder``, if it exists, among the replaced output of ``parent``."""
     if folder.exists():
-        folder.move_to(parent / _REPLACED / f"{folder.name}.{uuid.uuid4().hex[:12]}")
+        mark = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        folder.move_to(parent / _REPLACED / f"{folder.name}.{mark}")
+
+
+def expired(root: Folder, keep: int) -> list[Folder]:
+    """The replaced output under ``root`` beyond the ``keep`` latest versions of each name. No job reads it."""
+    if keep < 0:
+        raise ValueError("the number of versions to keep cannot be negative")
+    found = []
+    for _, versions in groupby((root / _REPLACED).names(), lambda name: name.rpartition(".")[0]):
+        found += [root / _REPLACED / name for name in sorted(versions, reverse=True)[keep:]]
+    # Partitions, drops and part files have a "=" or a "." in their names, and but for a snapshot hold only data.
+    inner = (name for name in root.names() if name.startswith("snapshot") or not {"=", "."} & set(name))
+    return found + [folder for name in inner for folder in expired(root / name, keep)]
 
 
 def _swap_in(complete: Folder, target: Folder) -> None:
-    outgoing = target.parent / _OUTGOING / target.name
+    outgoing = target.parent / OUTGOING / target.name
     if target.exists():
         retire(outgoing, target.parent)
         target.move_to(outgoing)

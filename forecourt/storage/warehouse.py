@@ -39,11 +39,12 @@ class Warehouse:
         self.snapshot = root / "dashboard" / "snapshot.parquet"
 
         # What each batch of staging and of production took in. An entry counts once that batch exists.
-        self.staged_files = PartitionedTable(root / "staged_files", schemas.layout("file_path"))
-        self.prod_keys = PartitionedTable(root / "prod_keys", schemas.layout("listing_id dim_car_model price_text"))
+        self.staged_files = PartitionedTable(root / "staged_files", schemas.LOADED_FILES)
+        keys = schemas.layout("listing_id dim_car_model price_text").add("dim_processing_date", schemas.DAY)
+        self.prod_keys = PartitionedTable(root / "prod_keys", keys)
         self.prod_sources = PartitionedTable(root / "prod_sources", schemas.layout("staging_batch"))
 
-        purged = schemas.layout("listing_id last_seen", last_seen=schemas.DAY)
+        purged = schemas.layout("listing_id last_seen cutoff", last_seen=schemas.DAY, cutoff=schemas.DAY)
         self.purged_listings = PartitionedTable(root / "purged_listings", purged)
         self.quarantine = PartitionedTable(root / "quarantine", schemas.QUARANTINE)
         self.audit = AuditTrail(root / "audit")
@@ -53,6 +54,11 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder, kept until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse").path)
 
+    @property
+    def sourced_staging(self) -> PartitionedTable:
+        """Staging as the loads see it, with the ``source_id`` of the file that each row came from."""
+        return PartitionedTable(self.staging.folder, schemas.SOURCED_STAGING)
+
     def tables(self) -> dict[str, PartitionedTable | KeyedTable]:
         """The tables by the name of their folder."""
         members = [*vars(self).values(), self.audit.table]

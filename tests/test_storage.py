@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from forecourt.concurrency import side_by_side
-from forecourt.schemas import layout
+from forecourt.schemas import RECENT_LISTINGS, layout
+from forecourt.sources.views import live_views
 from forecourt.storage.folders import Folder
+from forecourt.storage.publishing import expired
 from forecourt.storage.scratch import materialize, scratch_folder
 from forecourt.storage.tables import KeyedTable, PartitionedTable
-from tests.support import frame, is_killed, values
+from tests.support import frame, is_killed, staged, values
 
 PAIRS = layout("key value")
 
@@ -99,6 +101,30 @@ def test_keyed_table_refuses_to_be_read_without_the_rows_it_started_from(folder,
         KeyedTable(folder, PAIRS, ["key"]).read()
 
 
+def test_replaced_output_expires_oldest_first(spark, folder, pairs):
+    table = PartitionedTable(folder, PAIRS)
+    for value in "1234":
+        table.put(pairs(a=value), "batch")
+    assert values(spark.read.parquet(*(old.path for old in expired(folder.parent, keep=1))), "value") == ["1", "2"]
+
+
+def test_views_follow_stopped_replacements_upserts_and_deletes(spark, warehouse):
+    def entries(**models):
+        return frame(spark, RECENT_LISTINGS, [{"listing_id": key, "car_model": models[key]} for key in models])
+
+    with live_views(warehouse, ["staging_listings", "recent_listings"]):
+        for stop, seen in ((1, "old"), (2, "new")):
+            warehouse.staging.put(staged(spark, ("old", 1, "1")), "batch")
+            assert is_killed(lambda: warehouse.staging.put(staged(spark, ("new", 1, "1")), "batch"), stop)
+            assert values(spark.sql("SELECT * FROM staging_listings"), "listing_id") == [seen]
+        warehouse.recent.replace(entries(a="1", b="1", c="1"))
+        warehouse.recent.upsert(entries(a="2", d="2"))
+        warehouse.recent.upsert(entries(a="3"), deleted=entries(b=None, d=None))
+        assert values(spark.sql("SELECT * FROM recent_listings"), "listing_id", "car_model") == [("a", "3"), ("c", "1")]
+        warehouse.recent.replace(entries())
+        assert spark.sql("SELECT * FROM recent_listings").count() == 0
+
+
 def test_audit_marks_work_pending_then_failed_or_successful(warehouse):
     audit = warehouse.audit
     with pytest.raises(ZeroDivisionError), audit.tracking("job", "batch"):
