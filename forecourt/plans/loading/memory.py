@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt import schemas
@@ -68,6 +68,18 @@ def forget_expired(warehouse: Warehouse, today: date, days: int = MEMORY_DAYS) -
     return warehouse.recent.replace(warehouse.recent.read().filter(age <= days))
 
 
+def daily_passes(sink: DataFrame, recent: DataFrame, days: int = MEMORY_DAYS) -> DataFrame:
+    """``listing_id`` and ``passed_date`` wherever the daily run would have passed an advert on.
+
+    That run remembers every sighting, so unlike in `replay` an advert passes only after ``days`` without one.
+    """
+    seen = sink.filter(is_filled("listing_id")).selectExpr("listing_id", "date(extracted_date) AS passed_date")
+    seen = seen.distinct().join(recent.selectExpr("listing_id", "extracted_date AS remembered"), "listing_id", "left")
+    previous = F.lag("passed_date").over(Window.partitionBy("listing_id").orderBy("passed_date"))
+    gaps = seen.withColumn("gap", F.datediff("passed_date", F.greatest(previous, "remembered")))
+    return gaps.filter(f"gap IS NULL OR gap > {int(days)}").select("listing_id", "passed_date")
+
+
 def replay(sink: DataFrame, recent: DataFrame | None = None, days: int = MEMORY_DAYS) -> DataFrame:
     """The days on which each advert would have passed the memory, had the sink been loaded day by day.
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schemas
 from forecourt.operators.columns import with_bigint_numbers
 from forecourt.plans.loading import csv_drops, memory, sink, staging
-from forecourt.sources.database import DatabaseTable, embedded_database
+from forecourt.sources.database import DatabaseTable, database_or_embedded
 from forecourt.sources.datasets import read_documents, read_table, warehouse_over
+from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 
@@ -77,6 +78,7 @@ def database_append_read_back(spark: SparkSession, data_dir: str, jdbc_url: str
 
     Without ``jdbc_url`` the database is embedded in the application, which needs a local session.
     """
-    table = DatabaseTable(spark, jdbc_url or embedded_database(spark), "daily_sink", schemas.DAILY_SINK)
-    table.append(read_table(spark, data_dir, "daily_sink"))
-    return table.read()
+    with database_or_embedded(spark, jdbc_url) as url:
+        table = DatabaseTable(spark, url, "daily_sink", schemas.DAILY_SINK)
+        table.append(read_table(spark, data_dir, "daily_sink"))
+        return materialize(table.read())

@@ -20,6 +20,8 @@ from forecourt.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+PASS_ON_JOB = "load_typed_staging"
+
 
 def sink_rows(lake_rows: DataFrame, extracted_date: Column) -> DataFrame:
     """The raw rows that have a state, in the sink's layout. Nulls stay null."""
@@ -76,16 +78,19 @@ def pass_on_new_listings(sink: DataFrame, warehouse: Warehouse, run_time: dateti
     """Append the sink rows of adverts that the memory lacks to typed staging, and remember those adverts.
 
     The batch is named by ``run_time``. The memory changes only after the batch is stored and only
-    from its stored rows, so a restart with the same run time loses and doubles nothing.
-    Returns the batch's number of rows.
+    from its stored rows. A batch that was stopped in between is completed first, so a restart at any
+    run time loses and doubles nothing. Returns the batch's number of rows.
     """
-    batch_id = time_stamp(run_time)
-    with warehouse.audit.tracking("load_typed_staging", batch_id) as row_counts:
-        if batch_id in warehouse.typed_staging.partitions():
-            row_counts[batch_id] = warehouse.typed_staging.read([batch_id]).count()
-        else:
-            unseen = typed_rows(memory.unseen_rows(sink, warehouse.recent.read()), run_time)
-            quarantine = partial(quarantine_unidentified, sink, warehouse, batch_id)
-            row_counts[batch_id] = warehouse.typed_staging.put(unseen, batch_id, after=[quarantine])
-        warehouse.recent.upsert(memory.latest_entries(warehouse.typed_staging.read([batch_id])))
+    batch_id, table = time_stamp(run_time), warehouse.typed_staging
+    stored = table.partitions()
+    stopped = warehouse.audit.open_batches(PASS_ON_JOB, [name for name in stored if name != batch_id])
+    for name in (*stopped, batch_id):
+        with warehouse.audit.tracking(PASS_ON_JOB, name) as row_counts:
+            if name in stored:
+                row_counts[name] = table.read([name]).count()
+            else:
+                unseen = typed_rows(memory.unseen_rows(sink, warehouse.recent.read()), run_time)
+                quarantine = partial(quarantine_unidentified, sink, warehouse, name)
+                row_counts[name] = table.put(unseen, name, after=[quarantine])
+            warehouse.recent.upsert(memory.latest_entries(table.read([name])))
     return row_counts[batch_id]

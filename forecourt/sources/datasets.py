@@ -34,9 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Folder(spark, path).exists():
         return spark.read.schema(TABLES[name]).parquet(path)
     if name == "lake_listings":
-        return Lake(spark, data_dir).read_listings()
+        return Lake(spark, data_dir).read_listings().select(*TABLES[name].names)
     if name == "csv_drops":
-        return Lake(spark, data_dir).read_csv_files()
+        return Lake(spark, data_dir).read_csv_files().select(*TABLES[name].names)
     table = Warehouse(spark, data_dir).tables().get(name)
     if table is None or not table.exists():
         raise FileNotFoundError(f"{data_dir} has no table {name}")

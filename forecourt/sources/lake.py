@@ -1,30 +1,36 @@
 """The data lake: raw drops under ``raw/listings/`` of a root folder.
 
 A drop, such as ``myvi_20250314.parquet``, is one file or, where Spark wrote it, a folder of part
-files. Either way its rows carry the drop's path from the root as ``file_path``.
+files. Either way its rows carry the drop's path from the root as ``file_path``. They also name the
+file itself by its ``uri``, and as a ``part`` that changes whenever the drop is landed again.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructField, StructType
 
 from forecourt import schemas
 from forecourt.functions.images import from_quoted_list, to_quoted_list
 from forecourt.functions.text import is_exactly
 from forecourt.functions.times import stamped_date, time_stamp
-from forecourt.operators.columns import conform
+from forecourt.operators.columns import no_rows
 from forecourt.storage.folders import Folder
-from forecourt.storage.publishing import locate, publish, publish_each
+from forecourt.storage.publishing import OUTGOING, being_replaced, locate, publish, publish_each
 from forecourt.storage.scratch import scratch_folder
 
 PREFIX = "raw/listings/"
+LISTINGS_WITH_PARTS = StructType([*schemas.LAKE_LISTINGS, *schemas.layout("part uri")])
 
 _CSV_OPTIONS = {
     "header": True,
@@ -61,38 +67,51 @@ def file_date() -> Column:
 
 
 class Lake:
-    """Reads and writes the drops under ``root``.
+    """Reads and writes the drops under ``root``."""
 
-    Raw fields are text. If another writer stored some as numbers, ``stored_types`` says so, like
-    ``year bigint, price double``; they are then cast to text when read, and nulls stay null.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, stored_types: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
         self.drops = self.root / PREFIX.rstrip("/")
-        typed = {field.name: field for field in StructType.fromDDL(stored_types)} if stored_types else {}
-        self._stored = StructType([typed.get(field.name, field) for field in schemas.RAW_LISTING])
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lake:
         """An empty lake in the shared scratch folder, kept until the application ends."""
         return cls(spark, scratch_folder(spark, "lake").path)
 
-    def read_listings(self) -> DataFrame:
-        """The rows of all Parquet drops. Filters on ``file_path`` keep other files from being opened."""
-        return self._listings(self.spark.read)
+    def list_files(self) -> DataFrame:
+        """``file_path``, ``landed_at``, ``part`` and ``uri`` of every Parquet file, none of which is opened."""
+        return self._files(".parquet").select(*self._origin(".parquet"))
+
+    def read_listings(self, wanted: Column | None = None) -> DataFrame:
+        """The rows of all Parquet drops, or of the files that a condition on `list_files` marks as ``wanted``.
+
+        Each drop may store its fields in its own types. Numbers become text without an exponent;
+        nulls, NaNs and absent fields become null.
+        """
+        files = self.list_files() if wanted is None else self.list_files().filter(wanted)
+        drops, files_by_layout = defaultdict(list), defaultdict(list)
+        # One row per file, which is no more than Spark's own listing of the lake holds.
+        for file_path, uri in files.select("file_path", "uri").collect():
+            drops[file_path].append(Folder(self.spark, unquote(uri)))
+        with ThreadPoolExecutor() as pool:
+            for layout, parts in zip(pool.map(_stored_layout, (parts[0] for parts in drops.values())), drops.values()):
+                files_by_layout[layout] += parts
+        scans = (self._scan(parts, is_readable=layout is not None) for layout, parts in files_by_layout.items())
+        return reduce(DataFrame.union, scans, no_rows(self.spark, LISTINGS_WITH_PARTS))
 
     def stream_listings(self, files_per_batch: int | None = None) -> DataFrame:
-        """`read_listings` as a stream of the files that land."""
-        reader = self.spark.readStream
-        return self._listings(reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader)
+        """`read_listings` as a stream of the files that land, which have to store their fields as text."""
+        # A file that has gone by the time it is read was replaced, and its successor follows.
+        reader = self.spark.readStream.options(ignoreMissingFiles=True, **_discovery(".parquet"))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._as_listings(reader.schema(schemas.RAW_LISTING).parquet(self.drops.path))
 
     def read_csv_files(self) -> DataFrame:
-        """One row per CSV file with its whole text, in the layout of ``csv_drops``."""
-        files = self.spark.read.format("binaryFile").options(**_discovery(".csv")).load(self.drops.path)
-        content = F.col("content").cast("string")
-        return files.select(F.xxhash64("path").alias("file_id"), *self._origin(".csv"), content.alias("content"))
+        """One row per CSV file with its whole text, with the columns of ``csv_drops``."""
+        file_id, content = F.xxhash64("path").alias("file_id"), F.col("content").cast("string").alias("content")
+        return self._files(".csv").select(file_id, *self._origin(".csv"), content)
 
     def land_listings(self, listings: DataFrame, drop_name: Column) -> Sequence[str]:
         """Write raw listings as one Parquet drop per ``drop_name``, replacing only those. Returns their names."""
@@ -123,21 +142,58 @@ class Lake:
         """The listings of a dump that `land_json` wrote."""
         return self.spark.read.json(locate(self.drops / name).path, schemas.RAW_LISTING, mode="FAILFAST")
 
-    def _listings(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        rows = reader.schema(self._stored).options(**_discovery(".parquet")).parquet(self.drops.path)
-        return conform(rows.select(*self._origin(".parquet"), "*"), schemas.LAKE_LISTINGS)
+    def _files(self, suffix: str) -> DataFrame:
+        folders = [folder.as_pattern() for folder in (self.drops, *being_replaced(self.drops))]
+        return self.spark.read.format("binaryFile").options(**_discovery(suffix)).load(folders)
+
+    def _scan(self, files: Sequence[Folder], is_readable: bool) -> DataFrame:
+        paths = [file.as_pattern() for file in files]
+        stored = self.spark.read.parquet(paths[0]).schema if is_readable else schemas.RAW_LISTING
+        return self._as_listings(self.spark.read.schema(stored).parquet(*paths, recursiveFileLookup=True))
+
+    def _as_listings(self, stored: DataFrame) -> DataFrame:
+        types = {field.name.lower(): field.dataType for field in stored.schema}
+        fields = (F.expr(_as_declared(field, types.get(field.name))).alias(field.name) for field in schemas.RAW_LISTING)
+        return stored.select(*self._origin(".parquet"), *fields).select(*LISTINGS_WITH_PARTS.names)
 
     def _origin(self, suffix: str) -> list[Column]:
-        """``file_path`` and ``landed_at``, from the URI and the time of the file that a row is in."""
+        """What tells the file that a row is in."""
         relative = F.substring_index("_metadata.file_path", f"{self.drops.encoded_path()}/", -1)
-        # A part file stands for its drop. The cut is marked with a character that no URI path contains.
-        drop = F.substring_index(F.replace(relative, F.lit(f"{suffix}/part-"), F.lit(f"{suffix}#")), "#", 1)
+        # A part file stands for its drop, wherever that lies while it is being replaced.
+        drop = F.regexp_replace(relative, rf"\A{OUTGOING}/|/(?<=(?i:{re.escape(suffix)})/)part-[^/]*\z", "")
+        version = "unix_millis(_metadata.file_modification_time) || '-' || _metadata.file_size"
         return [
             F.concat(F.lit(PREFIX), F.url_decode(F.replace(drop, F.lit("+"), F.lit("%2B")))).alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            F.expr(f"_metadata.file_name || '@' || {version} AS part"),
+            F.col("_metadata.file_path").alias("uri"),
         ]
 
 
+def _stored_layout(file: Folder) -> str | None:
+    """The schema in a file's footer. A file without one is left to fail when a query asks for its rows."""
+    jvm = file.spark._jvm
+    only_schema = getattr(jvm, "org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    read_footer = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    try:
+        footer = read_footer(file.file_system.getConf(), file.hadoop_path, only_schema)
+    except Py4JJavaError:
+        return None
+    return footer.getFileMetaData().getSchema().toString()
+
+
+def _as_declared(field: StructField, stored: DataType | None) -> str:
+    name = field.name
+    if field.dataType == schemas.LINKS and not isinstance(stored, ArrayType):
+        value = f"IF({name} IS NULL, NULL, array({name}))" if stored == schemas.TEXT else "NULL"
+    elif isinstance(stored, DoubleType | FloatType):
+        digits = f"format_number(double(string({name})), '0.0{'#' * 339}')"
+        value = f"IF(abs({name}) < double('Infinity'), {digits}, string(nanvl({name}, NULL)))"
+    else:
+        value = "NULL" if stored is None else name
+    return f"CAST({value} AS {field.dataType.simpleString()})"
+
+
 def _discovery(suffix: str) -> dict[str, str]:
     any_case = "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in suffix)
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*{any_case}"}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators.skew import join_lookup
+from forecourt.plans.loading.ledger import lake_arrivals
 from forecourt.plans.loading.staging import (
     IS_ACCEPTED,
     IS_DROPPED,
@@ -27,14 +27,19 @@ _TALLIES = {"rows_read": "true", "dropped": IS_DROPPED, "refused": IS_REFUSED, "
 
 
 class LakeIngest(StreamJob):
-    """Appends each micro-batch of lake rows to staging, stamped with the time in UTC, and tallies each file."""
+    """Appends each micro-batch of lake rows to staging, stamped with the time in UTC, and tallies each file.
+
+    It shares its ledger with the batch load, so either skips what the other has, and a drop that is
+    landed again replaces its earlier rows.
+    """
 
     name = "lake_ingest"
     reads = ("lake_listings",)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        schema = schemas.layout(" ".join(["file_path", *_TALLIES]), **dict.fromkeys(_TALLIES, schemas.LONG))
+        numbers = ["source_id", *_TALLIES]
+        schema = schemas.layout(" ".join(["file_path", *numbers]), **dict.fromkeys(numbers, schemas.LONG))
         self.tallies = PartitionedTable(warehouse.folder / self.name, schema)
 
     def prepare(self, lake_rows: DataFrame) -> DataFrame:
@@ -42,22 +47,18 @@ class LakeIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
         batch_id = f"{_BATCH_PREFIX}{batch_no:010d}"
-        complete = self.warehouse.staging.partitions()
-        if batch_id in complete:
+        if batch_id in self.warehouse.staging.partitions():
             return
-        # The checkpoint knows what this stream has read, but not what the batch loads have.
-        loaded = loaded_files(self.warehouse, (name for name in complete if not name.startswith(_BATCH_PREFIX)))
-        if loaded is not None:
-            rows = join_lookup(rows, loaded, ["file_path"], "left_anti")
-        fitted = fit_lake_rows(rows, datetime.now(timezone.utc))
-        counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _TALLIES.items())
-        records = [
-            lambda: self.tallies.put(fitted.groupBy("file_path").agg(*counts), batch_id),
-            lambda: self.warehouse.staged_files.put(rows.select("file_path").distinct(), batch_id),
-        ]
-        append_fitted(fitted, self.warehouse, batch_id, after=records)
+        # From a table, a drop's rows can come in any number of micro-batches; the checkpoint tells those apart.
+        ledger = loaded_files(self.warehouse).filter(f"part IS NOT NULL OR batch_id NOT LIKE '{_BATCH_PREFIX}%'")
+        if new := lake_arrivals(rows, ledger):
+            fitted = fit_lake_rows(new.rows, datetime.now(timezone.utc))
+            counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _TALLIES.items())
+            tallies = fitted.groupBy("file_path", "source_id").agg(*counts)
+            append_fitted(fitted, new, self.warehouse, batch_id, after=[lambda: self.tallies.put(tallies, batch_id)])
 
     def result(self) -> DataFrame:
-        """Per file, the rows read and how many of them were dropped, refused and loaded."""
-        complete = self.tallies.read(self.warehouse.staging.partitions())
-        return complete.groupBy("file_path").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+        """Per drop as it was last landed, the rows read and how many of them were dropped, refused and loaded."""
+        complete = self.tallies.read(self.warehouse.staging.partitions(), labelled=True)
+        current = complete.join(loaded_files(self.warehouse), ["batch_id", "source_id"], "left_semi")
+        return current.groupBy("file_path").agg(*(F.sum(name).alias(name) for name in _TALLIES))

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from forecourt import schemas, sql_specs
 from forecourt.sources.datasets import TABLES
+from forecourt.sources.lake import Lake, file_name
 from forecourt.storage.folders import Folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -47,6 +48,11 @@ def lake_rows(spark: SparkSession, **files: Sequence[str | None]) -> DataFrame:
     return frame(spark, schemas.LAKE_LISTINGS, rows, **LOADABLE)
 
 
+def land(lake: Lake, **files: Sequence[str | None]) -> None:
+    """Write `lake_rows` as real drops, in place of any with the same names."""
+    lake.land_listings(lake_rows(lake.spark, **files), file_name())
+
+
 def staged(spark: SparkSession, *sightings: tuple[str | None, int, str]) -> DataFrame:
     """Staging rows given as (listing id, day in January 2025, price)."""
     rows = [

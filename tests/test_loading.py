@@ -2,9 +2,10 @@
 
 import json
 import logging
+import os
 from datetime import date, datetime
 from itertools import count
-from unittest.mock import patch
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from forecourt import schemas
 from forecourt.plans.loading import csv_drops, memory, queries, sink, staging
 from forecourt.storage.warehouse import Warehouse
 from tests import by_hand
-from tests.support import assert_same_rows, frame, is_killed, lake_rows, table_rows, values
+from tests.support import LOADABLE, assert_same_rows, frame, is_killed, lake_rows, land, table_rows, values, write_file
 
 RUN_TIME = datetime(2025, 3, 15, 1)
 
@@ -65,12 +66,34 @@ def test_malformed_and_refused_csv_records_are_quarantined_once(spark, warehouse
     assert values(warehouse.quarantine.read(), "file_path", "reason") == [("a.csv", reason) for reason in reasons]
 
 
-@pytest.mark.parametrize("most_files_in_a_filter", [0, 1000])
-def test_later_load_takes_only_new_files(spark, warehouse, most_files_in_a_filter):
+@pytest.mark.parametrize("new_files", [1, 1001])
+def test_later_load_takes_only_new_files(spark, warehouse, new_files):
     staging.load_lake(lake_rows(spark, a=["1", "1"]), warehouse, RUN_TIME)
-    with patch.object(staging, "_MOST_FILES_IN_A_FILTER", most_files_in_a_filter):
-        assert staging.load_lake(lake_rows(spark, a=["1", "1"], b=["2"]), warehouse, RUN_TIME) == 1
-    assert values(warehouse.staging.read(), "price") == ["1", "1", "2"]
+    rows = lake_rows(spark, a=["1", "1"], **{f"b{number}": ["2"] for number in range(new_files)})
+    assert staging.load_lake(rows, warehouse, RUN_TIME) == new_files
+    assert values(warehouse.staging.read(), "price") == ["1", "1", *["2"] * new_files]
+
+
+def test_loaded_files_are_not_opened_again(lake, warehouse):
+    old = Path(lake.drops.path, "a.parquet")
+    write_file(old, schemas.RAW_LISTING, [LOADABLE | {"price": "1"}])
+    staging.load_lake(lake, warehouse, RUN_TIME)
+    # Made up for the test: the file is ruined, but keeps its size and time.
+    before = old.stat()
+    old.write_bytes(bytes(before.st_size))
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    land(lake, b=["2"])
+    assert staging.load_lake(lake, warehouse, RUN_TIME) == 1
+
+
+def test_drop_that_is_landed_again_replaces_its_rows_wherever_the_load_stops(lake, warehouse):
+    land(lake, a=["1", "2"], b=["9"])
+    staging.load_lake(lake.read_listings(), warehouse, RUN_TIME)
+    land(lake, a=["1", "2", "3"])
+    for stop in (2, 5):
+        assert is_killed(lambda: staging.load_lake(lake, warehouse, RUN_TIME), stop)
+    assert [staging.load_lake(lake, warehouse, RUN_TIME) for _ in range(2)] == [3, 0]
+    assert values(warehouse.staging.read(), "price") == ["1", "2", "3", "9"]
 
 
 def test_lake_load_can_be_stopped_anywhere(spark, tmp_path):
@@ -126,6 +149,15 @@ def test_passing_on_new_adverts_can_be_stopped_anywhere(spark, tmp_path):
             break
 
 
+@pytest.mark.parametrize("stop", [2, 3, 4])
+def test_passing_on_doubles_nothing_when_restarted_at_a_later_time(spark, warehouse, stop):
+    rows = sightings(spark, new=[1])
+    assert is_killed(lambda: sink.pass_on_new_listings(rows, warehouse, RUN_TIME), stop)
+    sink.pass_on_new_listings(rows, warehouse, RUN_TIME.replace(hour=2))
+    assert values(warehouse.typed_staging.read(), "listing_id") == ["new"]
+    assert values(warehouse.recent.read(), "listing_id") == ["new"]
+
+
 def test_memory_survives_a_stop_and_rolls_only_once(spark, warehouse):
     warehouse.recent.fill(entries(spark, expired=3, kept=4))
     rows = sightings(spark, new=[10])

@@ -4,6 +4,8 @@ from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,30 +14,44 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.plans.loading.csv_drops import parse_records
 from forecourt.sources.catalog import CatalogSchema, list_schemas
-from forecourt.sources.database import DatabaseTable, embedded_database
+from forecourt.sources.database import DatabaseTable, database_or_embedded, embedded_database
 from forecourt.sources.datasets import read_table
 from forecourt.sources.lake import Lake
 from forecourt.storage.folders import Folder
-from tests.support import frame, values, write_file
+from tests.support import frame, is_killed, land, values, write_file
 
 NOTES = schemas.layout("number note", number=schemas.LONG)
 
 
 def test_lake_files_are_found_by_prefix_and_suffix(spark, tmp_path):
     root = tmp_path / "a laké+1"
-    loadable = ["raw/listings/a+b 100%.parquet", "raw/listings/city.PARQUET", "raw/listings/manual/myvi (1).parquet"]
+    loadable = ["raw/listings/a+b 100%.parquet", "raw/listings/city.PARQUET", "raw/listings/manual/myvi [1].parquet"]
     for name in [*loadable, "raw/listings/myvi.parquet.tmp", "archive/listings/myvi.parquet"]:
         write_file(root / name, schemas.layout("listing_id"), [{"listing_id": "1"}])
     rows = Lake(spark, str(root)).read_listings()
     assert values(rows, "file_path", "listing_id", "image") == [(name, "1", None) for name in loadable]
-    assert rows.dtypes == frame(spark, schemas.LAKE_LISTINGS, []).dtypes
+    assert rows.drop("part", "uri").dtypes == frame(spark, schemas.LAKE_LISTINGS, []).dtypes
 
 
-def test_fields_stored_as_numbers_are_read_as_text(spark, lake):
-    typed = schemas.layout("year price", year=schemas.LONG, price=schemas.DOUBLE)
-    write_file(Path(lake.drops.path, "myvi.parquet"), typed, [{"year": 2018, "price": 35800}, {}])
-    rows = Lake(spark, lake.root.path, "year bigint, price double").read_listings()
-    assert values(rows, "year", "price") == [("2018", "35800.0"), (None, None)]
+def test_drops_with_different_types_are_read_as_text_in_one_run(lake):
+    land(lake, text=["035800"])
+    stored = {
+        "whole": {"price": [35800, None], "image": ["https://x", None]},
+        "fractional": {"price": [35800.0, 1.2e7, 1.5e-7, float("nan")], "year": [2018] * 4, "image": [None] * 4},
+    }
+    for name, columns in stored.items():
+        pq.write_table(pa.table(columns), Path(lake.drops.path, f"{name}.parquet"))
+    rows = lake.read_listings()
+    assert values(rows, "price") == ["0.00000015", "035800", "12000000.0", "35800", "35800.0", None, None]
+    assert values(rows, "year") == ["2018"] * 4 + [None] * 3
+    assert values(rows, "image") == [["https://x"]] * 2 + [None] * 5
+
+
+def test_drop_stays_readable_throughout_its_replacement(lake):
+    for stop, seen in enumerate(["old", "old", "new"]):
+        land(lake, myvi=["old"])
+        assert is_killed(lambda: land(lake, myvi=["new"]), stop)
+        assert values(lake.read_listings(), "file_path", "price") == [("raw/listings/myvi.parquet", seen)]
 
 
 def test_filter_on_the_path_keeps_other_files_closed(lake):
@@ -107,6 +123,24 @@ def test_rows_that_a_retried_task_wrote_twice_are_not_appended(spark, table):
     assert values(table.read(), "number") == [0, 1, 2]
 
 
+def test_table_made_elsewhere_is_read_in_parallel_or_not_at_all(spark, table):
+    seen = F.expr("TIMESTAMP_NTZ '2025-01-01' + nullif(number, 7) * INTERVAL 1 DAY")
+    notes(spark, 100).withColumn("seen", seen).write.jdbc(table.url, table.name)
+    for rows in (table.read(), table.read("seen")):
+        assert values(rows, "number") == list(range(100))
+        assert rows.select(F.spark_partition_id()).distinct().count() == table.connections
+    with pytest.raises(ValueError, match="to split"):
+        table.read("note")
+
+
+def test_embedded_database_is_dropped_after_use(spark):
+    with database_or_embedded(spark, None) as url:
+        table = DatabaseTable(spark, url, "notes", NOTES)
+        table.create()
+        assert table_names(table) == ["NOTES"]
+    assert table_names(table) == []
+
+
 def test_catalog_fills_only_what_is_absent_or_empty(spark, tmp_path):
     catalog = CatalogSchema(Folder(spark, str(tmp_path / "schema")), "showroom")
     assert catalog.list_tables() == []
