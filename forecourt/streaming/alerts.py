@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import positive_amount
 from forecourt.functions.text import is_filled
 from forecourt.operators.selection import best_per_key
+from forecourt.operators.skew import join_lookup
 from forecourt.plans.loading.memory import MEMORY_DAYS
 from forecourt.schemas import DAY, LONG, TIME, layout
+from forecourt.storage.scratch import materialize_measured
+from forecourt.storage.tables import KeyedTable
+from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.runner import CorrectingJob
 
 
@@ -22,6 +26,7 @@ class NewListings(CorrectingJob):
     schema = history_schema = layout("listing_id passed_date passed_at", passed_date=DAY, passed_at=TIME)
     scope = ["listing_id"]
     timeline = "passed_date"
+    day_number = "unix_date(passed_date)"
     reach = MEMORY_DAYS
 
     def prepare(self, sink: DataFrame) -> DataFrame:
@@ -57,8 +62,13 @@ class PriceChanges(CorrectingJob):
     )
     scope = ["listing_id"]
     timeline = "changed_at"
+    day_number = "unix_date(date(changed_at))"
     history_schema = layout("listing_id changed_at price", changed_at=TIME, price=LONG)
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.last_prices = KeyedTable(warehouse.folder / f"{self.name}_last", self.history_schema, self.scope)
+
     def prepare(self, sink: DataFrame) -> DataFrame:
         priced = sink.filter(is_filled("listing_id")).withColumn("price", positive_amount("price"))
         return priced.selectExpr("listing_id", "extracted_date AS changed_at", "price")
@@ -66,14 +76,23 @@ class PriceChanges(CorrectingJob):
     def condense(self, events: DataFrame) -> DataFrame:
         return events.groupBy(*self.keys).agg(F.min("price").alias("price")).filter("price > 0")
 
-    def is_affected(self, first: Column, last: Column) -> Column:
-        return F.col("changed_at") >= first
-
-    def needed(self, history: DataFrame, first: Column, last: Column) -> DataFrame:
-        """The previous price can be of any age, but of an advert's older prices only that one is needed."""
-        is_later = self.is_affected(first, last)
-        previous = best_per_key(history.filter(~is_later), self.scope, ["changed_at", -F.col("price")])
-        return history.filter(is_later).unionByName(previous)
+    def is_affected(self) -> Column:
+        return F.col("changed_at") >= F.col("first")
+
+    def needed(self, events: DataFrame, touched: DataFrame) -> DataFrame:
+        """Prices that come in order need only their advert's last one. The history is read for late ones alone."""
+        known = join_lookup(self.last_prices.read(), touched, self.scope, "inner")
+        known, late_adverts = materialize_measured(known, F.count_if(self.is_affected()))
+        prices = events.union(known.select(*events.columns))
+        if not late_adverts:
+            return prices
+        late = known.filter(self.is_affected()).select(*self.scope)
+        return prices.union(join_lookup(self.history.table.read(), late, self.scope, "left_semi"))
+
+    def remember(self, events: DataFrame) -> None:
+        known = join_lookup(self.last_prices.read(), events.select(*self.scope).distinct(), self.scope, "left_semi")
+        self.last_prices.upsert(best_per_key(events.union(known), self.scope, ["changed_at", -F.col("price")]))
+        super().remember(events)
 
     def derive(self, history: DataFrame) -> DataFrame:
         """A hot advert is ordered a day at a time; only each day's first row looks across to the day before."""

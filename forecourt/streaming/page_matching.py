@@ -30,6 +30,7 @@ class CardDetailMatch(CorrectingJob):
     schema = layout("page_id url fetch_id wait_seconds slot", page_id=LONG, fetch_id=LONG, wait_seconds=INT, slot=LONG)
     scope = ["url", "slot"]
     timeline = "slot"
+    day_number = f"slot div {24 * 3600 // MAX_WAIT_SECONDS}"
     history_schema = layout("url slot micros page_id fetch_id", slot=LONG, micros=LONG, page_id=LONG, fetch_id=LONG)
 
     def prepare(self, list_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:

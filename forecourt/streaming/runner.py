@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 from forecourt.operators.columns import conform
 from forecourt.operators.skew import join_lookup
 from forecourt.storage.scratch import materialize
-from forecourt.storage.tables import KeyedTable, PartitionedTable
+from forecourt.storage.tables import KeyedTable
 from forecourt.storage.warehouse import Warehouse
+from forecourt.streaming.history import EventHistory
 
 
 class StreamJob(ABC):
@@ -77,19 +78,20 @@ class CorrectingJob(UpsertingJob):
     """A result that depends on the order of events, so that a late one can change or withdraw stored rows.
 
     Events are condensed into a stored history. Rows with the same ``scope`` affect only each other,
-    and only up to ``reach`` later on the ``timeline``, a column of both tables. A micro-batch derives
-    that stretch of the scopes it touches again, and writes the difference.
+    and only up to ``reach`` days later on the ``timeline``, a column of both tables. A micro-batch derives
+    that stretch of each scope it touches again, and writes the difference.
     """
 
     output_mode = "append"
     history_schema: StructType
     scope: list[str]
     timeline: str
+    day_number: str
     reach = 0
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.history = PartitionedTable(warehouse.folder / f"{self.name}_history", self.history_schema)
+        self.history = EventHistory(warehouse.folder / f"{self.name}_history", self.history_schema, self.day_number)
 
     @abstractmethod
     def condense(self, events: DataFrame) -> DataFrame:
@@ -99,30 +101,44 @@ class CorrectingJob(UpsertingJob):
     def derive(self, history: DataFrame) -> DataFrame:
         """The result rows for whole scopes of the history, in which several micro-batches may repeat an event."""
 
-    def is_affected(self, first: Column, last: Column) -> Column:
-        """Whether events from ``first`` to ``last`` on the timeline can change a result row."""
-        return F.col(self.timeline).between(first, last + self.reach)
+    def is_affected(self) -> Column:
+        """Whether a result row can change through its scope's new events, which lie from ``first`` to ``last``."""
+        return F.col(self.timeline).between(F.col("first"), F.col("last") + self.reach)
 
-    def needed(self, history: DataFrame, first: Column, last: Column) -> DataFrame:
-        """The history from which those result rows can be derived."""
-        return history.filter(F.col(self.timeline).between(first - self.reach, last + self.reach))
+    def needed(self, events: DataFrame, touched: DataFrame) -> DataFrame:
+        """The history from which the affected rows of the ``touched`` scopes can be derived."""
+        # At most one row per calendar day.
+        spans = touched.groupBy("first_day").agg(F.max("last_day")).collect()
+        history = self.history.read((first - self.reach, last + self.reach) for first, last in spans)
+        is_near = F.col(self.timeline).between(F.col("first") - self.reach, F.col("last") + self.reach)
+        return join_lookup(history, touched, self.scope, "inner").filter(is_near).select(*history.columns)
+
+    def remember(self, events: DataFrame) -> None:
+        """Prepare for the next micro-batch, once the result is up to date."""
+        self.history.compact(self.condense)
 
     def store(self, rows: DataFrame, batch_no: int) -> None:
-        batch_id = f"{batch_no:010d}"
-        if not self.history.put(self.condense(rows), batch_id):
+        events = self.history.add(self.condense(rows), batch_no)
+        if events is None:
             return
         if self.table.exists():
-            self._correct(self.history.read([batch_id]))
+            self._correct(events)
         else:
-            self.table.replace(self.derive(self.history.read()))
+            self.table.replace(self.derive(events))
+        self.remember(events)
 
     def _correct(self, events: DataFrame) -> None:
-        # The bounds pass through text, so that no time zone is applied to them.
-        bounds = events.selectExpr(f"string(min({self.timeline}))", f"string(max({self.timeline}))").first()
-        first, last = (F.lit(bound).cast(self.schema[self.timeline].dataType) for bound in bounds)
-        is_affected, touched = self.is_affected(first, last), events.select(*self.scope).distinct()
-        history = join_lookup(self.needed(self.history.read(), first, last), touched, self.scope, "left_semi")
-        fresh = materialize(conform(self.derive(history).filter(is_affected), self.schema))
-        stored = join_lookup(self.table.read().filter(is_affected), touched, self.scope, "left_semi")
-        stored = materialize(conform(stored, self.schema))
+        touched = events.groupBy(*self.scope).agg(
+            F.min(self.timeline).alias("first"),
+            F.max(self.timeline).alias("last"),
+            F.min(self.history.day_number).alias("first_day"),
+            F.max(self.history.day_number).alias("last_day"),
+        )
+        # The bound passes through text, so that no time zone is applied to it.
+        (earliest,) = events.selectExpr(f"string(min({self.timeline}))").first()
+        is_recent = F.col(self.timeline) >= F.lit(earliest).cast(self.schema[self.timeline].dataType)
+        derived = conform(self.derive(self.needed(events, touched)), self.schema).selectExpr("*", "true AS is_fresh")
+        both = derived.union(self.table.read().filter(is_recent).selectExpr("*", "false"))
+        affected = materialize(join_lookup(both, touched, self.scope, "inner").filter(self.is_affected()))
+        fresh, stored = (conform(affected.filter(side), self.schema) for side in ("is_fresh", "NOT is_fresh"))
         self.table.upsert(fresh.exceptAll(stored), deleted=stored.join(fresh, self.keys, "left_anti"))

@@ -11,8 +11,10 @@ from pyspark.errors import StreamingQueryException
 from forecourt import schemas
 from forecourt.plans.loading.staging import load_lake
 from forecourt.sources.datasets import stream_table
+from forecourt.storage.publishing import publish
 from forecourt.streaming import queries
 from forecourt.streaming.alerts import NewListings, PriceChanges
+from forecourt.streaming.history import EventHistory
 from forecourt.streaming.ingest import LakeIngest
 from forecourt.streaming.live_figures import CurrentListings, RollingStatePrices
 from forecourt.streaming.page_matching import CardDetailMatch
@@ -21,6 +23,9 @@ from tests.support import (
     LOADABLE,
     NO_BROADCAST,
     assert_same_rows,
+    frame,
+    lake_rows,
+    land,
     settings,
     sql_rows,
     values,
@@ -92,14 +97,49 @@ def test_late_rows_and_a_replayed_batch_do_not_change_the_result(spark, warehous
 
 
 def test_stream_and_batch_load_share_a_lake_without_doubling_files(lake, warehouse):
-    def land(price):
+    def add_file(price):
         write_file(Path(lake.drops.path, f"myvi_{price}.parquet"), schemas.RAW_LISTING, [LOADABLE | {"price": price}])
 
-    land("1")
+    add_file("1")
     load_lake(lake.read_listings(), warehouse, datetime(2025, 1, 1))
-    land("2")
+    add_file("2")
     tallies = LakeIngest(warehouse).catch_up(lake.stream_listings())
-    land("3")
+    add_file("3")
     load_lake(lake.read_listings(), warehouse, datetime(2025, 1, 2))
     assert values(tallies, "file_path", "loaded") == [("raw/listings/myvi_2.parquet", 1)]
     assert values(warehouse.staging.read(), "price") == ["1", "2", "3"]
+
+
+def test_drop_landed_again_replaces_its_rows_also_across_micro_batches(spark, lake, warehouse):
+    land(lake, myvi=["1", "2"])
+    LakeIngest(warehouse).catch_up(lake.stream_listings())
+    parts = lake_rows(spark, myvi=["1", "2", "3"]).select(*schemas.RAW_LISTING.names).coalesce(1)
+    publish(parts, lake.drops / "myvi.parquet", maxRecordsPerFile=2)
+    tallies = LakeIngest(warehouse).catch_up(lake.stream_listings(files_per_batch=1))
+    assert values(tallies, "file_path", "loaded") == [("raw/listings/myvi.parquet", 3)]
+    assert load_lake(lake, warehouse, datetime(2025, 1, 1)) == 0
+    assert values(warehouse.staging.read(), "price") == ["1", "2", "3"]
+    assert len(warehouse.staging.partitions()) == 3
+
+
+@pytest.mark.parametrize(("job", "rows"), [(NewListings, 2), (PriceChanges, 1)])
+def test_rows_in_order_leave_old_history_closed(spark, warehouse, job, rows):
+    def sighting(month):
+        row = {"listing_id": "a", "extracted_date": datetime(2025, month, 1), "price": str(month)}
+        return frame(spark, schemas.DAILY_SINK, [row])
+
+    job = job(warehouse)
+    job.store(job.prepare(sighting(1)), 0)
+    for file in Path(job.history.table.folder.path).rglob("*.parquet"):
+        file.write_text("made up for the test: this is not Parquet")
+    job.store(job.prepare(sighting(2)), 1)
+    assert job.result().count() == rows
+
+
+def test_history_of_a_day_is_merged_as_it_piles_up(spark, warehouse):
+    history = EventHistory(warehouse.folder / "history", schemas.layout("id", id=schemas.LONG), "id div 100")
+    for batch_no in range(9):
+        history.add(spark.range(batch_no + 1), batch_no)
+        history.compact(lambda events: events.distinct())
+    assert history.table.partitions() == ["0_0_0000000008", "0_1_0000000007"]
+    assert values(history.read([(0, 0)]), "id") == sorted([*range(8), *range(9)])
