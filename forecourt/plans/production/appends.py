@@ -7,14 +7,19 @@ the rows exist, so whatever a stopped run leaves behind is replaced by the next.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.functions.times import date_stamp
+from forecourt.functions.times import date_stamp, time_literal
 from forecourt.operators.columns import literal_rows
 from forecourt.operators.rules import Rule, column_rules, count_violations
+from forecourt.plans.production.purge import without_purged
 from forecourt.plans.production.transform import (
     PROD_KEY,
     first_sightings,
@@ -30,6 +35,7 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "load_prod"
 _BATCH_NAME = "prod"
+_TYPED_KEY = ["listing_id", "dim_car_model", "fct_price"]
 
 _NUMBERS = {"fct_price": "price_text", "fct_installment": "installment", "fct_year": "year", "fct_mileage": "mileage"}
 _LENGTHS = {
@@ -65,41 +71,51 @@ def promote_new_batches(warehouse: Warehouse, batch_id: str) -> int:
     return _append(_new_rows(warehouse.staging.read(new), warehouse), warehouse, batch_id)
 
 
-def load_prod_by_day(staging: DataFrame, warehouse: Warehouse) -> int:
+def load_prod_by_day(staging: DataFrame, warehouse: Warehouse, days_per_step: int = 31) -> int:
     """Append staging as one audited batch per processing day, named YYYYMMDD, skipping days that succeeded.
 
-    A row is loaded by the first day that has it. All open days are computed together, so a backlog
-    of months costs one pass over staging, while each day is still stored and audited on its own.
+    A row is loaded by the first day that has it. A backlog is worked off oldest first, in steps of
+    ``days_per_step`` days that are computed in one pass, so a stop loses at most one step's work.
     Rows that arrive for a finished day are left to `load_prod`. Returns the rows of the open days.
     """
-    batch_ids = [f"{day:%Y%m%d}" for day in processing_days(staging)]
-    unfinished = sorted(set(batch_ids) - warehouse.audit.finished_batches(JOB_NAME, batch_ids))
-    with warehouse.audit.tracking(JOB_NAME, *unfinished) as row_counts:
-        unwritten = sorted(set(unfinished) - set(warehouse.prod.partitions()))
-        if len(unwritten) < len(batch_ids):
-            staging = staging.filter(date_stamp("processing_date").isin(unwritten))
-        if unwritten:
-            rows = _new_rows(staging, warehouse).withColumn("batch_id", date_stamp("processing_date"))
+    open_days = warehouse.audit.open_batches(JOB_NAME, [f"{day:%Y%m%d}" for day in processing_days(staging)])
+    return sum(_load_days(staging, warehouse, days) for days in batched(open_days, days_per_step))
+
+
+def _load_days(staging: DataFrame, warehouse: Warehouse, days: Sequence[str]) -> int:
+    with warehouse.audit.tracking(JOB_NAME, *days) as row_counts:
+        if unwritten := sorted(set(days) - set(warehouse.prod.partitions())):
+            start, end = datetime.fromisoformat(unwritten[0]), datetime.fromisoformat(unwritten[-1]) + timedelta(days=1)
+            # The range reaches the scan; the list leaves out finished days inside it.
+            in_range = staging.filter(F.col("processing_date").between(time_literal(start), time_literal(end)))
+            rows = _new_rows(in_range.filter(date_stamp("processing_date").isin(unwritten)), warehouse)
+            rows = rows.withColumn("batch_id", date_stamp("processing_date"))
             report = partial(_report, rows, warehouse, f"{unwritten[0]}-{unwritten[-1]}")
             warehouse.prod.put_all(rows, after=[report, partial(warehouse.prod_keys.put_all, rows)])
-        row_counts.update(warehouse.prod.row_counts(unfinished))
+        row_counts.update(warehouse.prod.row_counts(days))
     return sum(row_counts.values())
 
 
 def _confirm_stored_batches(warehouse: Warehouse) -> None:
     """Complete the audit of any `load_prod` that stopped just after storing its rows."""
     stored = [name for name in warehouse.prod.partitions() if name.startswith(_BATCH_NAME)]
-    if unconfirmed := set(stored) - warehouse.audit.finished_batches(JOB_NAME, stored):
+    if unconfirmed := warehouse.audit.open_batches(JOB_NAME, stored):
         with warehouse.audit.tracking(JOB_NAME, *unconfirmed) as row_counts:
             row_counts.update(warehouse.prod.row_counts(unconfirmed))
 
 
 def _new_rows(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
-    rows = first_sightings(with_prod_names(staging))
-    if complete := warehouse.prod.partitions():
-        loaded = warehouse.prod_keys.read(complete)
-        rows = rows.join(loaded, [rows[name].eqNullSafe(loaded[name]) for name in PROD_KEY], "left_anti")
-    return materialize(with_prod_values(rows))
+    rows = with_prod_values(first_sightings(without_purged(with_prod_names(staging), "processing_date", warehouse)))
+    complete = set(warehouse.prod.partitions())
+    keyed = complete.intersection(warehouse.prod_keys.partitions())
+    # Imported batches have no recorded keys and no price text, so they are compared by the price itself.
+    records = (warehouse.prod_keys, keyed, PROD_KEY), (warehouse.prod, complete - keyed, _TYPED_KEY)
+    for table, batch_ids, key in records:
+        if batch_ids:
+            loaded = without_purged(table.read(batch_ids), "dim_processing_date", warehouse)
+            loaded = loaded.selectExpr(*(f"{name} AS loaded_{name}" for name in key))
+            rows = rows.join(loaded, [F.expr(f"{name} <=> loaded_{name}") for name in key], "left_anti")
+    return materialize(rows)
 
 
 def _append(rows: DataFrame, warehouse: Warehouse, batch_id: str) -> int:

@@ -12,6 +12,8 @@ from forecourt.operators.rules import Rule, column_rules, first_broken
 from forecourt.operators.selection import best_per_key
 from forecourt.storage.warehouse import Warehouse
 
+JOB_NAME = "load_prod_by_extract"
+
 _RULES = [
     *column_rules(("listing_id", "extracted_date", "price"), {}),
     Rule("price", "positive", "price <= 0"),
@@ -19,19 +21,30 @@ _RULES = [
 ]
 
 
+def load_open_extracts(warehouse: Warehouse) -> int:
+    """`load_extracts` for each batch of typed staging that has not reached production yet."""
+    batch_ids = warehouse.audit.open_batches(JOB_NAME, warehouse.typed_staging.partitions())
+    return sum(load_extracts(warehouse.typed_staging.read([name]), warehouse, name) for name in batch_ids)
+
+
 def load_extracts(typed_staging: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
-    """Check typed staging, quarantine what fails, and upsert the rest into ``prod_by_extract`` as an audited batch.
+    """`store_extracts` as an audited batch."""
+    with warehouse.audit.tracking(JOB_NAME, batch_id) as row_counts:
+        row_counts[batch_id] = store_extracts(typed_staging, warehouse, batch_id)
+    return row_counts[batch_id]
+
+
+def store_extracts(typed_staging: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
+    """Check typed staging, quarantine what fails, and upsert the rest into ``prod_by_extract``.
 
     A row needs a positive price and text that fits its columns. Of an advert's rows from one
     extraction the cheapest is kept. Returns the number of rows written.
     """
     table = warehouse.prod_by_extract
     checked = typed_staging.withColumn("reason", first_broken(_RULES))
-    with warehouse.audit.tracking("load_prod_by_extract", batch_id) as row_counts:
-        warehouse.set_aside(checked.filter("reason IS NOT NULL"), f"prod_by_extract-{batch_id}")
-        rows = _in_prod_layout(checked.filter("reason IS NULL"))
-        row_counts[batch_id] = table.upsert(best_per_key(rows, table.keys, [-F.col("fct_price")]))
-    return row_counts[batch_id]
+    warehouse.set_aside(checked.filter("reason IS NOT NULL"), f"prod_by_extract-{batch_id}")
+    rows = _in_prod_layout(checked.filter("reason IS NULL"))
+    return table.upsert(best_per_key(rows, table.keys, [-F.col("fct_price")]))
 
 
 def _in_prod_layout(typed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from forecourt import schemas
 from forecourt.functions.images import staged_links
 from forecourt.operators.rules import Rule, column_rules, first_broken
 from forecourt.operators.skew import join_lookup
+from forecourt.plans.production.purge import without_purged
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
@@ -35,8 +36,12 @@ def staged_pairs(staging: DataFrame) -> DataFrame:
 
 
 def load_images(staging: DataFrame, warehouse: Warehouse, batch_id: str) -> DataFrame:
-    """Add the staged pairs that the photo table lacks, quarantine the refused ones, and return those added."""
-    unknown = materialize(staged_pairs(staging).join(warehouse.images.read(), _PAIR, "left_anti"))
+    """Add the staged pairs that the photo table lacks, quarantine the refused ones, and return those added.
+
+    The photos of a purged advert return only with a new sighting of it.
+    """
+    pairs = staged_pairs(without_purged(staging, "processing_date", warehouse))
+    unknown = materialize(pairs.join(warehouse.images.read(), _PAIR, "left_anti"))
     warehouse.set_aside(unknown.filter("reason IS NOT NULL"), f"images-{batch_id}")
     added = unknown.filter("reason IS NULL").select(*_PAIR)
     warehouse.images.upsert(added)

@@ -6,7 +6,7 @@ the latest day wins, then staging over production, then the latest time, then th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,30 @@ from forecourt.concurrency import side_by_side
 from forecourt.operators.columns import with_bigint_numbers
 from forecourt.operators.rules import column_rules, first_broken
 from forecourt.operators.selection import best_per_key
+from forecourt.operators.skew import join_lookup
 from forecourt.plans.production.transform import processing_days, with_prod_names, with_prod_values
 from forecourt.storage.scratch import materialize
 from forecourt.storage.warehouse import Warehouse
 
 
+def merge_new_batches(merge: Callable[..., DataFrame], warehouse: Warehouse, batch_id: str) -> DataFrame:
+    """Run one of the merges below on the batches of staging that it has not taken in yet."""
+    new = warehouse.audit.open_batches(merge.__name__, warehouse.staging.partitions())
+    with warehouse.audit.tracking(merge.__name__, *new) as row_counts:
+        merged = merge(warehouse.staging.read(new), warehouse, batch_id)
+        row_counts.update(warehouse.staging.row_counts(new))
+    return merged
+
+
 def upsert_by_listing(staging: DataFrame, warehouse: Warehouse, batch_id: str) -> DataFrame:
-    """Bring ``prod_by_listing`` to each advert's newest row, and return its rows with the ``action`` taken."""
+    """Bring ``prod_by_listing`` to each advert's newest row, and return the rows merged with the ``action`` taken.
+
+    Once the table exists, only the adverts in ``staging`` are merged.
+    """
     table = warehouse.prod_by_listing
     is_new = not table.exists()
-    existing = warehouse.prod.read() if is_new else table.read()
+    staged_ids = staging.select(*table.keys).distinct()
+    existing = warehouse.prod.read() if is_new else join_lookup(table.read(), staged_ids, table.keys, "left_semi")
     action = "CASE WHEN candidates = staged THEN 'inserted' WHEN staged_at IS NULL THEN 'kept' ELSE 'updated' END"
     winners = _winners(staging, existing, table.keys, warehouse, f"prod_by_listing-{batch_id}")
     merged = winners.selectExpr(*schemas.PROD.names, f"{action} AS action")

@@ -28,6 +28,18 @@ def last_seen(prod: DataFrame) -> DataFrame:
     return adverts.agg(F.max("dim_processing_date").alias("last_seen"))
 
 
+def without_purged(rows: DataFrame, seen_at: str, warehouse: Warehouse) -> DataFrame:
+    """``rows`` but for those of a purged advert that were ``seen_at`` a time before that purge's cutoff, or at none.
+
+    So old sightings do not bring an advert back, while a new one does, even at its old price.
+    """
+    if not warehouse.purged_listings.exists():
+        return rows
+    cutoffs = warehouse.purged_listings.read().groupBy("listing_id").agg(F.max("cutoff").alias("cutoff"))
+    marked = join_lookup(rows, cutoffs, ["listing_id"])
+    return marked.filter(f"cutoff IS NULL OR date({seen_at}) >= cutoff").select(*rows.columns)
+
+
 def purge_unseen(warehouse: Warehouse, keep_days: int = 90) -> Purged:
     """Delete the adverts unseen for over ``keep_days`` before production's last day, and all photos left without one.
 
@@ -42,7 +54,7 @@ def purge_unseen(warehouse: Warehouse, keep_days: int = 90) -> Purged:
         adverts = adverts.join(listed, "listing_id", "left")
         adverts = adverts.selectExpr("listing_id", "nvl(last_seen, listed_as_seen) AS last_seen")
     cutoff = prod.select(F.date_sub(F.max("dim_processing_date"), keep_days)).scalar()
-    adverts = materialize(adverts.withColumn("is_stale", (F.col("last_seen") < cutoff).eqNullSafe(True)))
+    adverts = materialize(adverts.withColumn("cutoff", cutoff).selectExpr("*", "(last_seen < cutoff) IS TRUE is_stale"))
     purged.put(adverts.filter("is_stale"), purged.next_batch("purge"))
 
     images = warehouse.images.read()
@@ -56,7 +68,7 @@ def purge_unseen(warehouse: Warehouse, keep_days: int = 90) -> Purged:
 def _delete_stale(warehouse: Warehouse, stale: DataFrame) -> int:
     """Rewrite the batches of production that hold a ``stale`` advert, and return the number of rows deleted.
 
-    An emptied batch stays, because its keys keep the purged adverts from being loaded again.
+    An emptied batch stays, because it records that its part of staging has been loaded.
     """
     marked = join_lookup(warehouse.prod.read(labelled=True), stale, ["listing_id"])
     deleted = dict(marked.filter("is_stale").groupBy("batch_id").count().collect())

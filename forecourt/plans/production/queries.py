@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.columns import with_bigint_numbers
 from forecourt.operators.skew import join_lookup
+from forecourt.plans.loading.memory import roll_memory
 from forecourt.plans.loading.sink import pass_on_new_listings
 from forecourt.plans.production import appends, extracts, images, merges, purge
 from forecourt.plans.production.transform import PROD_KEY, with_prod_names, with_prod_values
 from forecourt.schemas import PROD
 from forecourt.sources.catalog import CatalogSchema
 from forecourt.sources.datasets import read_table, warehouse_over
-from forecourt.storage.scratch import scratch_folder
+from forecourt.sources.views import live_views
+from forecourt.storage.scratch import materialize, scratch_folder
 from forecourt.storage.warehouse import Warehouse
 
 WAREHOUSE_TABLES = ("daily_sink", "staging_listings", "prod_listings", "recent_listings", "listing_images", "batch_log")
@@ -51,16 +53,18 @@ def audited_prod_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_prod_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert staging into production so that each advert has one row, its newest."""
-    staging = read_table(spark, data_dir, "staging_listings")
-    merged = merges.upsert_by_listing(staging, warehouse_over(spark, data_dir, "prod_listings"), _BATCH_ID)
-    return merged.select("listing_id", "dim_car_model", "fct_price", "dim_state", "dim_processing_date", "action")
+    warehouse = warehouse_over(spark, data_dir, "prod_listings")
+    merged = merges.upsert_by_listing(read_table(spark, data_dir, "staging_listings"), warehouse, _BATCH_ID)
+    stored = _with_outcome(warehouse.prod_by_listing.read(), merged, ["listing_id"], "action")
+    return stored.select("listing_id", "dim_car_model", "fct_price", "dim_state", "dim_processing_date", "action")
 
 
 def merge_prod_by_listing_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge staging into a production history with one row per advert and day."""
-    staging = read_table(spark, data_dir, "staging_listings")
-    merged = merges.merge_by_day(staging, warehouse_over(spark, data_dir, "prod_listings"), _BATCH_ID)
-    return merged.select("listing_id", "dim_processing_date", "fct_price", "dim_state", "action", "superseded")
+    warehouse, keys = warehouse_over(spark, data_dir, "prod_listings"), ["listing_id", "dim_processing_date"]
+    merged = merges.merge_by_day(read_table(spark, data_dir, "staging_listings"), warehouse, _BATCH_ID)
+    stored = _with_outcome(warehouse.prod_by_day.read(), merged, keys, "action", "superseded")
+    return stored.select(*keys, "fct_price", "dim_state", "action", "superseded")
 
 
 def checked_prod_load(spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 1, 1)) -> DataFrame:
@@ -74,9 +78,8 @@ def checked_prod_load(spark: SparkSession, data_dir: str, run_time: datetime = d
 def load_listing_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staged adverts' photos to the photo table, and return the table with the new pairs marked."""
     warehouse = warehouse_over(spark, data_dir, "listing_images")
-    earlier = warehouse.images.read()
     added = images.load_images(read_table(spark, data_dir, "staging_listings"), warehouse, _BATCH_ID)
-    return earlier.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true AS is_new"))
+    return _with_outcome(warehouse.images.read(), added, warehouse.images.keys, "true AS is_new").fillna(False)
 
 
 def orphan_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +100,30 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = CatalogSchema(folder, folder.name.replace("-", "_"))
     catalog.bootstrap({name: read_table(spark, data_dir, name) for name in WAREHOUSE_TABLES})
     return catalog.describe()
+
+
+def live_warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one SQL statement sees in four warehouse tables before and after a load, a memory roll and a purge."""
+    warehouse, sink = Warehouse.temporary(spark), read_table(spark, data_dir, "daily_sink")
+    days = {"recent_listings": "extracted_date", "prod_listings": "dim_processing_date", "listing_images": "NULL"}
+    for name in days:
+        warehouse.tables()[name].fill(read_table(spark, data_dir, name))
+    days["daily_sink"] = "extracted_date"
+    prefix = warehouse.folder.name.replace("-", "_") + "_"
+    statement = " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, count(*) AS row_count, count(DISTINCT listing_id) AS listings,
+            min(date({day})) AS first_day, max(date({day})) AS last_day FROM {prefix}{name}"""
+        for name, day in days.items()
+    )
+    with live_views(warehouse, days, prefix):
+        before = materialize(spark.sql(statement))
+        warehouse.sink.put(sink, _BATCH_ID)
+        roll_memory(sink, warehouse)
+        purge.purge_unseen(warehouse)
+        after = materialize(spark.sql(statement))
+    return before.selectExpr("'before' AS moment", "*").union(after.selectExpr("'after'", "*"))
+
+
+def _with_outcome(stored: DataFrame, merged: DataFrame, keys: list[str], *outcome: str) -> DataFrame:
+    """A table as it is stored, with what its merge reported for each key."""
+    return with_bigint_numbers(stored).join(merged.selectExpr(*keys, *outcome), keys, "left")

@@ -3,6 +3,9 @@
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
+
+import pytest
 
 from forecourt import schemas
 from forecourt.plans.production import appends, extracts, images, merges, purge, queries
@@ -63,6 +66,29 @@ def test_daily_load_skips_finished_days_and_completes_half_written_ones(spark, w
     assert finished[0] in rows_of(warehouse.audit.read())
 
 
+def test_backlog_that_fails_midway_keeps_its_finished_days(spark, warehouse):
+    rows = staged(spark, ("a", 1, "5"), ("a", 2, "5"), ("a", 3, "5"), ("b", 3, "5"))
+    with patch.object(appends, "_report", side_effect=[None, OSError]), pytest.raises(OSError):
+        appends.load_prod_by_day(rows, warehouse, days_per_step=2)
+    statuses = [status for _, status in values(warehouse.audit.read(), "batch_id", "status")]
+    assert statuses == ["Success", "Success", "Failed"]
+    assert appends.load_prod_by_day(rows, warehouse, days_per_step=2) == 1
+
+
+def test_imported_rows_are_not_loaded_again(spark, warehouse):
+    warehouse.prod.fill(frame(spark, schemas.PROD, [{"listing_id": "a", "dim_car_model": "Myvi", "fct_price": 5000}]))
+    appends.load_prod(staged(spark, ("a", 1, "RM 5,000"), ("a", 2, "4000")), warehouse)
+    assert values(warehouse.prod.read(), "fct_price") == [4000, 5000]
+
+
+def test_later_merge_touches_only_the_new_batches_and_their_adverts(spark, warehouse):
+    for batch_id, listing_id in (("first", "a"), ("second", "b")):
+        warehouse.staging.put(staged(spark, (listing_id, 1, "1")), batch_id)
+        merged = merges.merge_new_batches(merges.upsert_by_listing, warehouse, batch_id)
+        assert values(merged, "listing_id", "action") == [(listing_id, "inserted")]
+    assert values(warehouse.prod_by_listing.read(), "listing_id") == ["a", "b"]
+
+
 def test_upsert_survives_a_stop_and_changes_nothing_the_second_time(spark, warehouse):
     warehouse.prod.fill(prod_rows(spark, ("a", date(2025, 1, 1)), ("b", date(2025, 1, 9))))
     merges.upsert_by_listing(staged(spark, ("c", 1, "1"), (None, 1, "1")), warehouse, "first")
@@ -128,3 +154,18 @@ def test_purge_can_be_stopped_anywhere(spark, tmp_path):
         assert values(warehouse.prod.read(), "listing_id") == ["live", "live", "undated", None]
         assert values(warehouse.images.read(), "listing_id") == ["live", "undated"]
     assert stop == 4
+
+
+def test_purged_advert_returns_with_a_new_sighting_only(spark, warehouse):
+    def load(*sightings):
+        rows = staged(spark, *sightings).fillna({"image": '["https://x"]'})
+        appends.load_prod(rows, warehouse)
+        images.load_images(rows, warehouse, "batch")
+        return values(warehouse.prod.read(), "listing_id"), values(warehouse.images.read(), "listing_id")
+
+    earlier = [("gone", 1, "5"), ("gone", 2, "5"), ("live", 20, "5")]
+    load(*earlier)
+    assert purge.purge_unseen(warehouse, keep_days=10) == (1, 1)
+    assert load(*earlier) == (["live"], ["live"])
+    for _ in range(2):
+        assert load(*earlier, ("gone", 21, "5")) == (["gone", "live"], ["gone", "live"])
