@@ -1,4 +1,4 @@
-"""The dashboard's data over a dataset folder."""
+"""The dashboard's data over a dataset folder. In a warehouse that has published a snapshot, the charts read that."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.bands import PriceBands
-from forecourt.plans.dashboard import charts, snapshot, summaries
+from forecourt.plans.dashboard import charts, feed, page, snapshot, summaries
 from forecourt.plans.dashboard.charts import Years
 from forecourt.sources.datasets import read_table
 from forecourt.storage.warehouse import Warehouse
@@ -26,16 +26,34 @@ def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read_snapshot(spark, target)
 
 
+def dashboard_page_from_snapshot(
+    spark: SparkSession, data_dir: str, model: str = "Myvi", years: Years = (2015, 2020), min_sample: int = 5
+) -> DataFrame:
+    """Publish the snapshot, and serve one selection's years, states, price gaps and heat map from it."""
+    target = Warehouse.temporary(spark).snapshot.path
+    snapshot.write_snapshot(read_table(spark, data_dir, "staging_listings"), target)
+    panels = page.serve_page(spark, target, page.Selection(model, years, min_sample))
+    del panels["models"]
+    return page.as_one_table(panels).select("panel", "item_no", "state", "year", "band_no", "cars", "price_diff")
+
+
+def publish_listing_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one JSON document per production advert with all its photos, and read the documents back."""
+    target = (Warehouse.temporary(spark).folder / "feed").path
+    feed.write_feed(read_table(spark, data_dir, "prod_listings"), read_table(spark, data_dir, "listing_images"), target)
+    return feed.read_feed(spark, target)
+
+
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sidebar's choices: every model, and every year without gaps."""
-    return charts.filter_options(read_table(spark, data_dir, "staging_listings"))
+    return charts.filter_options(_listings(spark, data_dir))
 
 
 def dashboard_selection(
     spark: SparkSession, data_dir: str, model: str | None = "Vios", years: Years = (2015, 2020)
 ) -> DataFrame:
     """The typed rows behind the dashboard for a model and a range of manufacturing years."""
-    return charts.select_cars(read_table(spark, data_dir, "staging_listings"), model, years)
+    return charts.select_cars(_listings(spark, data_dir), model, years)
 
 
 def dashboard_price_gap(
@@ -92,4 +110,11 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chart_rows(spark: SparkSession, data_dir: str, model: str | None, years: Years) -> DataFrame:
-    return charts.chart_rows(read_table(spark, data_dir, "staging_listings"), model, years)
+    return charts.chart_rows(_listings(spark, data_dir), model, years)
+
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    try:
+        return snapshot.read_snapshot(spark, Warehouse(spark, data_dir).snapshot.path)
+    except FileNotFoundError:
+        return read_table(spark, data_dir, "staging_listings")
