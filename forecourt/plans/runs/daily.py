@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from forecourt.functions.times import time_stamp
 from forecourt.plans.loading import memory, sink
-from forecourt.plans.production.extracts import load_extracts
+from forecourt.plans.production.extracts import load_open_extracts
 from forecourt.storage.warehouse import Warehouse
 
 
 def run_daily(lake_rows: DataFrame, warehouse: Warehouse, run_date: date, run_time: datetime) -> int:
     """Take the new adverts of ``run_date`` into ``prod_by_extract``, and return their number.
 
-    After a stop, run it again with the same ``run_time``.
+    After a stop, run it again, at the same or a later ``run_time``.
     """
     batch_id = time_stamp(run_time)
     load_sink = {"load_sink": lambda: sink.load_sink(lake_rows, warehouse, run_date, run_time)}
@@ -24,4 +24,4 @@ def run_daily(lake_rows: DataFrame, warehouse: Warehouse, run_date: date, run_ti
     memory.forget_expired(warehouse, run_time.date())
     sink.pass_on_new_listings(rows, warehouse, run_time)
     memory.roll_memory(rows, warehouse)
-    return load_extracts(warehouse.typed_staging.read([batch_id]), warehouse, batch_id)
+    return load_open_extracts(warehouse)

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from forecourt.functions.text import canonical_model
 from forecourt.functions.times import time_stamp
 from forecourt.plans.dashboard.charts import select_cars
-from forecourt.plans.dashboard.snapshot import read_snapshot, write_snapshot
+from forecourt.plans.dashboard.snapshot import read_snapshot, update_snapshot
 from forecourt.plans.loading.staging import load_lake
 from forecourt.plans.production.appends import promote_new_batches
+from forecourt.sources.lake import Lake
 from forecourt.storage.publishing import locate, publish
 from forecourt.storage.warehouse import Warehouse
 
 
-def run_nightly(lake_rows: DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def run_nightly(lake: Lake | DataFrame, warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Run the stages that have not yet succeeded for ``run_time``, and return the stored figures per model.
 
     Every stage can be repeated without harm, so it does not matter where a run stopped.
@@ -27,9 +28,9 @@ def run_nightly(lake_rows: DataFrame, warehouse: Warehouse, run_time: datetime)
     warehouse.audit.run_stages(
         batch_id,
         {
-            "load_staging": lambda: load_lake(lake_rows, warehouse, run_time, batch_id),
+            "load_staging": lambda: load_lake(lake, warehouse, run_time, batch_id),
             "load_prod": lambda: promote_new_batches(warehouse, batch_id),
-            "snapshot": lambda: write_snapshot(warehouse.staging.read(), warehouse.snapshot.path),
+            "snapshot": lambda: update_snapshot(warehouse.staging, warehouse.snapshot.path),
             "dashboard": lambda: publish(model_figures(warehouse, batch_id), figures),
         },
     )

@@ -6,8 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.plans.dashboard import charts
+from forecourt.plans.dashboard.snapshot import read_snapshot
 from forecourt.plans.runs.nightly import run_nightly
 from forecourt.plans.runs.refresh import FullRefresh
+from forecourt.plans.runs.via_database import DatabaseStaging
+from forecourt.sources.database import database_or_embedded
 from forecourt.sources.datasets import read_table, warehouse_over
 from forecourt.sources.lake import Lake
 from forecourt.storage.warehouse import Warehouse
@@ -24,3 +28,18 @@ def full_refresh_from_pages(
 ) -> DataFrame:
     """Rebuild everything from landed pages and CSV drops, and return each stage's status and row count."""
     return FullRefresh.of_dataset(data_dir, Lake.temporary(spark), Warehouse.temporary(spark), run_time).run()
+
+
+def lake_via_database_to_dashboard(
+    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2025, 3, 15, 1), jdbc_url: str | None = None
+) -> DataFrame:
+    """Load the lake into a database table, publish the snapshot from there, and compute the main chart from it.
+
+    Without ``jdbc_url`` the database is embedded in the application, which needs a local session.
+    """
+    warehouse = Warehouse.temporary(spark)
+    with database_or_embedded(spark, jdbc_url) as url:
+        staging = DatabaseStaging(spark, url)
+        staging.load(read_table(spark, data_dir, "lake_listings"), warehouse, run_time)
+        staging.publish(warehouse.snapshot.path)
+    return charts.price_gap(charts.chart_rows(read_snapshot(spark, warehouse.snapshot.path))).drop("std_price")

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.concurrency import side_by_side
+from forecourt.functions.numbers import whole_number
 from forecourt.functions.times import date_stamp, time_literal, time_stamp
 from forecourt.operators.skew import join_lookup
 from forecourt.plans.dashboard import charts
-from forecourt.plans.dashboard.snapshot import read_snapshot, write_snapshot
+from forecourt.plans.dashboard.snapshot import read_snapshot, update_snapshot
 from forecourt.plans.loading import memory, sink, staging
+from forecourt.plans.production import extracts
 from forecourt.plans.production.appends import promote_new_batches
 from forecourt.plans.production.images import load_images
 from forecourt.plans.scrape.jobs import land_by_model
@@ -60,13 +62,14 @@ class FullRefresh:
         return {
             "extract": self._extract,
             "load_sink": self._load_sink,
-            "load_typed_staging": self._load_typed_staging,
+            sink.PASS_ON_JOB: self._load_typed_staging,
             "roll_memory": self._roll_memory,
+            extracts.JOB_NAME: lambda: extracts.store_extracts(warehouse.typed_staging.read(), warehouse, batch_id),
             "load_csv": lambda: staging.load_csv(self.csv_files, warehouse, run_time, f"{batch_id}-csv"),
             "load_staging": lambda: staging.load_lake(self.lake.read_listings(), warehouse, run_time, batch_id),
             "load_prod": lambda: promote_new_batches(warehouse, batch_id),
             "load_images": self._load_images,
-            "snapshot": lambda: write_snapshot(warehouse.staging.read(), warehouse.snapshot.path),
+            "snapshot": lambda: update_snapshot(warehouse.staging, warehouse.snapshot.path),
             "dashboard": self._dashboard,
         }
 
@@ -82,17 +85,18 @@ class FullRefresh:
         return self.warehouse.sink.read().count()
 
     def _load_typed_staging(self) -> int:
-        """The sink rows that would have passed the memory day by day, found in one replay."""
+        """The sink rows that the daily run would have passed on, found for all days at once."""
         rows = self.warehouse.sink.read()
         sink.quarantine_unidentified(rows, self.warehouse, self.batch_id)
-        passes = memory.replay(rows, self.recent).select("listing_id", "passed_date")
+        passes = memory.daily_passes(rows, self.recent)
         dated = rows.withColumn("passed_date", F.to_date("extracted_date"))
         passed = join_lookup(dated, passes, passes.columns, "left_semi")
         return self.warehouse.typed_staging.put(sink.typed_rows(passed, self.run_time), self.batch_id)
 
     def _roll_memory(self) -> int:
-        passed = self.warehouse.typed_staging.read()
-        return self.warehouse.recent.replace(memory.rolled(passed, self.recent, self.warehouse.sink.read()))
+        rows = self.warehouse.sink.read()
+        sightings = rows.withColumn("price", whole_number("price"))
+        return self.warehouse.recent.replace(memory.rolled(sightings, self.recent, rows))
 
     def _load_images(self) -> int:
         load_images(self.warehouse.staging.read(), self.warehouse, self.batch_id)

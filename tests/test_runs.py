@@ -6,16 +6,21 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt import schemas
+from forecourt.plans.dashboard.snapshot import read_snapshot
+from forecourt.plans.loading.memory import daily_passes
 from forecourt.plans.runs import daily, nightly, refresh
+from forecourt.plans.runs.via_database import DatabaseStaging
+from forecourt.sources.database import DatabaseTable, embedded_database
 from tests import by_hand
-from tests.support import is_killed, lake_rows, rows_of, sample_dataset, staged, values
+from tests.support import frame, is_killed, lake_rows, land, rows_of, sample_dataset, staged, values
 
 RUN_TIME = datetime(2025, 3, 22, 1)
 
 
 def test_nightly_run_records_a_failure_and_skips_finished_stages(spark, warehouse):
     rows = lake_rows(spark, a=["10", "10", "40", None])
-    with patch.object(nightly, "write_snapshot", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(nightly, "update_snapshot", side_effect=OSError), pytest.raises(OSError):
         nightly.run_nightly(rows, warehouse, RUN_TIME)
     stages = [("load_prod", "Success"), ("load_staging", "Success"), ("snapshot", "Failed")]
     assert values(warehouse.audit.read(), "job_name", "status") == stages
@@ -51,6 +56,40 @@ def test_daily_run_passes_an_advert_again_only_after_a_week_without_it(spark, wa
     assert values(warehouse.prod_by_extract.read(), "fct_price") == [10, 10]
 
 
+def test_refresh_passes_adverts_on_the_same_days_as_the_daily_run(spark, warehouse):
+    for day, listing_ids in {10: "abc", 15: "a", 17: "b", 20: "ac"}.items():
+        rows = lake_rows(spark, **{f"data_202503{day}": ["10"]})
+        rows = rows.withColumn("listing_id", F.explode(F.lit([*listing_ids])))
+        daily.run_daily(rows, warehouse, date(2025, 3, day), datetime(2025, 3, day, 1))
+    passes = daily_passes(warehouse.sink.read(), frame(spark, schemas.RECENT_LISTINGS, []))
+    passed = warehouse.typed_staging.read().withColumn("passed_date", F.to_date("extracted_date"))
+    expected = [(listing_id, date(2025, 3, day)) for listing_id, day in zip("abcc", (10, 10, 10, 20))]
+    assert values(passes, *passes.columns) == values(passed, *passes.columns) == expected
+
+
+@pytest.mark.parametrize("stop", [7, 11])
+def test_daily_run_restarted_at_a_later_time_loses_and_doubles_nothing(spark, warehouse, stop):
+    rows = lake_rows(spark, data_20250322=["10"])
+    assert is_killed(lambda: daily.run_daily(rows, warehouse, RUN_TIME.date(), RUN_TIME), stop)
+    assert warehouse.typed_staging.exists()
+    daily.run_daily(rows, warehouse, RUN_TIME.date(), RUN_TIME.replace(hour=2))
+    assert warehouse.typed_staging.read().count() == warehouse.prod_by_extract.read().count() == 1
+
+
+def test_database_takes_each_landing_of_a_drop_once_and_whole(spark, lake, warehouse):
+    staging = DatabaseStaging(spark, embedded_database(spark))
+    land(lake, a=["1", None], b=["9"])
+    assert [staging.load(lake, warehouse, RUN_TIME) for _ in range(2)] == [2, 0]
+    assert values(warehouse.quarantine.read(), "reason") == ["not_null:price"]
+    land(lake, a=["1", "2"])
+    with patch.object(DatabaseTable, "_copy", side_effect=OSError), pytest.raises(OSError):
+        staging.load(lake, warehouse, RUN_TIME)
+    assert values(staging.table.read(), "price") == ["1", "9"]
+    staging.load(lake, warehouse, RUN_TIME)
+    staging.publish(warehouse.snapshot.path)
+    assert values(read_snapshot(spark, warehouse.snapshot.path), "price") == ["1", "2", "9"]
+
+
 def test_daily_and_nightly_run_can_share_a_warehouse_and_a_run_time(spark, warehouse):
     rows = lake_rows(spark, data_20250322=["10"])
     daily.run_daily(rows, warehouse, RUN_TIME.date(), RUN_TIME)
@@ -71,6 +110,7 @@ def test_full_refresh_resumes_and_fills_every_table(lake, warehouse):
     assert row_counts["extract"] == len(kept)
     assert row_counts["load_sink"] == sum(card.detail.fields()["state"] is not None for card in kept)
     assert 0 < row_counts["roll_memory"] <= row_counts["load_typed_staging"] < row_counts["load_sink"]
+    assert 0 < row_counts["load_prod_by_extract"] == warehouse.prod_by_extract.read().count()
     assert row_counts["snapshot"] == row_counts["load_csv"] + row_counts["load_staging"]
 
     staging = warehouse.staging.read().selectExpr("listing_id", "price", "IF(car_model ILIKE 'myvi', '', car_model)")
