@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 import inspect
-import json
 from argparse import Namespace
 from collections.abc import Callable
-from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.cli.options import (
     DATA,
+    DATABASE,
     LAKE,
     QUERY_PARAMETERS,
     RUN_DATE,
     RUN_TIME,
+    SELECTION,
     SOURCE,
-    STORED_TYPES,
     WAREHOUSE,
     Option,
     option,
     required,
 )
 from forecourt.functions.times import time_stamp
+from forecourt.plans.dashboard.feed import write_feed
+from forecourt.plans.dashboard.page import HEAT_MAP_AXES, Selection, serve_page
 from forecourt.plans.dashboard.snapshot import write_snapshot
 from forecourt.plans.loading import memory, sink, staging
 from forecourt.plans.market.price_stats import PriceStatistics
@@ -36,6 +38,7 @@ from forecourt.plans.quality.batches import fold_into_audit
 from forecourt.plans.runs.daily import run_daily
 from forecourt.plans.runs.nightly import run_nightly
 from forecourt.plans.runs.refresh import FullRefresh
+from forecourt.plans.runs.via_database import DatabaseStaging
 from forecourt.plans.scrape import jobs
 from forecourt.plans.scrape.cards import SITE
 from forecourt.queries import QUERIES
@@ -43,8 +46,9 @@ from forecourt.sources.catalog import CatalogSchema, list_schemas
 from forecourt.sources.database import DatabaseTable
 from forecourt.sources.datasets import read_documents, read_table, stream_table
 from forecourt.sources.lake import Lake
+from forecourt.sources.views import live_views
 from forecourt.storage.folders import Folder
-from forecourt.storage.publishing import publish
+from forecourt.storage.publishing import expired, publish
 from forecourt.storage.tables import PartitionedTable
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.queries import STREAMS
@@ -57,6 +61,7 @@ class Command(NamedTuple):
 
 COMMANDS: dict[str, Command] = {}
 
+_SHOWN_ROWS = 1000
 _IMPORTABLE = [name for name in WAREHOUSE_TABLES if name != "batch_log"]
 
 
@@ -88,16 +93,23 @@ def scrape(spark: SparkSession, args: Namespace) -> str:
     return " ".join(jobs.land_by_model(*pages, lake, args.run_time, args.site))
 
 
-@command(LAKE, STORED_TYPES, RUN_TIME)
+@command(LAKE, RUN_TIME)
 def dump_json(spark: SparkSession, args: Namespace) -> str:
     """Dump the lake's raw rows as JSON lines."""
-    return Lake(spark, args.lake).land_json(_lake_rows(spark, args), args.run_time)
+    lake = Lake(spark, args.lake)
+    return lake.land_json(lake.read_listings(), args.run_time)
+
+
+@command(LAKE, WAREHOUSE)
+def load_raw(spark: SparkSession, args: Namespace) -> str:
+    """Store the whole lake as one table of text, whatever types its files use."""
+    return f"{staging.load_raw(Lake(spark, args.lake), Warehouse(spark, args.warehouse)).count()} rows"
 
 
-@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_DATE, RUN_TIME)
+@command(LAKE, WAREHOUSE, RUN_DATE, RUN_TIME)
 def load_sink(spark: SparkSession, args: Namespace) -> str:
     """Append the lake files of one date to the sink."""
-    lake_rows = _lake_rows(spark, args)
+    lake_rows = _rows_of_the_run_date(spark, args)
     return f"{sink.load_sink(lake_rows, Warehouse(spark, args.warehouse), args.run_date, args.run_time)} rows"
 
 
@@ -115,13 +127,13 @@ def roll_memory(spark: SparkSession, args: Namespace) -> str:
     return f"{memory.roll_memory(sink.rows_of_date(warehouse, args.run_date), warehouse)} adverts remembered"
 
 
-@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_TIME, option("--csv", "load the CSV drops instead", action="store_true"))
+@command(LAKE, WAREHOUSE, RUN_TIME, option("--csv", "load the CSV drops instead", action="store_true"))
 def load_staging(spark: SparkSession, args: Namespace) -> str:
     """Append the lake files that staging does not have yet."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.csv:
         return f"{staging.load_csv(Lake(spark, args.lake).read_csv_files(), warehouse, args.run_time)} rows"
-    return f"{staging.load_lake(_lake_rows(spark, args), warehouse, args.run_time)} rows"
+    return f"{staging.load_lake(Lake(spark, args.lake), warehouse, args.run_time)} rows"
 
 
 @command(WAREHOUSE, SOURCE, option("--daily", "one audited batch per processing day", action="store_true"))
@@ -135,13 +147,19 @@ def load_prod(spark: SparkSession, args: Namespace) -> str:
 
 @command(WAREHOUSE, SOURCE, RUN_TIME, required("--key", "what has one row", choices=("listing", "day", "extract")))
 def merge_prod(spark: SparkSession, args: Namespace) -> str:
-    """Merge staging into prod_by_listing or prod_by_day, or typed staging into prod_by_extract."""
+    """Merge what is new in staging into prod_by_listing or prod_by_day, or in typed staging into prod_by_extract."""
     warehouse, batch_id = Warehouse(spark, args.warehouse), time_stamp(args.run_time)
+    if args.key == "extract" and not args.source:
+        return f"{extracts.load_open_extracts(warehouse)} rows"
     if args.key == "extract":
         return f"{extracts.load_extracts(_source(warehouse.typed_staging, args), warehouse, batch_id)} rows"
     merge = merges.upsert_by_listing if args.key == "listing" else merges.merge_by_day
-    actions = merge(_source(warehouse.staging, args), warehouse, batch_id).groupBy("action").count().collect()
-    return ", ".join(f"{count} {action}" for action, count in sorted(actions))
+    if args.source:
+        merged = merge(_source(warehouse.staging, args), warehouse, batch_id)
+    else:
+        merged = merges.merge_new_batches(merge, warehouse, batch_id)
+    actions = sorted(merged.groupBy("action").count().collect())
+    return ", ".join(f"{count} {action}" for action, count in actions) or "nothing new"
 
 
 @command(WAREHOUSE, SOURCE, RUN_TIME)
@@ -169,6 +187,51 @@ def snapshot(spark: SparkSession, args: Namespace) -> str:
     return f"{write_snapshot(rows, args.target, single_file=args.single_file)} rows"
 
 
+@command(
+    required("--snapshot", "the path of the published snapshot"),
+    *SELECTION,
+    option("--axis", "what the heat map is drawn by", choices=HEAT_MAP_AXES),
+)
+def page(spark: SparkSession, args: Namespace) -> None:
+    """Show every panel of the dashboard for one selection."""
+    chosen = {name: value for name, value in vars(args).items() if name != "snapshot" and value is not None}
+    for name, items in serve_page(spark, args.snapshot, Selection(**chosen)).items():
+        print(name)
+        items.show(_SHOWN_ROWS, truncate=False)
+
+
+@command(WAREHOUSE, required("--target", "the path that the front end reads"))
+def feed(spark: SparkSession, args: Namespace) -> str:
+    """Publish one JSON document per production advert, with its photos."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return f"{write_feed(warehouse.prod.read(), warehouse.images.read(), args.target)} documents"
+
+
+@command(
+    WAREHOUSE,
+    option("statement", "a query in Spark SQL that names the warehouse's tables"),
+    option("--output", "store the whole result here as Parquet; without it the first rows are shown"),
+)
+def sql(spark: SparkSession, args: Namespace) -> str | None:
+    """Run a SQL query on the current rows of a warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.folder.exists():
+        raise FileNotFoundError(f"there is no warehouse at {args.warehouse}")
+    with live_views(warehouse, [name for name in warehouse.tables() if name in args.statement.lower()]):
+        result = spark.sql(args.statement)
+        return f"{publish(result, Folder(spark, args.output))} rows" if args.output else result.show(_SHOWN_ROWS)
+
+
+@command(
+    required("--folder", "a warehouse or lake"),
+    option("--keep", "how many replaced versions of each output are still wanted", type=int, default=1),
+)
+def list_expired(spark: SparkSession, args: Namespace) -> None:
+    """List the replaced output that no job reads any more, one path per line, for your own clean-up."""
+    for folder in expired(Folder(spark, args.folder), args.keep):
+        print(folder.path)
+
+
 @command(WAREHOUSE, RUN_DATE)
 def update_price_stats(spark: SparkSession, args: Namespace) -> str:
     """Merge one date's sink rows into the stored price statistics, which start from staging."""
@@ -187,17 +250,17 @@ def fold_audit(spark: SparkSession, args: Namespace) -> str:
     return f"{fold_into_audit(batch_log, Warehouse(spark, args.warehouse), time_stamp(args.run_time))} audit rows"
 
 
-@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_DATE, RUN_TIME)
+@command(LAKE, WAREHOUSE, RUN_DATE, RUN_TIME)
 def daily(spark: SparkSession, args: Namespace) -> str:
     """Run the chain from one date's lake files to the sink, typed staging and prod_by_extract."""
-    lake_rows = _lake_rows(spark, args)
+    lake_rows = _rows_of_the_run_date(spark, args)
     return f"{run_daily(lake_rows, Warehouse(spark, args.warehouse), args.run_date, args.run_time)} new adverts"
 
 
-@command(LAKE, STORED_TYPES, WAREHOUSE, RUN_TIME)
+@command(LAKE, WAREHOUSE, RUN_TIME)
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the chain from the lake to staging, production, the snapshot and the dashboard's figures."""
-    run_nightly(_lake_rows(spark, args), Warehouse(spark, args.warehouse), args.run_time).show()
+    run_nightly(Lake(spark, args.lake), Warehouse(spark, args.warehouse), args.run_time).show()
 
 
 @command(DATA, LAKE, WAREHOUSE, RUN_TIME)
@@ -245,20 +308,28 @@ def catalog(spark: SparkSession, args: Namespace) -> str:
     return f"schemas {list_schemas(spark)}, tables {schema.list_tables()}"
 
 
-@command(
-    WAREHOUSE,
-    RUN_DATE,
-    required("--url", "the database's JDBC address"),
-    option("--table", "the table to append to", default="daily_sink"),
-    option("--properties", "a JSON file of connection properties, such as user and password", type=Path),
-)
+@command(WAREHOUSE, RUN_DATE, *DATABASE, option("--table", "the table to append to", default="daily_sink"))
 def export_sink(spark: SparkSession, args: Namespace) -> str:
     """Append one date's sink rows to a database table, all of them or none."""
-    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
-    table = DatabaseTable(spark, args.url, args.table, schemas.DAILY_SINK, properties=properties)
+    table = DatabaseTable(spark, args.url, args.table, schemas.DAILY_SINK, properties=args.properties)
     return f"{table.append(sink.rows_of_date(Warehouse(spark, args.warehouse), args.run_date))} rows"
 
 
+@command(
+    LAKE,
+    WAREHOUSE,
+    RUN_TIME,
+    *DATABASE,
+    option("--table", "the staging table", default="staging_listings"),
+    required("--target", "the path that the dashboard reads"),
+)
+def via_database(spark: SparkSession, args: Namespace) -> str:
+    """Load new lake files into a staging table in a database, and publish the snapshot from there."""
+    table = DatabaseStaging(spark, args.url, args.table, args.properties)
+    loaded = table.load(Lake(spark, args.lake), Warehouse(spark, args.warehouse), args.run_time)
+    return f"{loaded} rows loaded, {table.publish(args.target)} published"
+
+
 @command(
     option("name", "the query; the README lists them", choices=QUERIES, metavar="name"),
     DATA,
@@ -276,8 +347,8 @@ def query(spark: SparkSession, args: Namespace) -> str | None:
     return f"{publish(result, Folder(spark, args.output))} rows" if args.output else result.show()
 
 
-def _lake_rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Lake(spark, args.lake, args.stored_types).read_listings()
+def _rows_of_the_run_date(spark: SparkSession, args: Namespace) -> DataFrame:
+    return Lake(spark, args.lake).read_listings(F.col("file_path").contains(f"{args.run_date:%Y%m%d}"))
 
 
 def _source(table: PartitionedTable, args: Namespace) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import date, datetime
+from pathlib import Path
 
 from forecourt.functions.bands import PriceBands
 
@@ -23,6 +25,10 @@ def moment(text: str) -> datetime:
     return datetime.now().replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
 
 
+def json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def price_bands(text: str) -> PriceBands:
     """Bands from zero upwards, each as ``label:upper edge``; the last may be left open: ``cheap:20000,dear``."""
     labels, _, edges = zip(*(band.partition(":") for band in text.split(",")))
@@ -31,16 +37,22 @@ def price_bands(text: str) -> PriceBands:
 
 DATA = required("--data", "a dataset or warehouse folder")
 LAKE = required("--lake", "the root folder of the lake")
-STORED_TYPES = option("--stored-types", "raw fields that the files hold as numbers, like 'year bigint, price double'")
 WAREHOUSE = required("--warehouse", "the warehouse folder")
 RUN_DATE = required("--run-date", "the date stamped on the lake files, as YYYYMMDD", type=date.fromisoformat)
-RUN_TIME = option("--run-time", "names the run; give the same time to resume it", type=moment, default="now")
+RUN_TIME = option("--run-time", "names the run; the same time skips finished stages", type=moment, default="now")
 SOURCE = option("--source", "Parquet rows, such as one batch's folder, to use in place of all of staging")
+DATABASE = (
+    required("--url", "the database's JDBC address"),
+    option("--properties", "a JSON file of connection properties, such as user and password", type=json_file),
+)
 
-QUERY_PARAMETERS = (
+SELECTION = (
     option("--model", "dashboard: the car model"),
     option("--years", "dashboard: the first and last manufacturing year", type=int, nargs=2),
     option("--min-sample", "dashboard: the fewest prices for a state and year to be shown", type=int),
+)
+QUERY_PARAMETERS = (
+    *SELECTION,
     option("--bands", "custom_price_bands: like cheap:20000,middling:50000,dear", type=price_bands),
     option("--per-model", "newest_cars: adverts per model", type=int),
     option("--per-state", "balanced_state_sample: adverts per state", type=int),

@@ -8,7 +8,7 @@ from forecourt.cli.commands import COMMANDS
 from forecourt.cli.main import main
 from forecourt.sources.database import embedded_database
 from tests import by_hand
-from tests.support import sample_dataset, values
+from tests.support import land, sample_dataset, values
 
 
 @pytest.fixture
@@ -69,6 +69,23 @@ def test_nightly_route_from_pages_to_a_report(spark, run, lake, warehouse, tmp_p
     assert set(values(spark.read.parquet(str(tmp_path / "out")).filter("cars > 0"), "band")) == {"cheap", "dear"}
 
 
+def test_database_route_to_a_page(spark, run, lake):
+    land(lake, myvi=["1", "2"])
+    outcome = run(f"via-database LAKE WAREHOUSE --url {embedded_database(spark)} --target OUT")
+    assert outcome == "via-database: 2 rows loaded, 2 published\n"
+    assert "Myvi" in run("page --snapshot OUT --years 2015 2020 --axis variant")
+    assert run("load-raw LAKE WAREHOUSE") == "load-raw: 2 rows\n"
+
+
+def test_sql_feed_and_expired_output(run, warehouse, tmp_path, capsys):
+    run("import-tables DATA WAREHOUSE prod_listings")
+    adverts = warehouse.prod.read().select("listing_id").dropna().distinct().count()
+    main(["sql", "--warehouse", warehouse.folder.path, "SELECT count(DISTINCT listing_id) FROM prod_listings"])
+    assert f" {adverts}|" in capsys.readouterr().out
+    assert [run("feed WAREHOUSE --target OUT") for _ in range(2)] == [f"feed: {adverts} documents\n"] * 2
+    assert run(f"list-expired --folder {tmp_path} --keep 0").startswith(f"{tmp_path}/_replaced/out.")
+
+
 def test_catalog_is_filled_and_a_table_dropped(run):
     assert "batch_log" in run(f"catalog --schema lot --folder OUT --fill-from {sample_dataset('sf0.001')}")
     assert "batch_log" not in run("catalog --schema lot --folder OUT --drop batch_log")
