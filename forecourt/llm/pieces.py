@@ -109,7 +109,8 @@ class Tokenizer:
         settings = json.loads(self._definition)
         splitter = settings["pre_tokenizer"] or {}
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not is_plain or splitter["add_prefix_space"] or any(map(settings.get, ("normalizer", "truncation", "padding"))):
+        changes_texts = any(map(settings.get, ("normalizer", "truncation", "padding")))
+        if not is_plain or splitter["add_prefix_space"] or changes_texts:
             raise ValueError(f"{path} is no plain byte-level tokenizer, so texts cannot be encoded piece by piece")
 
     def encode_pieces(self, pieces: pa.Array) -> pa.Array:

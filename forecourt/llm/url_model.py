@@ -121,13 +121,14 @@ def _smoothed(counts: pa.Table, order: int) -> UrlModel:
     return UrlModel(order, contexts, log_ratios)
 
 
-def _log_chances(contexts: np.ndarray, cells: tuple[np.ndarray, np.ndarray], counts: np.ndarray, order: int):
+def _log_chances(contexts: np.ndarray, cells: tuple[np.ndarray, ...], counts: np.ndarray, order: int) -> np.ndarray:
     """A context leans on its suffix the more, the more different symbols have followed it."""
     table = np.zeros((len(contexts), len(_ALPHABET)))
     table[cells] = counts
     for length in range(order + 1):
         rows = slice(*np.searchsorted(contexts, [256**length // 256, 256**length]))
-        shorter = table[np.searchsorted(contexts, contexts[rows] % 256 ** (length - 1))] if length else 1 / len(_ALPHABET)
+        suffixes = np.searchsorted(contexts, contexts[rows] % 256 ** max(length - 1, 0))
+        shorter = table[suffixes] if length else 1 / len(_ALPHABET)
         kinds = np.maximum(np.count_nonzero(table[rows], axis=1, keepdims=True), 1)
         table[rows] = (table[rows] + kinds * shorter) / (table[rows].sum(axis=1, keepdims=True) + kinds)
     return np.log(table).astype(np.float32)

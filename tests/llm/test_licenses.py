@@ -35,7 +35,8 @@ def test_licences_are_told_apart_in_any_layout(spark):
     texts = [text.upper().replace("\n", "\n * ").replace("LICENSE", "LICENCE") for text in LONGEST.values()]
     texts += [f"{prose(0, 500)}\n\n{text}\n\n{prose(1, 500)}" for text in LONGEST.values()]
     found = by_id(scan_licenses(corpus(spark, texts)))
-    assert [(found[row].license_id, found[row].dice) for row in range(len(texts))] == [(name, 1) for name in LONGEST] * 2
+    closest = [(found[row].license_id, found[row].dice) for row in range(len(texts))]
+    assert closest == [(name, 1) for name in LONGEST] * 2
 
 
 @pytest.mark.parametrize("min_percent", [50, 80, 100])
@@ -53,7 +54,8 @@ def test_pruning_loses_no_match(spark, min_percent):
         for name, template in templates
         if 100 * dice(text, template) >= min_percent
     ]
-    assert values(license_matches(corpus(spark, texts), templates, min_percent), "doc_id", "license_id", "dice") == expected
+    matches = license_matches(corpus(spark, texts), templates, min_percent)
+    assert values(matches, "doc_id", "license_id", "dice") == expected
 
 
 def test_odd_rows_ties_and_several_licences(spark, tmp_path):

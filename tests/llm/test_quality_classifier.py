@@ -22,7 +22,8 @@ def styled(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     texts, labels = zip(*map(styled, range(400)))
-    return fit_rule_ensemble(corpus(spark, texts), labelled(spark, [*enumerate(labels), (None, 1), (3, None), (999, 0)]))
+    unusable = [(None, 1), (3, None), (999, 0)]
+    return fit_rule_ensemble(corpus(spark, texts), labelled(spark, [*enumerate(labels), *unusable]))
 
 
 def test_held_out_labels_are_predicted(spark):

@@ -15,7 +15,8 @@ from tests.support import plan_of, sample_dataset, settings, values
 
 def assert_even_and_gapless(sharded, rows, shards):
     sizes = [rows // shards + (shard < rows % shards) for shard in range(shards)]
-    assert values(sharded, "shard", "slot") == [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    places = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
+    assert values(sharded, "shard", "slot") == places
 
 
 def test_the_sample_is_shuffled_with_one_exchange(spark):
@@ -24,7 +25,8 @@ def test_the_sample_is_shuffled_with_one_exchange(spark):
     assert_even_and_gapless(sharded, len(texts), 40)
     for doc_id, row in by_id(sharded).items():
         content = (texts[doc_id] or "").encode()
-        assert (row.size, row.text_crc32, row.law, row.grown_shard) == (len(content) + 16, zlib.crc32(content), "rows", None)
+        assert (row.size, row.text_crc32) == (len(content) + 16, zlib.crc32(content))
+        assert (row.law, row.grown_shard) == ("rows", None)
     assert abs(sharded.corr("doc_id", "shard")) < 0.12 and abs(sharded.corr("doc_id", "slot")) < 0.12
 
 

@@ -67,7 +67,8 @@ def test_the_model_carries_the_rules_over_to_other_hosts(spark):
 
 @pytest.mark.parametrize("contexts_per_order", [30, 100_000])
 def test_ratios_equal_witten_bell_smoothing_by_hand(spark, contexts_per_order):
-    examples = pages(spark, [address(seed, "example") for seed in range(60)]).selectExpr("url", "page_id % 2 = 0 accepted")
+    examples = pages(spark, [address(seed, "example") for seed in range(60)])
+    examples = examples.selectExpr("url", "page_id % 2 = 0 AS accepted")
 
     def steps(url):
         text = "\x02" * 3 + re.sub(r"\d", "0", url.lower()) + "\x03"
