@@ -122,23 +122,27 @@ def _words_of(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class _WindowSet:
-    """The items' windows of one ``width``, by hash. ``occupied`` rules out most other hashes by their low bits."""
+    """The distinct windows of one ``width`` by hash, each with one of its ``starts`` and all its ``items``.
+
+    ``occupied`` rules out most other hashes by their low bits.
+    """
 
     width: int
     occupied: np.ndarray
     hashes: np.ndarray
     starts: np.ndarray
-    items: np.ndarray
+    items: pa.ListArray
 
     @classmethod
     def of(cls, words: Words, starts: np.ndarray, item_of_word: np.ndarray, width: int) -> _WindowSet:
-        item_and_window = item_of_word[starts].astype(np.int64) << 32 | words.window_codes(width)[starts]
-        starts = starts[np.unique(item_and_window, return_index=True)[1]]
-        hashes = words.window_hashes(width)[starts]
+        _, firsts, windows = np.unique(words.window_codes(width)[starts], return_index=True, return_inverse=True)
+        windows, items = _distinct_pairs(windows, item_of_word[starts])
+        hashes = words.window_hashes(width)[starts[firsts]]
         occupied = np.zeros(16 << len(hashes).bit_length(), bool)
         occupied[hashes.view(np.int64) & (len(occupied) - 1)] = True
         order = np.argsort(hashes)
-        return cls(width, occupied, hashes[order], starts[order].astype(np.int32), item_of_word[starts[order]])
+        items = lists(items.astype(np.int32), np.bincount(windows)).take(order)
+        return cls(width, occupied, hashes[order], starts[firsts][order].astype(np.int32), items)
 
     def candidates(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The starts of the windows in ``words`` whose hash is in the set, each with the number of its entry."""
@@ -171,21 +175,32 @@ class _BenchmarkIndex:
 
     def scan(self, texts: pa.Array) -> pa.StructArray:
         words = _words_of(texts)
-        hits = [self._verified_hits(words, windows) for windows in self.window_sets]
-        starts, ends, items = np.concatenate([np.empty((3, 0), np.int64), *hits], axis=1)
-        owners, items = np.divmod(np.unique(words.owners[starts] << 32 | items), 1 << 32)
+        occurrences, quoted = [np.empty((2, 0), np.int64)], [np.empty((2, 0), np.int64)]
+        for windows in self.window_sets:
+            starts, entries = self._verified_hits(words, windows)
+            occurrences.append([starts, starts + windows.width])
+            # A phrase that many items share may occur many times in a text; its items are listed once.
+            owners, entries = _distinct_pairs(words.owners[starts], entries)
+            items = windows.items.take(entries)
+            quoted.append([np.repeat(owners, items.value_lengths()), items.flatten().to_numpy()])
+        owners, items = _distinct_pairs(*np.concatenate(quoted, axis=1))
         names = self.item_ids.take(items)
         named = np.bincount(owners[names.is_valid().to_numpy(zero_copy_only=False)], minlength=len(texts))
-        return struct(n_words=words.counts, spans=_spans(words, starts, ends), item_ids=lists(names.drop_null(), named))
+        spans = _spans(words, *np.concatenate(occurrences, axis=1))
+        return struct(n_words=words.counts, spans=spans, item_ids=lists(names.drop_null(), named))
 
-    def _verified_hits(self, words: Words, windows: _WindowSet) -> np.ndarray:
-        """The first word, the end and the item of every occurrence of the ``windows``."""
+    def _verified_hits(self, words: Words, windows: _WindowSet) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the `_WindowSet.candidates` whose words all equal their entry's."""
         starts, entries = windows.candidates(words)
         for step in range(windows.width):
             theirs = self.vocabulary.take(self.codes[windows.starts[entries] + step])
             equal = pc.equal(words.vocabulary.take(words.codes[starts + step]), theirs).to_numpy(zero_copy_only=False)
             starts, entries = starts[equal], entries[equal]
-        return np.stack([starts, starts + windows.width, windows.items[entries]])
+        return starts, entries
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.unique(first.astype(np.int64) << 32 | second), 1 << 32)
 
 
 def _spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:

@@ -63,6 +63,12 @@ def test_colliding_hashes_mark_nothing_clean():
         assert index.scan(pa.array(["x z y", "q y z"])).field("item_ids").to_pylist() == [[], ["b"]]
 
 
+def test_a_phrase_of_many_items_may_fill_a_text():
+    items = pa.table({"item_id": [f"{number:05d}" for number in range(20_000)], "text": ["choose one"] * 20_000})
+    (found,) = decontamination._BenchmarkIndex.of(items, 10).scan(pa.array(["choose one " * 100_000])).to_pylist()
+    assert found["item_ids"] == items["item_id"].to_pylist() and len(found["spans"]) == 1
+
+
 def test_documents_or_spans_are_removed(spark):
     texts = [f"Début: {QUESTION}. Two words; fin é", "clean", "clean", None]
     docs = with_clashing_columns(corpus(spark, texts, [1, 2, 2, None]))
