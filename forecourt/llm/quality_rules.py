@@ -52,6 +52,7 @@ class Policy:
 BASE = Policy("base-1", ("too_short", "repeated_passages"))
 MIXED_CONTENT = Policy("mixed-1", (*BASE.rules, "repeated_lines", "one_word_dominates", "doubled_words"))
 PROSE = Policy("prose-1", (*MIXED_CONTENT.rules, "many_symbols", "odd_word_length", "mostly_capitals", "few_letters"))
+POLICIES = {policy.version: policy for policy in (BASE, MIXED_CONTENT, PROSE)}
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
