@@ -8,6 +8,8 @@ pass deduplication untouched, and an empty table stays empty throughout.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm import byte_bpe, queries
@@ -18,6 +20,7 @@ from forecourt.llm.pieces import tokenizer_file
 from forecourt.llm.quality_classifier import keep_good
 from forecourt.llm.quality_rules import keep_passing
 from forecourt.llm.shingles import Similarity
+from forecourt.session import cluster_session
 from forecourt.storage.folders import Folder
 from forecourt.storage.publishing import publish
 
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             publish(stage(spark, docs, sf_dir), result)
         docs = spark.read.parquet(result.path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the dataset folder")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results; give it again to resume")
+    arguments = parser.parse_args()
+    encoded = run(cluster_session("corpus pipeline"), arguments.data, arguments.output)
+    print(f"{encoded.count()} documents encoded")
+
+
+if __name__ == "__main__":
+    main()
