@@ -11,7 +11,8 @@ No step lists the pairs of a group, or holds more than two blocks of texts in on
    then meet all other blocks, two blocks at a time.
 
 A group of copies or near copies thus costs work in proportion to its size. Only many different texts
-that share a band without being linked cost more, and even those are spread over all tasks.
+that share a band without being linked cost more, and even those are spread over all tasks. Most
+bands and most texts have no partner; a bitmap keeps those out of the joins.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.frames import store, unused_name, with_fields
+from forecourt.llm.frames import store, with_fields
+from forecourt.llm.key_filter import may_be_among
 from forecourt.llm.shingles import Similarity
 from forecourt.llm.tasks import block_function
 from forecourt.operators.components import connected_components
 from forecourt.operators.skew import join_lookup
+from forecourt.storage.scratch import materialize
 
 # A text counts as this many shingles more than it has, which bounds the texts of a block as well as their size.
 _WEIGHT_OF_A_TEXT = 400
@@ -60,12 +63,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of several rows with the kept id, one with the lowest text stays.
     """
     special = store(near_duplicate_groups(docs, similarity).filter("NOT kept OR n_rows > 1"), "duplicates")
-    plain_rows = docs.join(ids := special.select("doc_id"), docs["doc_id"] == ids["doc_id"], "left_anti")
-    repeated_ids = store(special.filter("kept").select("doc_id"), "repeated-ids")
-    repeated_rows = docs.join(repeated_ids, docs["doc_id"] == repeated_ids["doc_id"], "left_semi")
-    number = unused_name(docs, "number")
-    numbered = repeated_rows.withColumn(number, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return plain_rows.union(numbered.filter(F.col(number) == 1).drop(number))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    is_suspect = F.col("doc_id").isNotNull() & may_be_among(F.col("doc_id"), special.select("doc_id"))
+    cleared = rows.filter(is_suspect).join(special, "doc_id", "left").filter("kept IS NOT FALSE")
+    numbered = cleared.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
+    return rows.filter(~is_suspect).select("row.*").union(numbered.filter("number = 1").select("row.*"))
 
 
 def _set_copies_aside(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,13 +83,17 @@ def _circles(originals: DataFrame) -> DataFrame:
     """``leader``, ``doc_id`` and ``weight`` of every member of every circle, its leader included."""
     banded = originals.selectExpr("explode(bands) AS band", "doc_id", f"n_shingles + {_WEIGHT_OF_A_TEXT} AS weight")
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-    members = join_lookup(banded, buckets.filter("members > 1").drop("members"), ["band"], "inner")
+    shared = store(buckets.filter("members > 1").drop("members"), "buckets")
+    suspects = banded.filter(may_be_among(F.col("band"), shared.select("band")))
+    members = join_lookup(suspects, shared, ["band"], "inner", costly_rows=True)
     return store(members.select("leader", "doc_id", "weight").distinct(), "circles")
 
 
 def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """Links ``a``-``b`` that connect whatever the similar pairs within the circles connect."""
-    texts = store(texts.join(circles.select("doc_id").distinct(), "doc_id", "left_semi").distinct(), "candidates")
+    ids = materialize(circles.select("doc_id").distinct())
+    texts = texts.filter(may_be_among(F.col("doc_id"), ids)).join(ids, "doc_id")
+    texts = store(texts.distinct(), "candidates")
     sizes = circles.groupBy("leader").agg(F.expr(f"ceil(sum(weight) / {block_shingles}) AS blocks"))
     wide = store(sizes.filter("blocks > 1"), "wide-circles")
     members = join_lookup(circles, wide, ["leader"]).fillna({"blocks": 1})

@@ -1,10 +1,12 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from forecourt.llm import queries
+from forecourt.llm import key_filter, queries
 from forecourt.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from forecourt.llm.shingles import Similarity
 from forecourt.llm.words import Words
@@ -83,5 +85,12 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert values(kept, "doc_id") == [3, 7, 8, 9, None]
 
 
+@pytest.mark.parametrize(("max_bits", "most_others"), [(key_filter.MAX_BITS, 500), (100, 10_000)])
+def test_the_bitmap_lets_every_key_through_even_when_it_is_full(spark, max_bits, most_others):
+    with patch.object(key_filter, "MAX_BITS", max_bits):
+        passed = values(spark.range(15_000).filter(key_filter.may_be_among(F.col("id"), spark.range(5000))), "id")
+    assert passed[:5000] == list(range(5000)) and len(passed[5000:]) <= most_others
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(corpus(spark, [])).count() == 0
