@@ -9,10 +9,12 @@ No step lists the pairs of a group, or holds more than two blocks of texts in on
    one block's texts in a matrix product and emits at most one link per text.
 4. In a circle of several blocks, the members that these links leave outside its largest group
    then meet all other blocks, two blocks at a time.
+5. Where that would be many meetings, as among pages from one template, shingles are counted first.
+   Two texts that each have many shingles of their own cannot be similar, and need not meet.
 
-A group of copies or near copies thus costs work in proportion to its size. Only many different texts
-that share a band without being linked cost more, and even those are spread over all tasks. Most
-bands and most texts have no partner; a bitmap keeps those out of the joins.
+Groups of copies, of near copies and of filled-in templates thus cost work in proportion to their
+size. Any other crowd of texts that share a band without being linked costs more, but is spread over
+all tasks. Most bands and most texts have no partner; a bitmap keeps those out of the joins.
 """
 
 from __future__ import annotations
@@ -28,10 +30,14 @@ from forecourt.llm.shingles import Similarity
 from forecourt.llm.tasks import block_function
 from forecourt.operators.components import connected_components
 from forecourt.operators.skew import join_lookup
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import materialize, materialize_measured
 
 # A text counts as this many shingles more than it has, which bounds the texts of a block as well as their size.
 _WEIGHT_OF_A_TEXT = 400
+# Counting a text's shingles costs about as much as sending it to this many tiles.
+_TILES_WORTH_A_COUNT = 16
+# The bits of a member's kind. Two members with a bit in common need not meet.
+_CORE, _DISTINCTIVE = 1, 2
 
 
 def near_duplicate_groups(
@@ -102,33 +108,73 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarit
     if wide.isEmpty():
         return links
     groups = store(connected_components(links).toDF("doc_id", "component"), "groups")
-    open_tiles = _tiles_across_blocks(members.filter("blocks > 1").drop("blocks"), groups, block_shingles)
+    members = members.filter("blocks > 1").join(groups, "doc_id", "left")
+    members = store(members.selectExpr("doc_id", "leader", "weight", "nvl(component, doc_id) AS component"), "members")
+    open_tiles = _tiles_across_blocks(members, texts, similarity, block_shingles)
     return groups.toDF("a", "b").union(_compare_tiles(open_tiles, texts, similarity))
 
 
-def _tiles_across_blocks(members: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
-    """Seat the members of circles so that each *stray* meets every other member.
+def _tiles_across_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Seat the members of circles so that every two meet, unless both are in the core or both are distinctive.
 
-    The others are the circle's largest group, its *core*, and need not meet each other again.
+    A circle's *core* is its largest group. Block ``4 * i + kind`` is the i-th of that kind's members.
     """
-    members = members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    members = store(members, "members")
-    shares = members.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
-    layouts = shares.groupBy("leader").agg(
-        F.expr("max(struct(weight, component)).component AS core"),
-        F.expr(f"ceil(max(weight) / {block_shingles}) AS core_blocks"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS stray_blocks"),
-    )
-    seated = join_lookup(members, layouts.filter("stray_blocks > 0"), ["leader"], "inner").selectExpr(
+    is_crowded = F.expr(f"blocks[0] > {_TILES_WORTH_A_COUNT}")
+    marked = members.withColumn("is_distinctive", F.lit(False))
+    layouts, crowded_circles = materialize_measured(_layouts(marked, block_size), F.count_if(is_crowded))
+    if crowded_circles:
+        crowded = layouts.filter(is_crowded).selectExpr("leader", "true AS is_crowded")
+        marked = _mark_distinctive(join_lookup(members, crowded, ["leader"]), texts, similarity)
+        layouts = _layouts(marked, block_size)
+
+    kind = f"if(component = core, {_CORE}, 0) + if(is_distinctive, {_DISTINCTIVE}, 0)"
+    to_meet = "filter(sequence(0, 3), other -> other & kind = 0 AND blocks[other] > 0)"
+    seated = join_lookup(marked, layouts, ["leader"], "inner").withColumn("kind", F.expr(kind)).selectExpr(
         "doc_id",
         "leader",
-        """if(component = core, stray_blocks + pmod(xxhash64(doc_id), core_blocks),
-              pmod(xxhash64(doc_id), stray_blocks)) AS own""",
-        "explode(sequence(0L, stray_blocks + if(component = core, 0, core_blocks) - 1)) AS other",
+        "4 * pmod(xxhash64(doc_id), blocks[kind]) + kind AS own",
+        f"explode(flatten(transform({to_meet}, other -> sequence(other, 4 * blocks[other] - 1, 4)))) AS other",
     )
     return seated.selectExpr("doc_id", "leader", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile")
 
 
+def _layouts(members: DataFrame, block_size: int) -> DataFrame:
+    """For each circle that is not yet one group, its ``core`` and its number of ``blocks`` by kind."""
+    shares = members.groupBy("leader", "component").agg(
+        F.expr("sum(if(is_distinctive, 0, weight)) AS plain"), F.expr("sum(if(is_distinctive, weight, 0)) AS marked")
+    )
+    circles = shares.groupBy("leader").agg(
+        F.expr("max(struct(plain + marked, component, plain, marked)) AS core"),
+        F.sum("plain").alias("plain"),
+        F.sum("marked").alias("marked"),
+        F.count("*").alias("groups"),
+    )
+    weights = "array(plain - core.plain, core.plain, marked - core.marked, core.marked)"
+    blocks = f"transform({weights}, weight -> ceil(weight / {block_size})) AS blocks"
+    return circles.filter("groups > 1").selectExpr("leader", "core.component AS core", blocks)
+
+
+def _mark_distinctive(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``is_distinctive`` for the members of crowded circles that have many shingles of their own.
+
+    Let a text have u shingles that no other in those circles has, and s others. Two texts reach the
+    similarity t only if their u / s add up to at most (1 - t) / t, so never if both exceed half of that.
+    """
+    crowd = texts.join(members.filter("is_crowded").select("doc_id").distinct(), "doc_id")
+    hashed = crowd.select("doc_id", block_function(similarity.shingle_hashes, "array<long>")("text").alias("hashes"))
+    sets = hashed.withColumn("hashes", F.array_distinct("hashes"))
+    uses = sets.selectExpr("doc_id", "xxhash64(hashes) AS version", "size(hashes) AS size", "hashes")
+    holders = uses.withColumn("shingle", F.explode("hashes")).groupBy("shingle")
+    text = ["doc_id", "version", "size"]
+    counted = holders.agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in text))
+    own = counted.filter("uses = 1").groupBy(*text).count()
+    distinctive = own.filter(f"count * {2 * similarity.percent} > (size - count) * {100 - similarity.percent}")
+    # An id with several texts is distinctive only if all of them are.
+    plain = crowd.select("doc_id").exceptAll(distinctive.select("doc_id")).selectExpr("doc_id", "true AS is_plain")
+    marked = members.join(plain.distinct(), "doc_id", "left")
+    return store(marked.withColumn("is_distinctive", F.expr("is_crowded IS TRUE AND is_plain IS NULL")), "members")
+
+
 def _compare_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts of each ``leader`` and ``tile``, and link each to the first that it is connected with."""
 

@@ -61,6 +61,11 @@ class Similarity:
             bands=lists(bands.T.ravel().view(np.int64), n_bands * (words.counts > 0)),
         )
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """A 64-bit hash of every shingle of each text, repeats included."""
+        words, starts = self._shingle_starts(texts)
+        return lists(words.window_hashes(self.shingle_words)[starts].view(np.int64), words.count_per_text(starts))
+
     def extremes(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """The minima and the maxima, by permutation and by text with words, of the shingles at ``starts``."""
         hashes = (words.window_hashes(self.shingle_words)[starts] >> np.uint64(32)).astype(np.uint32)

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import key_filter, queries
+from forecourt.llm import key_filter, near_duplicates, queries
 from forecourt.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from forecourt.llm.shingles import Similarity
 from forecourt.llm.words import Words
@@ -53,6 +53,15 @@ def test_large_groups_chains_and_near_misses_in_small_blocks(spark):
         assert_groups(groups, texts, 3, 85)
 
 
+def test_pages_from_one_template_do_not_all_meet_and_lose_no_link(spark):
+    template = prose(0, 100)
+    texts = [f"{template} {prose(seed, 10 + seed % 10)}" for seed in range(1, 200)]
+    texts = dict(enumerate([*texts, f"{texts[8]} more", template]))
+    with patch.object(near_duplicates, "_compare_tiles", wraps=near_duplicates._compare_tiles) as compare:
+        assert_groups(near_duplicate_groups(corpus(spark, texts.values()), Similarity(3, 85), 4000), texts, 3, 85)
+    assert compare.call_args.args[0].filter("leader = 0").count() < 3 * len(texts)
+
+
 def test_the_threshold_itself_links():
     words = [f"w{number}" for number in range(100)]
     texts = pa.array([" ".join(words[:count]) for count in (100, 85, 84)])
