@@ -31,12 +31,13 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import byte_strings, concatenated, dense_codes, flat_bytes, lists, offsets_of, ranges, struct
 from forecourt.llm.frames import shuffle_partitions, store_bucketed
 from forecourt.llm.pieces import TOKEN_ID, EncodingCache, cut_into_pieces, unpack_ids
-from forecourt.llm.tasks import Batches, block_function, blocks, ship_library
+from forecourt.llm.tasks import Batches, block_function, blocks, release_memory, ship_library
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Ranks = Mapping[bytes, int]
 
+_DOCUMENTS_AT_ONCE = 256
 _BLOCK = """block long, doc_ids array<long>, word_counts array<long>, positions binary, buckets binary,
     requests array<struct<bucket: int, words: binary>>"""
 
@@ -122,6 +123,7 @@ def _explode(texts: DataFrame, block_bytes: int) -> DataFrame:
         for batch in batches:
             for part in blocks(batch["text"], block_bytes):
                 yield _exploded_block(next(numbers), batch[part], n_buckets)
+                release_memory()
 
     return texts.mapInArrow(explode_blocks, _BLOCK)
 
@@ -155,6 +157,7 @@ def _encode_distinct_words(requests: DataFrame, ranks: Ranks) -> DataFrame:
                 words, offsets = _unpack_lists(batch["words"][part])
                 ids = _pack_lists(cache.ids_of(words.view(pa.string())), offsets)
                 yield batch[part].select(["block", "bucket"]).append_column("ids", ids)
+                release_memory()
 
     # Packed words are small for the work they hold, so Spark must not merge their partitions by size.
     spread = requests.repartition(shuffle_partitions(requests), "bucket")
@@ -165,9 +168,13 @@ def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
     (row,) = block.to_pylist()
     ids, _ = _unpack_lists(answers.sort_by("bucket")["ids"].combine_chunks())
     ids = ids.take(np.argsort(np.argsort(_unpack_numbers(row["buckets"]), kind="stable")))
-    texts = concatenated(ids.take(_unpack_numbers(row["positions"])), offsets_of(row["word_counts"]))
-    encoded = pa.record_batch({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": texts})
-    return pa.Table.from_batches([encoded[part] for part in blocks(texts, 1 << 20)])
+    positions, offsets = _unpack_numbers(row["positions"]), offsets_of(row["word_counts"])
+    texts = []
+    for first in range(0, len(row["doc_ids"]), _DOCUMENTS_AT_ONCE):
+        own = offsets[first : first + _DOCUMENTS_AT_ONCE + 1]
+        texts.append(concatenated(ids.take(positions[own[0] : own[-1]]), own - own[0]))
+    release_memory()
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": pa.chunked_array(texts)})
 
 
 def _pack_numbers(numbers: np.ndarray) -> bytes:

@@ -38,7 +38,9 @@ def block_function(kernel: Callable[..., pa.Array], returns: str, block_bytes: i
 
     def by_blocks(*columns: pa.Array) -> pa.Array:
         parts = blocks(columns[0], block_bytes)
-        return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+        result = pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
+        release_memory()
+        return result
 
     # Unmarked, the function would be copied into every filter on its result and so run twice.
     return F.arrow_udf(by_blocks, returns).asNondeterministic()
