@@ -29,7 +29,7 @@ from forecourt.llm.key_filter import may_be_among
 from forecourt.llm.shingles import Similarity
 from forecourt.llm.tasks import block_function
 from forecourt.operators.components import connected_components
-from forecourt.operators.skew import join_lookup
+from forecourt.operators.skew import adaptive_join, join_lookup
 from forecourt.storage.scratch import materialize, materialize_measured
 
 # A text counts as this many shingles more than it has, which bounds the texts of a block as well as their size.
@@ -91,7 +91,7 @@ def _circles(originals: DataFrame) -> DataFrame:
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
     shared = store(buckets.filter("members > 1").drop("members"), "buckets")
     suspects = banded.filter(may_be_among(F.col("band"), shared.select("band")))
-    members = join_lookup(suspects, shared, ["band"], "inner", costly_rows=True)
+    members = adaptive_join(suspects, shared, ["band"], "inner")
     return store(members.select("leader", "doc_id", "weight").distinct(), "circles")
 
 
