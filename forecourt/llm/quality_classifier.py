@@ -130,8 +130,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
 
 
 def _as_features(examples: DataFrame, expressions: list[str]) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({expression})' for expression in expressions)})")
-    return examples.select("label", array_to_vector(values).alias("features"))
+    # Stored, so that the hundreds of expressions do not travel with the task of every iteration.
+    values = materialize(examples.selectExpr("label", f"array({', '.join(expressions)}) AS values"))
+    return values.select("label", array_to_vector(F.col("values").cast("array<double>")).alias("features"))
 
 
 def _paths(tree: str) -> Iterator[str]:
