@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.license_templates import COMMON_TEMPLATES
+from forecourt.operators.columns import literal_rows
+from forecourt.schemas import INT, layout
 
 MAX_TEMPLATE_CHARS = 16_000_000
 
@@ -54,7 +55,7 @@ def license_matches(
         raise ValueError("min_percent must lie in 1 to 100")
     index = _bigram_index(docs.sparkSession, templates)
     is_anchor = _is_enough(F.col("template_size") - F.col("place"), F.col("template_size"), min_percent)
-    anchors = index.filter(is_anchor).select("bigram").distinct().toArrow()["bigram"].to_pylist()
+    anchors = [row.bigram for row in index.filter(is_anchor).select("bigram").distinct().collect()]
     text = F.col("text")
     suspects = docs.select("doc_id", "text").filter(F.exists(word_bigrams(text), lambda bigram: bigram.isin(anchors)))
 
@@ -92,11 +93,10 @@ def _bigram_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
     """Each template's distinct bigrams with their ``place``. The longest come first, as they tend to be rare."""
     if sum(len(text or "") for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates are broadcast and must not exceed {MAX_TEMPLATE_CHARS} characters; scan in turns")
-    fields = pa.schema({"template": pa.int32(), "license_id": pa.string(), "text": pa.string()})
-    rows = [dict(zip(fields.names, (number, *template))) for number, template in enumerate(templates)]
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    rows = literal_rows(spark, layout("template license_id text", template=INT), numbered)
     distinct = F.array_distinct(word_bigrams(F.col("text")))
     by_length = F.array_sort(F.transform(distinct, lambda bigram: F.struct(-F.length(bigram), bigram.alias("bigram"))))
-    listed = spark.createDataFrame(pa.Table.from_pylist(rows, fields)).withColumn("bigrams", by_length["bigram"])
-    return listed.selectExpr(
+    return rows.withColumn("bigrams", by_length["bigram"]).selectExpr(
         "template", "license_id", "size(bigrams) AS template_size", "posexplode(bigrams) AS (place, bigram)"
     )
