@@ -145,6 +145,14 @@ def load_prod(spark: SparkSession, args: Namespace) -> str:
     return f"{row_count} rows"
 
 
+@command(WAREHOUSE, SOURCE)
+def list_unloaded(spark: SparkSession, args: Namespace) -> None:
+    """Count per day what production lacks, such as rows that came after their daily batch had finished."""
+    warehouse = Warehouse(spark, args.warehouse)
+    days = appends.unloaded_rows(_source(warehouse.staging, args), warehouse).groupBy("dim_processing_date").count()
+    days.orderBy("dim_processing_date").show(_SHOWN_ROWS)
+
+
 @command(WAREHOUSE, SOURCE, RUN_TIME, required("--key", "what has one row", choices=("listing", "day", "extract")))
 def merge_prod(spark: SparkSession, args: Namespace) -> str:
     """Merge what is new in staging into prod_by_listing or prod_by_day, or in typed staging into prod_by_extract."""

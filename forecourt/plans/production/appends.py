@@ -52,7 +52,7 @@ def load_prod(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
     _confirm_stored_batches(warehouse)
     batch_id = warehouse.prod.next_batch(_BATCH_NAME)
     with warehouse.audit.tracking(JOB_NAME, batch_id) as row_counts:
-        rows = _new_rows(staging, warehouse)
+        rows = unloaded_rows(staging, warehouse)
         row_counts[batch_id] = _append(rows, warehouse, batch_id)
     return rows
 
@@ -68,7 +68,7 @@ def promote_new_batches(warehouse: Warehouse, batch_id: str) -> int:
     promoted = {row["staging_batch"] for row in warehouse.prod_sources.read(complete).collect()}
     new = sorted(set(warehouse.staging.partitions()) - promoted)
     warehouse.prod_sources.put(literal_rows(warehouse.spark, warehouse.prod_sources.schema, zip(new)), batch_id)
-    return _append(_new_rows(warehouse.staging.read(new), warehouse), warehouse, batch_id)
+    return _append(unloaded_rows(warehouse.staging.read(new), warehouse), warehouse, batch_id)
 
 
 def load_prod_by_day(staging: DataFrame, warehouse: Warehouse, days_per_step: int = 31) -> int:
@@ -76,19 +76,35 @@ def load_prod_by_day(staging: DataFrame, warehouse: Warehouse, days_per_step: in
 
     A row is loaded by the first day that has it. A backlog is worked off oldest first, in steps of
     ``days_per_step`` days that are computed in one pass, so a stop loses at most one step's work.
-    Rows that arrive for a finished day are left to `load_prod`. Returns the rows of the open days.
+    Rows that arrive for a finished day are left to `load_prod`; `unloaded_rows` lists them.
+    Returns the rows of the open days.
     """
     open_days = warehouse.audit.open_batches(JOB_NAME, [f"{day:%Y%m%d}" for day in processing_days(staging)])
     return sum(_load_days(staging, warehouse, days) for days in batched(open_days, days_per_step))
 
 
+def unloaded_rows(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The first sighting, typed, of each advert, model and price in ``staging`` that production lacks."""
+    rows = with_prod_values(first_sightings(without_purged(with_prod_names(staging), "processing_date", warehouse)))
+    complete = set(warehouse.prod.partitions())
+    keyed = complete.intersection(warehouse.prod_keys.partitions())
+    # Imported batches have no recorded keys and no price text, so they are compared by the price itself.
+    records = (warehouse.prod_keys, keyed, PROD_KEY), (warehouse.prod, complete - keyed, _TYPED_KEY)
+    for table, batch_ids, key in records:
+        if batch_ids:
+            loaded = without_purged(table.read(batch_ids), "dim_processing_date", warehouse)
+            loaded = loaded.selectExpr(*(f"{name} AS loaded_{name}" for name in key))
+            rows = rows.join(loaded, [F.expr(f"{name} <=> loaded_{name}") for name in key], "left_anti")
+    return materialize(rows)
+
+
 def _load_days(staging: DataFrame, warehouse: Warehouse, days: Sequence[str]) -> int:
     with warehouse.audit.tracking(JOB_NAME, *days) as row_counts:
         if unwritten := sorted(set(days) - set(warehouse.prod.partitions())):
             start, end = datetime.fromisoformat(unwritten[0]), datetime.fromisoformat(unwritten[-1]) + timedelta(days=1)
             # The range reaches the scan; the list leaves out finished days inside it.
             in_range = staging.filter(F.col("processing_date").between(time_literal(start), time_literal(end)))
-            rows = _new_rows(in_range.filter(date_stamp("processing_date").isin(unwritten)), warehouse)
+            rows = unloaded_rows(in_range.filter(date_stamp("processing_date").isin(unwritten)), warehouse)
             rows = rows.withColumn("batch_id", date_stamp("processing_date"))
             report = partial(_report, rows, warehouse, f"{unwritten[0]}-{unwritten[-1]}")
             warehouse.prod.put_all(rows, after=[report, partial(warehouse.prod_keys.put_all, rows)])
@@ -104,20 +120,6 @@ def _confirm_stored_batches(warehouse: Warehouse) -> None:
             row_counts.update(warehouse.prod.row_counts(unconfirmed))
 
 
-def _new_rows(staging: DataFrame, warehouse: Warehouse) -> DataFrame:
-    rows = with_prod_values(first_sightings(without_purged(with_prod_names(staging), "processing_date", warehouse)))
-    complete = set(warehouse.prod.partitions())
-    keyed = complete.intersection(warehouse.prod_keys.partitions())
-    # Imported batches have no recorded keys and no price text, so they are compared by the price itself.
-    records = (warehouse.prod_keys, keyed, PROD_KEY), (warehouse.prod, complete - keyed, _TYPED_KEY)
-    for table, batch_ids, key in records:
-        if batch_ids:
-            loaded = without_purged(table.read(batch_ids), "dim_processing_date", warehouse)
-            loaded = loaded.selectExpr(*(f"{name} AS loaded_{name}" for name in key))
-            rows = rows.join(loaded, [F.expr(f"{name} <=> loaded_{name}") for name in key], "left_anti")
-    return materialize(rows)
-
-
 def _append(rows: DataFrame, warehouse: Warehouse, batch_id: str) -> int:
     report = partial(_report, rows, warehouse, batch_id)
     return warehouse.prod.put(rows, batch_id, after=[report, partial(warehouse.prod_keys.put, rows, batch_id)])

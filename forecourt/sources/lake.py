@@ -32,6 +32,8 @@ from forecourt.storage.scratch import scratch_folder
 PREFIX = "raw/listings/"
 LISTINGS_WITH_PARTS = StructType([*schemas.LAKE_LISTINGS, *schemas.layout("part uri")])
 
+# `Lake.read_csv_files` takes a file as one value, so the files written here stay small.
+_RECORDS_PER_CSV_FILE = 5000
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -123,7 +125,7 @@ class Lake:
         """Write listings in the older layout as a CSV drop named by the run time, and return that name."""
         name = f"data_{time_stamp(run_time)}.csv"
         text = listings.select(*schemas.CSV_LISTING.names).withColumn("image", to_quoted_list("image"))
-        publish(text, self.drops / name, "csv", **_CSV_OPTIONS)
+        publish(text, self.drops / name, "csv", maxRecordsPerFile=_RECORDS_PER_CSV_FILE, **_CSV_OPTIONS)
         return name
 
     def read_csv(self, name: str) -> DataFrame:

@@ -82,6 +82,7 @@ def test_sql_feed_and_expired_output(run, warehouse, tmp_path, capsys):
     adverts = warehouse.prod.read().select("listing_id").dropna().distinct().count()
     main(["sql", "--warehouse", warehouse.folder.path, "SELECT count(DISTINCT listing_id) FROM prod_listings"])
     assert f" {adverts}|" in capsys.readouterr().out
+    assert "dim_processing_date" in run("list-unloaded WAREHOUSE")
     assert [run("feed WAREHOUSE --target OUT") for _ in range(2)] == [f"feed: {adverts} documents\n"] * 2
     assert run(f"list-expired --folder {tmp_path} --keep 0").startswith(f"{tmp_path}/_replaced/out.")
 

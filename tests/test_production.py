@@ -73,6 +73,8 @@ def test_backlog_that_fails_midway_keeps_its_finished_days(spark, warehouse):
     statuses = [status for _, status in values(warehouse.audit.read(), "batch_id", "status")]
     assert statuses == ["Success", "Success", "Failed"]
     assert appends.load_prod_by_day(rows, warehouse, days_per_step=2) == 1
+    with_late_row = rows.union(staged(spark, ("late", 1, "5")))
+    assert values(appends.unloaded_rows(with_late_row, warehouse), "listing_id") == ["late"]
 
 
 def test_imported_rows_are_not_loaded_again(spark, warehouse):
