@@ -21,7 +21,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tokenizers
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -102,7 +102,7 @@ def pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     piece_codes, pieces = dense_codes(pieces)
     # Most pieces are plainly one word; only the others need the pattern.
     mixed = np.flatnonzero(~pc.match_substring_regex(pieces, r"^ ?\p{L}+$").to_numpy(zero_copy_only=False))
-    matches = pa.array(map(regex.compile(SPLIT_PATTERN).findall, pieces.take(mixed).to_pylist()), pa.list_(pa.string()))
+    matches = _matches(pieces.take(mixed).to_pylist())
     word_codes, words = dense_codes(pa.concat_arrays([pieces, matches.values]))
     firsts, counts = np.arange(len(pieces)), np.ones(len(pieces), np.int32)
     firsts[mixed], counts[mixed] = len(pieces) + matches.offsets.to_numpy()[:-1], matches.value_lengths().to_numpy()
@@ -115,6 +115,12 @@ def pre_tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.take(by_use[: np.count_nonzero(uses)]), positions, exploded.offsets.to_numpy()[text_offsets]
 
 
+def _matches(texts: list[str]) -> pa.ListArray:
+    # Which characters are letters depends on a regex engine's Unicode version. This one agrees with tiktoken's.
+    split = tokenizers.pre_tokenizers.Split(tokenizers.Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return pa.array([[word for word, _ in split(text)] for text in texts], pa.list_(pa.string()))
+
+
 def _explode(texts: DataFrame, block_bytes: int) -> DataFrame:
     n_buckets = shuffle_partitions(texts)
 

@@ -78,6 +78,13 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(ranks, tokenizer, texts)
     assert by_pieces == [packed(ids_by_tokenizers(text)) for text in texts]
 
 
+def test_old_and_newly_assigned_characters_split_as_in_tiktoken(ranks):
+    text = "".join(f"a{chr(code)}'s {chr(code)}  \n" for code in range(0x3100))
+    words, positions, _ = pre_tokenize(pa.array([text]))
+    ids = [token for word in words.take(positions).to_pylist() for token in merge_pairs(word.encode(), ranks)]
+    assert ids == ids_by_tiktoken(text)
+
+
 @pytest.mark.parametrize(("max_bytes", "encoded"), [(1000, ["a", "bb", "ccc"]), (1, ["a", "bb", "ccc", "bb"])])
 def test_the_cache_encodes_a_word_again_only_after_it_was_full(max_bytes, encoded):
     seen = []
