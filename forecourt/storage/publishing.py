@@ -13,8 +13,9 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forecourt.concurrency import Action, side_by_side
 from forecourt.storage.folders import Folder
@@ -63,6 +64,26 @@ def publish_each(
     return values
 
 
+def withdraw_rows(folder: Folder, schema: StructType, is_unwanted: Column) -> None:
+    """Take rows out of a Parquet folder by replacing only the files that hold any, one by one.
+
+    The files keep their names, so a stream that has read them does not read their other rows again.
+    If this is stopped, one file may be missing until it is called again.
+    """
+    for stranded in being_replaced(folder):
+        stranded.move_to(folder / stranded.name)
+    rows = folder.spark.read.schema(schema).parquet(folder.as_pattern()).selectExpr("*", "_metadata.file_name AS file")
+    names = [name for (name,) in rows.filter(is_unwanted).select("file").distinct().collect()]
+    with _incoming(folder) as incoming:
+        kept = rows.filter(F.col("file").isin(names) & ~is_unwanted)
+        kept.repartition("file").write.partitionBy("file").option("maxRecordsPerFile", 0).parquet(incoming.path)
+        for name in names:
+            if (rest := incoming / f"file={name}").exists():
+                _swap_in(rest / rest.names()[0], folder / name)
+            else:
+                retire(folder / name, folder)
+
+
 def balanced_by(rows: DataFrame, column: str) -> DataFrame:
     """``rows`` laid out for a partitioned write: a small value gets one file, a large one many tasks."""
     return rows.hint("rebalance", column)
@@ -100,8 +121,8 @@ def expired(root: Folder, keep: int) -> list[Folder]:
     found = []
     for _, versions in groupby((root / _REPLACED).names(), lambda name: name.rpartition(".")[0]):
         found += [root / _REPLACED / name for name in sorted(versions, reverse=True)[keep:]]
-    # Partitions, drops and part files have a "=" or a "." in their names, and but for a snapshot hold only data.
-    inner = (name for name in root.names() if name.startswith("snapshot") or not {"=", "."} & set(name))
+    # Of the names with a suffix, such as drops and part files, only a snapshot's can have output inside.
+    inner = (name for name in root.names() if name.startswith("snapshot") or "." not in name)
     return found + [folder for name in inner for folder in expired(root / name, keep)]
 
 

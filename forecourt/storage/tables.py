@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -16,7 +16,7 @@ from forecourt.concurrency import Action
 from forecourt.operators.columns import conform, no_rows
 from forecourt.operators.selection import best_per_key
 from forecourt.storage.folders import Folder
-from forecourt.storage.publishing import balanced_by, publish, publish_each, published, retire
+from forecourt.storage.publishing import balanced_by, publish, publish_each, published, retire, withdraw_rows
 
 _FIRST_BATCH = "initial"
 
@@ -102,6 +102,12 @@ class PartitionedTable:
             for emptied in set(partitions) - set(self.put_all(rows)):
                 self.put(self.read([]), emptied)
 
+    def withdraw(self, partitions: Iterable[str], is_unwanted: Column) -> None:
+        """Take a few rows out of ``partitions`` without writing them anew; see `withdraw_rows`."""
+        locations = self._locations()
+        for partition in partitions:
+            withdraw_rows(locations[partition], StructType(self._stored), is_unwanted)
+
     def retire(self, partition: str) -> None:
         """Take a partition out of the table, keeping its files among the replaced output."""
         retire(self.folder / f"{self.column}={partition}", self.folder)

@@ -86,14 +86,16 @@ def test_loaded_files_are_not_opened_again(lake, warehouse):
     assert staging.load_lake(lake, warehouse, RUN_TIME) == 1
 
 
-def test_drop_that_is_landed_again_replaces_its_rows_wherever_the_load_stops(lake, warehouse):
+def test_drop_that_is_landed_again_replaces_its_rows_in_spite_of_stops(spark, lake, warehouse):
     land(lake, a=["1", "2"], b=["9"])
-    staging.load_lake(lake.read_listings(), warehouse, RUN_TIME)
+    staging.load_lake(lake.read_listings().coalesce(1), warehouse, RUN_TIME)
+    (shared_file,) = warehouse.staging.read().inputFiles()
     land(lake, a=["1", "2", "3"])
     for stop in (2, 5):
         assert is_killed(lambda: staging.load_lake(lake, warehouse, RUN_TIME), stop)
     assert [staging.load_lake(lake, warehouse, RUN_TIME) for _ in range(2)] == [3, 0]
     assert values(warehouse.staging.read(), "price") == ["1", "2", "3", "9"]
+    assert values(spark.read.parquet(shared_file), "price") == ["9"]
 
 
 def test_lake_load_can_be_stopped_anywhere(spark, tmp_path):

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from forecourt.concurrency import side_by_side
 from forecourt.schemas import RECENT_LISTINGS, layout
@@ -52,6 +53,17 @@ def test_stopped_replacement_leaves_the_old_or_the_new_rows(folder, pairs):
     assert stop == 3
 
 
+def test_withdrawing_rows_can_be_stopped_anywhere(folder, pairs):
+    for stop in count():
+        table = PartitionedTable(folder / str(stop), PAIRS)
+        table.put(pairs(a="1", b="2").coalesce(1).union(pairs(c="1")), "batch")
+        was_killed = is_killed(lambda: table.withdraw(["batch"], F.col("value") == "1"), stop)
+        table.withdraw(["batch"], F.col("value") == "1")
+        assert values(table.read(), "key") == ["b"]
+        if not was_killed:
+            break
+
+
 def test_failed_write_leaves_nothing_behind(folder, pairs):
     table = PartitionedTable(folder, PAIRS)
     with pytest.raises(PySparkException):
