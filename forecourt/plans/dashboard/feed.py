@@ -16,7 +16,7 @@ DOCUMENT = StructType([field for field in schemas.PROD if field.name != "image"]
 
 
 def advert_documents(prod: DataFrame, images: DataFrame) -> DataFrame:
-    """Each advert's row with the latest day and then the lowest price, and its photo links in ascending order."""
+    """Each advert's row with the latest day and then the lowest price, and its distinct photo links in order."""
     adverts = with_bigint_numbers(prod).filter("listing_id IS NOT NULL").drop("image")
     current = best_per_key(adverts, ["listing_id"], ["dim_processing_date", -F.col("fct_price")])
     photos = images.groupBy("listing_id").agg(F.sort_array(F.collect_set("image_url")).alias("images"))

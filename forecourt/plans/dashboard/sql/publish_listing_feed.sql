@@ -3,7 +3,7 @@ SELECT
     fct_mileage::BIGINT AS fct_mileage, dim_color, dim_location, dim_state, url, dim_processing_date,
     coalesce(links, []) AS images
 FROM prod_listings AS prod
-LEFT JOIN (SELECT listing_id, list(image_url ORDER BY image_url) AS links FROM listing_images GROUP BY ALL)
+LEFT JOIN (SELECT listing_id, list(DISTINCT image_url ORDER BY image_url) AS links FROM listing_images GROUP BY ALL)
     USING (listing_id)
 WHERE listing_id IS NOT NULL
 QUALIFY 1 = row_number() OVER (
