@@ -1,12 +1,15 @@
-"""Adding columns without name clashes, and keeping intermediate tables in the cluster's shared folder."""
+"""Adding columns without name clashes, running totals, and intermediate tables in the cluster's shared folder."""
 
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.columns import literal_rows
+from forecourt.schemas import LONG, layout
 from forecourt.storage.scratch import scratch_folder
 
 
@@ -29,6 +32,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_starts(rows: DataFrame, size: str) -> DataFrame:
+    """Add ``start``: a row's ``start_in_run`` plus the ``size`` of all rows with a lower ``run``.
+
+    A run is one partition of a sorted table. Only the runs' totals are collected and broadcast, so
+    there are at most `shuffle_partitions` of them, however many rows there are.
+    """
+    totals = dict(sorted(rows.groupBy("run").sum(size).collect()))
+    starts = zip(totals, accumulate(totals.values(), initial=0))
+    runs = literal_rows(rows.sparkSession, layout("run start", run=LONG, start=LONG), starts)
+    return rows.join(F.broadcast(runs), "run").withColumn("start", F.col("start") + F.col("start_in_run"))
+
+
 def store(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, as a compressed table that outlives any executor and can be read by column."""
     path = scratch_folder(rows.sparkSession, purpose).path

@@ -1,9 +1,10 @@
 """A corpus as one stream of token ids, in binary files that give random access to any token.
 
 A token folder holds ``segments``, files of consecutive documents, and a Parquet ``manifest`` of where
-each file starts in the stream. A segment consists of little-endian 64-bit words: `MAGIC`, its
-documents, its tokens, its first and last doc_id; each doc_id; the offset of each document and of
-the end; and the ids as `AddressableCodes`. One line feed closes the file.
+each file starts in the stream. The segments that one task writes form a *run*. A segment consists of
+little-endian 64-bit words: `MAGIC`, its documents, its tokens, its first and last doc_id, its run and
+the tokens before it in that run; each doc_id; the offset of each document and of the end; and the
+ids as `AddressableCodes`. One line feed closes the file.
 
 Segments go through Spark's text writer, which copies their bytes unchanged. They are thereby
 committed exactly once on any file system, though under names that end in ``.txt``.
@@ -17,20 +18,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.addressable_codes import WORD, AddressableCodes
-from forecourt.llm.arrays import byte_strings, offsets_of
-from forecourt.llm.frames import store
+from forecourt.llm.arrays import byte_strings, flat_bytes, offsets_of, struct
+from forecourt.llm.frames import store, with_fields, with_starts
 from forecourt.llm.pieces import Tokenizer, unpack_ids
-from forecourt.llm.tasks import Batches, blocks, release_memory, ship_library
+from forecourt.llm.tasks import Batches, block_function, blocks, release_memory, ship_library
 
-MAGIC = b"TOKDAC01"
+MAGIC = b"TOKDAC02"
 
-_HEADER = ("n_docs", "n_tokens", "first_doc_id", "last_doc_id")
-_MANIFEST = "file string, start long, " + ", ".join(f"{name} long" for name in _HEADER)
+_HEADER = ("n_docs", "n_tokens", "first_doc_id", "last_doc_id", "run", "start_in_run")
+_HEADER_FIELDS = ", ".join(f"{name} long" for name in _HEADER)
+_MANIFEST = f"file string, start long, {_HEADER_FIELDS}"
 _DOCUMENTS_AT_ONCE = 256
+# Positions find their segment by the stretch of this many tokens that they lie in.
+_STRETCH = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -40,6 +45,8 @@ class Segment:
     doc_ids: np.ndarray
     offsets: np.ndarray
     ids: AddressableCodes
+    run: int
+    start_in_run: int
 
     @classmethod
     def open(cls, path: str | Path) -> Segment:
@@ -51,11 +58,11 @@ class Segment:
         words = np.frombuffer(content, "<i8", len(content) // 8)
         if words[:1].tobytes() != MAGIC:
             raise ValueError("this is no token segment")
-        _, doc_ids, offsets, ids = np.split(words, offsets_of([1 + len(_HEADER), words[1], words[1] + 1])[1:])
-        return cls(doc_ids, offsets, AddressableCodes.from_words(ids.view(WORD)))
+        head, doc_ids, offsets, ids = np.split(words, offsets_of([1 + len(_HEADER), words[1], words[1] + 1])[1:])
+        return cls(doc_ids, offsets, AddressableCodes.from_words(ids.view(WORD)), *head[-2:].tolist())
 
     def to_bytes(self) -> bytes:
-        header = [len(self.doc_ids), len(self.ids), self.doc_ids[0], self.doc_ids[-1]]
+        header = [len(self.doc_ids), len(self.ids), self.doc_ids[0], self.doc_ids[-1], self.run, self.start_in_run]
         index = np.concatenate([header, self.doc_ids, self.offsets]).astype("<i8")
         return b"".join([MAGIC, index, self.ids.to_words()])
 
@@ -86,20 +93,25 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Per document ``doc_id``, its ``start`` in the stream, ``n_tokens`` and the packed ``ids`` with the end id."""
+    """Per document ``doc_id``, its ``start`` in the stream, ``n_tokens`` and the packed ``ids`` with the end id.
+
+    Nothing is joined or shuffled: a task needs only where each run starts, one number per writing task.
+    """
+    ship_library(spark)
+    run_starts = dict(read_manifest(spark, path).filter("start_in_run = 0").select("run", "start").collect())
 
     def documents(batches: Batches) -> Batches:
         for batch in batches:
-            for start, content in zip(batch["start"].to_pylist(), batch["content"]):
-                yield from _documents(Segment.from_bytes(content.as_py()), start)
+            for content in batch["content"]:
+                segment = Segment.from_bytes(content.as_py())
+                yield from _documents(segment, run_starts[segment.run] + segment.start_in_run)
 
-    ship_library(spark)
-    files = _files(spark, f"{path}/segments").join(F.broadcast(read_manifest(spark, path)), "file")
-    return files.select("start", "content").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    contents = _files(spark, f"{path}/segments").select("content")
+    return contents.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """One row per segment, which is no more than Spark's own listing of the files holds."""
+    """One row per segment: its ``file``, its ``start`` in the stream and the fields of its header."""
     return spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
 
 
@@ -107,12 +119,6 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
     """``token_id`` and ``doc_id`` for each distinct ``position`` that lies in the stream. Only their files are read."""
     spark = positions.sparkSession
     ship_library(spark)
-    manifest = read_manifest(spark, path)
-    starts = np.sort(manifest.select("start").toArrow()["start"].to_numpy())
-    (total,) = manifest.agg(F.expr("nvl(sum(n_tokens), 0)")).first()
-
-    def segment_start(position: pa.Array) -> pa.Array:
-        return pa.array(starts[np.searchsorted(starts, position.to_numpy(), "right") - 1])
 
     def look_up(batches: Batches) -> Batches:
         for batch in batches:
@@ -122,23 +128,27 @@ def tokens_at(positions: DataFrame, path: str) -> DataFrame:
                 token_ids = segment.ids.at(places).astype(np.int64)
                 yield pa.record_batch({"position": wanted.values, "token_id": token_ids, "doc_id": doc_ids})
 
-    inside = positions.select(F.col("position").cast("long")).filter(f"position >= 0 AND position < {total}")
-    located = inside.withColumn("start", F.arrow_udf(segment_start, "long")("position"))
-    requests = located.groupBy("start").agg(F.collect_set("position").alias("positions"))
-    requests = store(requests.join(manifest, "start"), "token-requests")
+    wanted = positions.select(F.col("position").cast("long")).distinct()
+    wanted = wanted.withColumn("stretch", F.expr(f"position DIV {_STRETCH}"))
+    stretches = F.expr(f"explode(sequence(start DIV {_STRETCH}, (start + n_tokens - 1) DIV {_STRETCH}))")
+    near = wanted.join(read_manifest(spark, path).withColumn("stretch", stretches), "stretch")
+    by_file = near.filter("position >= start AND position < start + n_tokens").groupBy("file", "start")
+    requests = store(by_file.agg(F.collect_list("position").alias("positions")), "token-requests")
     paths = [f"{path}/segments/{file}" for (file,) in requests.select("file").collect()]
     files = _files(spark, *paths).join(requests, "file").select("start", "content", "positions")
     return files.mapInArrow(look_up, "position long, token_id long, doc_id long")
 
 
 def _segments(batches: Batches, tokenizer: Tokenizer, end_id: int, segment_tokens: int) -> Iterator[Segment]:
-    pending = []
+    pending, run, written = [], TaskContext.get().partitionId(), 0
 
     def close_segment() -> Segment:
+        nonlocal written
         doc_ids, lengths, ids = map(np.concatenate, zip(*pending))
         pending.clear()
         release_memory()
-        return Segment(doc_ids, offsets_of(lengths), AddressableCodes.of(ids))
+        start_in_run, written = written, written + len(ids)
+        return Segment(doc_ids, offsets_of(lengths), AddressableCodes.of(ids), run, start_in_run)
 
     for batch in batches:
         for part in blocks(batch["text"], min(segment_tokens, 4 << 20)):
@@ -165,13 +175,14 @@ def _documents(segment: Segment, start: int) -> Batches:
 
 
 def _write_manifest(spark: SparkSession, path: str) -> None:
-    header = F.substring("content", len(MAGIC) + 1, 8 * len(_HEADER)).alias("header")
-    files = _files(spark, f"{path}/segments").select("file", header).toArrow()
-    fields = np.frombuffer(b"".join(files["header"].to_pylist()), "<i8").reshape(-1, len(_HEADER))
-    manifest = pa.table({"file": files["file"], **dict(zip(_HEADER, fields.T))})
-    manifest = manifest.sort_by([(name, "ascending") for name in ("first_doc_id", "last_doc_id", "file")])
-    manifest = manifest.add_column(1, "start", pa.array(offsets_of(manifest["n_tokens"].to_numpy())[:-1]))
-    spark.createDataFrame(manifest).coalesce(1).write.parquet(f"{path}/manifest")
+    header = block_function(_header_fields, _HEADER_FIELDS)(F.substring("content", len(MAGIC) + 1, 8 * len(_HEADER)))
+    headers = store(with_fields(_files(spark, f"{path}/segments"), header).drop("content"), "segment-headers")
+    with_starts(headers, "n_tokens").select("file", "start", *_HEADER).write.parquet(f"{path}/manifest")
+
+
+def _header_fields(headers: pa.Array) -> pa.StructArray:
+    fields = flat_bytes(headers)[0].view("<i8").reshape(-1, len(_HEADER))
+    return struct(**dict(zip(_HEADER, fields.T)))
 
 
 def _files(spark: SparkSession, *paths: str) -> DataFrame:

@@ -1,16 +1,18 @@
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forecourt.llm import queries
+from forecourt.llm import queries, token_files
 from forecourt.llm.addressable_codes import AddressableCodes
 from forecourt.llm.pieces import Tokenizer, tokenizer_file
 from forecourt.llm.token_files import Segment, read_manifest, read_token_files, tokens_at, write_token_files
+from tests import support
 from tests.llm.support import ODD_TEXTS, corpus, ids_by_tokenizers, packed, prose, sample_texts, with_clashing_columns
-from tests.support import sample_dataset, values
+from tests.support import plan_of, sample_dataset, values
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +55,21 @@ def test_odd_rows_in_many_files_are_read_in_order_and_at_random(spark, tmp_path,
         assert segment.ids.at([file.n_tokens // 2]).tolist() == [tokens[file.start + file.n_tokens // 2][0]]
 
 
+def test_many_runs_of_many_segments_form_one_stream_without_a_join(spark, tmp_path, tokenizer):
+    texts, path = [prose(seed, 1 + seed % 9) for seed in range(60)], str(tmp_path / "tokens")
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(corpus(spark, texts), path, tokenizer, segment_tokens=40)
+    runs = values(read_manifest(spark, path), "run")
+    assert 2 < len(set(runs)) < len(runs) / 2
+    documents, expected = read_token_files(spark, path), stream_by_hand(enumerate(texts))
+    assert values(documents, *documents.columns) == expected and "Exchange" not in plan_of(documents)
+
+    tokens = np.frombuffer(b"".join(ids for *_, ids in expected), "<u4").tolist()
+    with support.settings(spark, support.NO_BROADCAST), patch.object(token_files, "_STRETCH", 25):
+        found = tokens_at(spark.range(-30, len(tokens) + 30).toDF("position"), path)
+        assert values(found, "position", "token_id") == list(enumerate(tokens))
+
+
 def test_empty_table(spark, tmp_path, tokenizer):
     path = str(tmp_path / "tokens")
     write_token_files(corpus(spark, []), path, tokenizer)
