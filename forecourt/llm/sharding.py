@@ -22,11 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import offsets_of, struct
-from forecourt.llm.frames import shuffle_partitions, store, with_fields
+from forecourt.llm.arrays import struct
+from forecourt.llm.frames import shuffle_partitions, store, with_fields, with_starts
 from forecourt.llm.tasks import ship_library
+from forecourt.operators.skew import adaptive_join
+from forecourt.storage.scratch import materialize
 
 _MOST_ROWS_OF_A_SENDER = 1 << 20
+# Enough for the names of over a million files. Beyond it, rows take one more shuffle to learn their numbers.
+_BROADCAST_BYTES = 256 << 20
 
 
 def shard_table(
@@ -118,11 +122,16 @@ def _numbered(table: DataFrame) -> tuple[DataFrame, int]:
     origin = table.metadataColumn("_metadata")
     row = F.struct(*(table["`" + name.replace("`", "``") + "`"] for name in table.drop("shard", "slot").columns))
     located = table.select(row.alias("row"), origin["file_path"].alias("file"), origin["row_index"].alias("index"))
-    # One row per file, which is no more than Spark's own listing of the table holds.
-    files = located.groupBy("file").count().toArrow().sort_by("file")
-    offsets = offsets_of(files["count"].to_numpy())
-    firsts = table.sparkSession.createDataFrame(pa.table({"file": files["file"], "first": offsets[:-1]}))
-    return located.join(F.broadcast(firsts), "file").selectExpr("row", "first + index AS number"), int(offsets[-1])
+    counts = located.groupBy("file").count().repartitionByRange("file")
+    files = materialize(counts.withColumn("run", F.spark_partition_id()))
+    rows, size = files.selectExpr("nvl(sum(count), 0)", "nvl(sum(octet_length(file) + 8), 0)").first()
+    before = F.sum("count").over(Window.partitionBy("run").orderBy("file")) - F.col("count")
+    starts = materialize(with_starts(files.withColumn("start_in_run", before), "count").select("file", "start"))
+    if size <= _BROADCAST_BYTES:
+        located = located.join(F.broadcast(starts), "file")
+    else:
+        located = adaptive_join(located, starts, ["file"], "inner")
+    return located.selectExpr("row", "start + index AS number"), rows
 
 
 def _address(matrix: CommunicationMatrix) -> Column:

@@ -1,16 +1,17 @@
 import math
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.llm import queries
+from forecourt.llm import queries, sharding
 from forecourt.llm.sharding import CommunicationMatrix, draw_hypergeometric, shard_rows, shard_table, write_shards
 from tests.llm.support import ODD_TEXTS, by_id, corpus, sample_texts, with_clashing_columns
-from tests.support import plan_of, sample_dataset, settings, values
+from tests.support import NO_BROADCAST, plan_of, sample_dataset, settings, values
 
 
 def assert_even_and_gapless(sharded, rows, shards):
@@ -69,6 +70,16 @@ def test_the_seed_decides_and_the_splits_of_the_files_do_not(spark, tmp_path):
         assert order(1) == first != order(2)
 
 
+def test_too_many_files_to_broadcast_give_the_same_order(spark, tmp_path):
+    path = str(tmp_path / "table")
+    spark.range(900, numPartitions=12).filter("id % 7 = 0 OR id < 300").write.parquet(path)
+    expected = values(shard_table(spark, path, 4), "id", "shard", "slot")
+    in_many_runs = NO_BROADCAST | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, in_many_runs), patch.object(sharding, "_BROADCAST_BYTES", 0):
+        sharded = shard_table(spark, path, 4)
+        assert "Broadcast" not in plan_of(sharded) and values(sharded, "id", "shard", "slot") == expected
+
+
 def test_odd_and_repeated_rows_are_written_in_slot_order(spark, tmp_path):
     docs = with_clashing_columns(corpus(spark, ODD_TEXTS * 3, [None, 1, 1] * len(ODD_TEXTS)))
     docs = docs.withColumns({"shard": F.lit("old"), "_metadata": F.lit("extra"), "file": F.lit("extra")})
