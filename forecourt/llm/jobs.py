@@ -50,11 +50,22 @@ def classify(spark: SparkSession, data_dir: str, output: str) -> None:
     score_quality(_documents(spark, data_dir), model).write.parquet(f"{output}/documents.parquet")
 
 
-@job(policy={"choices": quality_rules.POLICIES, "help": "the policy whose rules are weighed"})
-def measure(spark: SparkSession, data_dir: str, output: str, policy: str = quality_rules.PROSE.version) -> None:
-    """Store the ledger of quality rules, and what each rule of a policy rejects."""
+@job(
+    policy={"choices": quality_rules.POLICIES, "help": "the policy whose rules are weighed"},
+    against={"choices": quality_rules.POLICIES, "help": "the policy that it would replace"},
+)
+def measure(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    policy: str = quality_rules.PROSE.version,
+    against: str = quality_rules.BASE.version,
+) -> None:
+    """Store the ledger of quality rules, what each rule of a policy rejects, and how it differs from another."""
+    before, after = quality_rules.POLICIES[against], quality_rules.POLICIES[policy]
     ledger = quality_rules.write_ledger(_documents(spark, data_dir), f"{output}/ledger.parquet")
-    quality_rules.ablations(ledger, quality_rules.POLICIES[policy]).write.parquet(f"{output}/ablations.parquet")
+    quality_rules.ablations(ledger, after).write.parquet(f"{output}/ablations.parquet")
+    quality_rules.policy_changes(ledger, before, after).write.parquet(f"{output}/changes.parquet")
 
 
 @job(shingle_words={"type": int}, percent={"type": int, "help": "the least share of shingles in common"})

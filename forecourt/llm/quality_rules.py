@@ -1,7 +1,8 @@
 """Quality rules, evaluated once into a ledger of measurements and failure bits.
 
 Reading the texts is the costly step. Once the ledger is stored, applying another policy is one
-bitwise test per document, and the effect of every rule comes from one small aggregation.
+bitwise test per document, and the effect of every rule comes from one small aggregation. Each entry
+also records which rules it was tested by, so a rule added later is never taken as passed.
 """
 
 from __future__ import annotations
@@ -45,8 +46,10 @@ class Policy:
         return sum(BITS[rule] for rule in set(self.rules))
 
     def failures(self) -> Column:
-        """The failure bits of a ledger row that this policy cares about."""
-        return F.col("failure_bits").bitwiseAND(self.mask)
+        """The failure bits of a ledger row that this policy cares about. A row that lacks one fails the query."""
+        is_complete = F.col("evaluated_bits").bitwiseAND(self.mask) == self.mask
+        outdated = F.raise_error(f"the ledger is older than a rule of policy {self.version}; use complete_ledger")
+        return F.when(is_complete, F.col("failure_bits").bitwiseAND(self.mask)).otherwise(outdated)
 
 
 BASE = Policy("base-1", ("too_short", "repeated_passages"))
@@ -56,9 +59,9 @@ POLICIES = {policy.version: policy for policy in (BASE, MIXED_CONTENT, PROSE)}
 
 
 def build_ledger(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the measurements and ``failure_bits`` of every row, repeated ones and null ids included.
+    """``doc_id``, the measurements, ``evaluated_bits`` and ``failure_bits`` of every row.
 
-    A null or empty text measures 0 throughout and fails only ``too_short``.
+    Repeated rows and null ids are included. A null or empty text measures 0 throughout and fails only ``too_short``.
     """
     return _with_entry(docs.select("doc_id", "text")).drop("text")
 
@@ -70,6 +73,15 @@ def write_ledger(docs: DataFrame, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
+def complete_ledger(ledger: DataFrame) -> DataFrame:
+    """Evaluate the rules that an entry lacks from its stored measurements. Its other bits stay, and no text is read."""
+    lacking = (f"if(evaluated_bits & {bit} = 0 AND ({RULES[rule]}), {bit}L, 0L)" for rule, bit in BITS.items())
+    evaluated = F.col("evaluated_bits").bitwiseOR(sum(BITS.values()))
+    return ledger.withColumns(
+        {"failure_bits": F.expr(" | ".join(["failure_bits", *lacking])), "evaluated_bits": evaluated}
+    )
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
     """Add ``kept``, the names of the policy's ``failed_rules`` and the ``policy`` version to a ledger."""
     names = [F.when(F.col("failure_bits").bitwiseAND(BITS[rule]) != 0, rule) for rule in policy.rules]
@@ -104,6 +116,20 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE) -> DataFrame:
     )
 
 
+def policy_changes(ledger: DataFrame, before: Policy, after: Policy) -> DataFrame:
+    """What a change of policy would do: the ``docs`` and ``words`` by ``kept_before`` and ``kept_after``.
+
+    ``deciding_bits`` are the rules behind the changed verdicts, and 0 where both policies agree. An
+    empty ledger gives no rows.
+    """
+    verdicts = ledger.select("n_words", before.failures().alias("old"), after.failures().alias("new"))
+    return verdicts.groupBy(F.expr("old = 0").alias("kept_before"), F.expr("new = 0").alias("kept_after")).agg(
+        F.count("*").alias("docs"),
+        F.sum("n_words").alias("words"),
+        F.expr("bit_or(if(old = 0 OR new = 0, old | new, 0)) AS deciding_bits"),
+    )
+
+
 def _with_entry(rows: DataFrame) -> DataFrame:
-    bits = " | ".join(f"if({fails}, {BITS[rule]}L, 0L)" for rule, fails in RULES.items())
-    return with_fields(rows, measurements("text")).withColumn("failure_bits", F.expr(bits))
+    untested = dict.fromkeys(["evaluated_bits", "failure_bits"], F.lit(0).cast("long"))
+    return complete_ledger(with_fields(rows, measurements("text")).withColumns(untested))

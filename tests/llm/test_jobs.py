@@ -17,6 +17,7 @@ def run(line, output, data=None):
     ("line", "table", "rows"),
     [
         ("measure --policy base-1", "ablations", range(2, 3)),
+        ("measure --policy mixed-1 --against mixed-1", "changes", range(2, 3)),
         ("deduplicate --shingle-words 3 --percent 90", "documents", range(150, 190)),
         ("decontaminate --spans", "documents", range(200, 201)),
         ("find-licenses", "licenses", range(200, 201)),

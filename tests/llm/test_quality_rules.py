@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from forecourt.llm import queries
 from forecourt.llm.quality_rules import (
@@ -12,7 +14,9 @@ from forecourt.llm.quality_rules import (
     ablations,
     apply_policy,
     build_ledger,
+    complete_ledger,
     keep_passing,
+    policy_changes,
     write_ledger,
 )
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_texts, windows, with_clashing_columns, words_of
@@ -83,6 +87,29 @@ def test_ablations_equal_the_policy_without_each_rule(spark, tmp_path):
         assert (row.regained_docs, row.regained_words) == (len(regained), sum(len(text.split()) for text in regained))
 
 
+def test_a_rule_newer_than_the_ledger_is_never_taken_as_passed(spark, tmp_path):
+    ledger = write_ledger(corpus(spark, [text for text, _ in CASES]), str(tmp_path / "ledger"))
+    bits = ["evaluated_bits", "failure_bits"]
+    older = ledger.withColumns({name: F.col(name).bitwiseAND(BASE.mask) for name in bits})
+    assert values(apply_policy(older, BASE).filter("kept"), "doc_id") == [0, 3, 4, 6]
+    with pytest.raises(SparkRuntimeException, match="older than a rule"):
+        apply_policy(older, PROSE).collect()
+    assert values(complete_ledger(older), "doc_id", *bits) == values(ledger, "doc_id", *bits)
+    assert set(values(complete_ledger(ledger.withColumn("failure_bits", F.lit(0))), "failure_bits")) == {0}
+
+
+def test_a_change_of_policy_is_weighed_with_the_rules_behind_it(spark, tmp_path):
+    ledger = write_ledger(corpus(spark, [text for text, _ in CASES]), str(tmp_path / "ledger"))
+    changes = policy_changes(ledger, MIXED_CONTENT, Policy("quiet-1", ("too_short", "many_symbols", "mostly_capitals")))
+    assert values(changes, *changes.columns) == [
+        (False, False, 2, 29, 0),
+        (False, True, 2, 205, BITS["repeated_passages"] | BITS["repeated_lines"]),
+        (True, False, 2, 200, BITS["many_symbols"] | BITS["mostly_capitals"]),
+        (True, True, 1, 100, 0),
+    ]
+    assert policy_changes(ledger.limit(0), BASE, PROSE).count() == 0
+
+
 def test_filter_keeps_rows_as_they_are_in_one_pass_without_a_shuffle(spark):
     docs = with_clashing_columns(corpus(spark, [prose(0, 40)] * 3 + [None, "short"], [1, 1, None, 2, 3]))
     kept = keep_passing(docs)
