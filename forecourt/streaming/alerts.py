@@ -16,6 +16,8 @@ from forecourt.storage.tables import KeyedTable
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.runner import CorrectingJob
 
+_FIRST_LOOK_BACK_DAYS = 8
+
 
 class NewListings(CorrectingJob):
     """Passes an advert on a day if it was not seen on the seven days before. Every sighting refreshes the memory."""
@@ -67,7 +69,9 @@ class PriceChanges(CorrectingJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.last_prices = KeyedTable(warehouse.folder / f"{self.name}_last", self.history_schema, self.scope)
+        # With each advert's last price goes the number of the day on which it had its first.
+        last_price = layout("listing_id changed_at price since_day", changed_at=TIME, price=LONG, since_day=LONG)
+        self.last_prices = KeyedTable(warehouse.folder / f"{self.name}_last", last_price, self.scope)
 
     def prepare(self, sink: DataFrame) -> DataFrame:
         priced = sink.filter(is_filled("listing_id")).withColumn("price", positive_amount("price"))
@@ -84,14 +88,13 @@ class PriceChanges(CorrectingJob):
         known = join_lookup(self.last_prices.read(), touched, self.scope, "inner")
         known, late_adverts = materialize_measured(known, F.count_if(self.is_affected()))
         prices = events.union(known.select(*events.columns))
-        if not late_adverts:
-            return prices
-        late = known.filter(self.is_affected()).select(*self.scope)
-        return prices.union(join_lookup(self.history.table.read(), late, self.scope, "left_semi"))
+        return prices.union(self._recent_history(known.filter(self.is_affected()))) if late_adverts else prices
 
     def remember(self, events: DataFrame) -> None:
         known = join_lookup(self.last_prices.read(), events.select(*self.scope).distinct(), self.scope, "left_semi")
-        self.last_prices.upsert(best_per_key(events.union(known), self.scope, ["changed_at", -F.col("price")]))
+        prices = events.withColumn("since_day", self.history.day_number).union(known)
+        last = best_per_key(prices, self.scope, ["changed_at", -F.col("price")], earliest=F.min("since_day"))
+        self.last_prices.upsert(last.withColumn("since_day", F.col("earliest")))
         super().remember(events)
 
     def derive(self, history: DataFrame) -> DataFrame:
@@ -106,3 +109,18 @@ class PriceChanges(CorrectingJob):
         return linked.filter("price <> previous.price").selectExpr(
             *self.keys, "previous.changed_at AS previous_at", "previous.price AS old_price", "price AS new_price"
         )
+
+    def _recent_history(self, late: DataFrame) -> DataFrame:
+        """The history of the ``late`` adverts, at least from their last day with a price before the late ones.
+
+        The search looks back twice as far each time, until every advert that has such a day has found it.
+        """
+        days = F.min("since_day"), F.min("first_day"), F.max(self.history.day_number)
+        oldest, first, last, with_earlier_day = late.agg(*days, F.expr("count_if(since_day < first_day)")).first()
+        adverts, days_back = late.select(*self.scope, "first_day"), _FIRST_LOOK_BACK_DAYS
+        while True:
+            prices = join_lookup(self.history.read([(first - days_back, last)]), adverts, self.scope, "inner")
+            found = prices.filter(self.history.day_number < F.col("first_day")).select(*self.scope).distinct()
+            if first - days_back <= oldest or found.count() == with_earlier_day:
+                return prices.drop("first_day")
+            days_back *= 2

@@ -136,6 +136,25 @@ def test_rows_in_order_leave_old_history_closed(spark, warehouse, job, rows):
     assert job.result().count() == rows
 
 
+def test_late_prices_open_history_only_back_to_the_price_before_them(spark, warehouse):
+    job = PriceChanges(warehouse)
+
+    def deliver(batch_no, *sightings):
+        rows = [
+            {"listing_id": advert, "extracted_date": datetime(year, month, 1), "price": str(price)}
+            for advert, year, month, price in sightings
+        ]
+        job.store(job.prepare(frame(spark, schemas.DAILY_SINK, rows)), batch_no)
+
+    deliver(0, ("a", 2023, 1, 90))
+    for file in Path(job.history.table.folder.path).rglob("*.parquet"):
+        file.write_text("made up for the test: this is not Parquet")
+    deliver(1, ("a", 2025, 1, 80), ("a", 2025, 3, 60), ("b", 2025, 3, 10))
+    deliver(2, ("a", 2025, 2, 70), ("b", 2025, 2, 20))
+    changes = [("a", 70, 60), ("a", 80, 70), ("a", 90, 80), ("b", 20, 10)]
+    assert values(job.result(), "listing_id", "old_price", "new_price") == changes
+
+
 def test_history_of_a_day_is_merged_as_it_piles_up(spark, warehouse):
     history = EventHistory(warehouse.folder / "history", schemas.layout("id", id=schemas.LONG), "id div 100")
     for batch_no in range(9):
