@@ -57,10 +57,13 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One of the `TABLES` that is only appended to, as a stream of the files that arrive in it."""
+    """One of the `TABLES` that is only appended to, as a stream of the files that arrive in it.
+
+    A real lake gives the files' names in place of their rows, as each may store its own types.
+    """
     is_in_dataset = Folder(spark, f"{data_dir}/{name}.parquet").exists()
     if name == "lake_listings" and not is_in_dataset:
-        return Lake(spark, data_dir).stream_listings(files_per_batch)
+        return Lake(spark, data_dir).stream_files(files_per_batch)
     reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -32,6 +32,7 @@ from forecourt.storage.scratch import scratch_folder
 PREFIX = "raw/listings/"
 LISTINGS_WITH_PARTS = StructType([*schemas.LAKE_LISTINGS, *schemas.layout("part uri")])
 
+_BINARY_FILES = "path string, modificationTime timestamp_ltz, length long, content binary"
 # `Lake.read_csv_files` takes a file as one value, so the files written here stay small.
 _RECORDS_PER_CSV_FILE = 5000
 _CSV_OPTIONS = {
@@ -102,13 +103,14 @@ class Lake:
         scans = (self._scan(parts, is_readable=layout is not None) for layout, parts in files_by_layout.items())
         return reduce(DataFrame.union, scans, no_rows(self.spark, LISTINGS_WITH_PARTS))
 
-    def stream_listings(self, files_per_batch: int | None = None) -> DataFrame:
-        """`read_listings` as a stream of the files that land, which have to store their fields as text."""
-        # A file that has gone by the time it is read was replaced, and its successor follows.
+    def stream_files(self, files_per_batch: int | None = None) -> DataFrame:
+        """`list_files` as a stream of the files that land, with the ``lake_root`` from which to read them."""
+        # A file that has gone by the time it is looked at was replaced, and its successor follows.
         reader = self.spark.readStream.options(ignoreMissingFiles=True, **_discovery(".parquet"))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._as_listings(reader.schema(schemas.RAW_LISTING).parquet(self.drops.path))
+        files = reader.load(self.drops.path, "binaryFile", _BINARY_FILES)
+        return files.select(*self._origin(".parquet"), F.lit(self.root.path).alias("lake_root"))
 
     def read_csv_files(self) -> DataFrame:
         """One row per CSV file with its whole text, with the columns of ``csv_drops``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.plans.loading.ledger import lake_arrivals
+from forecourt.plans.loading.ledger import Arrivals, find_arrivals, lake_arrivals
 from forecourt.plans.loading.staging import (
     IS_ACCEPTED,
     IS_DROPPED,
@@ -17,7 +17,7 @@ from forecourt.plans.loading.staging import (
     fit_lake_rows,
     loaded_files,
 )
-from forecourt.sources.lake import is_lake_file
+from forecourt.sources.lake import Lake, is_lake_file
 from forecourt.storage.tables import PartitionedTable
 from forecourt.storage.warehouse import Warehouse
 from forecourt.streaming.runner import StreamJob
@@ -30,7 +30,8 @@ class LakeIngest(StreamJob):
     """Appends each micro-batch of lake rows to staging, stamped with the time in UTC, and tallies each file.
 
     It shares its ledger with the batch load, so either skips what the other has, and a drop that is
-    landed again replaces its earlier rows.
+    landed again replaces its earlier rows. The stream brings a table's rows, or a real lake's
+    `Lake.stream_files`, which are then read in whatever types they store.
     """
 
     name = "lake_ingest"
@@ -51,7 +52,7 @@ class LakeIngest(StreamJob):
             return
         # From a table, a drop's rows can come in any number of micro-batches; the checkpoint tells those apart.
         ledger = loaded_files(self.warehouse).filter(f"part IS NOT NULL OR batch_id NOT LIKE '{_BATCH_PREFIX}%'")
-        if new := lake_arrivals(rows, ledger):
+        if new := _arrivals(rows, ledger):
             fitted = fit_lake_rows(new.rows, datetime.now(timezone.utc))
             counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in _TALLIES.items())
             tallies = fitted.groupBy("file_path", "source_id").agg(*counts)
@@ -62,3 +63,10 @@ class LakeIngest(StreamJob):
         complete = self.tallies.read(self.warehouse.staging.partitions(), labelled=True)
         current = complete.join(loaded_files(self.warehouse), ["batch_id", "source_id"], "left_semi")
         return current.groupBy("file_path").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
+def _arrivals(batch: DataFrame, ledger: DataFrame) -> Arrivals | None:
+    if "lake_root" not in batch.columns:
+        return lake_arrivals(batch, ledger)
+    file = batch.select("lake_root").first()
+    return find_arrivals(batch, Lake(batch.sparkSession, file.lake_root).read_listings, ledger) if file else None

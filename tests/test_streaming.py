@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import DoubleType
 
 from forecourt import schemas
 from forecourt.plans.loading.staging import load_lake
@@ -103,19 +104,29 @@ def test_stream_and_batch_load_share_a_lake_without_doubling_files(lake, warehou
     add_file("1")
     load_lake(lake.read_listings(), warehouse, datetime(2025, 1, 1))
     add_file("2")
-    tallies = LakeIngest(warehouse).catch_up(lake.stream_listings())
+    tallies = LakeIngest(warehouse).catch_up(lake.stream_files())
     add_file("3")
     load_lake(lake.read_listings(), warehouse, datetime(2025, 1, 2))
     assert values(tallies, "file_path", "loaded") == [("raw/listings/myvi_2.parquet", 1)]
     assert values(warehouse.staging.read(), "price") == ["1", "2", "3"]
 
 
+def test_stream_loads_drops_that_store_different_types(spark, lake, warehouse):
+    drops = [(schemas.TEXT, ["1"]), (schemas.LONG, [2]), (DoubleType(), [3.5, None])]
+    for number, (kind, prices) in enumerate(drops):
+        stored = schemas.layout("listing_id model state url image price", image=schemas.LINKS, price=kind)
+        write_file(Path(lake.drops.path, f"myvi_{number}.parquet"), stored, [LOADABLE | {"price": p} for p in prices])
+    tallies = LakeIngest(warehouse).catch_up(stream_table(spark, lake.root.path, "lake_listings"))
+    assert values(tallies, "loaded", "refused") == [(1, 0), (1, 0), (1, 1)]
+    assert values(warehouse.staging.read(), "price") == ["1", "2", "3.5"]
+
+
 def test_drop_landed_again_replaces_its_rows_also_across_micro_batches(spark, lake, warehouse):
     land(lake, myvi=["1", "2"])
-    LakeIngest(warehouse).catch_up(lake.stream_listings())
+    LakeIngest(warehouse).catch_up(lake.stream_files())
     parts = lake_rows(spark, myvi=["1", "2", "3"]).select(*schemas.RAW_LISTING.names).coalesce(1)
     publish(parts, lake.drops / "myvi.parquet", maxRecordsPerFile=2)
-    tallies = LakeIngest(warehouse).catch_up(lake.stream_listings(files_per_batch=1))
+    tallies = LakeIngest(warehouse).catch_up(lake.stream_files(files_per_batch=1))
     assert values(tallies, "file_path", "loaded") == [("raw/listings/myvi.parquet", 3)]
     assert load_lake(lake, warehouse, datetime(2025, 1, 1)) == 0
     assert values(warehouse.staging.read(), "price") == ["1", "2", "3"]
