@@ -23,7 +23,7 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules)
     model = model or fit_url_model(ruled.select("url", (F.col("verdict") == ALLOW).alias("accepted")))
-    scored = ruled.withColumn("log_ratio", model.log_ratio(F.col("url")))
+    scored = model.with_log_ratio(ruled)
     scored = scored.withColumn("allow_probability", model.probability(F.col("log_ratio")))
     by_model = F.when(F.col("allow_probability") >= min_probability, ALLOW).otherwise(BLOCK)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))

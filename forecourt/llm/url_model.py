@@ -1,8 +1,8 @@
 """Character language models of accepted and of rejected URLs, and their calibrated likelihood ratio.
 
-Both are Markov models of variable order. A context is kept if it precedes a set share of all
-characters counted; otherwise its longest kept suffix stands in. That bounds the models' size for any
-number of URLs while every URL is counted. Orders are blended by Witten-Bell smoothing.
+Both are Markov models whose orders are blended by Witten-Bell smoothing. Every context that was seen
+is kept, however rare, in a table that grows with the examples. URLs are scored by joining their
+*grams*, each a symbol with the context before it, to that table.
 """
 
 from __future__ import annotations
@@ -11,77 +11,99 @@ import string
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import flat_bytes, offsets_of, ranges
-from forecourt.llm.frames import store
-from forecourt.llm.tasks import block_function
+from forecourt.llm.frames import store, unused_name
 
 MAX_ORDER = 7
 
 _START, _END, _OTHER = "\x02", "\x03", " "
 _ALPHABET = _END + _OTHER + "0" + string.ascii_lowercase + string.punctuation
-_SYMBOL_OF_BYTE = np.array([max(_ALPHABET.find(chr(byte)), 0) for byte in range(128)])
+_SIDES = ("accepted", "rejected")
 _CALIBRATION_FOLDS = 5
+# The alphabet allows only a few thousand contexts up to this length, so they can always be broadcast.
+_SHORT_CONTEXT = 2
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``log_ratios[i, symbol]`` is the log of P(accepted model) / P(rejected model) after ``contexts[i]``.
+    """``contexts`` maps, per ``context``, the symbols after it to their counts in ``accepted`` and ``rejected`` URLs.
 
-    Contexts are their bytes read as one number, in ascending order. ``slope`` and ``intercept`` turn
-    a URL's mean log ratio into the log-odds that it is accepted.
+    ``slope`` and ``intercept`` turn a URL's mean log ratio into the log-odds that it is accepted.
+    Scoring broadcasts the most frequent grams, at most ``broadcast_grams``, and joins the others by a
+    shuffle, which so has no hot key. That number has no effect on any score.
     """
 
     order: int
-    contexts: np.ndarray
-    log_ratios: np.ndarray
+    contexts: DataFrame
+    broadcast_grams: int
     slope: float = 1.0
     intercept: float = 0.0
 
-    def log_ratio(self, url: Column) -> Column:
-        """The difference of the two log-likelihoods per character, the end included. Null scores like empty."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
-        return block_function(lambda urls: shared.value._mean_log_ratios(urls), "double")(_symbols(url, self.order))
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_ratio``: the difference of the two log-likelihoods of ``url`` per character, the end included.
+
+        Null scores like empty.
+        """
+        symbols = _symbols(F.col("url"), self.order)
+        urls = rows.select(symbols.alias("symbols")).distinct().withColumn("digest", _digest(F.col("symbols")))
+        key, ratio = unused_name(rows, "digest"), unused_name(rows, "ratio")
+        # Stored, the scores meet the rows in a plain join, where adaptive execution can split a hot URL.
+        scores = store(self._mean_log_ratios(store(urls, "urls")), "url-scores").toDF(key, ratio)
+        scored = rows.withColumn(key, _digest(symbols)).join(scores, key, "left")
+        return scored.withColumn("log_ratio", F.col(ratio)).drop(key, ratio)
 
     def probability(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-(self.slope * log_ratio + self.intercept)))
 
-    def _mean_log_ratios(self, padded: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(padded)
-        lengths = np.diff(offsets) - self.order
-        positions = ranges(offsets[:-1] + self.order, lengths)
-        context, rows = np.zeros(len(positions), np.int64), np.zeros(len(positions), np.int64)
-        for back in range(1, self.order + 1):
-            context |= data[positions - back].astype(np.int64) << 8 * (back - 1)
-            nearest = np.searchsorted(self.contexts, context, "right") - 1
-            rows = np.where(self.contexts[nearest] == context, nearest, rows)
-        ratios = self.log_ratios[rows, _SYMBOL_OF_BYTE[data[positions]]].astype(np.float64)
-        return pa.array(np.add.reduceat(ratios, offsets_of(lengths)[:-1]) / lengths)
-
-
-def fit_url_model(examples: DataFrame, order: int = 5, contexts_per_order: int = 20_000) -> UrlModel:
+    def _mean_log_ratios(self, urls: DataFrame) -> DataFrame:
+        steps = urls.select("digest", _grams(F.col("symbols"), self.order))
+        ratios = store(self._gram_ratios(steps.groupBy("gram").agg(F.count("*").alias("uses"))), "url-ratios")
+        (characters,) = ratios.agg(F.expr("nvl(sum(uses), 0)")).first()
+        is_frequent = F.col("uses") * float(self.broadcast_grams) >= characters
+        frequent = F.broadcast(ratios.filter(is_frequent))
+        others = steps.join(frequent, "gram", "anti").join(ratios.filter(~is_frequent), "gram")
+        # Decimals add up to the same sum in any order.
+        mean = F.sum(F.col("ratio").cast("decimal(18, 12)")).cast("double") / F.count("*")
+        return steps.join(frequent, "gram").unionByName(others).groupBy("digest").agg(mean.alias("ratio"))
+
+    def _gram_ratios(self, grams: DataFrame) -> DataFrame:
+        """Add ``ratio``: the log of P(accepted model) / P(rejected model) for the last symbol of each ``gram``."""
+        chances = grams.withColumns({f"{side}_chance": F.lit(1 / len(_ALPHABET)) for side in _SIDES})
+        for length in range(self.order + 1):
+            known = self.contexts.filter(F.length("context") == length)
+            chances = (
+                chances.withColumn("context", _context(self.order, length))
+                .join(F.broadcast(known) if length <= _SHORT_CONTEXT else known, "context", "left")
+                .select(*grams.columns, *(_smoothed(side) for side in _SIDES))
+            )
+        return chances.select(*grams.columns, (F.log("accepted_chance") - F.log("rejected_chance")).alias("ratio"))
+
+
+def fit_url_model(examples: DataFrame, order: int = 5, broadcast_grams: int = 20_000) -> UrlModel:
     """Learn from all rows of ``url`` and the boolean ``accepted``; rows with a null in either are ignored.
 
     A fifth of the URLs, chosen by hash, calibrate the ratio by logistic regression, and the others are
     counted, repeats included. If either kind has none to count, every URL gets the ratio 0 and the
-    probability 0.5; if either has none to calibrate with, the ratio is taken as the log-odds.
+    probability 0.5; if either has none to calibrate with, the ratio is taken as the log-odds. The
+    counts are an intermediate table, so the model lasts as long as the application.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie in 0 to {MAX_ORDER}")
     examples = examples.select("url", "accepted").dropna()
     calibrates = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_FOLDS)) == 0
-    counts = _frequent_contexts(examples.filter(~calibrates), order, contexts_per_order).toArrow()
-    model = _smoothed(counts, order)
+    contexts = store(_count_contexts(examples.filter(~calibrates), order), "url-contexts")
+    if contexts.filter("context = '' AND size(accepted) > 0 AND size(rejected) > 0").isEmpty():
+        return UrlModel(order, contexts.limit(0), broadcast_grams)
+    model = UrlModel(order, contexts, broadcast_grams)
 
-    ratios = examples.filter(calibrates).select("accepted", model.log_ratio(F.col("url")).alias("ratio"))
+    ratios = model.with_log_ratio(examples.filter(calibrates))
     # A mean log ratio has a range of some tens, so its hundredths make a small histogram.
-    histogram = ratios.groupBy("accepted", F.round("ratio", 2).alias("ratio")).count().toArrow()
+    histogram = ratios.groupBy("accepted", F.round("log_ratio", 2).alias("ratio")).count().toArrow()
     histogram = histogram.sort_by([("accepted", "ascending"), ("ratio", "ascending")])
     slope, intercept = _calibration(*(histogram[name].to_numpy() for name in ("ratio", "accepted", "count")))
-    return replace(model, slope=slope, intercept=intercept) if model.log_ratios.any() else model
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def _symbols(url: Column, order: int) -> Column:
@@ -91,47 +113,40 @@ def _symbols(url: Column, order: int) -> Column:
     return F.concat(F.lit(_START * order), folded, F.lit(_END))
 
 
-def _frequent_contexts(examples: DataFrame, order: int, contexts_per_order: int) -> DataFrame:
-    """How often each ``symbol`` follows each kept ``context`` in ``accepted`` and in ``rejected`` URLs."""
-    overlapping = F.lit(f"(?=(.{{{order + 1}}}))")
-    window = F.explode(F.regexp_extract_all(_symbols(F.col("url"), order), overlapping, 1)).alias("gram")
-    totals = F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
-    grams = store(examples.select("accepted", window).groupBy("gram").agg(*totals), "url-grams")
-    (characters,) = grams.agg(F.expr("nvl(sum(accepted + rejected), 0)")).first()
+def _digest(symbols: Column) -> Column:
+    """A key of fixed size, so that a long URL is not repeated beside each of its grams."""
+    return F.unhex(F.sha2(symbols, 256))
+
+
+def _grams(symbols: Column, order: int) -> Column:
+    return F.explode(F.regexp_extract_all(symbols, F.lit(f"(?=(.{{{order + 1}}}))"), 1)).alias("gram")
 
-    suffixes = F.array(*(F.substring("gram", order - length + 1, length) for length in range(order + 1)))
+
+def _context(order: int, length: int) -> Column:
+    """The ``length`` symbols before the last one of ``gram``."""
+    return F.substring("gram", order - length + 1, length)
+
+
+def _count_contexts(examples: DataFrame, order: int) -> DataFrame:
+    """How often each symbol follows each ``context`` in ``accepted`` and in ``rejected`` URLs."""
+    totals = F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected")
+    grams = examples.select("accepted", _grams(_symbols(F.col("url"), order), order)).groupBy("gram").agg(*totals)
+    suffixes = F.array(*(_context(order, length) for length in range(order + 1)))
     cells = (
-        grams.select(F.explode(suffixes).alias("context"), F.expr("ascii(right(gram, 1)) AS symbol"), "*")
+        grams.select(F.explode(suffixes).alias("context"), F.expr("ascii(right(gram, 1)) AS symbol"), *_SIDES)
         .groupBy("context", "symbol")
-        .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+        .agg(*(F.sum(side).alias(side) for side in _SIDES))
     )
-    followers = F.collect_list(F.struct("symbol", "accepted", "rejected")).alias("followers")
-    contexts = cells.groupBy("context").agg(followers, F.expr("sum(accepted + rejected) AS uses"))
-    frequent = contexts.filter(F.col("uses") >= characters / contexts_per_order)
-    return frequent.selectExpr("bigint(conv('0' || hex(context), 16, 10)) AS context", "inline(followers)")
-
-
-def _smoothed(counts: pa.Table, order: int) -> UrlModel:
-    accepted, rejected = counts["accepted"].to_numpy(), counts["rejected"].to_numpy()
-    if not (accepted.any() and rejected.any()):
-        return UrlModel(order, np.zeros(1, np.int64), np.zeros((1, len(_ALPHABET)), np.float32))
-    contexts, rows = np.unique(counts["context"].to_numpy(), return_inverse=True)
-    cells = rows, _SYMBOL_OF_BYTE[counts["symbol"].to_numpy()]
-    log_ratios = _log_chances(contexts, cells, accepted, order) - _log_chances(contexts, cells, rejected, order)
-    return UrlModel(order, contexts, log_ratios)
+    followers = {side: F.collect_list(F.when(F.col(side) > 0, F.struct("symbol", side))) for side in _SIDES}
+    return cells.groupBy("context").agg(*(F.map_from_entries(followers[side]).alias(side) for side in _SIDES))
 
 
-def _log_chances(contexts: np.ndarray, cells: tuple[np.ndarray, ...], counts: np.ndarray, order: int) -> np.ndarray:
+def _smoothed(side: str) -> Column:
     """A context leans on its suffix the more, the more different symbols have followed it."""
-    table = np.zeros((len(contexts), len(_ALPHABET)))
-    table[cells] = counts
-    for length in range(order + 1):
-        rows = slice(*np.searchsorted(contexts, [256**length // 256, 256**length]))
-        suffixes = np.searchsorted(contexts, contexts[rows] % 256 ** max(length - 1, 0))
-        shorter = table[suffixes] if length else 1 / len(_ALPHABET)
-        kinds = np.maximum(np.count_nonzero(table[rows], axis=1, keepdims=True), 1)
-        table[rows] = (table[rows] + kinds * shorter) / (table[rows].sum(axis=1, keepdims=True) + kinds)
-    return np.log(table).astype(np.float32)
+    count = F.expr(f"nvl(try_element_at({side}, ascii(right(gram, 1))), 0)")
+    total = F.expr(f"nvl(aggregate(map_values({side}), 0L, (total, count) -> total + count), 0)")
+    kinds = F.greatest(F.size(side), F.lit(1))
+    return ((count + kinds * F.col(f"{side}_chance")) / (total + kinds)).alias(f"{side}_chance")
 
 
 def _calibration(ratios: np.ndarray, accepted: np.ndarray, counts: np.ndarray) -> tuple[float, float]:

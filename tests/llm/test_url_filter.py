@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,8 +66,18 @@ def test_the_model_carries_the_rules_over_to_other_hosts(spark):
     assert values(judged, "page_id", "verdict") == [(seed, BLOCK if seed % 2 else ALLOW) for seed in range(600, 800)]
 
 
-@pytest.mark.parametrize("contexts_per_order", [30, 100_000])
-def test_ratios_equal_witten_bell_smoothing_by_hand(spark, contexts_per_order):
+def test_rare_sites_are_remembered_beside_very_common_ones(spark):
+    # Made up for the test: small sites that only their whole names tell apart, among 60,000 pages of two others.
+    sites = {"".join(name): BLOCK if name.count("x") % 2 else ALLOW for name in product("xy", repeat=5)}
+    urls = [f"http://common.{verdict}/{page}" for verdict in (ALLOW, BLOCK) for page in range(30_000)]
+    urls += [f"http://{site}.{verdict}/{page}" for site, verdict in sites.items() for page in range(12)]
+    urls += [f"http://{site}." for site in sites]
+    judged = judge_urls(pages(spark, urls), {"allow/": ALLOW, "block/": BLOCK}).filter("rule IS NULL")
+    assert {host.rstrip("."): verdict for host, verdict in values(judged, "host", "verdict")} == sites
+
+
+@pytest.mark.parametrize("broadcast_grams", [0, 30, 300, 100_000])
+def test_ratios_equal_witten_bell_smoothing_by_hand(spark, broadcast_grams):
     examples = pages(spark, [address(seed, "example") for seed in range(60)])
     examples = examples.selectExpr("url", "page_id % 2 = 0 AS accepted")
 
@@ -74,24 +85,23 @@ def test_ratios_equal_witten_bell_smoothing_by_hand(spark, contexts_per_order):
         text = "\x02" * 3 + re.sub(r"\d", "0", url.lower()) + "\x03"
         return [([text[at - back : at] for back in range(4)], text[at]) for at in range(3, len(text))]
 
-    followers, uses = defaultdict(Counter), Counter()
+    followers = defaultdict(Counter)
     for url, accepted in examples.filter("pmod(xxhash64(url), 5) != 0").collect():
         for contexts, symbol in steps(url):
-            uses.update(contexts)
             for context in contexts:
                 followers[accepted, context][symbol] += 1
 
     def log_chance(accepted, contexts, symbol):
         chance = 1 / 61
         for context in contexts:
-            if (seen := followers[accepted, context]) and uses[context] * contexts_per_order >= uses[""]:
+            if seen := followers[accepted, context]:
                 chance = (seen[symbol] + len(seen) * chance) / (seen.total() + len(seen))
         return math.log(chance)
 
-    model = fit_url_model(examples, 3, contexts_per_order)
-    assert len(model.contexts) <= 1 + 3 * contexts_per_order
+    model = fit_url_model(examples, 3, broadcast_grams)
+    assert by_id(model.contexts, "context").keys() == {context for _, context in followers}
     unseen = pages(spark, ["", "HTTP://X.ORG/~7", address(100, "test"), address(101, "test")])
-    for url, ratio in unseen.select("url", model.log_ratio(F.col("url"))).collect():
+    for url, ratio in model.with_log_ratio(unseen).select("url", "log_ratio").collect():
         differences = [log_chance(True, *step) - log_chance(False, *step) for step in steps(url)]
         assert ratio == pytest.approx(sum(differences) / len(differences), abs=1e-5)
 
