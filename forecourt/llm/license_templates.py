@@ -110,7 +110,7 @@ _LONG_FORMS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
-# Pairs of licence and wording. A long form's first paragraph, its grant, also finds it inside a longer text.
+# Pairs of licence and wording. A long form's first paragraph, its grant, finds it where only that is quoted.
 COMMON_TEMPLATES = (
     *((license_id, f"{lead} {name}") for license_id, names in _NAMES.items() for name in names for lead in _LEADS),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),

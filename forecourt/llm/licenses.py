@@ -1,7 +1,8 @@
 """Finding licence wording by the Dice coefficient over word bigrams, with Spark's own functions only.
 
 A licence can be a whole document or a line in one, so the *passages* compared with the templates
-are each text as a whole, its paragraphs, its lines and its sentences.
+are all runs of consecutive sentences. A line break ends a sentence too, so that the whole text and
+every run of lines or paragraphs are among them.
 
 With bigram sets A and T, the coefficient 2|A ∩ T| / (|A| + |T|) can reach d only if the overlap,
 and so each size, is at least d / (2 - d) of either size. That bound prunes twice without losing a
@@ -13,16 +14,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.llm.frames import store
 from forecourt.llm.license_templates import COMMON_TEMPLATES
 from forecourt.operators.columns import literal_rows
 from forecourt.schemas import INT, layout
 
 MAX_TEMPLATE_CHARS = 16_000_000
 
-_PASSAGE_ENDS = {"paragraph": r"\n[^\p{L}\p{N}\n]*+\n", "line": r"\n", "sentence": r"[.!?]\s|\n"}
+_SENTENCE_END = r"[.!?]\s|\n"
 
 
 def scan_licenses(
@@ -46,10 +48,11 @@ def scan_licenses(
 def license_matches(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = COMMON_TEMPLATES, min_percent: int = 80
 ) -> DataFrame:
-    """``doc_id``, ``n_bigrams``, ``license_id`` and ``dice`` for each distinct passage with its closest template.
+    """``doc_id``, ``n_bigrams``, ``license_id`` and ``dice`` of each wording found, without repeats.
 
     ``templates`` are pairs of licence and wording, of at most `MAX_TEMPLATE_CHARS` in all. Passages
-    whose best coefficient is below ``min_percent`` are left out.
+    whose best coefficient is below ``min_percent`` are left out. Overlapping passages that match alike
+    templates are one wording, so the first clauses of a licence do not also count as a shorter licence.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie in 1 to 100")
@@ -58,23 +61,12 @@ def license_matches(
     anchors = [row.bigram for row in index.filter(is_anchor).select("bigram").distinct().collect()]
     text = F.col("text")
     suspects = docs.select("doc_id", "text").filter(F.exists(word_bigrams(text), lambda bigram: bigram.isin(anchors)))
+    suspects = store(suspects.withColumn("text_id", F.monotonically_increasing_id()), "license-suspects")
 
-    every_passage = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS.values())))
-    bigram_sets = F.transform(every_passage, lambda passage: F.array_distinct(word_bigrams(passage)))
-    passages = suspects.select("doc_id", F.explode(bigram_sets).alias("bigrams"))
-    passages = passages.selectExpr("doc_id", "xxhash64(bigrams) AS passage", "size(bigrams) AS n_bigrams", "bigrams")
-    sizes = F.col("n_bigrams"), F.col("template_size")
-    overlaps = (
-        passages.select("doc_id", "passage", "n_bigrams", F.explode("bigrams").alias("bigram"))
-        .join(F.broadcast(index), "bigram")
-        .filter(_is_enough(F.least(*sizes), F.greatest(*sizes), min_percent))
-        .groupBy("doc_id", "passage", "n_bigrams", "template", "template_size", "license_id")
-        .agg(F.count_distinct("place").alias("shared"))
-        .filter(f"200 * shared >= {min_percent}L * (n_bigrams + template_size)")
-        .withColumn("dice", F.expr("2 * shared / (n_bigrams + template_size)"))
-    )
-    closest = F.expr("min(struct(-dice, license_id)).license_id AS license_id"), F.max("dice").alias("dice")
-    return overlaps.groupBy("doc_id", "passage", "n_bigrams").agg(*closest).drop("passage")
+    # All further steps work within a text, so the texts are shuffled once and their bigrams never.
+    bigrams = _placed_bigrams(suspects.repartition("text_id"))
+    passages = _close_passages(bigrams, _passage_starts(bigrams, index, min_percent), index, min_percent)
+    return _wordings(passages.join(F.broadcast(_alike_templates(index, min_percent)), "template")).distinct()
 
 
 def word_bigrams(text: Column) -> Column:
@@ -89,6 +81,116 @@ def _is_enough(overlap: Column, size: Column, min_percent: int) -> Column:
     return overlap.cast("long") * (200 - min_percent) >= size.cast("long") * min_percent
 
 
+def _placed_bigrams(texts: DataFrame) -> DataFrame:
+    """Every ``bigram`` with the numbers of the sentences in which it ``opens`` and ``closes``.
+
+    ``before`` is the sentence in which the same bigram last opened, or -1, and ``seen`` is the number
+    of distinct bigrams in the text so far.
+    """
+    word_counts = F.transform(
+        F.split(F.lower("text"), _SENTENCE_END), lambda sentence: F.regexp_count(sentence, F.lit(r"[\p{L}\p{N}]+"))
+    )
+    sentence_of_word = F.flatten(F.transform(word_counts, lambda words, sentence: F.array_repeat(sentence, words)))
+    bigrams = (
+        texts.withColumns({"bigram": word_bigrams(F.col("text")), "opens": sentence_of_word})
+        .withColumn("closes", F.slice("opens", 2, F.size("opens")))
+        .select("doc_id", "text_id", F.posexplode(F.arrays_zip("bigram", "opens", "closes")))
+        .select("doc_id", "text_id", "pos", "col.*")
+        .filter("bigram IS NOT NULL")
+    )
+    before = F.lag("opens", 1, -1).over(Window.partitionBy("text_id", "bigram").orderBy("pos"))
+    seen = F.count_if(F.col("before") < 0).over(Window.partitionBy("text_id").orderBy("pos"))
+    return bigrams.withColumn("before", before).withColumn("seen", seen)
+
+
+def _passage_starts(bigrams: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
+    """The sentences that have a bigram of a template, and enough more of them within its size bound.
+
+    A passage from another sentence is no match, or as close without that sentence. One from ``start``
+    has at most ``longest`` distinct bigrams, and so ends before ``seen`` has grown to ``reach``.
+    """
+    size = F.col("template_size").cast("long")
+    fewest = F.ceil(size * min_percent / (200 - min_percent)).cast("int")
+    longest = F.floor(size * (200 - min_percent) / min_percent)
+    dense = F.filter("hits", lambda hit, number: F.get("hits", number + fewest - 1)["seen"] - hit["seen"] < longest)
+    return (
+        bigrams.join(F.broadcast(index), "bigram")
+        .groupBy("text_id", "template", "template_size")
+        .agg(F.expr("sort_array(collect_list(struct(seen, opens))) AS hits"), F.expr("count_if(before < 0) AS shared"))
+        .filter(_is_enough(F.col("shared"), size, min_percent))
+        .select("text_id", longest.alias("longest"), F.inline(dense))
+        .groupBy("text_id", F.col("opens").alias("start"))
+        .agg(F.max("longest").alias("longest"), F.expr("max(seen) + max(longest) + 1 AS reach"))
+    )
+
+
+def _close_passages(bigrams: DataFrame, starts: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
+    """The passages from sentence ``start`` to ``end`` that match, each with its closest template.
+
+    A bigram counts where it first occurs after a start, so running totals give the sizes and overlaps for
+    all ends at once. ``support`` is the number of shared bigrams less those that only one side has.
+    """
+    so_far = Window.partitionBy("text_id", "start").orderBy("end")
+    of_template_so_far = Window.partitionBy("text_id", "start", "template").orderBy("end")
+    passage = "doc_id", "text_id", "start", "end", "n_bigrams"
+    return (
+        bigrams.join(starts.hint("merge"), "text_id")
+        .filter("before < start AND start <= opens AND seen <= reach")
+        .withColumnRenamed("closes", "end")
+        .withColumn("n_bigrams", F.count("*").over(so_far).cast("int"))
+        .filter("n_bigrams <= longest")
+        .join(F.broadcast(index), "bigram")
+        .filter(_is_enough(F.col("template_size"), F.col("n_bigrams"), min_percent))
+        .groupBy(*passage, "template", "template_size", "license_id")
+        .count()
+        .withColumn("shared", F.sum("count").over(of_template_so_far))
+        .filter(f"200 * shared >= {min_percent}L * (n_bigrams + template_size)")
+        .withColumn("dice", F.expr("2 * shared / (n_bigrams + template_size)"))
+        .withColumn("support", F.expr("3 * shared - n_bigrams - template_size"))
+        .groupBy(*passage)
+        .agg(F.expr("min(struct(-dice, license_id, template, dice, support)) AS closest"))
+        .select(*passage, "closest.license_id", "closest.template", "closest.dice", "closest.support")
+    )
+
+
+def _alike_templates(index: DataFrame, min_percent: int) -> DataFrame:
+    """Per ``template`` those that are ``alike``: itself, and all of which one could hold a match of the other."""
+    others = index.selectExpr("bigram", "template AS other", "template_size AS other_size")
+    pairs = index.join(F.broadcast(others), "bigram").withColumn("smaller", F.least("template_size", "other_size"))
+    overlaps = pairs.groupBy("template", "other", "smaller").count()
+    alike = overlaps.filter(_is_enough(F.col("count"), F.col("smaller"), min_percent))
+    return alike.groupBy("template").agg(F.collect_list("other").alias("alike"))
+
+
+def _wordings(passages: DataFrame) -> DataFrame:
+    """Of overlapping passages with alike templates, the one with most ``support`` names the licence.
+
+    It is reported with the figures of the closest passage of that licence that it overlaps.
+    """
+
+    def overlap(one: Column, other: Column) -> Column:
+        return (one["start"] <= other["end"]) & (other["start"] <= one["end"])
+
+    def add_if_new(found: Column, passage: Column) -> Column:
+        known = F.exists(found, lambda one: overlap(one, passage) & F.array_contains(one["alike"], passage["template"]))
+        return F.when(known, found).otherwise(F.concat(found, F.array(passage)))
+
+    def closest(wording: Column) -> Column:
+        same = F.filter("ranked", lambda one: overlap(one, wording) & (one["license_id"] == wording["license_id"]))
+        return F.array_max(F.transform(same, lambda one: one["figures"]))
+
+    figures = F.struct("dice", "n_bigrams", "license_id").alias("figures")
+    rank = -F.col("support"), -F.col("dice"), "license_id", F.col("end") - F.col("start")
+    ranked = F.sort_array(F.collect_list(F.struct(*rank, "start", "end", "template", "alike", figures)))
+    wordings = F.aggregate("ranked", F.slice("ranked", 1, 0), add_if_new)
+    return (
+        passages.groupBy("doc_id", "text_id")
+        .agg(ranked.alias("ranked"))
+        .select("doc_id", F.inline(F.transform(wordings, closest)))
+        .select("doc_id", "n_bigrams", "license_id", "dice")
+    )
+
+
 def _bigram_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Each template's distinct bigrams with their ``place``. The longest come first, as they tend to be rare."""
     if sum(len(text or "") for _, text in templates) > MAX_TEMPLATE_CHARS:

@@ -1,4 +1,7 @@
+import random
 import re
+import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -16,6 +19,12 @@ def dice(one, other):
     return 2 * len(one & other) / (len(one) + len(other))
 
 
+def header(wording):
+    """A licence as a source file's comment, wrapped and with blank lines between its clauses."""
+    paragraphs = re.split(r"\n\n|\n(?=\d\. )", wording)
+    return "\n#\n".join(textwrap.fill(text, 72, initial_indent="# ", subsequent_indent="# ") for text in paragraphs)
+
+
 def test_notices_in_the_sample_are_found_without_python(spark):
     words = {
         "Apache": "Apache-2.0",
@@ -39,6 +48,47 @@ def test_licences_are_told_apart_in_any_layout(spark):
     assert closest == [(name, 1) for name in LONGEST] * 2
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_a_long_text(spark):
+    above, below = prose(0, 300), prose(1, 2000)
+    texts = [f"{header(text)}\n\n{below}" for text in LONGEST.values()]
+    texts += [f"{above}\n{header(text)}\n{below}" for text in LONGEST.values()]
+    texts += [f"{above}. {' '.join(text.split())}. {below}" for text in LONGEST.values()]
+    found = by_id(scan_licenses(corpus(spark, texts)))
+    assert [row for row, name in enumerate([*LONGEST] * 3) if tuple(found[row]) != (row, name, 1, [name])] == []
+
+
+def test_a_wording_counts_as_one_licence_and_hides_no_other(spark):
+    two, three, apache = (LONGEST[name] for name in ("BSD-2-Clause", "BSD-3-Clause", "Apache-2.0"))
+    # The copyright holder is made up for the test.
+    expected = {
+        three.replace("the copyright holder nor", "Example Widgets nor"): ["BSD-3-Clause"],
+        f"{two}\n\n{three}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{three}\n\n" * 20: ["BSD-3-Clause"],
+        f"{two}\n\nIcons are released under the MIT License": ["BSD-2-Clause", "MIT"],
+        apache.replace("Unless", "All rights reserved. Unless"): ["Apache-2.0", "LicenseRef-All-Rights-Reserved"],
+        LONGEST["MIT"].partition("\n\n")[0]: ["MIT"],
+    }
+    found = by_id(scan_licenses(corpus(spark, [f"{header(text)}\n\n{prose(0, 500)}" for text in expected])))
+    assert [found[row].licenses for row in range(len(expected))] == list(expected.values())
+
+
+@pytest.mark.parametrize("min_percent", [50, 80])
+def test_the_closest_match_is_the_best_of_all_runs_of_sentences(spark, min_percent):
+    draw, template = random.Random(0), prose(0, 24)
+    pieces = [" ".join(template.split()[start : start + 3]) for start in range(0, 24, 3)]
+    texts, expected = [], []
+    for seed in range(1, 200):
+        sentences = [piece for piece in pieces * draw.randint(1, 2) if draw.random() < 0.85]
+        for extra in draw.choices([*pieces, prose(seed, 1), prose(seed, 4), prose(seed, 80)], k=draw.randint(0, 8)):
+            sentences.insert(draw.randint(0, len(sentences)), extra)
+        texts.append("".join(sentence + draw.choice([". ", "\n", "!\n\n"]) for sentence in sentences))
+        runs = combinations(range(len(sentences) + 1), 2)
+        best = max(dice(" ".join(sentences[start:end]), template) for start, end in runs)
+        expected.append(best if 100 * best >= min_percent else None)
+    found = by_id(scan_licenses(corpus(spark, texts), [("t", template)], min_percent))
+    assert [found[row].dice for row in range(len(texts))] == expected and any(expected) and not all(expected)
+
+
 @pytest.mark.parametrize("min_percent", [50, 80, 100])
 def test_pruning_loses_no_match(spark, min_percent):
     templates = [(f"t{size}", prose(size, size)) for size in (3, 11, 40)]
